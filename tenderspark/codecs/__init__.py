@@ -1,0 +1,11 @@
+"""Small per-document helpers for the formats that Spark has no function for.
+
+They use only the standard library and travel with the tasks, so executors need not have this
+package installed.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

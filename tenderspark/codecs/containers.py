@@ -1,0 +1,48 @@
+"""Unpacking the compressed parts of spreadsheets and PDF files. Reading the parts is left to Spark."""
+
+import io
+import re
+import zlib
+from zipfile import BadZipFile, ZipFile
+
+WORKBOOK_PART = re.compile(r"xl/(?:sharedStrings|worksheets/sheet([0-9]+))\.xml")
+PDF_OBJECT = re.compile(rb"(?s)([0-9]+)\s+[0-9]+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj")
+PDF_LINK = re.compile(rb"([0-9]+)\s+[0-9]+\s+R")
+OWN_ENCODING = re.compile(rb"/(?:Type0|Type3|Differences|ToUnicode)\b")
+
+
+def workbook_parts(content: bytes) -> list[tuple[int, str]] | None:
+    """The XML of each sheet under its number, and of the shared strings under 0. None for a broken file."""
+    try:
+        with ZipFile(io.BytesIO(content)) as archive:
+            parts = filter(None, map(WORKBOOK_PART.fullmatch, archive.namelist()))
+            return [(int(part[1] or 0), archive.read(part[0]).decode()) for part in parts]
+    except (BadZipFile, EOFError, RuntimeError, ValueError, zlib.error):
+        return None
+
+
+def pdf_pages(content: bytes) -> list[tuple[int, str]] | None:
+    """The drawing instructions of each page under its number.
+
+    None for a file that cannot be unpacked, and for one whose fonts encode text in their own way.
+    """
+    objects = {number: (head, stream) for number, head, stream in PDF_OBJECT.findall(content)}
+    if any(OWN_ENCODING.search(head) for head, _ in objects.values()):
+        return None
+
+    def linked(head: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
+        value = re.search(rb"/%b\s*(\[[^\]]*\]|[^/>]*)" % key, head)
+        return [objects[number] for number in PDF_LINK.findall(value[1])] if value else []
+
+    def pages_under(node: bytes) -> list[bytes]:
+        if b"/Kids" in node:
+            return [page for kid, _ in linked(node, b"Kids") for page in pages_under(kid)]
+        streams = linked(node, b"Contents")
+        return [b"\n".join(zlib.decompress(data) if b"/Filter" in head else data for head, data in streams)]
+
+    try:
+        (catalog,) = (head for head, _ in objects.values() if b"/Catalog" in head)
+        pages = pages_under(linked(catalog, b"Pages")[0][0])
+        return [(number, page.decode("cp1252", errors="replace")) for number, page in enumerate(pages, 1)]
+    except (LookupError, RecursionError, ValueError, zlib.error):
+        return None

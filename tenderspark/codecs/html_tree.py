@@ -1,0 +1,58 @@
+"""Sloppy HTML as an element tree, so that the standard library's XPath can select from it."""
+
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
+
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# The open elements that a new one ends without a closing tag.
+ENDED_BY = {
+    "tr": {"p", "td", "th", "tr"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "li": {"p", "li"},
+    "dt": {"p", "dt", "dd"},
+    "dd": {"p", "dt", "dd"},
+    "p": {"p"},
+}
+
+
+class _TreeParser(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.builder = TreeBuilder()
+        self.open = [self.builder.start("#page", {})]
+
+    def handle_starttag(self, tag, attrs):
+        while self.open[-1].tag in ENDED_BY.get(tag, ()):
+            self.end_innermost()
+        self.open.append(self.builder.start(tag, {name: value or "" for name, value in attrs}))
+        if tag in VOID_TAGS:
+            self.end_innermost()
+
+    def handle_endtag(self, tag):
+        if any(element.tag == tag for element in self.open):
+            while self.end_innermost().tag != tag:
+                pass
+
+    def handle_data(self, data):
+        if self.open[-1].tag not in ("script", "style"):
+            self.builder.data(data)
+
+    def end_innermost(self) -> Element:
+        return self.builder.end(self.open.pop().tag)
+
+
+def select_rows(html: str, row_selector: str, field_selectors: list[str]) -> list[list[str | None]]:
+    """For each element that the row selector finds, the value of each field. A cut-off row is left out."""
+    parser = _TreeParser()
+    parser.feed(html)
+    rows = [row for row in parser.open[0].iterfind(row_selector) if row not in parser.open]
+    return [[_value(row, selector) for selector in field_selectors] for row in rows]
+
+
+def _value(row: Element, selector: str) -> str | None:
+    path, _, attribute = selector.partition("/@")
+    found = row.find(path)
+    if found is None:
+        return None
+    return " ".join((found.get(attribute, "") if attribute else " ".join(found.itertext())).split()) or None

@@ -20,8 +20,9 @@ def csv_fields(record: ColumnOrName) -> Column:
     """The unquoted fields of one record, however many it has."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner, rest = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     return F.transform(all_matches(F.concat(F.lit(","), record), f",({FIELD})"), unquote)
 

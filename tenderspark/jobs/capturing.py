@@ -25,6 +25,7 @@ from tenderspark.sources.pages import extract_listing_rows
 from tenderspark.storage import in_parallel
 
 CAPTURED_NOTICES = schemas.combine(capture.ORIGIN, schemas.NOTICE)
+FIELD_ERRORS = schemas.record((schemas.STRING, "script_name field"), (schemas.BIGINT, "page_id"), (schemas.INT, "position"))
 AUDIT_FIELDS = (
     "script_name notice_no notice_type local_title publish_date notice_deadline notice_url crawled_at main_language"
 ).split()
@@ -51,7 +52,7 @@ def capture_notices(
     undelivered = fresh.join(journal.read_all("notices", CAPTURED_NOTICES), "identifier", "left_anti")
     with journal.new_batch() as batch:
         notices = batch.write("notices", capture.complete_from_details(undelivered, pages, profiles, lookups))
-        errors = notices.selectExpr("script_name", "page_id", "position", "explode(field_errors) AS field")
+        errors = notices.withColumn("field", F.explode("field_errors")).select(*FIELD_ERRORS.names)
         in_parallel(
             journal.spark,
             lambda: write_notice_files(notices, batch.file_folder("files"), ["page_id", "position"], run_time),

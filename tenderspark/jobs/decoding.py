@@ -1,0 +1,35 @@
+"""Decoding attached PDF and spreadsheet files into the table cells from which lots are read."""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderspark.codecs.containers import pdf_pages, workbook_parts
+from tenderspark.operators.projection import explode_structs
+from tenderspark.operators.rulings import cells_from_marks
+from tenderspark.sinks.journal import Journal
+from tenderspark.sources.pdf_marks import ruling_lines, text_pieces
+from tenderspark.sources.spreadsheets import spreadsheet_cells
+
+
+def decode_tables(documents: DataFrame, folder: str) -> DataFrame:
+    """Write and return the ``table_cells`` of the documents ``(doc_id, content)``.
+
+    ``undecoded`` lists the documents that gave no cell: broken files, other formats, and PDF files
+    that are scanned, unruled or too elaborate.
+    """
+
+    @F.pandas_udf("array<struct<page_no: int, body: string>>")
+    def unpack(contents: pd.Series, are_pdf: pd.Series) -> pd.Series:
+        return pd.Series((pdf_pages if is_pdf else workbook_parts)(data) for data, is_pdf in zip(contents, are_pdf))
+
+    typed = documents.withColumn("is_pdf", F.expr("startswith(content, CAST('%PDF' AS BINARY))"))
+    with Journal(documents.sparkSession, folder).new_batch() as batch:
+        unpacked = batch.write("parts", typed.select("doc_id", "is_pdf", unpack("content", "is_pdf").alias("parts")))
+        parts = explode_structs(unpacked, ["doc_id", "is_pdf"], "parts")
+        pages = parts.where("is_pdf")
+        ruled = cells_from_marks(ruling_lines(pages), text_pieces(pages))
+        cells = batch.write("table_cells", ruled.unionByName(spreadsheet_cells(parts.where("NOT is_pdf"))))
+        decoded = cells.select("doc_id").distinct()
+        batch.write("undecoded", unpacked.select("doc_id").join(decoded, "doc_id", "left_anti"))
+    return cells

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderspark import schemas
 from tenderspark.jobs.loading import STAGED_RECORDS, import_landing
@@ -60,10 +59,8 @@ def store_publishable(tables: NoticeTables, folder: str) -> NoticeTables:
 
 
 def _count_dropped(tables: NoticeTables, kept: Mapping[str, DataFrame]) -> DataFrame:
-    before = (rows.selectExpr(f"'{name}' AS table_name", "false AS is_kept") for name, rows in tables.items())
-    after = (rows.selectExpr(f"'{name}' AS table_name", "true AS is_kept") for name, rows in kept.items())
-    return (
-        union_sources(*before, *after)
-        .groupBy("table_name")
-        .agg(F.expr("count_if(is_kept) AS kept"), F.expr("count_if(NOT is_kept) - count_if(is_kept) AS dropped"))
-    )
+    def counts(name: str, rows: DataFrame) -> DataFrame:
+        tallies = rows.selectExpr("0 AS kept", "1 AS dropped").union(kept[name].selectExpr("1", "-1"))
+        return tallies.selectExpr(f"'{name}' AS table_name", "sum(kept) AS kept", "sum(dropped) AS dropped")
+
+    return union_sources(*(counts(name, rows) for name, rows in tables.items())).fillna(0)

@@ -42,7 +42,7 @@ def source_coverage(tables: NoticeTables) -> DataFrame:
 
 def capture_delay(tender: DataFrame) -> DataFrame:
     """Per source, the median and upper quantiles of the seconds from publication to capture."""
-    delays = tender.selectExpr("script_name", "timestampdiff(MICROSECOND, publish_date, crawled_at) / 1e6 AS delay")
+    delays = tender.selectExpr("script_name", "double(CAST(crawled_at - publish_date AS DECIMAL(20, 6))) AS delay")
     return (
         delays.dropna()
         .groupBy("script_name")

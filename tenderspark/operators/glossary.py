@@ -1,0 +1,92 @@
+"""Translators for the backlog: one that calls a model or service, and one that learns from stored translations.
+
+A translator takes rows with ``main_language`` and ``source_text``, and gives those two columns and
+``english``, which is null where it cannot help.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tenderspark.functions.text import all_matches
+from tenderspark.operators.joins import broadcast_if_small, join_per_key
+from tenderspark.operators.projection import explode_numbered
+
+Translator = Callable[[DataFrame], DataFrame]
+
+TEXT_KEY = ["main_language", "source_text"]
+WORD = r"\p{L}++(?:'\p{L}++)*+"
+# A word's counterpart is looked for this many places either side of where its own place suggests.
+ALIGNMENT_REACH = 4
+LEAST_AGREEMENT = 0.4
+
+
+def translate_in_batches(
+    texts: DataFrame, translate: Callable[[str, list[str]], Sequence[str | None]], batch_size: int = 100
+) -> DataFrame:
+    """Translate on the executors, by a function that takes a language and some of its texts."""
+
+    def translate_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for language, group in frame.groupby("main_language"):
+                for start in range(0, len(group), batch_size):
+                    batch = group.iloc[start : start + batch_size]
+                    yield batch.assign(english=list(translate(language, batch["source_text"].tolist())))
+
+    schema = "main_language string, source_text string, english string"
+    return texts.select(*TEXT_KEY).mapInPandas(translate_frames, schema)
+
+
+def learn_glossary(translations: DataFrame) -> DataFrame:
+    """For each language's ``word``, the English ``counterpart`` that most consistently stands near its place.
+
+    Agreement is the Dice coefficient: twice the translations in which the two words meet, over the
+    translations that have the one plus those that have the other.
+    """
+    pairs = translations.select(
+        "main_language", all_matches("original", WORD, 0).alias("words"), all_matches("english", WORD, 0).alias("terms")
+    )
+
+    def frequencies(entries: str, name: str) -> DataFrame:
+        once_each = pairs.select("main_language", F.explode(F.array_distinct(entries)).alias(name))
+        return once_each.groupBy("main_language", name).agg(F.count("*").alias(f"{name}_count"))
+
+    first_place = f"greatest(CAST(place * size(terms) / size(words) AS INT) + 1 - {ALIGNMENT_REACH}, 1)"
+    nearby = f"slice(terms, {first_place}, {2 * ALIGNMENT_REACH + 1})"
+    meetings = f"transform(words, (word, place) -> transform({nearby}, term -> struct(word, term AS counterpart)))"
+    together = pairs.selectExpr("main_language", f"inline(array_distinct(flatten({meetings})))")
+    scored = together.groupBy("main_language", "word", "counterpart").count()
+    scored = join_per_key(scored, frequencies("words", "word"), ["main_language", "word"])
+    scored = join_per_key(scored, frequencies("terms", "counterpart"), ["main_language", "counterpart"])
+    return (
+        scored.withColumn("agreement", F.expr("2 * count / (word_count + counterpart_count)"))
+        .where(F.col("agreement") >= LEAST_AGREEMENT)
+        .groupBy("main_language", "word")
+        .agg(F.expr("max(struct(agreement, counterpart)).counterpart AS counterpart"))
+    )
+
+
+def translate_by_glossary(texts: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Translate word by word. Unknown words, which are mostly names, stay; a text needs one known word."""
+    tokens = all_matches("source_text", rf"\P{{L}}*+{WORD}|\P{{L}}++", 0)
+    each_token = explode_numbered(texts, TEXT_KEY, tokens, "token").withColumns(
+        {"gap": F.regexp_extract("token", r"\A\P{L}*", 0), "word": F.lower(F.regexp_extract("token", WORD, 0))}
+    )
+
+    def rendered(token: Column, place: Column) -> Column:
+        # Neighbours with one counterpart are a phrase for it, which is written once.
+        continues_phrase = token.counterpart == F.get("tokens", place - 1).counterpart
+        return F.when(continues_phrase, "").otherwise(F.coalesce(F.concat(token.gap, token.counterpart), token.token))
+
+    english = F.when(F.col("known_words") > 0, F.array_join(F.transform("tokens", rendered), ""))
+    return (
+        join_per_key(each_token, broadcast_if_small(glossary), ["main_language", "word"])
+        .groupBy(*TEXT_KEY)
+        .agg(
+            F.expr("sort_array(collect_list(struct(position, token, gap, counterpart))) AS tokens"),
+            F.count("counterpart").alias("known_words"),
+        )
+        .select(*TEXT_KEY, english.alias("english"))
+    )

@@ -1,0 +1,72 @@
+"""Finding the cells of a page's table from its ruling lines. Coordinates grow to the right and downward."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tenderspark.operators.cells import CELL, PAGE, fill_merged_cells
+
+# Lines that are closer together than this many points are strokes of the same ruling.
+TOLERANCE = 2
+
+
+def cells_from_marks(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The table cells of pages with the lines ``(x1, y1, x2, y2)`` and the texts ``(x, y, text)``.
+
+    All rulings of a page together form a grid. A cell starts where a position is ruled above and to
+    the left, and spans up to the next ruling each way. Without one below it, it is open at the bottom.
+    """
+    grids = lines.groupBy(*PAGE).agg(
+        *(F.expr(f"sort_array(array_union(collect_set({axis}1), collect_set({axis}2))) {axis}s") for axis in "xy")
+    )
+    grids = grids.withColumns(
+        {axis: F.expr(f"filter({axis}, (at, i) -> i = 0 OR at - {axis}[i - 1] > {TOLERANCE})") for axis in ("xs", "ys")}
+    )
+    cells = _ruled_cells(lines.join(grids, PAGE))
+    owners = fill_merged_cells(cells.selectExpr("*", "'' AS cell_text", "struct(row_no, col_no) AS owner"), "owner")
+    contents = (
+        texts.join(grids, PAGE)
+        .withColumns({"row_no": _grid_line("ys", "y"), "col_no": _grid_line("xs", "x")})
+        .join(owners, CELL)
+        .groupBy(*PAGE, "owner.row_no", "owner.col_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(y, x, text))).text, '\n') AS cell_text"))
+    )
+    return cells.join(contents, CELL, "left").select(*CELL, "cell_text", "row_span", "col_span", "open_bottom")
+
+
+def _grid_line(axis: str, coordinate: str) -> Column:
+    """The number of the last grid line at or before a coordinate."""
+    return F.expr(f"size(filter({axis}, at -> at <= {coordinate}))")
+
+
+def _ruled_cells(lines: DataFrame) -> DataFrame:
+    on_grid = lines.withColumns(
+        {
+            "first_row": _grid_line("ys", "least(y1, y2)"),
+            "last_row": _grid_line("ys", "greatest(y1, y2)"),
+            "first_col": _grid_line("xs", "least(x1, x2)"),
+            "last_col": _grid_line("xs", "greatest(x1, x2)"),
+        }
+    )
+    walls = (
+        on_grid.where("(first_row = last_row) <> (first_col = last_col)")
+        .withColumn("row_no", F.expr("explode(sequence(first_row, greatest(first_row, last_row - 1)))"))
+        .withColumn("col_no", F.expr("explode(sequence(first_col, greatest(first_col, last_col - 1)))"))
+        .groupBy(*CELL, F.size("ys").alias("foot"), F.size("xs").alias("edge"))
+        .agg(F.expr("bool_or(first_row = last_row) AS has_top"), F.expr("bool_or(first_col = last_col) AS has_left"))
+    )
+
+    def next_wall(has_wall: str, along: str, within: str) -> Column:
+        further = Window.partitionBy(*PAGE, within).orderBy(F.desc(along)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min(F.when(F.col(has_wall), F.col(along))).over(further)
+
+    return (
+        walls.withColumn("below", next_wall("has_top", "row_no", "col_no"))
+        .withColumn("beside", next_wall("has_left", "col_no", "row_no"))
+        .where("(has_top OR row_no = 1) AND (has_left OR col_no = 1) AND row_no < foot AND col_no < edge")
+        .selectExpr(
+            *CELL,
+            "coalesce(below, foot) - row_no AS row_span",
+            "coalesce(beside, edge) - col_no AS col_span",
+            "below IS NULL AS open_bottom",
+        )
+    )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.urls import resolve_link
 from tenderspark.jobs import capturing
-from tenderspark.operators import crawl_runs, dates
+from tenderspark.operators import capture, crawl_runs, dates
 from tenderspark.operators.profiles import threshold_for, with_profile
 from tenderspark.operators.projection import explode_numbered, spread
 from tenderspark.plans import RUN_TIME
 from tenderspark.sinks.batches import CAPTURE_FILE_SIZE
-from tenderspark.sources import pages
+from tenderspark.sources import pages, selectors
 from tenderspark.sources.tables import Tables
 from tenderspark.storage import scratch_folder
 
@@ -51,6 +51,18 @@ def extract_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("page_id", "position", "script_name", "cells", "link", "row_html")
 
 
+def extract_by_portal_selectors(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """The typed notices that selector rules find on the listing pages. By default the profiles give the rules."""
+    tables = Tables(spark, folder)
+    rules = selectors.rules_from_profiles(tables.profiles) if rules is None else rules
+    columns = capture.CELL_COLUMNS | {"link": "link"}
+    rows = selectors.select_listing_rows(spread(tables.read("portal_pages")), rules, columns)
+    return capture.read_listed_notices(with_profile(rows, tables.profiles), tables.lookups).select(
+        *"page_id position script_name notice_no notice_type local_title buyer_name".split(),
+        *"publish_date notice_deadline notice_url field_errors".split(),
+    )
+
+
 def attach_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing row with the saved page that it links to, or else with its own HTML."""
     tables = Tables(spark, folder)

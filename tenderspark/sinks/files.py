@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tenderspark import storage
 from tenderspark.functions.arrays import ColumnOrName
+from tenderspark.functions.text import after
 
 LONGEST_NAME = 160
 
@@ -77,5 +79,5 @@ def write_files(pieces: DataFrame, folder: str, framing: Framing = Framing()) ->
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The ``path``, relative to an existing folder, of every file below it whose name fits a glob pattern."""
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    depth = storage.qualified(spark, folder).rstrip("/").count("/") + 1
-    return found.select(F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "").alias("path"))
+    root = unquote(urlsplit(storage.qualified(spark, folder)).path)
+    return found.select(after("path", f"{root}/").alias("path"))

@@ -1,0 +1,51 @@
+"""The ruling lines and pieces of text that the pages of simple PDF files draw.
+
+This covers what report generators write: straight lines, rectangles, and text in a standard font
+that is positioned piece by piece. Marks from a full PDF library can be given to
+:func:`tenderspark.operators.rulings.cells_from_marks` in the same way.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tenderspark.functions.text import all_matches
+
+NUMBER = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+POINT = rf"(?<![0-9.-]){NUMBER}\s+{NUMBER}\s+"
+STRING = r"\(((?:[^()\\]++|\\.)*+)\)"
+TEXT_BLOCK = rf"(?s)\bBT\b(?:[^(E]++|{STRING}|E(?!T\b))*+ET"
+
+
+def _numbers(text: Column | str) -> Column:
+    return all_matches(text, NUMBER, 0).cast("array<double>")
+
+
+def ruling_lines(pages: DataFrame) -> DataFrame:
+    """From ``(doc_id, page_no, body)``, each line and each side of a rectangle as ``(x1, y1, x2, y2)``."""
+    shapes = all_matches(F.regexp_replace("body", TEXT_BLOCK, " "), rf"{POINT}(?:m\s+{POINT}l|{POINT}re)\b", 0)
+    return (
+        pages.select("doc_id", "page_no", F.explode(shapes).alias("shape"))
+        .withColumn("n", _numbers("shape"))
+        .selectExpr(
+            "doc_id",
+            "page_no",
+            "n[0] AS xa",
+            "-n[1] AS ya",
+            "n[2] + IF(endswith(shape, 're'), n[0], 0) AS xb",
+            "-n[3] - IF(endswith(shape, 're'), n[1], 0) AS yb",
+        )
+        .selectExpr(
+            "doc_id",
+            "page_no",
+            "stack(4, xa, ya, xb, ya, xa, yb, xb, yb, xa, ya, xa, yb, xb, ya, xb, yb) AS (x1, y1, x2, y2)",
+        )
+    )
+
+
+def text_pieces(pages: DataFrame) -> DataFrame:
+    """From ``(doc_id, page_no, body)``, each ``text`` with the point ``(x, y)`` where it starts."""
+    start = _numbers(F.regexp_extract("block", rf"({POINT})T[dDm]\b", 1))
+    text = F.regexp_replace(F.array_join(all_matches("block", f"(?s){STRING}"), ""), r"\\([()\\])", "$1")
+    return pages.select("doc_id", "page_no", F.explode(all_matches("body", TEXT_BLOCK, 0)).alias("block")).select(
+        "doc_id", "page_no", F.get(start, 0).alias("x"), (-F.get(start, 1)).alias("y"), text.alias("text")
+    )

@@ -1,0 +1,58 @@
+"""Listing pages with nested, portal-specific layouts, read by selector rules that are supplied as a table.
+
+A rule has a ``script_name``, a ``row_selector`` that finds the notices on that source's pages, and
+``field_selectors``, a map from field names to selectors within a notice. Selectors are the XPath that
+:mod:`xml.etree.ElementTree` knows, such as ``.//div[@class='hit']``. One that ends in ``/@name`` gives
+an attribute instead of the text. A source with several layouts has a rule for each.
+"""
+
+from collections.abc import Mapping
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenderspark.codecs.html_tree import select_rows
+from tenderspark.operators.joins import broadcast_if_small
+from tenderspark.operators.projection import explode_numbered
+
+# The row selector of each common layout, and the element that holds a cell in it.
+COMMON_LAYOUTS = {".//tr[td]": "td", ".//li[@class='card']": "span"}
+
+
+def rules_from_profiles(profiles: DataFrame) -> DataFrame:
+    """Rules for the common layouts, with the cells in the order that each profile states."""
+    layouts = ", ".join(f'"{row_selector}", "{cell}"' for row_selector, cell in COMMON_LAYOUTS.items())
+    cell_selector = "format_string('%s[%d]', cell, array_position(profile.cell_fields, field))"
+    return profiles.selectExpr(
+        "*",
+        "array_except(coalesce(profile.cell_fields, array()), array('link', NULL)) AS fields",
+        f"stack({len(COMMON_LAYOUTS)}, {layouts}) AS (row_selector, cell)",
+    ).selectExpr(
+        "script_name",
+        "row_selector",
+        f"map_concat(map_from_arrays(fields, transform(fields, field -> {cell_selector})), map('link', './/a/@href'))"
+        " AS field_selectors",
+    )
+
+
+def select_listing_rows(pages: DataFrame, rules: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per notice that the rules find on the listing pages, with a column for each field in ``columns``."""
+
+    @F.pandas_udf("array<array<string>>")
+    def select(htmls: pd.Series, layouts: pd.Series) -> pd.Series:
+        return pd.Series(
+            [row for rule in each for row in select_rows(html, rule["row_selector"], rule["selectors"])]
+            for html, each in zip(htmls, layouts)
+        )
+
+    # A field that a rule does not mention gets a selector that matches no element.
+    selectors = F.transform(F.lit(list(columns)), lambda name: F.nvl(F.col("field_selectors")[name], F.lit("#none")))
+    layouts = rules.groupBy("script_name").agg(
+        F.sort_array(F.collect_set(F.struct("row_selector", selectors.alias("selectors")))).alias("layouts")
+    )
+    listings = pages.where("kind = 'listing' AND html IS NOT NULL").join(broadcast_if_small(layouts), "script_name")
+    keys = ["page_id", "script_name", "fetched_at"]
+    return explode_numbered(listings, keys, select("html", "layouts"), "found").select(
+        *keys, "position", *(F.get("found", place).alias(name) for place, name in enumerate(columns.values()))
+    )

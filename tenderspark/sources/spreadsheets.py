@@ -1,0 +1,62 @@
+"""The cells of attached XLSX workbooks. A sheet counts as a page."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tenderspark.functions.arrays import ColumnOrName
+from tenderspark.functions.text import all_matches, before, first_match
+from tenderspark.operators.joins import join_per_key
+from tenderspark.operators.projection import explode_numbered, explode_structs, with_computed
+
+RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+SHEET = f"""
+    sheetData struct<row: array<struct<c: array<struct<_r: string, _t: string, v: string, `is`: {RICH_TEXT}>>>>>,
+    mergeCells struct<mergeCell: array<struct<_ref: string>>>
+"""
+KEEP_SPACES = {"ignoreSurroundingSpaces": "false"}
+
+
+def spreadsheet_cells(parts: DataFrame) -> DataFrame:
+    """Table cells from the rows ``(doc_id, page_no, body)``, where page 0 has a workbook's shared strings."""
+    shared = F.from_xml("body", f"si array<{RICH_TEXT}>", KEEP_SPACES)["si"]
+    strings = explode_numbered(parts.where("page_no = 0"), ["doc_id"], shared, "entry").select(
+        "doc_id", F.expr("position - 1 AS string_no"), _plain_text(F.col("entry")).alias("shared_text")
+    )
+    sheets = with_computed(parts.where("page_no > 0"), sheet=F.from_xml("body", SHEET, KEEP_SPACES))
+    page = ["doc_id", "page_no"]
+    merges = explode_structs(sheets, page, "sheet.mergeCells.mergeCell").select(
+        *page, before("_ref", ":").alias("first"), F.substring_index("_ref", ":", -1).alias("last")
+    )
+    merged_positions = merges.withColumn("row_no", F.explode(F.sequence(_row("first"), _row("last")))).withColumn(
+        "col_no", F.explode(F.sequence(_column("first"), _column("last")))
+    )
+    cells = explode_structs(sheets, page, F.flatten(F.array_compact("sheet.sheetData.row.c"))).withColumns(
+        {"row_no": _row("_r"), "col_no": _column("_r"), "string_no": F.expr("IF(_t = 's', try_cast(v AS INT), NULL)")}
+    )
+    return (
+        join_per_key(cells.where("row_no IS NOT NULL"), strings, ["doc_id", "string_no"])
+        .join(merged_positions, [*page, "row_no", "col_no"], "left")
+        .where("first IS NULL OR first = _r")
+        .select(
+            *page,
+            "row_no",
+            "col_no",
+            F.coalesce("shared_text", _plain_text(F.col("is")), "v").alias("cell_text"),
+            (_row(F.coalesce("last", "_r")) - F.col("row_no") + 1).alias("row_span"),
+            (_column(F.coalesce("last", "_r")) - F.col("col_no") + 1).alias("col_span"),
+            F.lit(False).alias("open_bottom"),
+        )
+    )
+
+
+def _plain_text(rich_text: Column) -> Column:
+    return F.coalesce(rich_text["t"], F.array_join(rich_text["r"]["t"], ""))
+
+
+def _row(address: ColumnOrName) -> Column:
+    return first_match(address, "([0-9]+)").try_cast("int")
+
+
+def _column(address: ColumnOrName) -> Column:
+    letters = all_matches(address, "[A-Z]", 0)
+    return F.aggregate(letters, F.lit(0), lambda number, letter: number * 26 + F.ascii(letter) - ord("A") + 1)
