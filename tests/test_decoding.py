@@ -1,0 +1,50 @@
+"""Table cells from attached files. The files, the broken ones too, are made up for the test."""
+
+import io
+from zipfile import ZipFile
+
+from tenderspark import schemas
+from tenderspark.jobs.decoding import decode_tables
+from tenderspark.sinks.journal import Journal
+from tests.building import frame, values
+
+# A header across two columns, above a closed cell with two lines of text and a cell that no ruling closes.
+PDF = rb"""%PDF-1.4
+1 0 obj <</Type /Catalog /Pages 2 0 R>> endobj
+2 0 obj <</Type /Pages /Kids [4 0 R 3 0 R]>> endobj
+3 0 obj <</Type /Page /Contents [5 0 R]>> endobj
+4 0 obj <</Type /Page>> endobj
+5 0 obj <<>> stream
+10 700 200 -20 re S 10.4 640 99.6 40 re S 210 680 m 210 640 l S
+BT 50 760 Td (A heading) Tj ET BT 1 0 0 1 120 685 Tm [(Lo) 20 (ts)] TJ ET
+BT 12 650 Td (\(1 2 3 4 re\) ET) Tj ET BT /F1 9 Tf 12 665 Td (Salt) Tj ET
+endstream endobj
+"""
+
+WORKBOOK = {
+    "xl/sharedStrings.xml": "<sst><si><t>unused</t></si><si><r><t>Salt </t></r><r><t>&amp; grit</t></r></si></sst>",
+    "xl/worksheets/sheet2.xml": """<worksheet xmlns="urn:example"><sheetData>
+        <row><c r="A1" t="s"><v>1</v></c><c r="B1"/><c r="AA1"><v>1</v></c></row><row/>
+        <row><c r="A3" t="inlineStr"><is><t xml:space="preserve"> 盐</t></is></c></row>
+        </sheetData><mergeCells><mergeCell ref="A1:B2"/></mergeCells></worksheet>""",
+}
+
+
+def test_cells_are_decoded_with_their_spans_and_open_ends(spark, output):
+    workbook = io.BytesIO()
+    with ZipFile(workbook, "w") as archive:
+        for name, body in WORKBOOK.items():
+            archive.writestr(name, body)
+    contents = [PDF, workbook.getvalue(), PDF[:90], workbook.getvalue()[:90], b"", PDF + b"6 0 obj <</Type0>> endobj"]
+    cells = decode_tables(frame("doc_id bigint, content binary", enumerate(contents, 1)), output)
+    assert cells.schema == schemas.TABLE_CELLS
+    assert values(cells, *cells.columns) == [
+        (1, 2, 1, 1, "Lots", 1, 2, False),
+        (1, 2, 2, 1, "Salt\n(1 2 3 4 re) ET", 1, 1, False),
+        (1, 2, 2, 2, None, 1, 1, True),
+        (2, 2, 1, 1, "Salt & grit", 2, 2, False),
+        (2, 2, 1, 27, "1", 1, 1, False),
+        (2, 2, 3, 1, " 盐", 1, 1, False),
+    ]
+    undecoded = Journal(spark, output).read_latest("undecoded", schemas.pick(schemas.TABLE_CELLS, "doc_id"))
+    assert values(undecoded, "doc_id") == [3, 4, 5, 6]
