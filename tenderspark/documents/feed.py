@@ -143,7 +143,7 @@ PER_LOT_KEYS = (
 TYPED_DEFAULTS = {schemas.BIGINT: "0L", schemas.DOUBLE: "0D", schemas.BOOLEAN: "false"}
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
-DOCUMENT_ORDER = ("posting_id", "country")
+DOCUMENT_ORDER = ("posting_id", "country", "copy")
 
 
 def export_feed(
@@ -163,24 +163,21 @@ def build_feed(tables: NoticeTables, compat: bool = False) -> DataFrame:
     """One row of 47 columns per notice and distinct buyer country. ``lots`` is null without real lots.
 
     ``compat`` reproduces the older feed for customers who depend on it: zero and false for unknown
-    numbers and flags, codes and quantities forced through an integer, and a copy of each document
-    per country of delivery.
+    numbers and flags, codes and quantities forced through an integer, and each document once per
+    country of delivery, numbered in a further column ``copy``.
     """
     if compat:
         tables = NoticeTables(*(fill_typed_defaults(rows) for _, rows in tables.items()))
     links = tables.attachments.where(IS_COMPLETE_ATTACHMENT)
     buyers = tables.customer_details
-    notices = nest_children(tables.tender, buyers, ["posting_id"], "buyers", _entry(buyers, BUYER_KEYS))
-    notices = nest_children(notices, links, ["posting_id"], "links", _entry(links, ATTACHMENT_KEYS))
+    notices = nest_children(tables.tender, buyers, ["posting_id"], "customer", _entry(buyers, BUYER_KEYS))
+    notices = nest_children(notices, links, ["posting_id"], "attachments", _entry(links, ATTACHMENT_KEYS))
     lots = with_lot_entry(tables.lot_details, tables.award_details, ["lot_id"])
     notices = fan_out_buyer_countries(nest_children(notices, lots, ["posting_id"], "lots", F.col("entry")))
 
-    columns = {key: F.expr(value) for key, value in _values(notices.schema, NOTICE_KEYS).items()} | {
-        "attachments": F.col("links"),
+    derived = {
         "awardCriteria": _entries("tender_criteria", CRITERION_KEYS),
-        "country": F.col("country"),
         "customTags": _entries("custom_tags", TAG_KEYS),
-        "customer": F.col("buyers"),
         "documentType": recode("notice_type", codes.FEED_DOCUMENT_TYPES, 0),
         "identifier": F.expr("CAST(posting_id AS STRING)"),
         "lots": F.expr("IF(is_lot_default OR size(lots) = 0, NULL, lots)"),
@@ -188,11 +185,14 @@ def build_feed(tables: NoticeTables, compat: bool = False) -> DataFrame:
         "tenderId": F.expr("concat_ws('_', script_name, nullif(notice_no, ''), posting_id)"),
     }
     if compat:
-        notices = notices.selectExpr("*", "explode(sequence(1, greatest(array_size(performance_country), 1))) AS copy")
-        columns["tenderCPVCodes"] = _as_small_integer("cpv_at_source").cast("string")
-        columns["quantity"] = _as_small_integer(F.regexp_replace("tender_quantity", "[^0-9]", ""))
-    keys = sorted(columns)
-    return notices.select(*(columns[key] for key in keys)).toDF(*keys)
+        derived |= {
+            "copy": F.expr("explode(sequence(1, greatest(array_size(performance_country), 1)))"),
+            "quantity": _as_small_integer(F.regexp_replace("tender_quantity", "[^0-9]", "")),
+            "tenderCPVCodes": _as_small_integer("cpv_at_source").cast("string"),
+        }
+    values = _values(tables.tender.schema, NOTICE_KEYS)
+    values |= {key: key for key in ("attachments", "country", "customer", *derived)}
+    return notices.withColumns(derived).selectExpr(*(f"{values[key]} AS {key}" for key in sorted(values)))
 
 
 def with_lot_entry(
@@ -205,8 +205,8 @@ def with_lot_entry(
 
 
 def fan_out_buyer_countries(notices: DataFrame) -> DataFrame:
-    """One row per distinct ``country`` among a notice's ``buyers``; one with a null country without buyers."""
-    return notices.withColumn("country", F.explode_outer(F.array_distinct("buyers.country")))
+    """One row per distinct ``country`` in a notice's ``customer`` list; one with a null country without buyers."""
+    return notices.withColumn("country", F.explode_outer(F.array_distinct("customer.country")))
 
 
 def fill_typed_defaults(rows: DataFrame) -> DataFrame:
@@ -227,12 +227,14 @@ def feed_to_json(feed: DataFrame) -> DataFrame:
     def as_json(keys: Sequence[str]) -> Column:
         return F.to_json(F.expr(f"struct({', '.join(keys)})"), KEEP_NULLS)
 
-    with_lots = as_json([key for key in feed.columns if key not in PER_LOT_KEYS])
-    return feed.select(
-        F.expr("sourceName AS script_name"),
-        F.expr("CAST(identifier AS BIGINT) AS posting_id"),
+    all_keys = [key for key in feed.columns if key != "copy"]
+    with_lots = as_json([key for key in all_keys if key not in PER_LOT_KEYS])
+    return feed.withColumn("document", F.nvl2("lots", with_lots, as_json(all_keys))).selectExpr(
+        "sourceName AS script_name",
+        "CAST(identifier AS BIGINT) AS posting_id",
         "country",
-        F.nvl2("lots", with_lots, as_json(feed.columns)).alias("document"),
+        "copy" if "copy" in feed.columns else "1 AS copy",
+        "document",
     )
 
 

@@ -101,6 +101,22 @@ def find_date(text: ColumnOrName, formats: ColumnOrName, month_numbers: Column)
     return F.when(F.isnotnull(text), let(F.regexp_replace(text, ORDINAL_ENDING, ""), first_success))
 
 
+def find_tabulated_day(text: Column, months: Column) -> Column:
+    """The Gregorian day of the first year-month-day in a text that uses another calendar.
+
+    ``months`` maps that calendar's ``yyyy-MM`` to the month's first Gregorian day and its length, as
+    ``yyyy-MM-dd#length``.
+    """
+    year, month, day = (first_match(text, "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", group) for group in (1, 2, 3))
+
+    def day_of(entry: Column) -> Column:
+        start, length = (first_match(entry, r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})#([0-9]+)\z", group) for group in (1, 2))
+        number = day.cast("int")
+        return F.when(number.between(1, length.try_cast("int")), F.date_add(start.try_cast("date"), number - 1))
+
+    return let(F.try_element_at(months, F.concat(year, F.lit("-"), F.lpad(month, 2, "0"))), day_of)
+
+
 def find_minute_of_day(text: ColumnOrName) -> Column:
     """The first clock time in a text, in minutes since midnight; null if it is impossible."""
     pattern = "([0-9]{1,2}):([0-9]{2})(?: ([AaPp][Mm]))?"

@@ -4,21 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tenderspark.functions.arrays import ColumnOrName, first_entry, let, or_empty
+from tenderspark.functions.arrays import ColumnOrName, let, or_empty
 from tenderspark.functions.dates import landed_time, leading_day
 from tenderspark.schemas import DATE, STRING, TIMESTAMP
 
 TEXT_READERS = {TIMESTAMP: landed_time, DATE: leading_day}
+END_OF_TEXT = "<end of text>"
 
 
-def parse_whole_json(text: ColumnOrName) -> Column:
-    """The one JSON value that makes up a text, else null.
+def parse_whole_json(text: ColumnOrName, data_type: str = "variant") -> Column:
+    """The one JSON value that makes up a text, as ``data_type``. Null for any other text or type.
 
-    Spark stops reading after the first value, so the text is read as the content of an array:
-    that way anything after the value is noticed.
+    Spark stops reading after the first value, so the text is read as the start of an array whose
+    second element must be a known one. That way anything after the value is noticed.
     """
-    values = json_elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
-    return let(values, lambda found: F.when(F.array_size(found) == 2, first_entry(found)))
+
+    def only_value(wrapped: Column) -> Column:
+        is_whole = F.try_variant_get(wrapped, "$[1]", "string") == END_OF_TEXT
+        return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", data_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]'))), only_value)
 
 
 def json_elements(value: Column) -> Column:

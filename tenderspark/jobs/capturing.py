@@ -105,6 +105,6 @@ def save_document_tables(cells: DataFrame, folder: str, file_rows: int = CSV_FIL
     with Journal(cells.sparkSession, folder).new_batch() as batch:
         rows = batch.write("table_rows", concat_table_pages(cells))
         name = F.expr(f"concat_ws('.', doc_id, nullifzero(row_index DIV {file_rows}), 'csv')")
-        lines = rows.select(name, "row_index", csv_line("cells")).toDF("path", "place", "content")
-        write_files(lines, batch.file_folder("csv"), Framing(separator=b"\r\n", closing=b"\r\n"))
+        lines = rows.select(name, "row_index", csv_line("cells")).toDF("path", "row_index", "content")
+        write_files(lines, batch.file_folder("csv"), Framing(separator=b"\r\n", closing=b"\r\n"), ["row_index"])
     return rows

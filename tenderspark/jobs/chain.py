@@ -23,7 +23,7 @@ from tenderspark.operators.profiles import with_profile
 from tenderspark.operators.publishing import restrict_children
 from tenderspark.operators.shredding import gather_tables
 from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches, stamped_name
-from tenderspark.sinks.files import write_files
+from tenderspark.sinks.files import write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
 from tenderspark.sources.landing import valid_notices
 from tenderspark.storage import cached
@@ -70,9 +70,10 @@ def _export(
     route = F.array_prepend(route_steps("script_name", time_literal(landed_at)), delivery_tier("script_name"))
     name = F.format_string(f"%s_{batch.number}-%s.json", stamped_name(landed_at), "file_no")
     with cached(feed_to_json(feed)) as documents:
-        batched = with_profile(assign_batches(documents, DOCUMENT_ORDER, EXPORT_FILE_SIZE), profiles)
-        placed = batched.withColumn("path", path_in_tree("feed", route, name))
-        write_files(placed.withColumnRenamed("document", "content"), folder, JSON_ARRAY.framing)
+        routed = with_profile(documents, profiles).withColumn("route", route)
+        batched = assign_batches(routed, DOCUMENT_ORDER, EXPORT_FILE_SIZE)
+        placed = batched.withColumn("path", path_in_tree("feed", "route", name))
+        write_arranged_files(placed.withColumnRenamed("document", "content"), folder, JSON_ARRAY.framing)
         batch.write("documents", placed.select(*DELIVERED_DOCUMENTS.names))
 
 

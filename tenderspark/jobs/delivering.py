@@ -40,10 +40,8 @@ def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFra
         routed = route_deliveries(dated, profiles)
         name = F.concat(F.expr("IF(file_id = owner, '', concat('resent-', file_id, '/'))"), safe_name("file_name"))
         paths = list_of(path_in_tree("feed", "feed_route", name), path_in_tree("partner", "partner_route", name))
-        copies = join_per_key(routed, first_per_key(claims, name_key, ["is_new", "owner"]), name_key).select(
-            F.explode(paths).alias("path"), F.lit(1).alias("place"), "content"
-        )
-        write_files(copies, folder)
+        claimed = join_per_key(routed, first_per_key(claims, name_key, ["is_new", "owner"]), name_key)
+        write_files(claimed.select(F.explode(paths).alias("path"), "content"), folder)
         folders = {f"{tree}_folder": F.array_join(f"{tree}_route", "/") for tree in ("feed", "partner")}
         batch.write("deliveries", routed.withColumns(folders).select(*DELIVERIES.names))
 
@@ -53,5 +51,5 @@ def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFra
 def write_manifests(records: DataFrame, folder: str) -> DataFrame:
     """Write each day's manifest of checked records, with a row per file and status, and return the day totals."""
     with Journal(records.sparkSession, folder).new_batch() as batch:
-        files = batch.write_days("manifests", files_to_forward(records), "run_date", "status", "file_name")
+        files = batch.write("manifests", files_to_forward(records).hint("rebalance", "run_date"), "run_date")
     return delivery_manifest(files)

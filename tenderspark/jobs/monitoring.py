@@ -36,7 +36,7 @@ def publish_schedule(app_sources: DataFrame, folder: str) -> DataFrame:
     schedules = reports.sources_by_region(app_sources)
     member = F.btrim(F.to_json(F.create_map("region", "schedule"), {"ignoreNullFields": "false"}), F.lit("{}"))
     members = schedules.agg(F.array_join(F.sort_array(F.collect_list(member)), ",\n").alias("content"))
-    document = members.selectExpr("'schedule.json' AS path", "1 AS place", "content")
+    document = members.selectExpr("'schedule.json' AS path", "content")
     write_files(document, folder, Framing(opening=b"{\n", closing=b"\n}\n"))
     return schedules
 

@@ -1,12 +1,12 @@
 """The publish date and deadline of scraped rows. The rows must carry their source's ``profile``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import names_where
-from tenderspark.functions.dates import find_date, find_minute_of_day, midnight
+from tenderspark.functions.dates import find_date, find_minute_of_day, find_tabulated_day, midnight
 from tenderspark.functions.text import cleaned, first_match
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.profiles import threshold_for
@@ -18,19 +18,13 @@ PUBLISH_DATE = {"publish_date": "published_text"}
 HIJRI_DAYS = {"publish_day": "published_text", "deadline_day": "deadline_text"}
 
 PERIOD_IN_DAYS = "(?i)(?<![0-9])([0-9]{1,4}) *+(?:days|dias)"
-HIJRI_DATE = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-HIJRI_MONTH_ENTRY = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})#([0-9]+)\z"
 
 
 def normalize_dates(rows: DataFrame, lookups: Lookups, columns: Mapping[str, str] = LISTING_DATES) -> DataFrame:
     """Add each key of ``columns`` as the time that the source's date formats find in the text it maps to."""
     months = lookups.inline_map("month")
     times = F.transform(F.array(*columns.values()), lambda text: find_date(text, "profile.date_formats", months))
-    return (
-        with_computed(rows, _times=times)
-        .withColumns({name: F.get("_times", place) for place, name in enumerate(columns)})
-        .drop("_times")
-    )
+    return _as_columns(rows, times, columns)
 
 
 def unreadable_fields(columns: Mapping[str, str]) -> Column:
@@ -63,18 +57,16 @@ def convert_calendar(rows: DataFrame, lookups: Lookups, columns: Mapping[str, st
     """Add each key of ``columns`` as the Gregorian day of the Hijri date in the text it maps to.
 
     Hijri months begin when they are proclaimed, so the lookup ``hijri_month`` decides, not a formula.
+    The rows of sources with another calendar get null.
     """
-    first_day = first_match("_month", HIJRI_MONTH_ENTRY, 1).try_cast("date")
-    length = first_match("_month", HIJRI_MONTH_ENTRY, 2).try_cast("int")
-    for name, text in columns.items():
-        year, month, day = (first_match(text, HIJRI_DATE, group) for group in (1, 2, 3))
-        day = day.cast("int")
-        rows = (
-            lookups.map_values(rows, F.concat(year, F.lit("-"), F.lpad(month, 2, "0")), "hijri_month", "_month")
-            .withColumn(name, F.when(day.between(1, length), F.date_add(first_day, day - 1)))
-            .drop("_month")
-        )
-    return rows
+    months = lookups.inline_map("hijri_month")
+    days = F.transform(F.array(*columns.values()), lambda text: find_tabulated_day(text, months))
+    return _as_columns(rows, F.when(uses_hijri_calendar(), days), columns)
+
+
+def _as_columns(rows: DataFrame, values: Column, names: Iterable[str]) -> DataFrame:
+    columns = {name: F.get("_values", place) for place, name in enumerate(names)}
+    return with_computed(rows, _values=values).withColumns(columns).drop("_values")
 
 
 def uses_hijri_calendar() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderspark import codes
 from tenderspark.functions.text import before
-from tenderspark.functions.variants import json_elements, json_integer, json_member
+from tenderspark.functions.variants import json_integer
 from tenderspark.operators.projection import with_computed
 from tenderspark.operators.reports import for_each_day
 from tenderspark.sources.json_files import parse_json_files
@@ -92,13 +92,13 @@ def files_by_source_and_day(files: DataFrame) -> DataFrame:
 
 def notice_type_counts(files: DataFrame) -> DataFrame:
     """Per ``internal_code`` and ``visit_date``: the files, their records, and the records of each kind of notice."""
-    types = F.transform(json_elements(F.col("json")), lambda record: json_integer(json_member(record, "notice_type")))
+    parsed = parse_json_files(files, "records", "array<struct<notice_type: variant>>")
     counts = {"notice_count": "types"} | {
         bucket: f"filter(types, code -> code IN ({', '.join(map(str, members))}))"
         for bucket, members in codes.HEALTH_BUCKETS.items()
     }
     return (
-        with_computed(parse_json_files(files), types=types)
+        with_computed(parsed, types=F.transform("records.notice_type", json_integer))
         .groupBy(*HEALTH_KEY)
         .agg(
             F.count("*").alias("files"),

@@ -20,6 +20,7 @@ INLINE_LISTS = (
     "header_quantity",
     "header_title",
     "header_unit",
+    "hijri_month",
     "magnitude",
     "method",
     "month",

@@ -21,10 +21,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct_of(**columns))))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores before costly parsing. A large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores, *key) if stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def explode_numbered(rows: DataFrame, keys: Sequence[str], entries: ColumnOrName, name: str) -> DataFrame:

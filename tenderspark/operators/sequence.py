@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderspark.storage import materialize
+
 SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
 
@@ -26,13 +28,14 @@ def running_totals(
     ``order`` must tell the rows of a group apart. The rows are read more than once, so pass costly
     ones through :func:`tenderspark.storage.materialize` first.
     """
-    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    largest, stride = _measure(rows, group, slice_rows)
     weighted = rows.withColumns(dict(weights))
-    if (largest or 0) <= slice_rows:
+    if largest <= stride:
         return _accumulate(weighted, group, order, list(weights))
 
-    stride = max(slice_rows, total // MAX_SLICES)
-    sliced = _cut_into_slices(weighted, group, order, stride, most_slices=2 * largest // stride + 16)
+    # The rows that start a slice are chosen by hash, so a retried task cuts exactly as the lost one did.
+    starts = rows.where(F.pmod(F.xxhash64(*group, *order), stride) == 0)
+    sliced = _cut_into_slices(weighted, starts, group, order, most_cuts=2 * largest // stride + 16)
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only groups with a cut have offsets, so there are at most two rows for each cut.
     offsets = (
@@ -56,6 +59,29 @@ def number_rows(
     return running_totals(rows, group, order, {name: F.lit(1)}, slice_rows)
 
 
+def arrange_in_batches(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], size: int, name: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Add the column ``name``: 1 for the first ``size`` rows of each group, 2 for the next, and so on.
+
+    The rows of a batch end up next to each other in one partition, in order and ready to be written.
+    Only their keys are numbered beforehand, to cut slices between batches, so they are shuffled once.
+    """
+    largest, stride = _measure(rows, group, slice_rows)
+    stride += -stride % size
+    sliced = rows.withColumn("_slice", F.lit(0))
+    if largest > stride:
+        numbered = number_rows(materialize(rows.select(*group, *order)), group, order, "_number", slice_rows)
+        starts = numbered.where(f"_number > 1 AND (_number - 1) % {stride} = 0")
+        sliced = _cut_into_slices(rows, starts, group, order, most_cuts=largest // stride)
+    overfull = "raise_error('the order does not tell the rows apart')"
+    return (
+        sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order)))
+        .withColumn(name, batch_of(f"_slice * {stride}L + IF(_place > {stride}, {overfull}, _place)", size))
+        .drop("_group", "_slice", "_is_cut", "_place")
+    )
+
+
 def batch_of(row_number: str, size: int) -> Column:
     """The batch, counted from 1, that a numbered row falls into when each batch holds ``size`` rows."""
     return F.expr(f"CAST(({row_number} - 1) DIV {size} + 1 AS INT)")
@@ -66,23 +92,25 @@ def _accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     return rows.withColumns({name: F.sum(name).over(so_far) for name in names})
 
 
+def _measure(rows: DataFrame, group: Sequence[str], slice_rows: int) -> tuple[int, int]:
+    """The size of the largest group, and the rows per slice that keep all slices within :data:`MAX_SLICES`."""
+    top = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
+    largest = 0 if top is None else top["count"]
+    return largest, slice_rows if largest <= slice_rows else max(slice_rows, rows.count() // MAX_SLICES)
+
+
 def _cut_into_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], stride: int, most_slices: int
+    rows: DataFrame, starts: DataFrame, group: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
-    """Add ``_slice``, which never falls along a group's order and rises about once in ``stride`` rows.
+    """Add ``_slice``: how many of the group's ``starts`` come no later than the row.
 
-    The rows that start a slice are chosen by hash, so a retried task cuts exactly as the lost one
-    did. The stride keeps their number near :data:`MAX_SLICES` at most, which bounds the broadcast.
+    There are about :data:`MAX_SLICES` starts at most, which bounds the broadcast.
     """
-    keyed = rows.withColumns({"_group": F.struct(*group), "_order": F.struct(*order)})
-    cuts = (
-        keyed.where(F.pmod(F.xxhash64("_group", "_order"), stride) == 0)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
-    )
-    sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-    # A binary search for the number of cuts up to the row, unrolled to stay in generated code.
-    for bit in reversed(range(most_slices.bit_length())):
+    keys = {"_group": F.struct(*group), "_order": F.struct(*order)}
+    cuts = starts.withColumns(keys).groupBy("_group").agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+    sliced = rows.withColumns(keys).join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    # A binary search, unrolled to stay in generated code.
+    for bit in reversed(range(most_cuts.bit_length())):
         probe = f"_slice + {1 << bit}"
         sliced = sliced.withColumn("_slice", F.expr(f"IF(try_element_at(_cuts, {probe}) <= _order, {probe}, _slice)"))
     return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts", "_order")

@@ -10,6 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more per byte than reading, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM does not compile longer methods, and wide projections would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job compiles several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

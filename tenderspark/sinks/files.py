@@ -7,13 +7,14 @@ retried or speculative task puts the same bytes under the same name.
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,39 +42,38 @@ def safe_name(text: ColumnOrName) -> Column:
     return F.coalesce(F.when(F.length(escaped) > LONGEST_NAME, shortened), escaped, F.lit("~null"))
 
 
-def write_files(pieces: DataFrame, folder: str, framing: Framing = Framing()) -> None:
-    """Write the rows ``(path, place, content)``: one file per relative path, its contents in order of place."""
-    spark = pieces.sparkSession
-    location = re.sub(r"\As3[an]:", "s3:", storage.qualified(spark, folder))
+def write_files(pieces: DataFrame, folder: str, framing: Framing = Framing(), order: Sequence[str] = ()) -> None:
+    """Write the rows ``(path, content)``: one file per relative path, with its contents in the given order."""
+    write_arranged_files(pieces.repartition("path").sortWithinPartitions("path", *order), folder, framing)
+
+
+def write_arranged_files(pieces: DataFrame, folder: str, framing: Framing) -> None:
+    """Like :func:`write_files`, for rows that already lie next to each other, in order, for each path."""
+    location = re.sub(r"\As3[an]:", "s3:", storage.qualified(pieces.sparkSession, folder))
     opening, separator, closing = framing.opening, framing.separator, framing.closing
 
-    # A closure over plain values, so that executors need not have this package installed.
+    # Closures over plain values, so that executors need not have this package installed.
+    def runs_of_one_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                yield path, separator.join(batch["content"][start:end].to_pylist())
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
-        written = 0
-        for path, contents in groupby(rows, key=itemgetter(0)):
+        for path, runs in groupby(runs_of_one_path(batches), key=itemgetter(0)):
             parent = posixpath.dirname(f"{root}/{path}")
             file_system.create_dir(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                stream.write(opening)
-                for index, (_, content) in enumerate(contents):
-                    stream.write(separator + content if index else content)
+            with file_system.open_output_stream(draft) as stream:
+                for index, (_, content) in enumerate(runs):
+                    stream.writelines([separator if index else opening, content])
                 stream.write(closing)
             file_system.move(draft, f"{root}/{path}")
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    (
-        pieces.selectExpr("path", "place", "CAST(content AS BINARY) AS content")
-        .repartition("path")
-        .sortWithinPartitions("path", "place")
-        .mapInArrow(write_partition, "files bigint")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+        return iter(())
+
+    written = pieces.selectExpr("path", "CAST(content AS BINARY)").mapInArrow(write_partition, "path string")
+    written.write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

@@ -31,7 +31,7 @@ LANGUAGE, CURRENCY, COUNTRY = "PT", "BRL", "BR"
 
 def parse_bulletins(files: DataFrame) -> DataFrame:
     """Add each file's ``bulletin``, which is null if the file is no JSON object."""
-    return with_computed(parse_json_files(files), bulletin=F.col("json").try_cast(BULLETIN_SCHEMA)).drop("json")
+    return parse_json_files(files, "bulletin", BULLETIN_SCHEMA)
 
 
 def flatten_bulletins(bulletins: DataFrame) -> DataFrame:

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderspark import storage
-from tenderspark.functions.text import all_matches, utf8_text
+from tenderspark.functions.text import before
 from tenderspark.operators.projection import with_computed
-from tenderspark.sources.inbox import FILE_COLUMNS
-from tenderspark.sources.json_files import read_json_records
 
 XML_NOTICE = """
     notice_id bigint, notice_no string, notice_title string, notice_source string, notice_type string,
@@ -21,29 +19,36 @@ XML_NOTICE = """
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``batch``, ``file_no`` and ``content`` of the batch files below a folder, which need not exist."""
-    if storage.exists(spark, folder):
-        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    else:
-        files = storage.empty_frame(spark, FILE_COLUMNS)
-    return files.selectExpr(
-        "path",
-        r"CAST(nullif(regexp_extract(path, r'/batch=([0-9]+)/[^/]*/[^/]*\z'), '') AS INT) AS batch",
-        r"CAST(nullif(regexp_extract(path, r'/file_no=([0-9]+)/[^/]*\z'), '') AS INT) AS file_no",
-        "content",
-    )
+    """The ``path`` and ``content`` of the files below a folder, which need not exist."""
+    if not storage.exists(spark, folder):
+        return storage.empty_frame(spark, "path string, content binary")
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select("path", "content")
 
 
 def read_json_documents(spark: SparkSession, folder: str, fields: str) -> DataFrame:
-    """Each JSON ``document`` below a folder with its ``file_no``, and its declared ``fields`` as columns."""
-    records = read_json_records(read_batch_files(spark, folder))
-    typed = with_computed(records, _fields=F.col("record").cast(f"struct<{fields}>"))
-    return typed.selectExpr("batch", "file_no", "to_json(record) AS document", "_fields.*")
+    """Each JSON ``document`` below a folder with its ``batch`` and ``file_no``, and its declared ``fields``."""
+    lines = _read_pieces(spark, folder, "\n").where("startswith(value, '{')")
+    documents = lines.selectExpr("batch", "file_no", "left(value, length(value) - int(endswith(value, ','))) document")
+    parsed = with_computed(documents, _fields=F.from_json("document", fields, {"mode": "FAILFAST"}))
+    return parsed.select(*documents.columns, "_fields.*")
 
 
 def read_xml_documents(spark: SparkSession, folder: str, elements: str = XML_NOTICE) -> DataFrame:
-    """Each ``Notice`` below a folder with its ``batch`` and ``file_no``, and its declared ``elements`` as columns."""
-    each_notice = F.explode(all_matches(utf8_text("content"), "(?s)<Notice>.*?</Notice>", 0))
-    notices = read_batch_files(spark, folder).select("batch", "file_no", each_notice.alias("document"))
-    parsed = F.from_xml("document", elements, {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"})
-    return with_computed(notices, _elements=parsed).select("batch", "file_no", "_elements.*")
+    """Each ``Notice`` below a folder with its ``batch`` and ``file_no``, and its declared ``elements``."""
+    pieces = _read_pieces(spark, folder, "<Notice>").where("contains(value, '</Notice>')")
+    document = F.concat(F.lit("<Notice>"), before("value", "</Notices>"))
+    parsed = F.from_xml(document, elements, {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"})
+    return with_computed(pieces, _elements=parsed).select("batch", "file_no", "_elements.*")
+
+
+def _read_pieces(spark: SparkSession, folder: str, separator: str) -> DataFrame:
+    if storage.exists(spark, folder):
+        pieces = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+        pieces = pieces.select("value", "_metadata.file_path")
+    else:
+        pieces = storage.empty_frame(spark, "value string, file_path string")
+    return pieces.selectExpr(
+        "value",
+        r"CAST(nullif(regexp_extract(file_path, r'/batch=([0-9]+)/[^/]*/[^/]*\z'), '') AS INT) AS batch",
+        r"CAST(nullif(regexp_extract(file_path, r'/file_no=([0-9]+)/[^/]*\z'), '') AS INT) AS file_no",
+    )

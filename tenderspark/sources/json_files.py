@@ -28,11 +28,11 @@ AUDIT_ROWS = schemas.record(
 )
 
 
-def parse_json_files(files: DataFrame) -> DataFrame:
-    """Add ``json``: each file's content as a variant, or null if it is not UTF-8 JSON."""
+def parse_json_files(files: DataFrame, name: str, data_type: str = "array<variant>") -> DataFrame:
+    """Add the column ``name``: each file's content as ``data_type``, or null if it is not UTF-8 JSON of that kind."""
     # A key given twice keeps its last value. By default Spark would refuse the whole file for it.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(files, json=variants.parse_whole_json(utf8_text("content")))
+    return with_computed(files, **{name: variants.parse_whole_json(utf8_text("content"), data_type)})
 
 
 def read_json_records(files: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def read_json_records(files: DataFrame) -> DataFrame:
     """
     others = [name for name in files.columns if name != "content"]
     return (
-        parse_json_files(files)
-        .select(*files.columns, variants.json_elements(F.col("json")).alias("elements"))
+        parse_json_files(files, "elements")
         .selectExpr(*others, "IF(elements IS NULL, content, NULL) AS content", "elements")
         .selectExpr(*files.columns, "posexplode_outer(elements) AS (position, record)")
         .where("position IS NOT NULL OR content IS NOT NULL")

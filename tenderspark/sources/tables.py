@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderspark import schemas
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.profiles import source_profiles, with_profile
+from tenderspark.operators.projection import spread
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Tables:
 
     def listing(self) -> DataFrame:
         """The scraped rows, each once."""
-        return self.read("listing_rows").dropDuplicates(["row_id"])
+        return spread(self.read("listing_rows"), "row_id").dropDuplicates(["row_id"])
 
     def profiled_listing(self) -> DataFrame:
         """The scraped rows, each once and with the profile of its source."""

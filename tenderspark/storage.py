@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -90,7 +91,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

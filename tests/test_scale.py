@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tenderspark import storage
 from tenderspark.operators import joins
 from tenderspark.operators.graph import connected_components, find_roots
 from tenderspark.operators.ids import with_new_ids
-from tenderspark.operators.sequence import number_rows, running_totals
+from tenderspark.operators.sequence import arrange_in_batches, number_rows, running_totals
 from tenderspark.plans import auditing, crawling, exports, feeds, monitoring, normalizing
 from tests.building import frame, values
 
@@ -62,6 +62,18 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, set_conf, group):
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 4
 
 
+def test_batches_of_a_hot_group_are_whole_and_spread_over_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2990, 'hot', NULL) AS g")
+    arranged = arrange_in_batches(rows, ["g"], ["id"], 7, "batch", slice_rows=50)
+    placed = arranged.select("g", "batch", F.spark_partition_id(), "id").collect()
+    runs = [(key, [row.id for row in run]) for key, run in groupby(placed, key=lambda row: row[:3])]
+    expected = [((n // 7 + 1), list(range(n, min(n + 7, 2990)))) for n in range(0, 2990, 7)]
+    assert sorted((batch, ids) for (g, batch, _), ids in runs if g == "hot") == expected
+    assert sorted(len(ids) for (g, _, _), ids in runs if g is None) == [3, 7]
+    assert len({task for (g, _, task), _ in runs if g == "hot"}) > 4
+
+
 @pytest.mark.parametrize("how", ["left", "left_semi"])
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, set_conf, capsys, how):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
