@@ -11,8 +11,8 @@ from tenderspark.documents.feed import KEEP_NULLS, LOT_KEYS, with_lot_entry
 from tenderspark.documents.summary import PRINTED, build_summary
 from tenderspark.functions.arrays import first_entry, recode
 from tenderspark.functions.text import cleaned
-from tenderspark.operators.joins import keep_keys
 from tenderspark.operators.nesting import nest_children
+from tenderspark.operators.publishing import children_of
 from tenderspark.sources.tables import NoticeTables
 
 # The elements at each level of a notice, in document order. Most are named after the column they show.
@@ -45,7 +45,7 @@ CONTACT_COLUMNS = {"first_name": "contact_person"} | {
 }
 
 # XML 1.0 cannot hold these characters, not even escaped.
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+FORBIDDEN_CHARACTERS = "".join(rf"\x{{{code:X}}}" for code in (*range(32), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r")
 WRITE_OPTIONS = {"rowTag": "Notice", "nullValue": "", "indent": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
@@ -54,8 +54,7 @@ def export_xml(tables: NoticeTables, tender: DataFrame) -> DataFrame:
 
     A null gives an empty element. The lots are embedded as JSON, in the form of the customer feed.
     """
-    notice_ids = tender.select("posting_id")
-    children = NoticeTables(*(keep_keys(rows, notice_ids) for _, rows in tables.items()))
+    children = children_of(tables, tender)
     repeated = {
         "notice_documents": (children.attachments, DOCUMENT_ELEMENTS, {}),
         "award_informations": (children.award_details, AWARD_ELEMENTS, AWARD_COLUMNS),
@@ -85,11 +84,11 @@ def export_xml(tables: NoticeTables, tender: DataFrame) -> DataFrame:
         }
     )
     document = F.to_xml(_element(notices.schema, NOTICE_ELEMENTS, NOTICE_COLUMNS), WRITE_OPTIONS)
-    return notices.select("script_name", "posting_id", F.btrim(document, F.lit("\n")).alias("document"))
+    return notices.select("script_name", "posting_id", document.alias("document"))
 
 
 def _xml_text(value: str) -> str:
-    return f"regexp_replace({value}, r'{FORBIDDEN_CHARACTERS}', '')"
+    return f"regexp_replace({value}, r'[{FORBIDDEN_CHARACTERS}]', '')"
 
 
 def _element(schema: StructType, children: list[str], columns: Mapping[str, str]) -> Column:

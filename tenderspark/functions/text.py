@@ -54,10 +54,6 @@ def words(*texts: ColumnOrName) -> Column:
     return F.array_distinct(F.transform(all_matches(F.concat_ws(" ", *texts), r"\p{L}+", 0), F.lower))
 
 
-def matches_whole(text: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
-
-
 def as_pattern(text: ColumnOrName) -> Column:
     """A regular expression that matches exactly this text."""
     return F.regexp_replace(text, r"\p{Punct}", r"\\$0")

@@ -25,7 +25,9 @@ from tenderspark.sources.pages import extract_listing_rows
 from tenderspark.storage import in_parallel
 
 CAPTURED_NOTICES = schemas.combine(capture.ORIGIN, schemas.NOTICE)
-FIELD_ERRORS = schemas.record((schemas.STRING, "script_name field"), (schemas.BIGINT, "page_id"), (schemas.INT, "position"))
+FIELD_ERRORS = schemas.record(
+    (schemas.STRING, "script_name field"), (schemas.BIGINT, "page_id"), (schemas.INT, "position")
+)
 AUDIT_FIELDS = (
     "script_name notice_no notice_type local_title publish_date notice_deadline notice_url crawled_at main_language"
 ).split()

@@ -1,94 +1,107 @@
 """The whole way from landed files to the delivered feed: import, store, export.
 
-Each stage commits its own batch, numbered after the import that it follows from. A run first
-finishes what an earlier one left undone, and only then takes new files.
+Each stage appends a batch of its own, numbered after the import that it follows from, so a run
+handles only what is new. It first finishes what an earlier run left undone, and only then takes
+new files.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark import schemas
 from tenderspark.documents.feed import DOCUMENT_ORDER, build_feed, feed_to_json
 from tenderspark.functions.dates import time_literal
+from tenderspark.functions.identity import NOTICE_IDENTITY
 from tenderspark.jobs.delivering import path_in_tree
-from tenderspark.jobs.loading import import_landing, imported_records
+from tenderspark.jobs.loading import STAGED_RECORDS, import_landing
 from tenderspark.jobs.storing import read_shredded, store_shredded
 from tenderspark.operators.conform import union_sources
 from tenderspark.operators.delivery import delivery_tier, route_steps
-from tenderspark.operators.merge import latest_per_identity
+from tenderspark.operators.merge import newer_than_stored
 from tenderspark.operators.nesting import count_children
 from tenderspark.operators.profiles import with_profile
-from tenderspark.operators.publishing import restrict_children
-from tenderspark.operators.shredding import gather_tables
+from tenderspark.operators.shredding import gather_tables, table_schema
 from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches, stamped_name
 from tenderspark.sinks.files import write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
-from tenderspark.sources.landing import valid_notices
-from tenderspark.storage import cached
+from tenderspark.sources.inbox import Files
+from tenderspark.sources.landing import RECORD_ORIGIN, valid_notices
+from tenderspark.storage import materialize
 
+# What tells the versions of a notice apart in the store's table ``tender``.
+VERSIONS = schemas.combine(
+    schemas.pick(schemas.TENDER, "posting_id", *NOTICE_IDENTITY),
+    schemas.pick(STAGED_RECORDS, *RECORD_ORIGIN),
+    schemas.record((schemas.BIGINT, "replaces")),
+)
 DELIVERED_DOCUMENTS = schemas.record(
     (schemas.STRING, "script_name"), (schemas.BIGINT, "posting_id"), (schemas.STRING, "country path")
 )
 TALLIES = ("records", "notices", "documents", "files", "lots", "awards")
 
 
-def landing_to_delivery(files: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
-    """Import new notice files, store the latest version of each notice, and deliver those not yet delivered.
+def landing_to_delivery(files: Files, profiles: DataFrame, folder: str) -> DataFrame:
+    """Import new notice files, store the notices that are new or newer, and deliver those.
 
     The feed files go into the tree ``<folder>/feed``. Returns, per source, its tier and the totals so far.
     """
-    _store_and_export(profiles, folder)
-    import_landing(files, f"{folder}/import")
-    _store_and_export(profiles, folder)
-    return _summary(profiles, folder)
+    chain = _Chain(profiles, folder)
+    chain.catch_up()
+    import_landing(files, chain.imports.folder)
+    chain.catch_up()
+    return chain.totals()
 
 
-def _store_and_export(profiles: DataFrame, folder: str) -> None:
-    spark = profiles.sparkSession
-    imported = Journal(spark, f"{folder}/import").last_number()
-    if Journal(spark, f"{folder}/store").last_number() < imported:
-        notices = latest_per_identity(valid_notices(imported_records(spark, f"{folder}/import")))
-        published = notices.withColumns({"is_published": F.lit(True), "update_date": F.col("modified")})
-        store_shredded(published, f"{folder}/store", imported)
-    exports = Journal(spark, f"{folder}/export")
-    if exports.last_number() < imported:
-        delivered = exports.read_all("documents", DELIVERED_DOCUMENTS)
-        with exports.new_batch(imported) as batch:
-            _export(read_shredded(spark, f"{folder}/store"), delivered, profiles, folder, batch)
+class _Chain:
+    def __init__(self, profiles: DataFrame, folder: str):
+        self.profiles = profiles
+        self.folder = folder
+        self.imports = Journal(profiles.sparkSession, f"{folder}/import")
+        self.store = Journal(profiles.sparkSession, f"{folder}/store")
+        self.exports = Journal(profiles.sparkSession, f"{folder}/export")
 
+    def catch_up(self) -> None:
+        imported = self.imports.last_number()
+        if self.store.last_number() < imported:
+            self._store_new_records(imported)
+        if self.exports.last_number() < imported:
+            with self.exports.new_batch(imported) as batch:
+                self._export_last_stored(batch)
 
-def _export(
-    shredded: Mapping[str, DataFrame], delivered: DataFrame, profiles: DataFrame, folder: str, batch: Batch
-) -> None:
-    # Files are stamped with the last landing time rather than the clock, so a retry writes the same names.
-    landed_at = shredded["tender"].agg(F.expr("coalesce(max(modified), TIMESTAMP_NTZ '1970-01-01')")).first()[0]
-    tables = gather_tables(shredded)
-    due = tables.tender.where("notice_text IS NOT NULL AND notice_title IS NOT NULL")
-    feed = build_feed(restrict_children(tables, due.join(delivered, "posting_id", "left_anti")))
-    route = F.array_prepend(route_steps("script_name", time_literal(landed_at)), delivery_tier("script_name"))
-    name = F.format_string(f"%s_{batch.number}-%s.json", stamped_name(landed_at), "file_no")
-    with cached(feed_to_json(feed)) as documents:
-        routed = with_profile(documents, profiles).withColumn("route", route)
+    def _store_new_records(self, imported: int) -> None:
+        records = self.imports.read_all("records", STAGED_RECORDS, after=self.store.last_number())
+        notices = newer_than_stored(valid_notices(records), self.store.read_all("tender", VERSIONS))
+        published = notices.withColumns({"is_published": F.lit(True), "update_date": F.col("modified")})
+        store_shredded(published, self.store.folder, imported)
+
+    def _export_last_stored(self, batch: Batch) -> None:
+        shredded = read_shredded(self.store.spark, self.store.folder)
+        # Files are stamped with the last landing time rather than the clock, so a retry writes the same names.
+        landed_at = shredded["tender"].agg(F.expr("coalesce(max(modified), TIMESTAMP_NTZ '1970-01-01')")).first()[0]
+        due = shredded["tender"].where("notice_text IS NOT NULL AND notice_title IS NOT NULL")
+        documents = materialize(feed_to_json(build_feed(gather_tables(shredded | {"tender": due}))))
+        route = F.array_prepend(route_steps("script_name", time_literal(landed_at)), delivery_tier("script_name"))
+        name = F.format_string(f"%s_{batch.number}-%s.json", stamped_name(landed_at), "file_no")
+        routed = with_profile(documents, self.profiles).withColumn("route", route)
         batched = assign_batches(routed, DOCUMENT_ORDER, EXPORT_FILE_SIZE)
         placed = batched.withColumn("path", path_in_tree("feed", "route", name))
-        write_arranged_files(placed.withColumnRenamed("document", "content"), folder, JSON_ARRAY.framing)
+        write_arranged_files(placed.withColumnRenamed("document", "content"), self.folder, JSON_ARRAY.framing)
         batch.write("documents", placed.select(*DELIVERED_DOCUMENTS.names))
 
-
-def _summary(profiles: DataFrame, folder: str) -> DataFrame:
-    spark = profiles.sparkSession
-    records = valid_notices(imported_records(spark, f"{folder}/import"), schemas.pick(schemas.NOTICE, "script_name"))
-    stored = read_shredded(spark, f"{folder}/store")
-    documents = Journal(spark, f"{folder}/export").read_all("documents", DELIVERED_DOCUMENTS)
-    children = {"exports": documents, "lots": stored["lot_details"], "awards": stored["award_details"]}
-    tallies = union_sources(
-        records.selectExpr("script_name", "1 AS records"),
-        count_children(stored["tender"].select("script_name", "posting_id"), children).selectExpr(
-            "script_name", "1 AS notices", "IF(exports > 0, lots, 0) AS lots", "IF(exports > 0, awards, 0) AS awards"
-        ),
-        documents.groupBy("script_name", "path").agg(F.count("*").alias("documents"), F.lit(1).alias("files")),
-    )
-    totals = tallies.groupBy("script_name").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLIES))
-    return with_profile(totals, profiles).select("script_name", delivery_tier("script_name").alias("tier"), *TALLIES)
+    def totals(self) -> DataFrame:
+        records = self.imports.read_all("records", STAGED_RECORDS)
+        documents = self.exports.read_all("documents", DELIVERED_DOCUMENTS)
+        children = {name: self.store.read_all(name, table_schema(name)) for name in ("lot_details", "award_details")}
+        tallies = union_sources(
+            valid_notices(records, schemas.pick(VERSIONS, "script_name")).selectExpr("script_name", "1 AS records"),
+            count_children(self.store.read_all("tender", VERSIONS), children | {"exports": documents}).selectExpr(
+                "script_name",
+                "IF(replaces IS NULL, 1, 0) AS notices",
+                "IF(exports > 0, lot_details, 0) AS lots",
+                "IF(exports > 0, award_details, 0) AS awards",
+            ),
+            documents.groupBy("script_name", "path").agg(F.count("*").alias("documents"), F.lit(1).alias("files")),
+        )
+        sums = tallies.groupBy("script_name").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLIES))
+        tier = delivery_tier("script_name").alias("tier")
+        return with_profile(sums, self.profiles).select("script_name", tier, *TALLIES)

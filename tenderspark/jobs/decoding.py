@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark.codecs.containers import pdf_pages, workbook_parts
+from tenderspark.formats.containers import pdf_pages, workbook_parts
 from tenderspark.operators.projection import explode_structs
 from tenderspark.operators.rulings import cells_from_marks
 from tenderspark.sinks.journal import Journal

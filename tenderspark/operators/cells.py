@@ -14,6 +14,7 @@ from tenderspark.storage import materialize
 
 PAGE = ["doc_id", "page_no"]
 CELL = [*PAGE, "row_no", "col_no"]
+PROBE_BYTES = 8
 
 # The lookup that lists, from the weakest to the strongest, the headers under which each lot field is found.
 HEADER_LOOKUPS = {
@@ -82,17 +83,26 @@ def _chained_cells(marked: DataFrame) -> DataFrame:
         .groupBy("doc_id", "col_no", "chain")
         .agg(F.expr("sort_array(collect_list(struct(page_no, row_no, coalesce(cell_text, '') AS text))) AS members"))
         .where("size(members) > 1")
-        .transform(with_computed, chain_text=F.aggregate("members.text", F.lit(""), _append_without_overlap))
+        .transform(with_computed, chain_text=_join_without_overlap(F.col("members.text")))
         .selectExpr("doc_id", "col_no", "chain_text", "size(members) AS chain_length", "inline(members)")
         .drop("text")
     )
 
 
-def _append_without_overlap(so_far: Column, text: Column) -> Column:
-    """Append a text, leaving out the longest start of it that is already there as an ending."""
-    lengths = F.sequence(F.lit(0), F.least(F.length(so_far), F.length(text)))
-    overlap = F.array_max(F.filter(lengths, lambda length: F.endswith(so_far, F.left(text, length))))
-    return F.concat(so_far, F.substr(text, overlap + 1))
+def _join_without_overlap(texts: Column) -> Column:
+    """Join texts, each without the longest start of it that is already there as an ending."""
+
+    def append(so_far: Column, text: Column) -> Column:
+        def overlap_if(length: Column) -> Column:
+            starts_alike = F.startswith(text, F.substr(so_far, -length, F.lit(PROBE_BYTES)))
+            return F.when(starts_alike & F.startswith(text, F.substr(so_far, -length)), length)
+
+        lengths = F.sequence(F.least(F.length(so_far), F.length(text)), F.lit(0))
+        overlap = F.aggregate(lengths, F.lit(None).cast("int"), lambda found, each: F.coalesce(found, overlap_if(each)))
+        return F.concat(so_far, F.substr(text, F.zeroifnull(overlap) + 1))
+
+    # Bytes can be cut anywhere at once, and probing a few rules out most lengths, so long texts stay cheap.
+    return F.aggregate(texts.cast("array<binary>"), F.lit(b""), append).cast("string")
 
 
 def fill_merged_cells(cells: DataFrame, *carried: str) -> DataFrame:

@@ -69,6 +69,17 @@ def _as_columns(rows: DataFrame, values: Column, names: Iterable[str]) -> DataFr
     return with_computed(rows, _values=values).withColumns(columns).drop("_values")
 
 
+def with_notice_dates(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add ``publish_date`` and ``notice_deadline``, read in whichever calendar the source uses."""
+    converted = convert_calendar(derive_deadlines(normalize_dates(rows, lookups)), lookups)
+    return converted.withColumns(
+        {
+            name: F.when(uses_hijri_calendar(), midnight(F.col(day))).otherwise(F.col(name))
+            for name, day in (("publish_date", "publish_day"), ("notice_deadline", "deadline_day"))
+        }
+    )
+
+
 def uses_hijri_calendar() -> Column:
     return F.expr("profile.calendar <=> 'hijri'")
 

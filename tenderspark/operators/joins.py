@@ -28,7 +28,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all its columns. Few keys spare the rows a shuffle."""
-    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi").select(*rows.columns)
+    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,5 +53,5 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    others = F.expr(f"struct({', '.join(name for name in rows.columns if name not in keys)})")
+    return rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")

@@ -20,6 +20,15 @@ def latest_per_identity(notices: DataFrame) -> DataFrame:
     return last_per_key(notices, NOTICE_IDENTITY, RECORD_ORIGIN)
 
 
+def newer_than_stored(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest of each landed notice unless a later version is stored, with the id of the one it ``replaces``."""
+    origin = f"struct({', '.join(RECORD_ORIGIN)})"
+    versions = stored.selectExpr(*NOTICE_IDENTITY, "posting_id AS replaces", f"{origin} AS _origin")
+    current = last_per_key(versions, NOTICE_IDENTITY, ["_origin"])
+    matched = join_per_key(latest_per_identity(landed), current, NOTICE_IDENTITY)
+    return matched.where(f"replaces IS NULL OR {origin} > _origin").drop("_origin")
+
+
 def merge_notices(tender: DataFrame, landed: DataFrame) -> DataFrame:
     """The notice table after the merge, with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
 

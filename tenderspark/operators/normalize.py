@@ -51,23 +51,12 @@ def normalize_source(rows: DataFrame, lookups: Lookups, extra_steps: Mapping[str
 
 
 def _read_fields(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    is_hijri = dates.uses_hijri_calendar()
     return (
         rows.transform(classify.apply_source_defaults)
-        .transform(classify.classify_by_keywords, lookups)
         .transform(classify.map_lookup_values, lookups)
-        .transform(dates.convert_calendar, lookups)
+        .transform(classify.classify_by_keywords, lookups)
         .transform(translate_columns, lookups, {"notice_title": "local_title"})
-        .transform(dates.normalize_dates, lookups)
-        .transform(dates.derive_deadlines)
-        .withColumns(
-            {
-                "publish_date": F.when(is_hijri, midnight(F.col("publish_day"))).otherwise(F.col("publish_date")),
-                "notice_deadline": F.when(is_hijri, midnight(F.col("deadline_day"))).otherwise(
-                    F.col("notice_deadline")
-                ),
-            }
-        )
+        .transform(dates.with_notice_dates, lookups)
         .transform(classify.list_countries, lookups)
         .transform(amounts.normalize_amounts, lookups)
         .transform(amounts.assign_budgets, lookups)

@@ -10,6 +10,7 @@ from tenderspark.operators.joins import stored_bytes
 
 # Spark does not cut files into splits below this size, however costly their rows are to process.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_TASK_BYTES = 96 * 1024
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,9 +23,10 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small input out to all cores before costly parsing. A large one has enough splits as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+    """Deal a small input out to several cores before costly parsing. A large one has enough splits as it is."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def explode_numbered(rows: DataFrame, keys: Sequence[str], entries: ColumnOrName, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import count_entries, names_where
 from tenderspark.functions.dates import time_literal
-from tenderspark.operators.joins import broadcast_if_few
+from tenderspark.operators.joins import broadcast_if_few, keep_keys
 from tenderspark.operators.nesting import count_children
 from tenderspark.sources.tables import NoticeTables
 
@@ -39,22 +39,22 @@ def select_exportable(
     return selected
 
 
-def restrict_children(tables: NoticeTables, tender: DataFrame) -> NoticeTables:
-    """The store narrowed to some of its notices: their children, and the awards of their lots. Orphans vanish."""
+def children_of(tables: NoticeTables, tender: DataFrame) -> NoticeTables:
+    """Some of the store's notices, with the rows of each child table that carry their ``posting_id``."""
     notice_ids = broadcast_if_few(tender.select("posting_id"))
+    children = {
+        name: rows.join(notice_ids, "posting_id", "left_semi").selectExpr(*rows.columns)
+        for name, rows in tables.items()
+        if name != "tender"
+    }
+    return NoticeTables(tender, **children)
 
-    def of_notices(children: DataFrame) -> DataFrame:
-        return children.join(notice_ids, "posting_id", "left_semi").selectExpr(*children.columns)
-
-    lots = of_notices(tables.lot_details)
-    awards = tables.award_details.join(broadcast_if_few(lots.select("lot_id")), "lot_id", "left_semi")
-    return NoticeTables(
-        tender=tender,
-        customer_details=of_notices(tables.customer_details),
-        lot_details=lots,
-        award_details=awards.selectExpr(*tables.award_details.columns),
-        attachments=of_notices(tables.attachments),
-    )
+
+def restrict_children(tables: NoticeTables, tender: DataFrame) -> NoticeTables:
+    """Like :func:`children_of`, but an award belongs to the notice of its lot. No orphan is left."""
+    kept = children_of(tables, tender)
+    awards = keep_keys(tables.award_details, kept.lot_details.select("lot_id"))
+    return replace(kept, award_details=awards)
 
 
 def require_fields(tables: NoticeTables) -> NoticeTables:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tenderspark.storage import materialize
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5_000
 MAX_SLICES = 20_000
+# Slicing is not worth its extra passes until some group would fill this many slices.
+HOT_SLICES = 10
 
 
 def running_totals(
@@ -30,7 +32,7 @@ def running_totals(
     """
     largest, stride = _measure(rows, group, slice_rows)
     weighted = rows.withColumns(dict(weights))
-    if largest <= stride:
+    if largest <= HOT_SLICES * stride:
         return _accumulate(weighted, group, order, list(weights))
 
     # The rows that start a slice are chosen by hash, so a retried task cuts exactly as the lost one did.
@@ -68,16 +70,19 @@ def arrange_in_batches(
     Only their keys are numbered beforehand, to cut slices between batches, so they are shuffled once.
     """
     largest, stride = _measure(rows, group, slice_rows)
+    if largest <= HOT_SLICES * stride:
+        placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return placed.withColumn(name, batch_of("_place", size)).drop("_place")
+
     stride += -stride % size
-    sliced = rows.withColumn("_slice", F.lit(0))
-    if largest > stride:
-        numbered = number_rows(materialize(rows.select(*group, *order)), group, order, "_number", slice_rows)
-        starts = numbered.where(f"_number > 1 AND (_number - 1) % {stride} = 0")
-        sliced = _cut_into_slices(rows, starts, group, order, most_cuts=largest // stride)
-    overfull = "raise_error('the order does not tell the rows apart')"
+    numbered = number_rows(materialize(rows.select(*group, *order)), group, order, "_place", slice_rows)
+    starts = numbered.where(f"_place > 1 AND (_place - 1) % {stride} = 0")
+    # Tied rows could overfill a slice, and two tasks would then write the same batch.
+    checked = f"IF(_place <= {stride}, _place, raise_error('the order does not tell the rows apart'))"
     return (
-        sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order)))
-        .withColumn(name, batch_of(f"_slice * {stride}L + IF(_place > {stride}, {overfull}, _place)", size))
+        _cut_into_slices(rows, starts, group, order, most_cuts=largest // stride)
+        .withColumn("_place", F.row_number().over(Window.partitionBy("_group", "_slice").orderBy(*order)))
+        .withColumn(name, batch_of(f"_slice * {stride}L + {checked}", size))
         .drop("_group", "_slice", "_is_cut", "_place")
     )
 
@@ -96,7 +101,9 @@ def _measure(rows: DataFrame, group: Sequence[str], slice_rows: int) -> tuple[in
     """The size of the largest group, and the rows per slice that keep all slices within :data:`MAX_SLICES`."""
     top = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
     largest = 0 if top is None else top["count"]
-    return largest, slice_rows if largest <= slice_rows else max(slice_rows, rows.count() // MAX_SLICES)
+    if largest <= HOT_SLICES * slice_rows:
+        return largest, slice_rows
+    return largest, max(slice_rows, rows.count() // MAX_SLICES)
 
 
 def _cut_into_slices(

@@ -75,8 +75,9 @@ def validate_feed_and_unpublish(spark: SparkSession, folder: str) -> DataFrame:
 def export_xml_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice that three successive runs of the XML export wrote, read back from its file."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "xml-export")
-    for run_time in XML_RUN_TIMES:
-        exporting.export_changed_xml(tables.notices, output, run_time)
+    written = [exporting.export_changed_xml(tables.notices, output, run_time) for run_time in XML_RUN_TIMES]
+    # A run without changes writes no batch.
+    run_numbers = F.lit([run_no for run_no, files in enumerate(written, 1) if files]).cast("array<int>")
     repeated = {
         "documents": "notice_documents",
         "fundings": "notice_fundings",
@@ -86,7 +87,7 @@ def export_xml_incremental(spark: SparkSession, folder: str) -> DataFrame:
     texts = ("notice_type", "procurement_method", "notice_title", "performance_country", "city")
     return read_xml_documents(spark, f"{output}/files").select(
         "notice_id",
-        F.col("batch").alias("run_no"),
+        F.try_element_at(run_numbers, "batch").alias("run_no"),
         "notice_source",
         "file_no",
         *(cleaned(name).alias(name) for name in texts),

@@ -5,6 +5,7 @@ WITH named AS (
 )
 SELECT row_id, position, coalesce(value, own_country) AS country, value IS NULL AS is_default
 FROM (
-    SELECT row_id, profile.country AS own_country, generate_subscripts(names, 1)::INT AS position, unnest(names) AS piece
+    SELECT row_id, profile.country AS own_country, generate_subscripts(names, 1)::INT AS position,
+           unnest(names) AS piece
     FROM named
 ) LEFT JOIN lookup_values ON name = 'country' AND key = lower(piece)

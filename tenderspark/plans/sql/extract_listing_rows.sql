@@ -1,5 +1,6 @@
 WITH pages AS (
-    SELECT *, regexp_extract_all(html, '(?is)<tr(\s[^>]*)?>.*?</tr>|<li\s[^>]*class=["'']card["''][^>]*>.*?</li>') AS found
+    SELECT *,
+           regexp_extract_all(html, '(?is)<tr(\s[^>]*)?>.*?</tr>|<li\s[^>]*class=["'']card["''][^>]*>.*?</li>') AS found
     FROM portal_pages WHERE kind = 'listing'
 ), candidates AS (
     SELECT page_id, script_name, unnest(found) AS row_html, generate_subscripts(found, 1) AS place FROM pages

@@ -3,7 +3,8 @@ SELECT row_id, r.script_name, u.notice_no, u.notice_url, a.local_title, a.main_l
        IF(profile.calendar = 'hijri', h.publish_day::TIMESTAMP, d.publish_date) AS publish_date,
        IF(profile.calendar = 'hijri', h.deadline_day::TIMESTAMP, e.notice_deadline) AS notice_deadline,
        b.currency, b.netbudgetlc, b.grossbudgetlc, c.org_email,
-       coalesce((SELECT list(cpv_code ORDER BY position) FROM extract_cpv_codes x WHERE x.row_id = r.row_id), []) AS cpvs,
+       coalesce((SELECT list(cpv_code ORDER BY position) FROM extract_cpv_codes x
+                 WHERE x.row_id = r.row_id), []) AS cpvs,
        coalesce((SELECT list(x.country ORDER BY position) FROM explode_countries x
                  WHERE x.row_id = r.row_id AND x.country IS NOT NULL), []) AS countries,
        (SELECT count(*) FROM split_lots x WHERE x.row_id = r.row_id)::INT AS lots,

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job compiles several hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Whole documents pass through Arrow on their way to files.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,7 +21,7 @@ XML_NOTICE = """
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``content`` of the files below a folder, which need not exist."""
     if not storage.exists(spark, folder):
-        return storage.empty_frame(spark, "path string, content binary")
+        return storage.empty_frame(spark, "struct<path string, content binary>")
     return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select("path", "content")
 
 
@@ -46,7 +46,7 @@ def _read_pieces(spark: SparkSession, folder: str, separator: str) -> DataFrame:
         pieces = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
         pieces = pieces.select("value", "_metadata.file_path")
     else:
-        pieces = storage.empty_frame(spark, "value string, file_path string")
+        pieces = storage.empty_frame(spark, "struct<value string, file_path string>")
     return pieces.selectExpr(
         "value",
         r"CAST(nullif(regexp_extract(file_path, r'/batch=([0-9]+)/[^/]*/[^/]*\z'), '') AS INT) AS batch",

@@ -10,9 +10,10 @@ from tenderspark.operators.projection import explode_numbered
 
 
 def read_lookups(files: DataFrame) -> DataFrame:
-    """One row per key of the latest file of each name, with the ``position`` of the key's first record.
+    """One row per key of the latest file of each name, in the form of the lookup table.
 
-    That record gives the value. ``has_conflict`` marks keys whose other records disagree with it.
+    The key's first record gives the value, and its place in the file is the ``entry_id``.
+    ``has_conflict`` marks keys whose other records disagree with it.
     """
     latest = last_per_key(files, ["file_name"], ["modified", "file_id"])
     text = F.regexp_replace(F.make_valid_utf8("content"), r"\A\x{FEFF}", "")
@@ -33,6 +34,6 @@ def read_lookups(files: DataFrame) -> DataFrame:
             F.expr("min_by(value, struct(position, file_name)) AS lookup_value"),
             F.expr("CAST(count(*) AS INT) AS entries"),
             F.expr("min(value) <> max(value) AS has_conflict"),
-            F.expr("min(position) AS position"),
+            F.expr("CAST(min(position) AS BIGINT) AS entry_id"),
         )
     )

@@ -59,10 +59,9 @@ def labelled_fields(page: ColumnOrName, lookups: Lookups) -> Column:
         return F.flatten(F.transform(F.transform(cells, F.lower), fields_labelled_by))
 
     def first_of_each(found: Column) -> Column:
-        def is_first(entry: Column, index: Column) -> Column:
-            return F.array_position(found["field"], entry["field"]) == index + 1
-
-        return F.map_from_entries(F.filter(found, is_first))
+        fields = F.array_distinct(found["field"])
+        places = F.transform(fields, lambda field: F.array_position(found["field"], field).cast("int"))
+        return F.map_from_entries(F.transform(places, lambda place: F.element_at(found, place)))
 
     return let(let(html.element_texts(page, "th", "td", "dt", "dd"), read), first_of_each)
 

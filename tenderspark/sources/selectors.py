@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark.codecs.html_tree import select_rows
+from tenderspark.formats.html_tree import select_rows
 from tenderspark.operators.joins import broadcast_if_small
 from tenderspark.operators.projection import explode_numbered
 

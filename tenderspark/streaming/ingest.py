@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderspark.jobs.loading import stage_records
 from tenderspark.operators.validation import LANDING_RULES, Rule
+from tenderspark.sources.inbox import Files, watch_folder
 from tenderspark.streaming.batches import start_journaled
 
 
 def stream_ingest(
-    files: DataFrame, folder: str, rules: Sequence[Rule] = LANDING_RULES, every: str | None = None
+    files: Files, folder: str, rules: Sequence[Rule] = LANDING_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Validate and stage a stream of notice files, such as :func:`tenderspark.sources.inbox.watch_folder`.
+    """Validate and stage a stream of inbox rows, or the files that arrive in a folder.
 
     The output is that of the batch import, and is read with :func:`tenderspark.jobs.loading.imported_records`.
     """
-    return start_journaled(files, folder, lambda new_files, batch: stage_records(new_files, batch, rules), every)
+    stream = watch_folder(SparkSession.active(), files) if isinstance(files, str) else files
+    return start_journaled(stream, folder, lambda new_files, batch: stage_records(new_files, batch, rules), every)

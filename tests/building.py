@@ -51,7 +51,8 @@ def landed_file(file_id: int, content, name: str = "xx_a_2024-05-20-12-00-00.jso
 
 def landed_notice(**changes) -> dict:
     """A record that passes the import."""
-    return {"script_name": "xx_a", "local_title": "Salt", "notice_type": 4, "publish_date": "2024/05/20 08:00:00"} | changes
+    record = {"script_name": "xx_a", "local_title": "Salt", "notice_type": 4, "publish_date": "2024/05/20 08:00:00"}
+    return record | changes
 
 
 def stored_notice(posting_id: int, **changes) -> dict:

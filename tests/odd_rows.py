@@ -144,6 +144,8 @@ TABLE_CELLS = [
     (1, 3, 2, 1, "abab", 0, None, True),
     (1, 3, 2, 2, " ", -1, 1, None),
     (1, 4, 1, 1, "ababc", 1, 3, False),
+    (1, 4, 2, 2, "é中文中文中文中x中文中文", 1, 1, True),
+    (1, 5, 1, 2, "中文中文中文中y", 1, 1, False),
     (2, 1, 2, 2, "wide", 2, 2, False),
     (2, 1, 3, 1, "low", 2, 3, False),
     (2, 1, 3, 3, None, 1, 1, False),
@@ -171,7 +173,8 @@ LISTING_ROWS = [
     {"link": "javascript:open(7)", "country_text": " , ", "criteria_text": "a: b: 0,5 %: 9 % c: x"},
     {"link": "//a/?xid=1&id=#id=2", "lot_refs": [None, " ", "a.c", "1"], "award_blocks": [None, "abc é1", "(1)"]},
     {"documents": [None, {"file_name": ".env"}, {"file_name": "a.b. ", "size_text": "3 pages, 1,5 MO"}]},
-    {"lots_text": "Item #1: x\nLot no\nWinner: A\nAwarded: 30/2/2024", "contact_text": "Email: Name: B\nPostcode: 1\n2"},
+    {"lots_text": "Item #1: x\nLot no\nWinner: A\nAwarded: 30/2/2024"},
+    {"contact_text": "Email: Name: B\nPostcode: 1\n2"},
     {"script_name": "unregistered", "link": "a", "published_text": "1/5/2024", "quantity_text": "1,5 t"},
 ]
 
@@ -210,4 +213,5 @@ def write_tables(sample_folder: str, folder: str) -> None:
     for name in schemas.TABLES:
         sample = pq.read_table(f"{sample_folder}/{name}.parquet")
         rows = [row if isinstance(row, dict) else dict(zip(sample.schema.names, row)) for row in ODD_ROWS.get(name, ())]
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows, sample.schema), sample]), f"{folder}/{name}.parquet")
+        odd = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([odd, sample]), f"{folder}/{name}.parquet")

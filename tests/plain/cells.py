@@ -61,7 +61,7 @@ def document_tables_to_csv(folder: str):
 
 
 def document_lots(folder: str):
-    kinds = {"lot_actual_number": "number", "lot_title": "title", "lot_quantity": "quantity", "lot_quantity_uom": "unit"}
+    kinds = dict(lot_actual_number="number", lot_title="title", lot_quantity="quantity", lot_quantity_uom="unit")
     synonyms = {field: lookup_entries(folder, f"header_{kind}") for field, kind in kinds.items()}
 
     def value(field: str, headers: list[str], texts: list[str]):

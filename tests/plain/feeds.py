@@ -36,7 +36,8 @@ def _texts(element, path: str, attribute: str | None = None) -> list[str]:
 
 
 def _measure(element, path: str, unit: str) -> str | None:
-    return _text(element, path) and _text(element, path, unit) and f"{_text(element, path)} {_text(element, path, unit)}"
+    parts = [_text(element, path), _text(element, path, unit)]
+    return " ".join(parts) if all(parts) else None
 
 
 def _whole(text: str | None) -> int | None:

@@ -57,7 +57,8 @@ def test_capture_nests_notices_logs_bad_fields_and_delivers_nothing_twice(spark,
 def test_audit_capture_writes_files_that_the_audit_import_reads(spark, output):
     capturing.capture_audit(saved_pages().where("page_id = 1"), profiles(xx_a=PROFILE), lookups(), output, NOW)
     audit = audit_rows(read_json_records(read_folder(spark, f"{output}/files")), NOW)
-    assert values(audit, "notice_no", "publish_date", "notice_type") == [("N2", None, 4), ("N3", datetime(2020, 1, 1), 4)]
+    expected = [("N2", None, 4), ("N3", datetime(2020, 1, 1), 4)]
+    assert values(audit, "notice_no", "publish_date", "notice_type") == expected
 
 
 def test_normalising_takes_an_extra_step_for_one_source_and_keeps_field_errors(output):

@@ -17,7 +17,11 @@ STAMP = "2024-01-01-00-00-00.json"
 def test_files_reach_both_trees_unchanged_and_only_once(output, stopped_before_commit):
     live = profiles(xx_a={"is_live": True})
     # Contents that are no notices, made up to tell the files apart.
-    files = [landed_file(5, b"\xff5", f"xx_a_{STAMP}"), landed_file(6, b"", f"eu_.._{STAMP}"), landed_file(7, b"7", "x")]
+    files = [
+        landed_file(5, b"\xff5", f"xx_a_{STAMP}"),
+        landed_file(6, b"", f"eu_.._{STAMP}"),
+        landed_file(7, b"7", "x"),
+    ]
     with stopped_before_commit():
         deliver_files(table("inbox_files", *files), live, output)
     deliver_files(table("inbox_files", *files), live, output)
@@ -33,7 +37,8 @@ def test_files_reach_both_trees_unchanged_and_only_once(output, stopped_before_c
 
 
 def test_each_day_has_its_own_manifest(output):
-    files = table("inbox_files", landed_file(1, [landed_notice(), 1]), landed_file(2, b"", modified=NOW.replace(day=21)))
+    next_day = landed_file(2, b"", modified=NOW.replace(day=21))
+    files = table("inbox_files", landed_file(1, [landed_notice(), 1]), next_day)
     totals = write_manifests(check_landed_files(files), output)
     assert values(totals, "status", "files", "records") == [("failed", 1, 0), ("invalid", 1, 1), ("valid", 1, 1)]
     days = sorted(path.parent.name for path in Path(output).rglob("*.parquet"))
@@ -49,9 +54,11 @@ def test_the_chain_resumes_at_the_unfinished_stage(output, stopped_before_commit
     first = landed_file(1, [notice("A"), notice("A", lot_details=lots), notice("B", notice_text=None), {}])
     with stopped_before_commit("export"):
         landing_to_delivery(table("inbox_files", first), live, output)
-    summary = landing_to_delivery(table("inbox_files", first, landed_file(2, [notice("C")])), live, output)
-    assert values(summary, *summary.columns) == [("xx_a", "live", 4, 3, 2, 2, 2, 1)]
+    newer = landed_file(2, [notice("B"), notice("C")])
+    late = landed_file(3, [notice("A", notice_title="outdated")], modified=NOW.replace(day=1))
+    summary = landing_to_delivery(table("inbox_files", first, newer, late), live, output)
+    assert values(summary, *summary.columns) == [("xx_a", "live", 6, 3, 3, 2, 2, 1)]
     delivered = json_files(f"{output}/feed/live/xx/a/2024-05-20")
-    assert [[document["title"] for document in documents] for documents in delivered.values()] == [["A"], ["C"]]
+    assert [{document["title"] for document in documents} for documents in delivered.values()] == [{"A"}, {"B", "C"}]
     assert [lot["title"] for lot in next(iter(delivered.values()))[0]["lots"]] == ["b", "a"]
     assert len(list(Path(output, "store", "tender").iterdir())) == 2

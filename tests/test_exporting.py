@@ -42,7 +42,8 @@ def test_feed_files_parse_to_the_feed_rows(tables, output):
 
 
 def test_feed_files_hold_500_documents_in_numeric_order_and_are_logged(spark, output):
-    files = json_files(exporting.write_feed(feed_of(notice_tables(tender=map(stored_notice, range(1001)))), output, NOW))
+    store = notice_tables(tender=map(stored_notice, range(1001)))
+    files = json_files(exporting.write_feed(feed_of(store), output, NOW))
     assert list(files) == [f"file_no={n}/xx_a_2024-05-20-12-30-00.json" for n in (1, 2, 3)]
     ids = [[int(document["identifier"]) for document in documents] for documents in files.values()]
     assert ids == [list(range(500)), list(range(500, 1000)), [1000]]
@@ -83,7 +84,8 @@ def test_xml_is_escaped_complete_and_embeds_valid_json(output):
     names = ("notice_title", "currency", "est_amount", "qualification", "official_text", "publish_date")
     expected = ["a < b & c", "", "15000000000", "x\r\ny", "<p>Sel</p>", "2024-05-20T12:30:00"]
     assert [notice.findtext(name) for name in names] == expected
-    assert notice.findtext("notice_summary").startswith("notice_summary_english:  crawled_at :  additional_source_name:")
+    summary = notice.findtext("notice_summary")
+    assert summary.startswith("notice_summary_english:  crawled_at :  additional_source_name:")
     assert [each.text for each in notice.findall("notice_contacts/country")] == ["FR", "NA"]
     assert [each.text for each in notice.findall("award_informations/bidder_name")] == ["x", "y"]
     (lot,) = json.loads(notice.findtext("lot_details"))

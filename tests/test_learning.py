@@ -21,8 +21,8 @@ def notices(*titles_and_codes):
 
 def test_the_saved_model_scores_new_notices(spark, output):
     farming, building = "03000000", "45000000"
-    coded = [("seed grain", farming), ("road works", building), ("bridge works", building), ("x", "4"), ("grain", farming)]
-    learn_divisions(notices(*coded), output)
+    coded = {"seed grain": farming, "road works": building, "bridge works": building, "x": "4", "grain": farming}
+    learn_divisions(notices(*coded.items()), output)
     assert values(Journal(spark, output).read_latest("accuracy", ACCURACY), "test_notices", "accuracy") == [(1, 1)]
     suggested = suggest_divisions(notices(("SEED", None), ("new bridge", None), (None, None)), output)
     assert values(suggested, "posting_id", "predicted") == [(1, "03"), (2, "45"), (3, "45")]
@@ -47,9 +47,10 @@ def test_a_translation_service_fills_the_stored_translations(spark, output):
     def service(language: str, texts: list[str]) -> list[str | None]:
         return [None if text == "?" else f"{text.lower()} from {language}" for text in texts]
 
-    backlog = frame("main_language string, source_text string", [("FR", "Sel"), ("FR", "SEL"), ("DE", "Öl"), ("DE", "?")])
+    texts = [("FR", "Sel"), ("FR", "SEL"), ("DE", "Öl"), ("DE", "?")]
+    backlog = frame("main_language string, source_text string", texts)
     stored = lookups(translate_FR={"eau": "water"})
-    translate_backlog(backlog, stored, output, lambda texts: translate_in_batches(texts, service, batch_size=1))
+    translate_backlog(backlog, stored, output, lambda rows: translate_in_batches(rows, service, batch_size=1))
     assert values(Journal(spark, output).read_latest("lookups", schemas.LOOKUPS), *schemas.LOOKUPS.names) == [
         (0, "translate_FR", "eau", "water"),
         (1, "translate_DE", "öl", "öl from DE"),

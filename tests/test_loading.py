@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tenderspark.jobs import loading
+from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.validation import Rule
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.inbox import read_folder
@@ -59,7 +60,7 @@ def test_xml_from_a_folder_becomes_nested_notices_once(spark, tmp_path, output):
     for name, text in {"a.xml": odd_rows.EFORMS_AWARD, "b.xml": odd_rows.LEGACY_NOTICE, "c.xml": "<cut"}.items():
         (folder / name).write_text(text)
     for _ in range(2):
-        loading.load_bulk_xml(read_folder(spark, str(folder)), lookups(), output, NOW)
+        loading.load_bulk_xml(str(folder), lookups(), output, NOW)
     award, tender = json_documents(f"{output}/files")
     assert (award["script_name"], tender["script_name"]) == ("eu_gazette_ca", "eu_gazette_spn")
     assert award["customer_details"] == [{"org_name": "Town & Port"}]
@@ -100,4 +101,5 @@ def test_a_stopped_bulletin_load_leaves_no_notice_twice(spark, output, stopped_b
 
 def test_lookup_keys_keep_their_place_in_the_latest_file(output):
     loaded = loading.load_lookups(inbox(b"old,1", b"key,value\nb,1\na,2\nB,3"), output)
-    assert values(loaded, "position", "lookup_key", "has_conflict") == [(2, "b", True), (3, "a", False)]
+    assert values(loaded, "entry_id", "lookup_key", "has_conflict") == [(2, "b", True), (3, "a", False)]
+    assert values(Lookups(loaded).all_entries, "key", "value") == [("a", "2"), ("b", "1")]

@@ -55,7 +55,8 @@ def test_health_upsert_leaves_other_sources_and_days_alone(output):
 
 
 def test_the_schedule_is_json_keyed_by_region(output):
-    monitoring.publish_schedule(table("app_sources", (1, None, 1, None, None, '{"e}'), (2, "b", 13, 1, "01:00", "w")), output)
+    registry = table("app_sources", (1, None, 1, None, None, '{"e}'), (2, "b", 13, 1, "01:00", "w"))
+    monitoring.publish_schedule(registry, output)
     assert json.loads(Path(output, "schedule.json").read_text()) == {
         '{"e}': [{"script_name": None, "scheduled_time": None, "server": "Linux"}],
         "w": [{"script_name": "b", "scheduled_time": "01:00", "server": "Windows"}],

@@ -37,10 +37,9 @@ def plan_of(rows, capsys) -> str:
 
 @pytest.mark.parametrize("slice_rows", [7, 100_000])
 def test_running_totals_equal_a_plain_loop(spark, slice_rows):
-    chance = random.Random(1)
+    pick = random.Random(1).choice
     rows = [
-        (chance.choice(["hot", "hot", None, f"g{n % 40}"]), chance.choice([None, "a", "é"]), n - 300, chance.randint(0, 3))
-        for n in range(600)
+        (pick(["hot", "hot", None, f"g{n % 40}"]), pick([None, "a", "é"]), n, pick(range(4))) for n in range(-9, 600)
     ]
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[1] or "", row[2])):
@@ -62,16 +61,17 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, set_conf, group):
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 4
 
 
-def test_batches_of_a_hot_group_are_whole_and_spread_over_tasks(spark, set_conf):
+@pytest.mark.parametrize(("slice_rows", "least_tasks"), [(50, 5), (1000, 1)])
+def test_batches_are_whole_and_those_of_a_hot_group_spread_over_tasks(spark, set_conf, slice_rows, least_tasks):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(3000).selectExpr("id", "IF(id < 2990, 'hot', NULL) AS g")
-    arranged = arrange_in_batches(rows, ["g"], ["id"], 7, "batch", slice_rows=50)
+    arranged = arrange_in_batches(rows, ["g"], ["id"], 7, "batch", slice_rows)
     placed = arranged.select("g", "batch", F.spark_partition_id(), "id").collect()
     runs = [(key, [row.id for row in run]) for key, run in groupby(placed, key=lambda row: row[:3])]
     expected = [((n // 7 + 1), list(range(n, min(n + 7, 2990)))) for n in range(0, 2990, 7)]
     assert sorted((batch, ids) for (g, batch, _), ids in runs if g == "hot") == expected
     assert sorted(len(ids) for (g, _, _), ids in runs if g is None) == [3, 7]
-    assert len({task for (g, _, task), _ in runs if g == "hot"}) > 4
+    assert len({task for (g, _, task), _ in runs if g == "hot"}) >= least_tasks
 
 
 @pytest.mark.parametrize("how", ["left", "left_semi"])
@@ -115,8 +115,8 @@ def test_components_equal_repeated_relabelling(spark):
 
 
 def test_colliding_ids_are_resolved_the_same_way_each_time(spark):
-    taken = spark.range(300).toDF("new_id")
-    first, second = (values(with_new_ids(spark.range(60), ["id"], "new_id", taken, bits=11), "new_id", "id") for _ in "12")
+    rows, taken = spark.range(60), spark.range(300).toDF("new_id")
+    first, second = (values(with_new_ids(rows, ["id"], "new_id", taken, bits=11), "new_id", "id") for _ in range(2))
     assert first == second
     assert len({new_id for new_id, _ in first} - set(range(300))) == 60
 

@@ -37,7 +37,7 @@ def test_nesting_restores_shredded_notices_and_a_rerun_adds_nothing(tables, outp
 
 def test_merging_never_undoes_newer_data(spark, output, stopped_before_commit):
     hour = timedelta(hours=1)
-    tender = table("tender", *(stored_notice(n, notice_no=no, notice_type=4) for n, no in [(1, "A"), (2, "A"), (3, "B")]))
+    tender = table("tender", *(stored_notice(n, notice_no=no, notice_type=4) for n, no in enumerate("AAB", 1)))
     files = table(
         "inbox_files",
         landed_file(1, [landed_notice(notice_no="A", local_title="latest")], modified=NOW + 2 * hour),
@@ -63,8 +63,9 @@ def test_merging_never_undoes_newer_data(spark, output, stopped_before_commit):
 
 def small_store():
     criteria = [{"tender_criteria_weight": weight} for weight in (0, None, 5)]
+    withdrawn = stored_notice(2, completed_steps="Deleted", local_title=None)
     return notice_tables(
-        tender=[stored_notice(1, tender_criteria=criteria), stored_notice(2, completed_steps="Deleted", local_title=None)],
+        tender=[stored_notice(1, tender_criteria=criteria), withdrawn],
         lot_details=[{"lot_id": "a", "posting_id": 1, "lot_title": " "}, {"lot_id": "b", "posting_id": 1}],
         award_details=[{"id": "x", "lot_id": "b", "posting_id": 2}, {"id": "y", "posting_id": 1}],
         attachments=[{"id": "p", "posting_id": 2}],

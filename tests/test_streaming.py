@@ -10,7 +10,6 @@ from tenderspark import schemas
 from tenderspark.jobs.exporting import FEED_LOG
 from tenderspark.jobs.loading import imported_records
 from tenderspark.sinks.journal import Journal
-from tenderspark.sources.inbox import watch_folder
 from tenderspark.streaming.batches import commit_once
 from tenderspark.streaming.dedup import RECENT_NOTICES, passed_notices, stream_dedup
 from tenderspark.streaming.export import stream_export
@@ -41,12 +40,12 @@ def test_landed_files_are_imported_once_however_late(spark, tmp_path, output):
     landed = tmp_path / "landed"
     landed.mkdir()
     (landed / "a.json").write_text(json.dumps([landed_notice(), {}]))
-    stream_ingest(watch_folder(spark, str(landed)), output).awaitTermination()
+    stream_ingest(str(landed), output).awaitTermination()
     # A cut-off file that is years old, made up for the test.
     (landed / "b.json").write_text("[")
     os.utime(landed / "b.json", (10**9, 10**9))
     for _ in range(2):
-        stream_ingest(watch_folder(spark, str(landed)), output).awaitTermination()
+        stream_ingest(str(landed), output).awaitTermination()
     outcome = values(imported_records(spark, output), "file_name", "status")
     assert outcome == [("a.json", "invalid"), ("a.json", "valid"), ("b.json", "failed")]
 
@@ -85,4 +84,5 @@ def test_late_lines_change_their_day_and_no_line_counts_twice(spark, output, del
     assert run((9, "later,1 Finished processing.")) == [(1, "Done", "NA", "later")]
     with stopped_before_commit():
         run((2, "earlier,1 Finished processing."))
-    assert run((1, "first,1 INFO: Scraping from or greater than: x"), (3, "Message:")) == [(4, "Error", "first", "later")]
+    start = "first,1 INFO: Scraping from or greater than: x"
+    assert run((1, start), (3, "Message:")) == [(4, "Error", "first", "later")]
