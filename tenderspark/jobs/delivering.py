@@ -8,6 +8,7 @@ from tenderspark.functions.arrays import list_of
 from tenderspark.jobs.loading import load_new_files
 from tenderspark.operators.delivery import delivery_manifest, files_to_forward, route_deliveries
 from tenderspark.operators.joins import first_per_key, join_per_key
+from tenderspark.operators.projection import spread
 from tenderspark.sinks.files import safe_name, write_files
 from tenderspark.sinks.journal import Batch, Journal
 
@@ -51,5 +52,5 @@ def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFra
 def write_manifests(records: DataFrame, folder: str) -> DataFrame:
     """Write each day's manifest of checked records, with a row per file and status, and return the day totals."""
     with Journal(records.sparkSession, folder).new_batch() as batch:
-        files = batch.write("manifests", files_to_forward(records).hint("rebalance", "run_date"), "run_date")
+        files = batch.write("manifests", spread(files_to_forward(records), "run_date"), "run_date")
     return delivery_manifest(files)

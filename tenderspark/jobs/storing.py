@@ -12,6 +12,7 @@ from tenderspark.operators.ids import with_new_ids
 from tenderspark.operators.merge import MERGED_FIELDS, merge_notices
 from tenderspark.operators.publishing import require_fields, restrict_children, select_exportable
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.inbox import Files
 from tenderspark.sources.landing import RECORD_ORIGIN, valid_notices
 from tenderspark.sources.tables import NoticeTables
 from tenderspark.storage import cached
@@ -33,13 +34,13 @@ def read_shredded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: journal.read_latest(name, schema) for name, schema in {"tender": tender, **children}.items()}
 
 
-def merge_landed(files: DataFrame, tender: DataFrame, folder: str) -> DataFrame:
+def merge_landed(files: Files, tender: DataFrame, folder: str) -> DataFrame:
     """Write and return a new version of ``tender`` with the valid records of notice files merged in.
 
     The files are imported into ``<folder>/import`` first, which keeps invalid records and broken files aside.
     """
     landed = valid_notices(import_landing(files, f"{folder}/import"), MERGED_FIELDS)
-    with Journal(files.sparkSession, folder).new_batch() as batch:
+    with Journal(tender.sparkSession, folder).new_batch() as batch:
         return batch.write("tender", merge_notices(tender, landed))
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderspark.functions.identity import fingerprint
 from tenderspark.functions.text import all_matches
 from tenderspark.operators.joins import broadcast_if_small, join_per_key
 from tenderspark.operators.projection import explode_numbered
@@ -71,7 +72,10 @@ def learn_glossary(translations: DataFrame) -> DataFrame:
 def translate_by_glossary(texts: DataFrame, glossary: DataFrame) -> DataFrame:
     """Translate word by word. Unknown words, which are mostly names, stay; a text needs one known word."""
     tokens = all_matches("source_text", rf"\P{{L}}*+{WORD}|\P{{L}}++", 0)
-    each_token = explode_numbered(texts, TEXT_KEY, tokens, "token").withColumns(
+    # The tokens travel under a digest of their text, and make up that text again when joined.
+    key = ["main_language", "digest"]
+    each_token = explode_numbered(texts.withColumn("digest", fingerprint("source_text")), key, tokens, "token")
+    each_token = each_token.withColumns(
         {"gap": F.regexp_extract("token", r"\A\P{L}*", 0), "word": F.lower(F.regexp_extract("token", WORD, 0))}
     )
 
@@ -83,10 +87,10 @@ def translate_by_glossary(texts: DataFrame, glossary: DataFrame) -> DataFrame:
     english = F.when(F.col("known_words") > 0, F.array_join(F.transform("tokens", rendered), ""))
     return (
         join_per_key(each_token, broadcast_if_small(glossary), ["main_language", "word"])
-        .groupBy(*TEXT_KEY)
+        .groupBy(*key)
         .agg(
             F.expr("sort_array(collect_list(struct(position, token, gap, counterpart))) AS tokens"),
             F.count("counterpart").alias("known_words"),
         )
-        .select(*TEXT_KEY, english.alias("english"))
+        .select("main_language", F.array_join("tokens.token", "").alias("source_text"), english.alias("english"))
     )

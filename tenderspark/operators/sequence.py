@@ -1,8 +1,11 @@
-"""Row numbers and running totals within groups of any size.
+"""Row numbers, running totals and batches within groups of any size.
 
 A window hands each group to a single task, and one source or crawl run may hold a third of all
 rows. Such groups are cut into slices of consecutive rows. Every slice is totalled on its own and
 then shifted by the totals of the slices before it.
+
+``order`` must tell the rows of a group apart. The rows are read more than once, so pass costly ones
+through :func:`tenderspark.storage.materialize` first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +13,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderspark.operators.projection import with_computed
 from tenderspark.storage import materialize
 
 SLICE_ROWS = 5_000
 MAX_SLICES = 20_000
+# More slices than this for each shuffle partition would not balance the tasks any better.
+SLICES_PER_PARTITION = 32
 # Slicing is not worth its extra passes until some group would fill this many slices.
 HOT_SLICES = 10
 
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def running_totals(
     rows: DataFrame,
@@ -25,30 +33,25 @@ def running_totals(
     weights: Mapping[str, Column],
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add, per name in ``weights``, the sum of that non-null weight over the group's rows so far.
-
-    ``order`` must tell the rows of a group apart. The rows are read more than once, so pass costly
-    ones through :func:`tenderspark.storage.materialize` first.
-    """
-    largest, stride = _measure(rows, group, slice_rows)
+    """Add, per name in ``weights``, the sum of that non-null weight over the group's rows so far."""
     weighted = rows.withColumns(dict(weights))
-    if largest <= HOT_SLICES * stride:
+    stride = _rows_per_slice(rows, group, slice_rows)
+    if stride is None:
         return _accumulate(weighted, group, order, list(weights))
 
-    # The rows that start a slice are chosen by hash, so a retried task cuts exactly as the lost one did.
+    # Choosing the rows that start a slice by hash spaces them evenly, however the keys are distributed.
     starts = rows.where(F.pmod(F.xxhash64(*group, *order), stride) == 0)
-    sliced = _cut_into_slices(weighted, starts, group, order, most_cuts=2 * largest // stride + 16)
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only groups with a cut have offsets, so there are at most two rows for each cut.
-    offsets = (
-        sliced.where("_is_cut")
-        .groupBy("_group", "_slice")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .select("_group", "_slice", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in weights))
+    sliced = _cut_into_slices(weighted, starts, group, order)
+    slice_totals = (
+        sliced.where("_is_continued")
+        .groupBy("_group", F.expr("_slice + 1 AS _slice"))
+        .agg(*(F.sum(name).alias(f"_before_{name}") for name in weights))
     )
+    # At most one row per start.
+    offsets = F.broadcast(_accumulate(slice_totals, ["_group"], ["_slice"], [f"_before_{name}" for name in weights]))
     return (
         _accumulate(sliced, ["_group", "_slice"], order, list(weights))
-        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
+        .join(offsets, ["_group", "_slice"], "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in weights})
         .select(*weighted.columns)
     )
@@ -69,21 +72,22 @@ def arrange_in_batches(
     The rows of a batch end up next to each other in one partition, in order and ready to be written.
     Only their keys are numbered beforehand, to cut slices between batches, so they are shuffled once.
     """
-    largest, stride = _measure(rows, group, slice_rows)
-    if largest <= HOT_SLICES * stride:
+    stride = _rows_per_slice(rows, group, slice_rows)
+    if stride is None:
         placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         return placed.withColumn(name, batch_of("_place", size)).drop("_place")
 
     stride += -stride % size
     numbered = number_rows(materialize(rows.select(*group, *order)), group, order, "_place", slice_rows)
-    starts = numbered.where(f"_place > 1 AND (_place - 1) % {stride} = 0")
+    starts = materialize(numbered.where(f"_place > 1 AND (_place - 1) % {stride} = 0"))
+    offsets = _cut_into_slices(starts, starts, group, order).selectExpr("_group", "_slice", "_place - 1 AS _before")
     # Tied rows could overfill a slice, and two tasks would then write the same batch.
     checked = f"IF(_place <= {stride}, _place, raise_error('the order does not tell the rows apart'))"
     return (
-        _cut_into_slices(rows, starts, group, order, most_cuts=largest // stride)
+        _cut_into_slices(rows, starts, group, order)
+        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
         .withColumn("_place", F.row_number().over(Window.partitionBy("_group", "_slice").orderBy(*order)))
-        .withColumn(name, batch_of(f"_slice * {stride}L + {checked}", size))
-        .drop("_group", "_slice", "_is_cut", "_place")
+        .select(*rows.columns, batch_of(f"zeroifnull(_before) + {checked}", size).alias(name))
     )
 
 
@@ -97,27 +101,34 @@ def _accumulate(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     return rows.withColumns({name: F.sum(name).over(so_far) for name in names})
 
 
-def _measure(rows: DataFrame, group: Sequence[str], slice_rows: int) -> tuple[int, int]:
-    """The size of the largest group, and the rows per slice that keep all slices within :data:`MAX_SLICES`."""
-    top = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
-    largest = 0 if top is None else top["count"]
-    if largest <= HOT_SLICES * slice_rows:
-        return largest, slice_rows
-    return largest, max(slice_rows, rows.count() // MAX_SLICES)
+def _rows_per_slice(rows: DataFrame, group: Sequence[str], slice_rows: int) -> int | None:
+    """A slice size that keeps the slices within :data:`MAX_SLICES`; none if no group needs slicing."""
+    largest = rows.groupBy(*group).count().orderBy(F.desc("count")).first()
+    if largest is None or largest["count"] <= HOT_SLICES * slice_rows:
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(slice_rows, rows.count() // min(MAX_SLICES, SLICES_PER_PARTITION * partitions))
 
 
-def _cut_into_slices(
-    rows: DataFrame, starts: DataFrame, group: Sequence[str], order: Sequence[str], most_cuts: int
-) -> DataFrame:
-    """Add ``_slice``: how many of the group's ``starts`` come no later than the row.
+def _cut_into_slices(rows: DataFrame, starts: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the row's ``_group``, its ``_slice``, and whether the group ``_is_continued`` in the next slice.
 
-    There are about :data:`MAX_SLICES` starts at most, which bounds the broadcast.
+    The slice is the number of ``starts`` that sort no later than the row. They are bounded by
+    :data:`MAX_SLICES`, and become one constant that every row searches by halving.
     """
-    keys = {"_group": F.struct(*group), "_order": F.struct(*order)}
-    cuts = starts.withColumns(keys).groupBy("_group").agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
-    sliced = rows.withColumns(keys).join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-    # A binary search, unrolled to stay in generated code.
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = f"_slice + {1 << bit}"
-        sliced = sliced.withColumn("_slice", F.expr(f"IF(try_element_at(_cuts, {probe}) <= _order, {probe}, _slice)"))
-    return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts", "_order")
+    key = F.struct(*group, *order)
+    gathered = starts.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    as_json, count = gathered.select(F.to_json("keys", EXACT_TIMES), F.size("keys")).first()
+    cuts = F.from_json(F.lit(as_json), gathered.schema["keys"].dataType, EXACT_TIMES)
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, found + step) <= key, found + step).otherwise(found)
+
+    steps = [1 << bit for bit in reversed(range(count.bit_length() or 1))]
+    is_continued = " AND ".join(["_next IS NOT NULL", *(f"_next.{name} <=> {name}" for name in group)])
+    return (
+        with_computed(rows, _group=F.struct(*group), _slice=F.aggregate(F.lit(steps), F.lit(0), advance))
+        .withColumn("_next", F.get(cuts, "_slice"))
+        .withColumn("_is_continued", F.expr(is_continued))
+        .drop("_next")
+    )

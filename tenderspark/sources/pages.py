@@ -46,14 +46,14 @@ def attach_details(rows: DataFrame, pages: DataFrame) -> DataFrame:
     return join_per_key(rows, latest, ["notice_url"]).withColumn("notice_text", F.coalesce("detail_html", "row_html"))
 
 
-def labelled_fields(page: ColumnOrName, lookups: Lookups) -> Column:
-    """A map from each field whose label the page shows to the text of the cell after the first such label."""
+def labelled_fields(page: ColumnOrName, lookups: Lookups, distance: int = 1) -> Column:
+    """A map from each field whose label the page shows to the text ``distance`` cells after its first label."""
     labels = lookups.inline_map("page_label")
 
     def read(cells: Column) -> Column:
         def fields_labelled_by(cell: Column, index: Column) -> Column:
             shown = F.filter(F.map_entries(labels), lambda label: F.contains(cell, label["key"]))
-            value = null_if_empty(F.get(cells, index + 1))
+            value = null_if_empty(F.get(cells, index + distance))
             return F.transform(shown, lambda label: struct_of(field=label["value"], value=value))
 
         return F.flatten(F.transform(F.transform(cells, F.lower), fields_labelled_by))

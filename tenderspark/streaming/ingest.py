@@ -1,6 +1,7 @@
 """Importing notice files as they land."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,4 +20,4 @@ def stream_ingest(
     The output is that of the batch import, and is read with :func:`tenderspark.jobs.loading.imported_records`.
     """
     stream = watch_folder(SparkSession.active(), files) if isinstance(files, str) else files
-    return start_journaled(stream, folder, lambda new_files, batch: stage_records(new_files, batch, rules), every)
+    return start_journaled(stream, folder, partial(stage_records, rules=rules), every)

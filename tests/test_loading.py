@@ -10,7 +10,6 @@ from tenderspark.jobs import loading
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.validation import Rule
 from tenderspark.sinks.journal import Journal
-from tenderspark.sources.inbox import read_folder
 from tenderspark.sources.landing import check_landed_files
 from tests import odd_rows
 from tests.building import NOW, json_documents, json_files, landed_file, landed_notice, lookups, table, values
@@ -84,7 +83,7 @@ def test_csv_notices_are_written_fifty_to_a_file_and_pass_the_import(spark, outp
     keys = ("notice_no", "local_title", "main_language", "currency", "procurement_method")
     assert [last[key] for key in keys] == ["S-100", "Café", "EN", "USD", 2]
     assert values(Journal(spark, output).read_all("quarantine", loading.QUARANTINED_RECORDS), "record") == ["too,few"]
-    assert values(check_landed_files(read_folder(spark, f"{output}/files")), "status") == ["valid"] * 101
+    assert values(loading.import_landing(f"{output}/files", f"{output}/import"), "status") == ["valid"] * 101
 
 
 def test_a_stopped_bulletin_load_leaves_no_notice_twice(spark, output, stopped_before_commit):

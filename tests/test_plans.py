@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -103,10 +104,21 @@ STATED_IN_PYTHON = [
 ]
 
 
-def result(query, tables) -> list[dict]:
-    rows = as_dicts(query(tables.spark, tables.folder))
-    assert rows
-    return rows
+@pytest.fixture(scope="module")
+def started(request, tables):
+    """The queries of all selected tests, running side by side, since each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    with ThreadPoolExecutor(4) as pool:
+        queries = (item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(lambda run=query: as_dicts(run(tables.spark, tables.folder))) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(query, started) -> list[dict]:
+    result = started[query].result()
+    assert result
+    return result
 
 
 def stated(name: str, tables) -> list[dict]:
@@ -114,32 +126,32 @@ def stated(name: str, tables) -> list[dict]:
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_equals_its_sql(query, tables):
-    assert_same_rows(result(query, tables), stated(query.__name__, tables))
+def test_query_equals_its_sql(query, rows, tables):
+    assert_same_rows(rows, stated(query.__name__, tables))
 
 
 @pytest.mark.parametrize("query", STATED_IN_PYTHON)
-def test_query_equals_its_brute_force_version(query, tables):
-    assert_same_rows(result(query, tables), PLAIN_VERSIONS[query.__name__](tables.folder))
+def test_query_equals_its_brute_force_version(query, rows, tables):
+    assert_same_rows(rows, PLAIN_VERSIONS[query.__name__](tables.folder))
 
 
 @pytest.mark.parametrize("query", [landing.shred_landed_notices, landing.merge_landed_notices])
-def test_stored_notices_equal_their_sql_and_have_unique_ids(query, tables):
-    rows = result(query, tables)
+def test_stored_notices_equal_their_sql_and_have_unique_ids(query, rows, tables):
     assert_same_rows(rows, stated(query.__name__, tables), open_columns=["posting_id"])
     assert len({row["posting_id"] for row in rows} - {None}) == len(rows)
 
 
 @pytest.mark.parametrize("query", [exports.export_feed_files, exports.export_full_json])
-def test_exported_files_equal_their_sql(query, tables):
-    assert_same_rows(result(query, tables), stated(query.__name__, tables), open_columns=["document"])
+def test_exported_files_equal_their_sql(query, rows, tables):
+    assert_same_rows(rows, stated(query.__name__, tables), open_columns=["document"])
 
 
-def test_coverage_estimates_are_close_to_the_exact_counts(tables):
+@pytest.mark.parametrize("query", [store.approx_source_coverage])
+def test_coverage_estimates_are_close_to_the_exact_counts(rows, tables):
     def by_source(rows: list[dict]) -> dict:
         return {(row["scope"], row["script_name"]): row for row in rows}
 
-    estimated = by_source(result(store.approx_source_coverage, tables))
+    estimated = by_source(rows)
     exact = by_source(stated("exact_source_coverage", tables))
     assert estimated.keys() == exact.keys()
     for key, row in exact.items():
@@ -148,12 +160,12 @@ def test_coverage_estimates_are_close_to_the_exact_counts(tables):
             assert estimated[key][name] == pytest.approx(row[name], rel=0.05, abs=2)
 
 
-def test_delay_quantiles_are_delays_of_nearly_the_right_rank(tables):
+@pytest.mark.parametrize("query", [store.approx_capture_delay])
+def test_delay_quantiles_are_delays_of_nearly_the_right_rank(rows, tables):
     delays = defaultdict(list)
     for notice in read(tables.folder, "tender"):
         if None not in (notice["script_name"], notice["crawled_at"], notice["publish_date"]):
             delays[notice["script_name"]].append((notice["crawled_at"] - notice["publish_date"]).total_seconds())
-    rows = result(store.approx_capture_delay, tables)
     assert {row["script_name"]: row["notices"] for row in rows} == {name: len(each) for name, each in delays.items()}
     for row in rows:
         ordered = sorted(delays[row["script_name"]])
@@ -162,8 +174,8 @@ def test_delay_quantiles_are_delays_of_nearly_the_right_rank(tables):
             assert row[name] in ordered[max(first - 1, 0) : last]
 
 
-def test_division_model_beats_the_commonest_label_on_held_out_notices(tables):
-    rows = result(store.learn_cpv_division, tables)
+@pytest.mark.parametrize("query", [store.learn_cpv_division])
+def test_division_model_beats_the_commonest_label_on_held_out_notices(rows, tables):
     trained = Counter(row["label"] for row in rows if row["split"] == "train")
     held_out = [row for row in rows if row["split"] == "test"]
     commonest = sum(row["label"] == trained.most_common(1)[0][0] for row in held_out)
@@ -180,8 +192,8 @@ def test_selectors_find_on_flat_pages_what_the_patterns_find(spark, sample_folde
     assert_same_rows(rows, ({name: row[name] for name in rows[0]} for row in listed))
 
 
-def test_machine_translation_covers_the_backlog(tables):
-    rows = result(normalizing.machine_translate_backlog, tables)
+@pytest.mark.parametrize("query", [normalizing.machine_translate_backlog])
+def test_machine_translation_covers_the_backlog(rows, tables):
     backlog = stated("translation_backlog", tables)
     texts = ({name: row[name] for name in ("main_language", "source_text")} for row in backlog)
     assert_same_rows(rows, texts, open_columns=["english"])

@@ -61,6 +61,12 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, set_conf, group):
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 4
 
 
+def test_thousands_of_slices_over_times_that_differ_by_microseconds(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "200")
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("id", "timestamp_micros(id) AS at", "true AS g")
+    assert arrange_in_batches(rows, ["g"], ["at"], 3, "batch", slice_rows=5).where("batch <> id DIV 3 + 1").isEmpty()
+
+
 @pytest.mark.parametrize(("slice_rows", "least_tasks"), [(50, 5), (1000, 1)])
 def test_batches_are_whole_and_those_of_a_hot_group_spread_over_tasks(spark, set_conf, slice_rows, least_tasks):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
