@@ -10,14 +10,16 @@ from tenderspark.functions.text import WHITE_SPACE, all_matches, cleaned
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "\u00a0", "&amp;": "&"}
 
 
-def opening_tag(*names: str) -> str:
-    """A caseless pattern for an opening tag. Its only group is the tag's name."""
-    return rf"(?is)<({'|'.join(names)})(?:\s[^>]*+)?>"
+def elements(html: ColumnOrName, *names: str) -> Column:
+    """The source of each element with one of the caseless names, up to its next closing tag.
 
-
-def element(*names: str) -> str:
-    """A pattern for an element up to its next closing tag. Its groups are the name and the content."""
-    return rf"{opening_tag(*names)}(.*?)</\1\s*>"
+    An element that is never closed is ignored. No later one of its name can be closed either, so
+    those are skipped in one go rather than each searched to the end of the page.
+    """
+    name = "|".join(names)
+    closed = r"<[^>]*+>.*?</\1\s*>"
+    unclosed = rf".+?(?=<(?!\1[\s>])(?:{name})[\s>]|\z)"
+    return F.array_remove(all_matches(html, rf"(?is)(?=<({name})[\s>])(?:({closed})|{unclosed})", 2), "")
 
 
 def decode_entities(text: ColumnOrName) -> Column:
@@ -34,10 +36,10 @@ def html_text(html: ColumnOrName) -> Column:
 
 def element_texts(html: ColumnOrName, *names: str) -> Column:
     """The visible text of each closed element with one of the names, in page order."""
-    return F.transform(all_matches(html, element(*names), 2), html_text)
+    return F.transform(elements(html, *names), html_text)
 
 
 def first_href(html: ColumnOrName) -> Column:
     """The cleaned, quoted ``href`` of the first anchor."""
-    anchor = F.regexp_extract(html, opening_tag("a"), 0)
+    anchor = F.regexp_extract(html, r"(?i)<a(?:\s[^>]*+)?>", 0)
     return cleaned(decode_entities(F.regexp_extract(anchor, r"""(?is)\shref\s*=\s*(["'])(.*?)\1""", 2)))

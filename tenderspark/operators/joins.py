@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderspark.storage import materialize
+
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_KEYS = 2_000_000
 
@@ -21,9 +23,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Broadcast narrow rows if there are provably few, counting them where their files are large."""
-    is_few = stored_bytes(keys) <= BROADCAST_BYTES or keys.count() <= BROADCAST_KEYS
-    return F.broadcast(keys) if is_few else keys
+    """Broadcast narrow rows if there are provably few.
+
+    Rows that come from large files are written out and counted, so those files are scanned once.
+    """
+    if stored_bytes(keys) <= BROADCAST_BYTES:
+        return F.broadcast(keys)
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions import html
 from tenderspark.functions.arrays import ColumnOrName, let, or_empty, struct_of
-from tenderspark.functions.text import all_matches, null_if_empty
+from tenderspark.functions.text import null_if_empty
 from tenderspark.functions.urls import resolve_link
 from tenderspark.operators.joins import join_per_key, last_per_key
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.projection import explode_numbered
 
-CARD = r"""<li(?=[^>]*\sclass\s*=\s*(?:["'](?:[^"'>]*\s)?)?(?-i:card)["'\s>])\s[^>]*+>.*?</li\s*>"""
+# The name of a list item's tag, provided that the item has the class "card".
+CARD = r"""li(?=[^>]*\sclass\s*=\s*(?:["'](?:[^"'>]*\s)?)?(?-i:card)["'\s>])"""
 
 
 def extract_listing_rows(pages: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def extract_listing_rows(pages: DataFrame) -> DataFrame:
         cells = F.when(row.rlike(r"(?i)\A<li"), html.element_texts(row, "span")).otherwise(table_cells)
         return struct_of(cells=cells, link=html.first_href(row), row_html=row)
 
-    candidates = F.transform(all_matches("html", f"{html.element('tr')}|{CARD}", 0), read)
+    candidates = F.transform(html.elements("html", "tr", CARD), read)
     rows = F.filter(candidates, lambda row: F.isnotnull(row.cells))
     keys = ["page_id", "script_name", "fetched_at"]
     return explode_numbered(pages.where("kind = 'listing'"), keys, rows, "row").select(*keys, "position", "row.*")
@@ -80,4 +81,4 @@ def document_links(page: ColumnOrName, profile: Column, lookups: Lookups) -> Col
         is_navigation = F.coalesce(F.array_contains(navigation, F.lower(link.file_name)), F.lit(False))
         return F.isnotnull(link.external_url) & ~is_navigation
 
-    return or_empty(F.filter(F.transform(all_matches(page, html.element("a"), 0), read), is_document))
+    return or_empty(F.filter(F.transform(html.elements(page, "a"), read), is_document))

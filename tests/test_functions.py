@@ -111,6 +111,11 @@ def test_html_text_decodes_entities_once():
     check(html.html_text("text"), {"<b>a</b><br>&amp;lt;&nbsp;\n&lt;i&gt;": "a &lt; <i>", "<td></td>": ""})
 
 
+def test_unclosed_elements_are_ignored_however_many_there_are():
+    page = "<TH>a</th >" + "<td>open" * 50_000 + "<thead><dd class='x'>b</dd><dd>cut"
+    check(html.element_texts("text", "th", "td", "dd"), {page: ["a", "b"], "<td></td>": [""]})
+
+
 def test_contacts():
     check(contacts.email_address("text"), {"me@host or A.b+c@d-e.example.": "A.b+c@d-e.example", "@": None})
     expected = {"Contact: 0000000001, 000000002": "000000002", "Contact: (000) 000-0003": "0000000003"}
