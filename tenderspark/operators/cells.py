@@ -1,6 +1,6 @@
 """Rebuilding the tables of paged documents from their cells, and reading lots out of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import struct_of
@@ -32,23 +32,26 @@ def stitch_page_cells(cells: DataFrame) -> DataFrame:
     of pages, and all ``chain_length`` cells get the whole text. ``is_header`` marks the first row of
     page 1 and its repeats on later pages.
     """
-    marked = (
-        cells.dropDuplicates(CELL)
+    is_last = F.col("row_no") == F.max("row_no").over(Window.partitionBy(*PAGE, "col_no"))
+    marked = materialize(
+        cells.repartition(*PAGE)
+        .dropDuplicates(CELL)
+        .withColumn("is_last", is_last)
         .join(_pages_with_header(cells), PAGE, "left")
-        .withColumns(
-            {
-                "is_header": F.expr("has_header IS TRUE AND row_no = 1"),
-                "is_first": F.expr("row_no = IF(has_header, 2, 1)"),
-            }
+        .selectExpr(
+            *CELL,
+            "cell_text",
+            "row_span",
+            "col_span",
+            "has_header IS TRUE AND row_no = 1 AS is_header",
+            "row_no = IF(has_header, 2, 1) AS is_first",
+            "is_last AND open_bottom IS TRUE AND NOT is_header AS is_open_end",
         )
     )
-    return (
-        marked.join(_chained_cells(marked), CELL, "left")
-        .withColumns(
-            {"cell_text": F.coalesce("chain_text", "cell_text"), "chain_length": F.expr("coalesce(chain_length, 1)")}
-        )
-        .select(*CELL, "cell_text", "is_header", "chain_length", "row_span", "col_span")
-    )
+    at_page_break = F.expr("is_first OR is_open_end")
+    columns = [*CELL, "cell_text", "is_header", "chain_length", "row_span", "col_span"]
+    inner_cells = marked.where(~at_page_break).withColumn("chain_length", F.lit(1))
+    return inner_cells.select(*columns).union(_join_chains(marked.where(at_page_break)).select(*columns))
 
 
 def _pages_with_header(cells: DataFrame) -> DataFrame:
@@ -61,31 +64,20 @@ def _pages_with_header(cells: DataFrame) -> DataFrame:
     return join_per_key(first_rows, headers, ["doc_id", "texts"], "left_semi").selectExpr(*PAGE, "true AS has_header")
 
 
-def _chained_cells(marked: DataFrame) -> DataFrame:
-    """The ``chain_text`` and ``chain_length`` of each cell that is linked to another."""
-    open_ends = (
-        marked.groupBy(*PAGE, "col_no")
-        .agg(F.expr("max(struct(row_no, open_bottom AND NOT is_header AS is_open, cell_text)) AS last"))
-        .where("last.is_open")
-        .select(*PAGE, "last.row_no", "col_no", "last.cell_text")
-    )
-    next_pages = open_ends.selectExpr("doc_id", "page_no + 1L AS page_no", "col_no")
-    continuations = marked.where("is_first").join(next_pages, [*PAGE, "col_no"], "left_semi")
-    # A cell that both continues a chain and is left open appears on both sides, and starts no chain.
-    members = materialize(
-        open_ends.selectExpr(*CELL, "cell_text", "1 AS starts_chain")
-        .union(continuations.selectExpr(*CELL, "cell_text", "0"))
-        .groupBy(*CELL, "cell_text")
-        .agg(F.min("starts_chain").alias("starts_chain"))
-    )
+def _join_chains(cells: DataFrame) -> DataFrame:
+    """Give the first cells and open ends of pages the ``cell_text`` and ``chain_length`` of their chains."""
+    awaited = cells.where("is_open_end").selectExpr("doc_id", "page_no + 1L AS page_no", "col_no", "true AS is_awaited")
+    starts_chain = F.expr("IF(is_first AND is_awaited, 0, 1)")
+    linked = cells.join(awaited, [*PAGE, "col_no"], "left")
+    member = "struct(page_no, row_no, cell_text, is_header, row_span, col_span)"
+    chain_text = F.when(F.size("members") > 1, _join_without_overlap(F.array_compact("members.cell_text")))
     return (
-        running_totals(members, ["doc_id", "col_no"], ["page_no", "row_no"], {"chain": F.col("starts_chain")})
+        running_totals(linked, ["doc_id", "col_no"], ["page_no", "row_no"], {"chain": starts_chain})
         .groupBy("doc_id", "col_no", "chain")
-        .agg(F.expr("sort_array(collect_list(struct(page_no, row_no, coalesce(cell_text, '') AS text))) AS members"))
-        .where("size(members) > 1")
-        .transform(with_computed, chain_text=_join_without_overlap(F.col("members.text")))
-        .selectExpr("doc_id", "col_no", "chain_text", "size(members) AS chain_length", "inline(members)")
-        .drop("text")
+        .agg(F.expr(f"sort_array(collect_list({member})) AS members"))
+        .transform(with_computed, chain_text=chain_text, chain_length=F.size("members"))
+        .selectExpr("doc_id", "col_no", "chain_text", "chain_length", "inline(members)")
+        .withColumn("cell_text", F.coalesce("chain_text", "cell_text"))
     )
 
 
