@@ -15,12 +15,14 @@ def cells_from_marks(lines: DataFrame, texts: DataFrame) -> DataFrame:
     All rulings of a page together form a grid. A cell starts where a position is ruled above and to
     the left, and spans up to the next ruling each way. Without one below it, it is open at the bottom.
     """
+    # All further grouping is within a page, so this is the only shuffle of the lines.
+    lines = lines.repartition(*PAGE).distinct()
     grids = lines.groupBy(*PAGE).agg(
         *(F.expr(f"sort_array(array_union(collect_set({axis}1), collect_set({axis}2))) {axis}s") for axis in "xy")
     )
     grids = grids.withColumns(
         {axis: F.expr(f"filter({axis}, (at, i) -> i = 0 OR at - {axis}[i - 1] > {TOLERANCE})") for axis in ("xs", "ys")}
-    )
+    ).hint("merge")
     cells = _ruled_cells(lines.join(grids, PAGE))
     owners = fill_merged_cells(cells.selectExpr("*", "'' AS cell_text", "struct(row_no, col_no) AS owner"), "owner")
     contents = (
