@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tenderspark import schemas
 from tenderspark.functions.arrays import list_of
 from tenderspark.jobs.loading import load_new_files
-from tenderspark.operators.delivery import delivery_manifest, files_to_forward, route_deliveries
-from tenderspark.operators.joins import first_per_key, join_per_key
+from tenderspark.operators.delivery import delivery_manifest, files_to_forward, resent_files, route_deliveries
+from tenderspark.operators.joins import broadcast_if_few
 from tenderspark.operators.projection import spread
-from tenderspark.sinks.files import safe_name, write_files
+from tenderspark.sinks.files import Framing, safe_name, write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
 
 DELIVERIES = schemas.record(
@@ -31,18 +31,15 @@ def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFra
     of replacing the other. Returns the table ``deliveries``, which lists rejected and skipped files too.
     """
     delivered = Journal(files.sparkSession, folder).read_all("deliveries", DELIVERIES)
-    name_key = ["file_name", "landed_on"]
 
     def deliver(new_files: DataFrame, batch: Batch) -> None:
         dated = new_files.withColumn("landed_on", F.to_date("modified"))
-        claims = delivered.selectExpr(*name_key, "false AS is_new", "file_id AS owner").union(
-            dated.selectExpr(*name_key, "true", "file_id")
-        )
+        resent = resent_files(dated, delivered).withColumn("subfolder", F.expr("concat('resent-', file_id)"))
         routed = route_deliveries(dated, profiles)
-        name = F.concat(F.expr("IF(file_id = owner, '', concat('resent-', file_id, '/'))"), safe_name("file_name"))
+        name = F.concat_ws("/", "subfolder", safe_name("file_name"))
         paths = list_of(path_in_tree("feed", "feed_route", name), path_in_tree("partner", "partner_route", name))
-        claimed = join_per_key(routed, first_per_key(claims, name_key, ["is_new", "owner"]), name_key)
-        write_files(claimed.select(F.explode(paths).alias("path"), "content"), folder)
+        copies = routed.join(broadcast_if_few(resent), "file_id", "left").withColumn("path", F.explode(paths))
+        write_arranged_files(copies, folder, Framing())
         folders = {f"{tree}_folder": F.array_join(f"{tree}_route", "/") for tree in ("feed", "partner")}
         batch.write("deliveries", routed.withColumns(folders).select(*DELIVERIES.names))
 

@@ -3,15 +3,15 @@
 A run lists its rows in the order of ``row_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderspark.functions.identity import NOTICE_IDENTITY, fingerprint
 from tenderspark.functions.text import cleaned
 from tenderspark.operators.fields import derive_urls
-from tenderspark.operators.joins import first_per_key, join_per_key
+from tenderspark.operators.joins import first_per_key
 from tenderspark.operators.profiles import threshold_for
-from tenderspark.operators.sequence import batch_of, running_totals
+from tenderspark.operators.sequence import batch_of, number_rows, running_totals
 from tenderspark.storage import materialize
 
 NOTICES_PER_RUN = 2000
@@ -76,17 +76,10 @@ def cut_after_duplicates(rows: DataFrame, history: DataFrame, limit: int = SEEN_
 
 def cap_and_batch_runs(rows: DataFrame, batch_size: int, cap: int = NOTICES_PER_RUN) -> DataFrame:
     """The first ``cap`` rows of each run, with their ``notice_index``, ``batch_no`` and ``batch_size``."""
-    accepted = materialize(rows.select("row_id", "run_id"))
-    kept = accepted.groupBy("run_id").agg(F.least(F.count("*"), F.lit(cap)).alias("kept"))
-    numbered = running_totals(accepted, ["run_id"], ["row_id"], {"notice_index": F.lit(1)})
     return (
-        join_per_key(numbered.where(F.col("notice_index") <= cap), kept, ["run_id"])
+        number_rows(materialize(rows.select("row_id", "run_id")), ["run_id"], ["row_id"], "notice_index")
+        .where(F.col("notice_index") <= cap)
+        .select("row_id", "run_id", F.col("notice_index").cast("int"))
         .withColumn("batch_no", batch_of("notice_index", batch_size))
-        .selectExpr(
-            "row_id",
-            "run_id",
-            "CAST(notice_index AS INT)",
-            "batch_no",
-            f"CAST(least({batch_size}, kept - (batch_no - 1) * {batch_size}) AS INT) AS batch_size",
-        )
+        .withColumn("batch_size", F.count("*").over(Window.partitionBy("run_id", "batch_no")).cast("int"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.functions.text import first_match
+from tenderspark.operators.joins import first_per_key, join_per_key
 from tenderspark.operators.profiles import with_profile
 
 SOURCE_NAME = "[^_]+_[^_].*"
@@ -45,6 +46,14 @@ def route_deliveries(files: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(new: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``file_id`` of each new file whose name was already taken on the day it ``landed_on``."""
+    name = ["file_name", "landed_on"]
+    claims = delivered.selectExpr(*name, "0 AS turn", "file_id AS owner").union(new.selectExpr(*name, "1", "file_id"))
+    owners = first_per_key(claims, name, ["turn", "owner"])
+    return join_per_key(new, owners, name).where("file_id <> owner").select("file_id")
+
+
 def files_to_forward(records: DataFrame) -> DataFrame:
     """From checked records, one row per file and status, with the file's ``run_date`` and its ``records``."""
     return records.groupBy(F.to_date("modified").alias("run_date"), "status", "file_id", "file_name").agg(

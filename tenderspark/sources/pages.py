@@ -41,10 +41,17 @@ def attach_details(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
     ``notice_text`` is that page or, without one, the listing row's own HTML.
     """
-    latest = last_per_key(detail_pages(pages), ["url"], ["fetched_at", "page_id"]).selectExpr(
-        "url AS notice_url", "page_id AS detail_page_id", "script_name AS detail_source", "html AS detail_html"
+    details = detail_pages(pages).withColumnsRenamed(
+        {"url": "notice_url", "page_id": "detail_page_id", "script_name": "detail_source", "html": "detail_html"}
+    )
+    # The page is chosen without its HTML, which is then shuffled only once.
+    versions = details.select("notice_url", "fetched_at", "detail_page_id")
+    latest = last_per_key(versions, ["notice_url"], ["fetched_at", "detail_page_id"]).drop("fetched_at")
+    return (
+        join_per_key(rows, latest, ["notice_url"])
+        .join(details.drop("notice_url", "fetched_at"), "detail_page_id", "left")
+        .withColumn("notice_text", F.coalesce("detail_html", "row_html"))
     )
-    return join_per_key(rows, latest, ["notice_url"]).withColumn("notice_text", F.coalesce("detail_html", "row_html"))
 
 
 def labelled_fields(page: ColumnOrName, lookups: Lookups, distance: int = 1) -> Column:

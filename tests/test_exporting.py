@@ -10,7 +10,9 @@ import pytest
 from tenderspark import schemas
 from tenderspark.documents.feed import PER_LOT_KEYS, export_feed
 from tenderspark.jobs import exporting
+from tenderspark.plans import exports
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.tables import NoticeTables
 from tests.building import NOW, files_below, json_documents, json_files, notice_tables, profiles, stored_notice, values
 from tests.comparing import as_dicts, assert_same_rows
 
@@ -121,3 +123,10 @@ def test_a_smaller_rerun_of_the_full_export_replaces_all_its_files(output):
         store = notice_tables(tender=map(stored_notice, range(count)))
         exporting.export_full_json(store, output, NOW.date(), NOW.date(), file_size=2)
     assert [notice["posting_id"] for notice in json_documents(output)] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("query", [exports.export_xml_incremental, exports.validate_feed_and_unpublish])
+def test_an_empty_store_exports_nothing(spark, tmp_path, query):
+    for name in (*NoticeTables.names(), "app_sources"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert query(spark, str(tmp_path)).isEmpty()
