@@ -15,15 +15,16 @@ from tenderspark.sinks.journal import Journal
 from tenderspark.sources.inbox import Files
 from tenderspark.sources.landing import RECORD_ORIGIN, valid_notices
 from tenderspark.sources.tables import NoticeTables
-from tenderspark.storage import cached
+from tenderspark.storage import materialize
 
 DROPPED_ROWS = schemas.record((schemas.STRING, "table_name"), (schemas.BIGINT, "kept dropped"))
 
 
 def store_shredded(notices: DataFrame, folder: str, batch_number: int | None = None) -> dict[str, DataFrame]:
     """Give landed notices stable ids, write them as thirteen tables, and return the tables."""
-    with cached(notices), Journal(notices.sparkSession, folder).new_batch(batch_number) as batch:
-        return batch.write_all(shredding.shred_notices(with_new_ids(notices, ["file_id", "position"], "posting_id")))
+    identified = with_new_ids(materialize(notices), ["file_id", "position"], "posting_id")
+    with Journal(notices.sparkSession, folder).new_batch(batch_number) as batch:
+        return batch.write_all(shredding.shred_notices(identified))
 
 
 def read_shredded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

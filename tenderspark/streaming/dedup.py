@@ -15,7 +15,7 @@ from tenderspark import schemas
 from tenderspark.functions.text import trimmed
 from tenderspark.operators.joins import first_per_key, keep_keys
 from tenderspark.sinks.journal import Batch, Journal
-from tenderspark.storage import cached
+from tenderspark.storage import materialize
 from tenderspark.streaming.batches import start_journaled
 
 IDENTITY = ["script_name", "notice_no", "link"]
@@ -31,15 +31,15 @@ def stream_dedup(
     def pass_new_notices(arrived: DataFrame, batch: Batch) -> None:
         spark = arrived.sparkSession
         recent = Journal(spark, folder).read_latest("recent", RECENT_NOTICES)
-        with cached(first_per_key(arrived, IDENTITY, ["crawled_at", "row_id"])) as sightings:
-            candidates = sightings.join(recent, IDENTITY, "left_anti")
-            older_repeats = keep_keys(passed_notices(spark, folder).select(*IDENTITY), candidates.select(*IDENTITY))
-            batch.write_all(
-                {
-                    "passed": candidates.join(older_repeats, IDENTITY, "left_anti"),
-                    "recent": _within(horizon, recent.union(sightings.select(*RECENT_NOTICES.names))),
-                }
-            )
+        sightings = materialize(first_per_key(arrived, IDENTITY, ["crawled_at", "row_id"]))
+        candidates = sightings.join(recent, IDENTITY, "left_anti")
+        older_repeats = keep_keys(passed_notices(spark, folder).select(*IDENTITY), candidates.select(*IDENTITY))
+        batch.write_all(
+            {
+                "passed": candidates.join(older_repeats, IDENTITY, "left_anti"),
+                "recent": _within(horizon, recent.union(sightings.select(*RECENT_NOTICES.names))),
+            }
+        )
 
     keyed = rows.withColumns({name: F.coalesce(trimmed(name), F.lit("")) for name in ("notice_no", "link")})
     return start_journaled(keyed, folder, pass_new_notices, every)

@@ -9,6 +9,7 @@ from tenderspark.operators.joins import last_per_key
 from tenderspark.sinks.journal import Batch, Journal
 from tenderspark.streaming.batches import start_journaled
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RUN_STATUS = schemas.record(
     (schemas.STRING, "script_name"),
     (schemas.DATE, "log_date"),
@@ -17,18 +18,25 @@ RUN_STATUS = schemas.record(
 )
 
 
-def stream_status(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def stream_status(lines: DataFrame, folder: str, every: str | None = None, state_partitions: int = 4) -> StreamingQuery:
     """Upsert the table ``status`` by source and day from a stream of log lines.
 
     There is no watermark, because a late line must still change its day. The state is one small
-    row per source and day, however long the logs are.
+    row per source and day, however long the logs are, so it needs few partitions.
     """
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
         versions = current_status(changed.sparkSession, folder).unionByName(changed)
         batch.write("status", last_per_key(versions, ["script_name", "log_date"], ["lines"]))
 
-    return start_journaled(summarize_logs(lines), folder, upsert, every, output_mode="update")
+    # A stream copies the session's settings when it starts, and keeps this one for good.
+    settings = lines.sparkSession.conf
+    usual = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions)
+    try:
+        return start_journaled(summarize_logs(lines), folder, upsert, every, output_mode="update")
+    finally:
+        settings.set(SHUFFLE_PARTITIONS, usual)
 
 
 def current_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tenderspark import storage
@@ -13,7 +14,9 @@ from tenderspark.operators.graph import connected_components, find_roots
 from tenderspark.operators.ids import with_new_ids
 from tenderspark.operators.sequence import arrange_in_batches, number_rows, running_totals
 from tenderspark.plans import auditing, crawling, exports, feeds, monitoring, normalizing
-from tests.building import frame, values
+from tenderspark.sinks.batches import JSON_ARRAY
+from tenderspark.sinks.files import write_arranged_files
+from tests.building import frame, json_documents, values
 
 
 @pytest.fixture
@@ -158,6 +161,20 @@ def test_scans_are_filtered_and_pruned(tables, capsys):
     )
 
 
+def test_a_task_that_dies_while_writing_leaves_whole_files_after_its_retry(spark, set_conf, output):
+    def fail_the_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 25 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+            yield batch
+
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    numbers = spark.range(0, 30_000, numPartitions=1)
+    pieces = numbers.selectExpr("concat(id DIV 10000, '.json') AS path", "string(id) AS content")
+    write_arranged_files(pieces.mapInArrow(fail_the_first_attempt, pieces.schema), output, JSON_ARRAY.framing)
+    assert json_documents(output) == list(range(30_000))
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     copy = storage.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in copy.inputFiles())
