@@ -79,6 +79,16 @@ def export_window(log: DataFrame, tender: DataFrame, run_time: datetime) -> Data
     return changed if mark is None else changed.where(F.col("update_date") > time_literal(mark))
 
 
+def write_xml_batch(
+    tables: NoticeTables, notices: DataFrame, batch: Batch, run_time: datetime, file_size: int = EXPORT_FILE_SIZE
+) -> None:
+    """Write the XML files of some of the store's notices, and only then a row per source to ``export_log``."""
+    documents = export_xml(tables, notices)
+    write_batches(documents, batch.file_folder("files"), ["posting_id"], run_time, file_size, XML_NOTICES)
+    sources = notices.groupBy("script_name").agg(F.count("*").alias("notices"))
+    batch.write("export_log", sources.withColumn("created_time", time_literal(run_time)))
+
+
 def export_changed_xml(
     tables: NoticeTables, folder: str, run_time: datetime, file_size: int = EXPORT_FILE_SIZE
 ) -> str | None:
@@ -92,11 +102,8 @@ def export_changed_xml(
     if changed.isEmpty():
         return None
     with journal.new_batch() as batch:
-        files = batch.file_folder("files")
-        write_batches(export_xml(tables, changed), files, ["posting_id"], run_time, file_size, XML_NOTICES)
-        sources = changed.groupBy("script_name").agg(F.count("*").alias("notices"))
-        batch.write("export_log", sources.withColumn("created_time", time_literal(run_time)))
-    return files
+        write_xml_batch(tables, changed, batch, run_time, file_size)
+    return batch.file_folder("files")
 
 
 def export_full_json(

@@ -91,7 +91,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimiser knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

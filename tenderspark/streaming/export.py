@@ -1,4 +1,4 @@
-"""Exporting notices to the customer feed as they change."""
+"""Exporting notices as they change."""
 
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderspark.documents.feed import export_feed
-from tenderspark.jobs.exporting import write_feed_batch
+from tenderspark.jobs.exporting import write_feed_batch, write_xml_batch
+from tenderspark.operators.publishing import select_exportable
 from tenderspark.sinks.journal import Batch
 from tenderspark.sources.tables import NoticeTables
 from tenderspark.storage import cached
@@ -27,3 +28,15 @@ def stream_export(
             write_feed_batch(export_feed(replace(tables, tender=changed), profiles), batch, datetime.now(UTC))
 
     return start_journaled(changes, folder, export, every)
+
+
+def stream_export_xml(
+    changes: DataFrame, tables: NoticeTables, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`stream_export`, for the XML export."""
+
+    def export(changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            write_xml_batch(tables, changed, batch, datetime.now(UTC))
+
+    return start_journaled(select_exportable(changes).where("script_name IS NOT NULL"), folder, export, every)

@@ -10,9 +10,10 @@ from tenderspark import schemas
 from tenderspark.jobs.exporting import FEED_LOG
 from tenderspark.jobs.loading import imported_records
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.exported import read_xml_documents
 from tenderspark.streaming.batches import commit_once
 from tenderspark.streaming.dedup import RECENT_NOTICES, passed_notices, stream_dedup
-from tenderspark.streaming.export import stream_export
+from tenderspark.streaming.export import stream_export, stream_export_xml
 from tenderspark.streaming.ingest import stream_ingest
 from tenderspark.streaming.status import current_status, stream_status
 from tests.building import NOW, json_documents, landed_notice, notice_tables, profiles, stored_notice, table, values
@@ -75,6 +76,12 @@ def test_changes_are_exported_and_logged_once_across_a_failure(spark, output, de
     assert values(Journal(spark, output).read_all("export_log", FEED_LOG), "posting_id") == [1, 2]
 
 
+def test_changes_are_exported_as_xml_batch_by_batch(spark, output, deliver):
+    for notices in ([stored_notice(1), stored_notice(2, completed_steps="deleted")], [stored_notice(3)]):
+        stream_export_xml(deliver("tender", *notices), notice_tables(), output).awaitTermination()
+    assert values(read_xml_documents(spark, f"{output}/files"), "batch", "notice_id") == [(1, 1), (2, 3)]
+
+
 def test_late_lines_change_their_day_and_no_line_counts_twice(spark, output, deliver, stopped_before_commit):
     def run(*lines):
         rows = ((line_id, "xx_a", NOW.date(), text) for line_id, text in lines)
