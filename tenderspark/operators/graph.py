@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark.operators.joins import join_per_key
+from tenderspark.operators.joins import broadcast_if_small, join_per_key
 from tenderspark.storage import materialize
 
 
@@ -14,7 +14,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     """
     pointers = materialize(parents.selectExpr("node", "parent", "parent AS root", "1L AS depth"))
     while True:
-        onward = pointers.selectExpr("node AS root", "root AS next_root", "depth AS next_depth")
+        onward = broadcast_if_small(pointers.selectExpr("node AS root", "root AS next_root", "depth AS next_depth"))
         if join_per_key(pointers, onward, ["root"], "left_semi").isEmpty():
             return pointers
         pointers = materialize(
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = find_roots(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         merges = merges.union(roots.select("node", "root"))
         for end in ("a", "b"):
-            renamed = join_per_key(links, roots.selectExpr(f"node AS {end}", "root"), [end])
+            renamed = join_per_key(links, broadcast_if_small(roots.selectExpr(f"node AS {end}", "root")), [end])
             links = renamed.withColumn(end, F.coalesce("root", end)).drop("root")
         links = _downward(links)
     return find_roots(merges).select("node", "root")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tenderspark.storage import materialize
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-BROADCAST_KEYS = 2_000_000
+# What may be broadcast: rows from files of this size, or rows that were measured at that size.
+BROADCAST_BYTES = 8 * 1024 * 1024
+BROADCAST_ROW_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 48
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -22,15 +24,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if stored_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Broadcast narrow rows if there are provably few.
+def row_bytes(rows: DataFrame) -> int:
+    """Measure about how much memory the rows take, by their number and the length of all their values."""
+    size = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    return rows.select(F.sum(size)).first()[0] or 0
 
-    Rows that come from large files are written out and counted, so those files are scanned once.
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Broadcast rows if they provably take few bytes; otherwise leave them to be shuffled.
+
+    Rows that come from large files are written out and measured, so those files are scanned once.
     """
-    if stored_bytes(keys) <= BROADCAST_BYTES:
-        return F.broadcast(keys)
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    if stored_bytes(rows) <= BROADCAST_BYTES:
+        return F.broadcast(rows)
+    rows = materialize(rows)
+    return F.broadcast(rows) if row_bytes(rows) <= BROADCAST_ROW_BYTES else rows
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

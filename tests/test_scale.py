@@ -99,7 +99,7 @@ def test_nothing_is_broadcast_beyond_its_size_check(tables, set_conf, monkeypatc
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Broadcast" in plan_of(normalizing.translate_fields(tables.spark, tables.folder), capsys)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_BYTES", 0)
     for query in (normalizing.translate_fields, normalizing.map_lookup_values, exports.export_json_feed):
         assert "Broadcast" not in plan_of(query(tables.spark, tables.folder), capsys)
 
