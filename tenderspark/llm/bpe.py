@@ -8,6 +8,8 @@ The ids are those of the tiktoken library, and a long piece does not take quadra
 
 import base64
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
+from heapq import heappop, heappush
 from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -28,13 +30,13 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 OPEN_PIECES = 2
 
 LEAF_CHARS = 2048
-LEAF_BYTES = 48
 LEAF_TOKENS = 2048
+SHORT_PIECE = 32
 REMEMBERED_PIECES = 400_000
-REMEMBERED_CHARS = 32
 ID_TYPE = np.dtype("<i4")
-NO_MERGE = 2**31
 
+Piece = bytes | str
+Merge = Callable[[bytes], list[bytes]]
 Whole = TypeVar("Whole", bound=Sequence)
 Result = TypeVar("Result")
 
@@ -50,17 +52,30 @@ def reduce_tree(
 
 
 class Codec(dict):
-    """Encodes and decodes by a table of ranks. As a mapping it gives the packed ids of a piece, and remembers them."""
+    """Encodes and decodes by a table of ranks.
 
-    def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES):
+    As a mapping it gives the packed ids of a short piece, and remembers them. A long piece may still
+    grow with every join, so it stays text until the root is reached, and then gets a tree of its own.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = LEAF_CHARS, short_piece: int = SHORT_PIECE):
         self.ranks = dict(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.leaf_chars, self.leaf_bytes = leaf_chars, leaf_bytes
+        self.leaf_chars, self.short_piece = leaf_chars, short_piece
         self.too_new = _letters_unknown_to_tiktoken()
 
+    def __missing__(self, piece: str) -> Piece:
+        if len(piece) > self.short_piece:
+            return piece
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        return self.setdefault(piece, self._encode_piece(piece, self._merge))
+
     def encode(self, text: str) -> np.ndarray:
         pieces = reduce_tree(text, self.leaf_chars, self._encode_leaf, self._join_pieces)
-        return np.frombuffer(b"".join(pieces), ID_TYPE)
+        # Windows grow far only in periodic text, and there they repeat.
+        packed = [each if type(each) is bytes else self._encode_piece(each, cache(self._merge)) for each in pieces]
+        return np.frombuffer(b"".join(packed), ID_TYPE)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens. An id that the table lacks raises ``KeyError``."""
@@ -69,64 +84,70 @@ class Codec(dict):
     def _decode_leaf(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
-    def _encode_leaf(self, text: str) -> list[bytes]:
+    def _encode_leaf(self, text: str) -> list[Piece]:
         if text.isascii() or self.too_new.isdisjoint(text):
             return list(map(self.__getitem__, SPLIT_PATTERN.findall(text)))
         as_symbols = "".join("?" if character in self.too_new else character for character in text)
         bounds = accumulate(map(len, SPLIT_PATTERN.findall(as_symbols)), initial=0)
         return [self[text[start:end]] for start, end in pairwise(bounds)]
 
-    def _join_pieces(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
+    def _text_of(self, piece: Piece) -> str:
+        return self._decode_leaf(np.frombuffer(piece, ID_TYPE)).decode() if type(piece) is bytes else piece
+
+    def _join_pieces(self, left: list[Piece], right: list[Piece]) -> list[Piece]:
         """Once the window ends in the same open pieces as before, a settled cut coincides with one of ``right``.
 
         Splitting from a cut depends only on what follows it, so the rest of ``right`` stands.
         """
         width = 2 * OPEN_PIECES
         while True:
-            packed = b"".join(left[-OPEN_PIECES:] + right[:width])
-            window = self._encode_leaf(self.decode(np.frombuffer(packed, ID_TYPE)).decode())
+            window = self._encode_leaf("".join(map(self._text_of, left[-OPEN_PIECES:] + right[:width])))
             if width >= len(right) or window[-OPEN_PIECES:] == right[width - OPEN_PIECES : width]:
                 return left[:-OPEN_PIECES] + window + right[width:]
             width *= 2
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str, merge: Merge) -> bytes:
         body = piece.encode()
-        tokens = [body] if body in self.ranks else reduce_tree(body, self.leaf_bytes, self._merge, self._join_tokens)
-        packed = np.array([self.ranks[token] for token in tokens], ID_TYPE).tobytes()
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= REMEMBERED_CHARS:
-            self[piece] = packed
-        return packed
+        join = partial(_join_tokens, merge)
+        tokens = [body] if body in self.ranks else reduce_tree(body, self.short_piece, merge, join)
+        return np.array([self.ranks[token] for token in tokens], ID_TYPE).tobytes()
 
     def _merge(self, body: bytes) -> list[bytes]:
         """Plain BPE: keep merging the two neighbours of the lowest rank, the leftmost on a tie."""
-        rank_of = self.ranks.get
-        tokens = [body[index : index + 1] for index in range(len(body))]
-        ranks = [rank_of(body[index : index + 2], NO_MERGE) for index in range(len(body) - 1)]
-        while ranks and (lowest := min(ranks)) != NO_MERGE:
-            index = ranks.index(lowest)
-            tokens[index] += tokens.pop(index + 1)
-            del ranks[index]
-            if index < len(ranks):
-                ranks[index] = rank_of(tokens[index] + tokens[index + 1], NO_MERGE)
-            if index:
-                ranks[index - 1] = rank_of(tokens[index - 1] + tokens[index], NO_MERGE)
-        return tokens
-
-    def _join_tokens(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
-        """Once the window keeps its outermost tokens, every two neighbours stem from one valid encoding.
-
-        That suffices: the first merge across two tokens would also happen if those two stood alone.
-        """
-        width = 2
-        while True:
-            window = self._merge(b"".join(left[-width:] + right[:width]))
-            left_stands = width >= len(left) or window[0] == left[-width]
-            right_stands = width >= len(right) or window[-1] == right[width - 1]
-            if left_stands and right_stands:
-                return left[:-width] + window + right[width:]
-            width *= 2
+        # For the token at each start: where it ends, which is zero once it is absorbed, and where the one before starts.
+        ends, previous, offers = list(range(1, len(body) + 1)), list(range(-1, len(body))), []
+
+        def offer(start: int, end: int) -> None:
+            if (rank := self.ranks.get(body[start:end])) is not None:
+                heappush(offers, (rank, start, end))
+
+        for start in range(len(body) - 1):
+            offer(start, start + 2)
+        while offers:
+            _, start, end = heappop(offers)
+            if start < (middle := ends[start]) < end and ends[middle] == end:
+                ends[start], ends[middle], previous[end] = end, 0, start
+                if start:
+                    offer(previous[start], end)
+                if end < len(body):
+                    offer(start, ends[end])
+        return [body[start:end] for start, end in enumerate(ends) if end]
+
+
+def _join_tokens(merge: Merge, left: list[bytes], right: list[bytes]) -> list[bytes]:
+    """Once the window keeps its outermost tokens, every two neighbours stem from one valid encoding.
+
+    That suffices: the first merge across two tokens would also happen if those two stood alone.
+    """
+    back = ahead = 2
+    while True:
+        window = merge(b"".join(left[-back:] + right[:ahead]))
+        if back < len(left) and window[0] != left[-back]:
+            back *= 2
+        elif ahead < len(right) and window[-1] != right[ahead - 1]:
+            ahead *= 2
+        else:
+            return left[:-back] + window + right[ahead:]
 
 
 def _letters_unknown_to_tiktoken() -> frozenset[str]:
