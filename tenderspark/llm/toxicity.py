@@ -1,92 +1,59 @@
-"""Scoring toxicity with a bag of subword embeddings and a linear softmax, after Joulin et al. (2016).
-
-A word is the mean of the vectors of its hashed character n-grams and of the whole word, and a text
-is the mean of its words. So a misspelling that training never saw still shares most of its vectors
-with the word it stands for. Embeddings and softmax are trained together in numpy, on a bounded sample.
-"""
+"""Scoring toxicity with subword embeddings. The model is fitted on a bounded sample, and tasks apply it to all."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tenderspark.llm import documents
 from tenderspark.llm.batches import byte_slices
+from tenderspark.llm.sharing import share
+from tenderspark.llm.subwords import Classifier, Training, train
 from tenderspark.operators.joins import join_per_key
 from tenderspark.storage import materialize
 
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~¡«»¿–—‘’“”„…"
-NGRAM_SIZES = range(4, 7)
-BUCKET_BITS = 19
-MIXER = np.uint64(0x9E3779B97F4A7C15)
+SAMPLE_DOCUMENTS = 20_000
+SAMPLE_BYTES = 24 * 1024 * 1024
 
 
-@dataclass(frozen=True)
-class Training:
-    """The bounds of the sample, which hold for each class, and the settings of the optimiser.
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_bytes: int = SAMPLE_BYTES,
+    training: Training = Training(),
+) -> Classifier:
+    """Learn from the documents that have a row ``(doc_id, toxic)``. Only their whole texts are features.
 
-    Only a few words make a text toxic. ``sparsity`` keeps a vector at zero until its evidence is
-    that many standard errors strong, so that the many other words do not drown them.
+    They are taken in a fixed random order, up to ``sample_documents`` and ``sample_bytes``; training
+    needs about twenty times that much memory. Null labels and ids are ignored, a repeated row counts
+    once, and a document labelled both ways counts as toxic. Without toxic examples all scores are low.
     """
-
-    class_documents: int = 4000
-    class_bytes: int = 12 * 1024 * 1024
-    dimensions: int = 8
-    steps: int = 80
-    learning_rate: float = 0.3
-    sparsity: float = 1.0
-    seed: int = 0
-
-
-class Bags:
-    """Some texts as the mean over their words of the mean over each word's subwords. Every word is hashed once."""
-
-    def __init__(self, texts: pa.Array):
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-        words = pc.utf8_trim(split.flatten(), PUNCTUATION)
-        is_word = pc.not_equal(words, "")
-        encoded = words.filter(is_word).dictionary_encode()
-        self.word_of_token = encoded.indices.to_numpy()
-        self.text_of_token = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        self.word_of_subword, self.bucket_of_subword = _subwords(encoded.dictionary.to_pylist())
-        self.tokens_per_text = np.maximum(1, np.bincount(self.text_of_token, minlength=len(texts)))
-        self.subwords_per_word = np.bincount(self.word_of_subword)
-
-    def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        """Each text's mean of a number that every bucket has. A text without words gives zero."""
-        per_word = np.bincount(self.word_of_subword, per_bucket[self.bucket_of_subword]) / self.subwords_per_word
-        sums = np.bincount(self.text_of_token, per_word[self.word_of_token], len(self.tokens_per_text))
-        return sums / self.tokens_per_text
-
-    def spread(self, per_text: np.ndarray) -> np.ndarray:
-        """The transpose of :meth:`average`, which carries a gradient back to the buckets."""
-        per_word = np.bincount(self.word_of_token, (per_text / self.tokens_per_text)[self.text_of_token])
-        shares = (per_word / self.subwords_per_word)[self.word_of_subword]
-        return np.bincount(self.bucket_of_subword, shares, 2**BUCKET_BITS)
-
-
-def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every subword, the number of its word and its bucket. Angle brackets mark where a word begins and ends."""
-    marked = "".join(f"<{word}>" for word in words)
-    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    numbers = np.arange(len(words), dtype=np.int32)
-    owner = np.repeat(numbers, np.fromiter(map(len, words), np.int64) + 2)
-    owners = [numbers]
-    buckets = [_bucket(np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64))]
-    hashes = characters.astype(np.uint64)
-    for size in range(2, NGRAM_SIZES.stop):
-        hashes = hashes[:-1] * MIXER + characters[size - 1 :]
-        if size in NGRAM_SIZES:
-            inside = owner[: len(hashes)] == owner[size - 1 :]
-            owners.append(owner[size - 1 :][inside])
-            buckets.append(_bucket(hashes[inside]))
-    return np.concatenate(owners), np.concatenate(buckets)
-
-
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> 31)) * MIXER >> (64 - BUCKET_BITS)).astype(np.int32)
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = documents.keyed_texts(docs)
+    sizes = texts.select("key", "key.doc_id", F.octet_length("text").alias("bytes"))
+    in_order = [F.xxhash64("key"), "key"]
+    chosen = materialize(
+        join_per_key(sizes.where(F.col("bytes") <= sample_bytes), known, ["doc_id"], "inner")
+        .distinct()
+        .orderBy(*in_order)
+        .limit(sample_documents)
+        .withColumn("bytes_so_far", F.sum("bytes").over(Window.orderBy(*in_order)))
+        .where(F.col("bytes_so_far") <= sample_bytes)
+        .select("key", "toxic")
+    )
+    sample = texts.join(F.broadcast(chosen), "key").distinct().select("key.doc_id", "text", "toxic").toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+
+
+def score(docs: DataFrame, model: Classifier) -> DataFrame:
+    """Per document, the ``score``: how likely its whole text is toxic. Null and empty texts get the model's bias."""
+    shared = share(docs.sparkSession, model)
+
+    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text"):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": shared.value.predict(batch["text"])})
+
+    return documents.texts(docs).mapInArrow(score_batches, "doc_id long, score double")
