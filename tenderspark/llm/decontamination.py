@@ -98,7 +98,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         found = [_align_items(text.as_py(), each.as_py(), matching) for text, each in zip(passages, seeded)]
         return pa.array(found, pa.list_(ALIGNMENT))
 
-    suspects = documents.keyed_texts(documents.only(docs, candidates)).join(candidates, "key")
+    suspects = documents.keyed_texts(documents.only(docs, candidates)).dropDuplicates(["key"]).join(candidates, "key")
     # Written out first, because the filter would otherwise run every alignment a second time.
     return materialize(suspects.select("key", aligned("text", "items").alias("matches"))).where("size(matches) > 0")
 
