@@ -1,27 +1,36 @@
 """Working off the backlog of untranslated texts."""
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from tenderspark.operators.glossary import TEXT_KEY, Translator, learn_glossary, translate_by_glossary
 from tenderspark.operators.lookups import Lookups
-from tenderspark.operators.translate import add_translations, stored_translations
+from tenderspark.operators.translate import add_translations
 from tenderspark.sinks.journal import Journal
 
+# A model or service: from a language and some of its texts to their English, which is null where it has none.
+Translator = Callable[[str, list[str]], Sequence[str | None]]
+
 
 def translate_backlog(
-    backlog: DataFrame, lookups: Lookups, folder: str, translator: Translator | None = None
+    backlog: DataFrame, lookups: Lookups, folder: str, translate: Translator, batch_size: int = 100
 ) -> DataFrame:
-    """Translate each text of the backlog once, and write a new version of ``lookups`` that has the results.
+    """Have the executors translate each text of the backlog, and write a new version of ``lookups`` with the results.
 
-    Without a translator, a ``glossary`` learned from the stored translations does the work. A text
-    that cannot be translated is not stored, and so stays in the backlog. Returns the ``translations``.
+    A text that cannot be translated is not stored, and so stays in the backlog. Returns the ``translations``.
     """
-    texts = backlog.select(*TEXT_KEY)
+
+    def translate_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for language, group in frame.groupby("main_language"):
+                for start in range(0, len(group), batch_size):
+                    texts = group.iloc[start : start + batch_size]
+                    yield texts.assign(english=list(translate(language, texts["source_text"].tolist())))
+
+    schema = "main_language string, source_text string, english string"
+    translated = backlog.select("main_language", "source_text").mapInPandas(translate_frames, schema)
     with Journal(backlog.sparkSession, folder).new_batch() as batch:
-        if translator is None:
-            glossary = batch.write("glossary", learn_glossary(stored_translations(lookups)))
-            translations = batch.write("translations", translate_by_glossary(texts, glossary))
-        else:
-            translations = batch.write("translations", translator(texts))
+        translations = batch.write("translations", translated)
         batch.write("lookups", add_translations(lookups, translations))
     return translations

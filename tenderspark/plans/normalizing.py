@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.attachments import described_documents
 from tenderspark.jobs.capturing import normalize_rows
-from tenderspark.jobs.translating import translate_backlog
 from tenderspark.operators import amounts, classify, cpv, dates, fields, translate
 from tenderspark.operators.projection import explode_numbered, explode_structs
 from tenderspark.sources.tables import Tables
@@ -203,9 +202,3 @@ def translation_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct texts that still need translating."""
     tables = Tables(spark, folder)
     return translate.translation_backlog(classify.apply_source_defaults(tables.profiled_listing()), tables.lookups)
-
-
-def machine_translate_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Each untranslated text with the English that a glossary, learned from the stored translations, gives it."""
-    backlog = translation_backlog(spark, folder)
-    return translate_backlog(backlog, Tables(spark, folder).lookups, scratch_folder(spark, "translations"))

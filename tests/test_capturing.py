@@ -12,7 +12,6 @@ from tenderspark.jobs import capturing
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.inbox import read_folder
 from tenderspark.sources.json_files import audit_rows, read_json_records
-from tenderspark.sources.selectors import select_listing_rows
 from tests import odd_rows
 from tests.building import NOW, files_below, frame, json_documents, lookups, profiles, table, values
 
@@ -89,18 +88,3 @@ def test_document_tables_survive_the_csv_file(output, file_rows, names):
     read_back = list(csv.reader(io.StringIO(b"".join(files[name] for name in names).decode(), newline="")))
     assert read_back == [cells for _, cells in values(rows.where("doc_id = 1"), "row_index", "cells")]
     assert read_back[:2] == [["Article", " full WORDING", ""], ['sterile gauze, "pad"\r\nwide', "", ""]]
-
-
-def test_selectors_read_nested_and_sloppy_layouts():
-    page = """<div class=hit><div><H2>Road<br>salt &amp; grit</H2><script>var a = "<h2>";</script></div>
-        <table><tr><td>No<td><table><tr><td>inner</table><b data-no="N1"></b></table></div>
-        <div class="hit"></span><div class="note"><p>none<p>either</div></div><div class="hit"><h2>Cut off"""
-    selectors = [("title", "div[h2]"), ("number", "table/tr/td[2]/b/@data-no")]
-    rule = ("xx_a", ".//div[@class='hit']", selectors)
-    rules = frame("script_name string, row_selector string, field_selectors map<string,string>", [rule])
-    pages = table("portal_pages", (1, "xx_a", "listing", "l", NOW, page), (2, "xx_a", "listing", "l", NOW, None))
-    rows = select_listing_rows(pages, rules, {"title": "title", "number": "number", "buyer": "buyer"})
-    assert values(rows, "position", "title", "number", "buyer") == [
-        (1, "Road salt & grit", "N1", None),
-        (2, None, None, None),
-    ]

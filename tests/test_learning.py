@@ -1,13 +1,10 @@
 """What is learned from stored data: product divisions and translations."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenderspark import schemas
 from tenderspark.jobs.learning import ACCURACY, learn_divisions, suggest_divisions
 from tenderspark.jobs.translating import translate_backlog
-from tenderspark.operators.glossary import learn_glossary, translate_by_glossary, translate_in_batches
-from tenderspark.operators.translate import stored_translations
 from tenderspark.sinks.journal import Journal
 from tests.building import frame, lookups, table, values
 
@@ -32,17 +29,6 @@ def test_nothing_is_predicted_without_training_rows(output):
     assert values(learn_divisions(notices(("seed", None)), output), "split", "predicted") == [("unlabelled", None)]
 
 
-def test_the_glossary_translates_held_out_texts(tables):
-    translations = stored_translations(tables.lookups)
-    is_held_out = F.pmod(F.xxhash64("original"), 10) == 0
-    held_out = translations.where(is_held_out).selectExpr("main_language", "original source_text", "english expected")
-    translated = translate_by_glossary(held_out, learn_glossary(translations.where(~is_held_out)))
-    pairs = values(translated.join(held_out, ["main_language", "source_text"]), "english", "expected")
-    # Two of the languages have no word for "of".
-    right = sum((english or "").replace(" of ", " ") == expected.replace(" of ", " ") for english, expected in pairs)
-    assert right > 0.9 * len(pairs) > 100
-
-
 def test_a_translation_service_fills_the_stored_translations(spark, output):
     def service(language: str, texts: list[str]) -> list[str | None]:
         return [None if text == "?" else f"{text.lower()} from {language}" for text in texts]
@@ -50,7 +36,7 @@ def test_a_translation_service_fills_the_stored_translations(spark, output):
     texts = [("FR", "Sel"), ("FR", "SEL"), ("DE", "Öl"), ("DE", "?")]
     backlog = frame("main_language string, source_text string", texts)
     stored = lookups(translate_FR={"eau": "water"})
-    translate_backlog(backlog, stored, output, lambda rows: translate_in_batches(rows, service, batch_size=1))
+    translate_backlog(backlog, stored, output, service, batch_size=1)
     assert values(Journal(spark, output).read_latest("lookups", schemas.LOOKUPS), *schemas.LOOKUPS.names) == [
         (0, "translate_FR", "eau", "water"),
         (1, "translate_DE", "öl", "öl from DE"),

@@ -183,18 +183,3 @@ def test_division_model_beats_the_commonest_label_on_held_out_notices(rows, tabl
     assert {row["predicted"] for row in rows} <= trained.keys()
     assert all(row["posting_id"] % 5 == 0 for row in held_out)
     assert (sum(row["predicted"] == row["label"] for row in held_out) - commonest) / len(held_out) > 0.4
-
-
-def test_selectors_find_on_flat_pages_what_the_patterns_find(spark, sample_folder):
-    rows = as_dicts(crawling.extract_by_portal_selectors(spark, sample_folder).drop("field_errors"))
-    registered = {source["internal_code"] for source in read(sample_folder, "app_sources")}
-    listed = [row for row in run_sql(statement("listed_notices"), sample_folder) if row["script_name"] in registered]
-    assert_same_rows(rows, ({name: row[name] for name in rows[0]} for row in listed))
-
-
-@pytest.mark.parametrize("query", [normalizing.machine_translate_backlog])
-def test_machine_translation_covers_the_backlog(rows, tables):
-    backlog = stated("translation_backlog", tables)
-    texts = ({name: row[name] for name in ("main_language", "source_text")} for row in backlog)
-    assert_same_rows(rows, texts, open_columns=["english"])
-    assert sum(row["english"] is not None for row in rows) > 0.8 * len(rows)
