@@ -1,20 +1,31 @@
-"""The command line: ``python -m tenderspark JOB --tables FOLDER --output FOLDER``."""
+"""The command line: ``python -m tenderspark JOB --tables FOLDER [--store FOLDER] [--output FOLDER]``."""
 
 import argparse
 import inspect
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
-
 from tenderspark.documents.feed import export_feed
-from tenderspark.jobs import capturing, chain, delivering, exporting, learning, loading, monitoring, storing
+from tenderspark.jobs import (
+    capturing,
+    chain,
+    delivering,
+    enriching,
+    exporting,
+    feed_cycle,
+    learning,
+    loading,
+    monitoring,
+    storing,
+)
 from tenderspark.session import build_session
-from tenderspark.sources.inbox import read_folder
+from tenderspark.sources.inbox import Files
 from tenderspark.sources.tables import Tables
 
 # How each option of a job is read, by the name of the parameter that receives it.
 OPTIONS = {
     "files": {"help": "a folder of files to read instead of the inbox table"},
+    "links": {"help": "a Parquet table of attachment_id and doc_id"},
+    "origins": {"nargs": "+", "choices": chain.ORIGINS, "help": "only these kinds of source"},
     "source": {"help": "only this source"},
     "sources": {"nargs": "+", "help": "only these sources"},
     "since": {"type": datetime.fromisoformat, "help": "only notices changed from this time on"},
@@ -40,8 +51,8 @@ class Jobs:
         capturing.capture_notices(pages, tables.profiles, tables.lookups, self.output, self.run_time, source)
 
     def normalize(self) -> None:
-        """Turn scraped rows into nested notices."""
-        capturing.normalize_rows(self.tables.listing(), self.tables.profiles, self.tables.lookups, self.output)
+        """Turn scraped rows into nested notices with product codes."""
+        capturing.normalize_with_cpvs(self.tables.listing(), self.tables.profiles, self.tables.lookups, self.output)
 
     def document_tables(self) -> None:
         """Save the table of each paged document as CSV."""
@@ -57,11 +68,11 @@ class Jobs:
 
     def load_bulletins(self, files: str | None = None) -> None:
         """Turn JSON bulletins into notice files."""
-        loading.load_bulletins(self._files("bulletin", files), self.output, self.run_time)
+        loading.load_bulletins(self._files("bulletin", files), self.tables.lookups, self.output, self.run_time)
 
-    def load_lookups(self, files: str | None = None) -> None:
-        """Load uploaded mappings into one lookup table."""
-        loading.load_lookups(self._files("lookup", files), self.output)
+    def upload_lookups(self, files: str | None = None) -> None:
+        """Put uploaded mappings into the store."""
+        storing.upload_lookups(self._files("lookup", files), self.tables)
 
     def import_notices(self, files: str | None = None) -> None:
         """Validate and stage landed notice files."""
@@ -72,11 +83,23 @@ class Jobs:
         loading.import_audit(self._files("audit", files), self.output, self.run_time)
 
     def merge(self, files: str | None = None) -> None:
-        """Write the notice table with the landed notices merged in."""
-        storing.merge_landed(self._files("notices", files), self.tables.read("tender"), self.output)
+        """Upsert landed notices, with their children, into the store."""
+        storing.maintain_store(self._files("notices", files), self.tables)
+
+    def translate(self) -> None:
+        """Fill the store's English texts from its stored translations."""
+        enriching.translate_stored(self.tables)
+
+    def attach_lots(self, links: str) -> None:
+        """Add the lots of attached documents to the store."""
+        enriching.attach_document_lots(self.tables, self.tables.spark.read.parquet(links))
+
+    def feed_cycle(self) -> None:
+        """Export what changed since the last run, deliver what is valid, and unpublish the rest in the store."""
+        feed_cycle.run_feed_cycle(self.tables, self.output, self.run_time)
 
     def export_feed(self, since: datetime | None = None, compat: bool = False) -> None:
-        """Write the customer feed, validate it, and unpublish the notices that fail."""
+        """Write the customer feed once and split it into valid and invalid files, without changing the store."""
         feed = export_feed(self.tables.notices, self.tables.profiles, since, self.run_time, compat)
         files = exporting.write_feed(feed, self.output, self.run_time)
         exporting.validate_feed(files, self.tables.read("tender"), f"{self.output}/validated")
@@ -97,6 +120,14 @@ class Jobs:
         """Import, store, export and deliver landed notice files."""
         chain.landing_to_delivery(self._files("notices", files), self.tables.profiles, self.output)
 
+    def sources_to_feed(self, origins: list[str] | None = None) -> None:
+        """Capture and load the raw sources, then import, store, export and deliver their notices."""
+        chain.sources_to_feed(self.tables, self.output, self.run_time, origins or chain.ORIGINS)
+
+    def field_quality(self) -> None:
+        """Report which fields each source fills, and which fail in its logs."""
+        monitoring.write_field_quality(self.tables.notices, self.tables.read("log_lines"), self.output)
+
     def reports(self, day: date | None = None) -> None:
         """Write the daily reports by country and by source."""
         read, lookups = self.tables.read, self.tables.lookups
@@ -112,8 +143,8 @@ class Jobs:
         """Train and save the model that suggests product divisions."""
         learning.learn_divisions(self.tables.read("tender"), self.output)
 
-    def _files(self, inbox_folder: str, folder: str | None) -> DataFrame:
-        return self.tables.inbox(inbox_folder) if folder is None else read_folder(self.tables.spark, folder)
+    def _files(self, inbox_folder: str, folder: str | None) -> Files:
+        return folder or self.tables.inbox(inbox_folder)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,7 +156,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--tables", required=True, help="the folder of the Parquet tables")
-        command.add_argument("--output", required=True, help="the job's own output folder")
+        command.add_argument("--store", help="where jobs commit new versions of the tables; by default their folder")
+        command.add_argument("--output", help="the job's own output folder; by default <store>/output/<job>")
         command.add_argument("--run-time", type=datetime.fromisoformat, help="by default the current time in UTC")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             flag = "--" + parameter.name.replace("_", "-")
@@ -136,8 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: list[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     run_time = options.pop("run_time") or datetime.now(UTC).replace(tzinfo=None)
-    jobs = Jobs(Tables(build_session(), options.pop("tables")), options.pop("output"), run_time)
-    options.pop("job")(jobs, **options)
+    job, tables = options.pop("job"), Tables(build_session(), options.pop("tables"), options.pop("store"))
+    output = options.pop("output") or f"{tables.journal.folder}/output/{job.__name__}"
+    job(Jobs(tables, output, run_time), **options)
 
 
 if __name__ == "__main__":

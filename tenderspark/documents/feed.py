@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tenderspark import codes, schemas
 from tenderspark.functions.arrays import recode
-from tenderspark.functions.numbers import DOT_DECIMAL
+from tenderspark.functions.numbers import GROUPED_NUMBER, read_grouped
 from tenderspark.functions.text import first_match
 from tenderspark.operators.joins import broadcast_if_small
 from tenderspark.operators.nesting import nest_children
@@ -154,12 +154,15 @@ def export_feed(
     compat: bool = False,
 ) -> DataFrame:
     """The feed of the complete, exportable notices of live sources that last changed from ``start`` to ``end``."""
-    eligible = select_exportable(tables.tender, start, end).where(f"notice_text IS NOT NULL AND {IS_COMPLETE}")
-    selected = eligible.join(broadcast_if_small(live_sources(profiles)), "script_name", "left_semi")
-    return build_feed(restrict_children(tables, selected), compat)
+    return build_feed(restrict_children(tables, select_for_feed(tables.tender, profiles, start, end)), profiles, compat)
 
 
-def build_feed(tables: NoticeTables, compat: bool = False) -> DataFrame:
+def select_for_feed(tender: DataFrame, profiles: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    eligible = select_exportable(tender, start, end).where(f"notice_text IS NOT NULL AND {IS_COMPLETE}")
+    return eligible.join(broadcast_if_small(live_sources(profiles)), "script_name", "left_semi")
+
+
+def build_feed(tables: NoticeTables, profiles: DataFrame, compat: bool = False) -> DataFrame:
     """One row of 47 columns per notice and distinct buyer country. ``lots`` is null without real lots.
 
     ``compat`` reproduces the older feed for customers who depend on it: zero and false for unknown
@@ -170,7 +173,9 @@ def build_feed(tables: NoticeTables, compat: bool = False) -> DataFrame:
         tables = NoticeTables(*(fill_typed_defaults(rows) for _, rows in tables.items()))
     links = tables.attachments.where(IS_COMPLETE_ATTACHMENT)
     buyers = tables.customer_details
-    notices = nest_children(tables.tender, buyers, ["posting_id"], "customer", _entry(buyers, BUYER_KEYS))
+    marks = broadcast_if_small(profiles.select("script_name", "profile.decimal_mark"))
+    notices = tables.tender.join(marks, "script_name", "left")
+    notices = nest_children(notices, buyers, ["posting_id"], "customer", _entry(buyers, BUYER_KEYS))
     notices = nest_children(notices, links, ["posting_id"], "attachments", _entry(links, ATTACHMENT_KEYS))
     lots = with_lot_entry(tables.lot_details, tables.award_details, ["lot_id"])
     notices = fan_out_buyer_countries(nest_children(notices, lots, ["posting_id"], "lots", F.col("entry")))
@@ -181,7 +186,7 @@ def build_feed(tables: NoticeTables, compat: bool = False) -> DataFrame:
         "documentType": recode("notice_type", codes.FEED_DOCUMENT_TYPES, 0),
         "identifier": F.expr("CAST(posting_id AS STRING)"),
         "lots": F.expr("IF(is_lot_default OR size(lots) = 0, NULL, lots)"),
-        "quantity": first_match("tender_quantity", DOT_DECIMAL, 0).cast("double"),
+        "quantity": read_grouped(first_match("tender_quantity", GROUPED_NUMBER, 0), F.col("decimal_mark")),
         "tenderId": F.expr("concat_ws('_', script_name, nullif(notice_no, ''), posting_id)"),
     }
     if compat:

@@ -90,9 +90,8 @@ def utf8_text(content: ColumnOrName) -> Column:
     return F.try_validate_utf8(content)
 
 
-def windows_1252_text(content: ColumnOrName) -> Column:
-    """Bytes in windows-1252 as text. The code page differs from Latin-1 in only 32 places."""
+def from_latin_1_to_windows_1252(text: Column) -> Column:
+    """Correct a text in windows-1252 that was read as Latin-1. The two differ in only 32 places."""
     differing = bytes(range(0x80, 0xA0))
-    return F.translate(
-        F.decode(content, "ISO-8859-1"), differing.decode("latin-1"), differing.decode("cp1252", errors="replace")
-    )
+    corrected = F.translate(text, differing.decode("latin-1"), differing.decode("cp1252", errors="replace"))
+    return F.when(text.rlike(r"[\x80-\x9F]"), corrected).otherwise(text)

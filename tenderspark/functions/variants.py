@@ -11,6 +11,15 @@ from tenderspark.schemas import DATE, STRING, TIMESTAMP
 TEXT_READERS = {TIMESTAMP: landed_time, DATE: leading_day}
 END_OF_TEXT = "<end of text>"
 
+JSON_SPACE = r"[ \t\r\n]*+"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+SPLIT_DEPTH = 32
+STRICT_BUT_UNLIMITED = {
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    "columnNameOfCorruptRecord": "malformed",
+}
+
 
 def parse_whole_json(text: ColumnOrName, data_type: str = "variant") -> Column:
     """The one JSON value that makes up a text, as ``data_type``. Null for any other text or type.
@@ -26,6 +35,31 @@ def parse_whole_json(text: ColumnOrName, data_type: str = "variant") -> Column:
     return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]'))), only_value)
 
 
+def split_json_array(text: ColumnOrName) -> Column:
+    """The text of each element of a JSON array exactly as written, not yet checked. Null if there is no array.
+
+    Nothing is parsed, so no limit of the parser applies to the array as a whole. Only an array that
+    nests deeper than the pattern reaches is parsed, and its elements are written out again.
+    """
+    nested = "(?!)"
+    for _ in range(SPLIT_DEPTH):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{nested})*+[\]}}]'
+    element = rf"{JSON_SPACE}({nested}|{JSON_STRING}|[\w.+-]++){JSON_SPACE}"
+    opening, closing = rf"\A{JSON_SPACE}\[", rf"{JSON_SPACE}\]{JSON_SPACE}\z"
+    # Each match goes on where the last one ended. Only the closing bracket gives an empty group.
+    step = rf"\G(?:(?:{opening}|(?!\A),){element}|(?:{opening}|(?!\A)){closing})"
+    parts = F.regexp_extract_all(text, F.lit(step), 1)
+    as_written = let(parts, lambda found: F.when(F.array_contains(found, ""), F.array_remove(found, "")))
+    return F.coalesce(as_written, F.transform(parse_whole_json(text, "array<variant>"), lambda each: F.to_json(each)))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is well-formed JSON, even if it is too large to become a variant."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    skimmed = F.from_json(wrapped, "other int, malformed string", STRICT_BUT_UNLIMITED)
+    return let(skimmed, lambda row: F.isnull(row["malformed"]))
+
+
 def json_elements(value: Column) -> Column:
     """The elements of a JSON array; null for any other value."""
     return value.try_cast("array<variant>")
@@ -70,7 +104,7 @@ def with_times_as_text(data_type: DataType) -> DataType:
 
 
 def needs_finishing(data_type: DataType) -> bool:
-    return isinstance(data_type, ArrayType) or data_type in TEXT_READERS
+    return isinstance(data_type, ArrayType | StructType) or data_type in TEXT_READERS
 
 
 def finish_value(value: Column, data_type: DataType) -> Column:

@@ -12,6 +12,7 @@ from tenderspark.functions.text import cleaned
 from tenderspark.operators import capture
 from tenderspark.operators.audit import select_backfill
 from tenderspark.operators.cells import concat_table_pages
+from tenderspark.operators.cpv import enrich_cpvs, unmapped_categories
 from tenderspark.operators.crawl_runs import with_identity
 from tenderspark.operators.dates import PUBLISH_DATE, normalize_dates
 from tenderspark.operators.lookups import Lookups
@@ -32,7 +33,6 @@ AUDIT_FIELDS = (
     "script_name notice_no notice_type local_title publish_date notice_deadline notice_url crawled_at main_language"
 ).split()
 RECOVERED_FIELDS = "script_name notice_no local_title notice_url publish_date notice_type crawled_at".split()
-CSV_FILE_ROWS = 1_000_000
 
 
 def listed_rows(pages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -52,8 +52,10 @@ def capture_notices(
     listings = pages if source is None else pages.where(F.col("script_name") == source)
     fresh = capture.fresh_notices(capture.read_listed_notices(listed_rows(listings, profiles), lookups))
     undelivered = fresh.join(journal.read_all("notices", CAPTURED_NOTICES), "identifier", "left_anti")
+    complete = capture.complete_from_details(undelivered, pages, profiles, lookups)
+    place = {"received": "crawled_at", "input_id": "page_id", "position": "position"}
     with journal.new_batch() as batch:
-        notices = batch.write("notices", capture.complete_from_details(undelivered, pages, profiles, lookups))
+        notices = batch.write("notices", capture.ready_to_land(complete, lookups, "portal", **place))
         errors = notices.withColumn("field", F.explode("field_errors")).select(*FIELD_ERRORS.names)
         in_parallel(
             journal.spark,
@@ -86,6 +88,18 @@ def normalize_rows(
         return batch.write("notices", normalize_source(with_profile(rows, profiles), lookups, extra_steps))
 
 
+def normalize_with_cpvs(rows: DataFrame, profiles: DataFrame, lookups: Lookups, folder: str) -> DataFrame:
+    """Like :func:`normalize_rows`, with product codes from category and keywords too.
+
+    The table ``unmapped_categories`` shows what the crosswalk still lacks.
+    """
+    notices = enrich_cpvs(normalize_source(with_profile(rows, profiles), lookups), rows, lookups)
+    with Journal(rows.sparkSession, folder).new_batch() as batch:
+        written = batch.write("notices", notices)
+        batch.write("unmapped_categories", unmapped_categories(written, lookups))
+    return written
+
+
 def backfill_notices(
     rows: DataFrame, missing: DataFrame, profiles: DataFrame, lookups: Lookups, folder: str, run_time: datetime
 ) -> DataFrame:
@@ -98,15 +112,11 @@ def backfill_notices(
     return notices
 
 
-def save_document_tables(cells: DataFrame, folder: str, file_rows: int = CSV_FILE_ROWS) -> DataFrame:
-    """Rebuild each document's table, write it as ``<doc_id>.csv``, and return the rows.
-
-    A table longer than ``file_rows`` goes on in ``<doc_id>.1.csv`` and so on, so that no task has to
-    write all of it.
-    """
+def save_document_tables(cells: DataFrame, folder: str) -> DataFrame:
+    """Rebuild each document's table, stream it into ``<doc_id>.csv`` with its header first, and return the rows."""
     with Journal(cells.sparkSession, folder).new_batch() as batch:
         rows = batch.write("table_rows", concat_table_pages(cells))
-        name = F.expr(f"concat_ws('.', doc_id, nullifzero(row_index DIV {file_rows}), 'csv')")
+        name = F.format_string("%d.csv", "doc_id")
         lines = rows.select(name, "row_index", csv_line("cells")).toDF("path", "row_index", "content")
         write_files(lines, batch.file_folder("csv"), Framing(separator=b"\r\n", closing=b"\r\n"), ["row_index"])
     return rows

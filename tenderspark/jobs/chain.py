@@ -1,107 +1,141 @@
-"""The whole way from landed files to the delivered feed: import, store, export.
+"""The whole way to the delivered feed, from landed notice files or from the raw sources: import, store, export.
 
-Each stage appends a batch of its own, numbered after the import that it follows from, so a run
-handles only what is new. It first finishes what an earlier run left undone, and only then takes
-new files.
+Each stage commits on its own and notes how far it has come, so a run handles only what is new. It
+first finishes what an earlier run left undone, and only then takes new files. The feed files go
+into the tree ``<folder>/feed``, and those of skipped and rejected sources into ``<folder>/withheld``.
 """
 
+from collections.abc import Collection
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark import schemas
+from tenderspark import schemas, storage
 from tenderspark.documents.feed import DOCUMENT_ORDER, build_feed, feed_to_json
-from tenderspark.functions.dates import time_literal
-from tenderspark.functions.identity import NOTICE_IDENTITY
-from tenderspark.jobs.delivering import path_in_tree
-from tenderspark.jobs.loading import STAGED_RECORDS, import_landing
-from tenderspark.jobs.storing import read_shredded, store_shredded
+from tenderspark.jobs import capturing, loading, storing
+from tenderspark.jobs.delivering import feed_file_name, path_in_tree, route_documents
 from tenderspark.operators.conform import union_sources
-from tenderspark.operators.delivery import delivery_tier, route_steps
-from tenderspark.operators.merge import newer_than_stored
+from tenderspark.operators.delivery import delivery_tier
+from tenderspark.operators.joins import keep_keys
 from tenderspark.operators.nesting import count_children
 from tenderspark.operators.profiles import with_profile
-from tenderspark.operators.shredding import gather_tables, table_schema
-from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches, stamped_name
+from tenderspark.operators.publishing import restrict_children
+from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches
 from tenderspark.sinks.files import write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
-from tenderspark.sources.inbox import Files
-from tenderspark.sources.landing import RECORD_ORIGIN, valid_notices
-from tenderspark.storage import materialize
-
-# What tells the versions of a notice apart in the store's table ``tender``.
-VERSIONS = schemas.combine(
-    schemas.pick(schemas.TENDER, "posting_id", *NOTICE_IDENTITY),
-    schemas.pick(STAGED_RECORDS, *RECORD_ORIGIN),
-    schemas.record((schemas.BIGINT, "replaces")),
-)
+from tenderspark.sources.inbox import Files, visible_files
+from tenderspark.sources.tables import Tables
+
 DELIVERED_DOCUMENTS = schemas.record(
     (schemas.STRING, "script_name"), (schemas.BIGINT, "posting_id"), (schemas.STRING, "country path")
 )
-TALLIES = ("records", "notices", "documents", "files", "lots", "awards")
+IS_DELIVERABLE = "is_published AND notice_text IS NOT NULL AND notice_title IS NOT NULL"
+ORIGINS = ("portal", "xml", "csv", "bulletin")
 
 
 def landing_to_delivery(files: Files, profiles: DataFrame, folder: str) -> DataFrame:
     """Import new notice files, store the notices that are new or newer, and deliver those.
 
-    The feed files go into the tree ``<folder>/feed``. Returns, per source, its tier and the totals so far.
+    Returns, per source, its tier and the totals so far, in which a notice counts once however often it changed.
+    """
+    chain = Chain(profiles, folder, storing.LANDED)
+    chain.catch_up()
+    loading.import_landing(files, chain.imports.folder)
+    chain.catch_up()
+
+    tables = chain.store.notices
+    children = {"lots": tables.lot_details, "awards": tables.award_details}
+    totals = _add_up(
+        "script_name",
+        chain.record_counts().where("status = 'valid'").select("script_name", "records"),
+        tables.tender.selectExpr("script_name", "1 AS notices"),
+        chain.documents().groupBy("script_name", "path").count().selectExpr("script_name", "count documents", "1 files"),
+        count_children(tables.tender.where(IS_DELIVERABLE), children).select("script_name", *children),
+    )
+    tier = delivery_tier("script_name").alias("tier")
+    return with_profile(totals, profiles).select("script_name", tier, *totals.columns[1:])
+
+
+def sources_to_feed(tables: Tables, folder: str, run_time: datetime, origins: Collection[str] = ORIGINS) -> DataFrame:
+    """Make landing files of what is new in some or all ``ORIGINS``, then import, store and deliver their notices.
+
+    Returns, per origin, how many notices were ``read`` so far, and how many ``invalid``, ``repeated`` and ``exported``.
     """
-    chain = _Chain(profiles, folder)
+    lookups, pages = tables.lookups, tables.read("portal_pages")
+    producers = {
+        "portal": partial(capturing.capture_notices, pages, tables.profiles),
+        "xml": partial(loading.load_bulk_xml, tables.inbox("xml")),
+        "csv": partial(loading.load_bulk_csv, tables.inbox("csv")),
+        "bulletin": partial(loading.load_bulletins, tables.inbox("bulletin")),
+    }
+    chain = Chain(tables.profiles, folder, storing.PRODUCED)
     chain.catch_up()
-    import_landing(files, chain.imports.folder)
+    runs = (partial(producers[origin], lookups, f"{folder}/{origin}", run_time) for origin in origins)
+    storage.in_parallel(tables.spark, *runs)
+    batches = (batch for origin in ORIGINS for batch in Journal(tables.spark, f"{folder}/{origin}").batches())
+    if landed := [files for batch in batches if storage.exists(tables.spark, files := batch.file_folder("files"))]:
+        loading.import_landing(visible_files(tables.spark, *landed), chain.imports.folder)
     chain.catch_up()
-    return chain.totals()
 
+    stored = chain.changes().select("posting_id", "provenance.origin").distinct()
+    counts = _add_up(
+        "origin",
+        chain.record_counts().selectExpr("origin", "records AS read", "IF(status = 'valid', 0, records) AS invalid"),
+        stored.selectExpr("origin", "1 AS stored"),
+        stored.join(chain.documents(), "posting_id", "left_semi").selectExpr("origin", "1 AS exported"),
+    )
+    report = counts.selectExpr("origin", "read", "invalid", "read - invalid - stored AS repeated", "exported")
+    with Journal(tables.spark, folder).new_batch() as batch:
+        return batch.write("report", report)
+
+
+class Chain:
+    """The import, the store and the export below one folder."""
 
-class _Chain:
-    def __init__(self, profiles: DataFrame, folder: str):
-        self.profiles = profiles
-        self.folder = folder
+    def __init__(self, profiles: DataFrame, folder: str, versioning: storing.Versioning):
+        self.profiles, self.folder, self.versioning = profiles, folder, versioning
         self.imports = Journal(profiles.sparkSession, f"{folder}/import")
-        self.store = Journal(profiles.sparkSession, f"{folder}/store")
+        self.store = Tables(profiles.sparkSession, None, f"{folder}/store")
         self.exports = Journal(profiles.sparkSession, f"{folder}/export")
 
     def catch_up(self) -> None:
-        imported = self.imports.last_number()
-        if self.store.last_number() < imported:
-            self._store_new_records(imported)
-        if self.exports.last_number() < imported:
-            with self.exports.new_batch(imported) as batch:
-                self._export_last_stored(batch)
-
-    def _store_new_records(self, imported: int) -> None:
-        records = self.imports.read_all("records", STAGED_RECORDS, after=self.store.last_number())
-        notices = newer_than_stored(valid_notices(records), self.store.read_all("tender", VERSIONS))
-        published = notices.withColumns({"is_published": F.lit(True), "update_date": F.col("modified")})
-        store_shredded(published, self.store.folder, imported)
-
-    def _export_last_stored(self, batch: Batch) -> None:
-        shredded = read_shredded(self.store.spark, self.store.folder)
+        self._export_changes()
+        self.store = storing.upsert_imported(self.imports, self.store, self.versioning)
+        self._export_changes()
+
+    def record_counts(self) -> DataFrame:
+        return self.store.journal.read_all("record_counts", storing.RECORD_COUNTS)
+
+    def changes(self, after: int = 0) -> DataFrame:
+        return self.store.journal.read_all("changes", storing.CHANGES, after)
+
+    def documents(self) -> DataFrame:
+        return self.exports.read_all("documents", DELIVERED_DOCUMENTS)
+
+    def _export_changes(self) -> None:
+        exported, stored = self.exports.last_number(), self.store.journal.last_number()
+        if exported < stored:
+            with self.exports.new_batch(stored) as batch:
+                self._export(self.changes(after=exported), batch)
+
+    def _export(self, changes: DataFrame, batch: Batch) -> None:
         # Files are stamped with the last landing time rather than the clock, so a retry writes the same names.
-        landed_at = shredded["tender"].agg(F.expr("coalesce(max(modified), TIMESTAMP_NTZ '1970-01-01')")).first()[0]
-        due = shredded["tender"].where("notice_text IS NOT NULL AND notice_title IS NOT NULL")
-        documents = materialize(feed_to_json(build_feed(gather_tables(shredded | {"tender": due}))))
-        route = F.array_prepend(route_steps("script_name", time_literal(landed_at)), delivery_tier("script_name"))
-        name = F.format_string(f"%s_{batch.number}-%s.json", stamped_name(landed_at), "file_no")
-        routed = with_profile(documents, self.profiles).withColumn("route", route)
-        batched = assign_batches(routed, DOCUMENT_ORDER, EXPORT_FILE_SIZE)
-        placed = batched.withColumn("path", path_in_tree("feed", "route", name))
+        landed_at = changes.agg(F.max("modified")).first()[0]
+        if landed_at is None:
+            return
+        due = keep_keys(self.store.notices.tender.where(IS_DELIVERABLE), changes.select("posting_id"))
+        feed = build_feed(restrict_children(self.store.notices, due), self.profiles)
+        routed = route_documents(storage.materialize(feed_to_json(feed)), self.profiles, landed_at)
+        name = feed_file_name(landed_at, f"{batch.number}-")
+        path = F.coalesce(path_in_tree("feed", "route", name), F.concat(F.lit("withheld/"), name))
+        placed = assign_batches(routed, DOCUMENT_ORDER, EXPORT_FILE_SIZE).withColumn("path", path)
         write_arranged_files(placed.withColumnRenamed("document", "content"), self.folder, JSON_ARRAY.framing)
         batch.write("documents", placed.select(*DELIVERED_DOCUMENTS.names))
 
-    def totals(self) -> DataFrame:
-        records = self.imports.read_all("records", STAGED_RECORDS)
-        documents = self.exports.read_all("documents", DELIVERED_DOCUMENTS)
-        children = {name: self.store.read_all(name, table_schema(name)) for name in ("lot_details", "award_details")}
-        tallies = union_sources(
-            valid_notices(records, schemas.pick(VERSIONS, "script_name")).selectExpr("script_name", "1 AS records"),
-            count_children(self.store.read_all("tender", VERSIONS), children | {"exports": documents}).selectExpr(
-                "script_name",
-                "IF(replaces IS NULL, 1, 0) AS notices",
-                "IF(exports > 0, lot_details, 0) AS lots",
-                "IF(exports > 0, award_details, 0) AS awards",
-            ),
-            documents.groupBy("script_name", "path").agg(F.count("*").alias("documents"), F.lit(1).alias("files")),
-        )
-        sums = tallies.groupBy("script_name").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLIES))
-        tier = delivery_tier("script_name").alias("tier")
-        return with_profile(sums, self.profiles).select("script_name", tier, *TALLIES)
+
+def _add_up(key: str, *tallies: DataFrame) -> DataFrame:
+    """Per key, the sum of every other column that any of the tables has."""
+    rows = union_sources(*tallies)
+    return rows.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key))

@@ -1,21 +1,32 @@
 """Putting finished notice files into the customers' folder trees, and listing them."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark import schemas
 from tenderspark.functions.arrays import list_of
+from tenderspark.functions.dates import time_literal
 from tenderspark.jobs.loading import load_new_files
-from tenderspark.operators.delivery import delivery_manifest, files_to_forward, resent_files, route_deliveries
+from tenderspark.operators.delivery import (
+    delivery_manifest,
+    feed_route,
+    files_to_forward,
+    resent_files,
+    route_deliveries,
+)
 from tenderspark.operators.joins import broadcast_if_few
-from tenderspark.operators.projection import spread
-from tenderspark.sinks.files import Framing, safe_name, write_arranged_files
+from tenderspark.operators.profiles import with_profile
+from tenderspark.sinks.batches import stamped_name
+from tenderspark.sinks.files import Framing, is_legal_name, safe_name, write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
 
 DELIVERIES = schemas.record(
     (schemas.BIGINT, "file_id"),
     (schemas.DATE, "landed_on"),
     (schemas.STRING, "file_name source_name tier feed_folder partner_folder"),
+    (schemas.BOOLEAN, "is_delivered"),
 )
 
 
@@ -24,22 +35,35 @@ def path_in_tree(tree: str, route: Column | str, name: Column) -> Column:
     return F.concat(F.lit(f"{tree}/"), F.array_join(F.transform(route, safe_name), "/"), F.lit("/"), name)
 
 
+def route_documents(documents: DataFrame, profiles: DataFrame, run_time: datetime) -> DataFrame:
+    """Add each feed document's ``route`` of folders, which is null if its source is skipped or rejected."""
+    route = feed_route("script_name", time_literal(run_time))
+    return with_profile(documents, profiles).withColumn("route", route).drop("profile")
+
+
+def feed_file_name(run_time: datetime, series: str = "") -> Column:
+    """The name of a document's file in the feed tree, where all files of a source and day share one folder."""
+    return F.format_string(f"%s_{series}%s.json", stamped_name(run_time), "file_no")
+
+
 def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
     """Copy new notice files unchanged into ``<folder>/feed`` and ``<folder>/partner``.
 
     A file whose name was already taken that day goes into a subfolder ``resent-<file_id>`` instead
     of replacing the other. Returns the table ``deliveries``, which lists rejected and skipped files too.
+    Names are never changed. A file whose name or folder no file system can hold is listed, but not ``is_delivered``.
     """
     delivered = Journal(files.sparkSession, folder).read_all("deliveries", DELIVERIES)
 
     def deliver(new_files: DataFrame, batch: Batch) -> None:
         dated = new_files.withColumn("landed_on", F.to_date("modified"))
         resent = resent_files(dated, delivered).withColumn("subfolder", F.expr("concat('resent-', file_id)"))
-        routed = route_deliveries(dated, profiles)
-        name = F.concat_ws("/", "subfolder", safe_name("file_name"))
+        fits = F.forall(F.array_append("partner_route", F.col("file_name")), lambda step: is_legal_name(step))
+        routed = route_deliveries(dated, profiles).withColumn("is_delivered", F.coalesce(fits, F.lit(False)))
+        name = F.concat_ws("/", "subfolder", "file_name")
         paths = list_of(path_in_tree("feed", "feed_route", name), path_in_tree("partner", "partner_route", name))
         copies = routed.join(broadcast_if_few(resent), "file_id", "left").withColumn("path", F.explode(paths))
-        write_arranged_files(copies, folder, Framing())
+        write_arranged_files(copies.where("is_delivered"), folder, Framing())
         folders = {f"{tree}_folder": F.array_join(f"{tree}_route", "/") for tree in ("feed", "partner")}
         batch.write("deliveries", routed.withColumns(folders).select(*DELIVERIES.names))
 
@@ -49,5 +73,5 @@ def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFra
 def write_manifests(records: DataFrame, folder: str) -> DataFrame:
     """Write each day's manifest of checked records, with a row per file and status, and return the day totals."""
     with Journal(records.sparkSession, folder).new_batch() as batch:
-        files = batch.write("manifests", spread(files_to_forward(records), "run_date"), "run_date")
+        files = batch.write("manifests", files_to_forward(records).hint("rebalance", "run_date"), "run_date")
     return delivery_manifest(files)

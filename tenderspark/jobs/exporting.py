@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderspark import schemas
@@ -18,7 +18,8 @@ from tenderspark.functions.variants import json_member
 from tenderspark.operators.nesting import nest_notices
 from tenderspark.operators.publishing import restrict_children, select_exportable, unpublish_invalid
 from tenderspark.operators.validation import FEED_RULES, Rule, validate_records
-from tenderspark.sinks.batches import EXPORT_FILE_SIZE, XML_NOTICES, write_batches
+from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, XML_NOTICES, write_batches
+from tenderspark.sinks.files import write_files
 from tenderspark.sinks.journal import Batch, Journal
 from tenderspark.sources.exported import read_batch_files
 from tenderspark.sources.json_files import read_json_records
@@ -35,18 +36,24 @@ XML_LOG = schemas.record(
 
 @dataclass(frozen=True)
 class FeedCheck:
-    """The checked ``documents`` with their status and errors, and ``tender`` after unpublishing."""
+    """The checked ``documents`` with their status and errors, ``tender`` after unpublishing, and the split files."""
 
     documents: DataFrame
     tender: DataFrame
+    files: str
 
 
 def write_feed_batch(feed: DataFrame, batch: Batch, run_time: datetime, file_size: int = EXPORT_FILE_SIZE) -> None:
     """Write the feed's files, and only then a row per notice to the table ``export_log``."""
     with cached(feed_to_json(feed)) as documents:
         write_batches(documents, batch.file_folder("files"), DOCUMENT_ORDER, run_time, file_size)
-        logged = documents.select("script_name", "posting_id", time_literal(run_time).alias("created_time")).distinct()
-        batch.write("export_log", logged.withColumn("id", fingerprint("posting_id", "created_time")))
+        batch.write("export_log", log_rows(documents, run_time))
+
+
+def log_rows(exported: DataFrame, run_time: datetime) -> DataFrame:
+    """One row of :data:`FEED_LOG` for each notice among exported notices or documents."""
+    notices = exported.select("script_name", "posting_id", time_literal(run_time).alias("created_time")).distinct()
+    return notices.withColumn("id", fingerprint("posting_id", "created_time"))
 
 
 def write_feed(feed: DataFrame, folder: str, run_time: datetime, file_size: int = EXPORT_FILE_SIZE) -> str:
@@ -56,20 +63,37 @@ def write_feed(feed: DataFrame, folder: str, run_time: datetime, file_size: int
     return batch.file_folder("files")
 
 
+def check_feed_files(spark: SparkSession, folder: str, rules: Sequence[Rule] = FEED_RULES) -> DataFrame:
+    """Each ``document`` of the feed files below a folder, with its file, ``position``, ``status`` and ``errors``."""
+    checked = validate_records(read_json_records(read_batch_files(spark, folder)), rules)
+    return checked.select(
+        F.substring_index("path", "/", -2).alias("path"),
+        F.regexp_extract("path", r"/file_no=([0-9]+)/[^/]*\z", 1).try_cast("int").alias("file_no"),
+        json_member("record", "identifier", "bigint").alias("posting_id"),
+        json_member("record", "sourceName", "string").alias("script_name"),
+        F.col("json_text").alias("document"),
+        *("position", "status", "errors", "content"),
+    )
+
+
+def split_feed_files(checked: DataFrame, folder: str) -> None:
+    """Write each checked file again below ``valid`` and ``invalid``, with those of its documents, if it has any."""
+    judged = checked.where("status <> 'failed'")
+    pieces = judged.selectExpr("concat(status, '/', path) AS path", "position", "document AS content")
+    write_files(pieces, folder, JSON_ARRAY.framing, ["position"])
+
+
 def validate_feed(feed_folder: str, tender: DataFrame, folder: str, rules: Sequence[Rule] = FEED_RULES) -> FeedCheck:
     """Check the documents in written feed files, and unpublish every notice with an invalid one.
 
-    The table ``documents`` has a folder per status: ``valid``, ``invalid``, and ``failed`` as the
-    quarantine of files that do not parse. The table ``tender`` is the updated copy.
+    Only the files below ``valid`` are fit for delivery. The table ``documents`` has a folder per status,
+    of which ``failed`` is the quarantine of files that do not parse. The table ``tender`` is the updated copy.
     """
-    spark = tender.sparkSession
-    checked = validate_records(read_json_records(read_batch_files(spark, feed_folder)), rules).withColumns(
-        {"posting_id": json_member("record", "identifier", "bigint"), "document": F.to_json("record")}
-    )
-    with Journal(spark, folder).new_batch() as batch:
-        documents = batch.write("documents", checked.drop("record"), "status")
+    with Journal(tender.sparkSession, folder).new_batch() as batch:
+        documents = batch.write("documents", check_feed_files(tender.sparkSession, feed_folder, rules), "status")
+        split_feed_files(documents, batch.file_folder("files"))
         updated = batch.write("tender", unpublish_invalid(tender, documents.where("status = 'invalid'")))
-    return FeedCheck(documents, updated)
+    return FeedCheck(documents, updated, batch.file_folder("files"))
 
 
 def export_window(log: DataFrame, tender: DataFrame, run_time: datetime) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.operators import health, reports
+from tenderspark.operators.field_quality import field_quality
 from tenderspark.operators.joins import last_per_key
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.projection import spread
 from tenderspark.sinks.files import Framing, write_files
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.tables import NoticeTables
 
 
 def write_country_report(
@@ -18,8 +20,7 @@ def write_country_report(
 ) -> DataFrame:
     """Write and return the country report of one day, or of every day on which a notice changed."""
     report = reports.country_report(tender, buyers, lookups, day)
-    with Journal(tender.sparkSession, folder).new_batch() as batch:
-        return batch.write_days("country_report", report, "report_date", "country")
+    return _replace_days(folder, "country_report", report, "country", day)
 
 
 def write_source_report(
@@ -27,8 +28,20 @@ def write_source_report(
 ) -> DataFrame:
     """Write and return the source report of one day, or of every day on which a notice changed."""
     report = reports.source_report(tender, app_sources, lookups, day)
-    with Journal(tender.sparkSession, folder).new_batch() as batch:
-        return batch.write_days("source_report", report, "report_date", "line_no")
+    return _replace_days(folder, "source_report", report, "line_no", day)
+
+
+def _replace_days(folder: str, table: str, report: DataFrame, order: str, day: date | None) -> DataFrame:
+    journal = Journal(report.sparkSession, folder)
+    with journal.new_batch() as batch:
+        batch.write_days(table, report, "report_date", order)
+    return journal.read_days(table, report.schema, day and [day])
+
+
+def write_field_quality(tables: NoticeTables, lines: DataFrame, folder: str) -> DataFrame:
+    """Replace and return the table ``field_quality``: per source and stored column, how often it is filled or fails."""
+    with Journal(lines.sparkSession, folder).new_batch() as batch:
+        return batch.write("field_quality", field_quality(tables, lines))
 
 
 def publish_schedule(app_sources: DataFrame, folder: str) -> DataFrame:

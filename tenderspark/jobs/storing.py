@@ -1,29 +1,54 @@
 """Writing the notice store. Each job replaces its tables as one batch, so readers see all of it or none."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenderspark import schemas
+from tenderspark.functions.identity import NOTICE_IDENTITY
 from tenderspark.jobs.loading import STAGED_RECORDS, import_landing
 from tenderspark.operators import shredding
 from tenderspark.operators.conform import union_sources
 from tenderspark.operators.ids import with_new_ids
+from tenderspark.operators.joins import broadcast_if_few
 from tenderspark.operators.merge import MERGED_FIELDS, merge_notices
 from tenderspark.operators.publishing import require_fields, restrict_children, select_exportable
+from tenderspark.operators.upsert import apply_changes, find_changes
 from tenderspark.sinks.journal import Journal
-from tenderspark.sources.inbox import Files
+from tenderspark.sources.inbox import Files, as_rows
 from tenderspark.sources.landing import RECORD_ORIGIN, valid_notices
-from tenderspark.sources.tables import NoticeTables
+from tenderspark.sources.lookup_files import read_lookups
+from tenderspark.sources.tables import NoticeTables, Tables
 from tenderspark.storage import materialize
 
 DROPPED_ROWS = schemas.record((schemas.STRING, "table_name"), (schemas.BIGINT, "kept dropped"))
+MERGED_IMPORTS = schemas.record((schemas.INT, "last_import"))
+RECORD_COUNTS = schemas.record((schemas.STRING, "script_name origin status"), (schemas.BIGINT, "records"))
+CHANGES = schemas.combine(
+    schemas.record((schemas.BIGINT, "posting_id stored_id"), (schemas.TIMESTAMP, "modified")), schemas.PROVENANCE
+)
 
 
-def store_shredded(notices: DataFrame, folder: str, batch_number: int | None = None) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Versioning:
+    """Which records are versions of one notice, which of them is the last, and when it counts as changed."""
+
+    identity: Sequence[str]
+    order: Sequence[str]
+    time: str
+
+
+LANDED = Versioning(NOTICE_IDENTITY, RECORD_ORIGIN, "modified")
+# The library's own landing files are written long after their notices arrived, and in another order.
+PRODUCED = Versioning(["identifier"], ["provenance"], "provenance.received")
+
+
+def store_shredded(notices: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Give landed notices stable ids, write them as thirteen tables, and return the tables."""
     identified = with_new_ids(materialize(notices), ["file_id", "position"], "posting_id")
-    with Journal(notices.sparkSession, folder).new_batch(batch_number) as batch:
+    with Journal(notices.sparkSession, folder).new_batch() as batch:
         return batch.write_all(shredding.shred_notices(identified))
 
 
@@ -36,13 +61,69 @@ def read_shredded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def merge_landed(files: Files, tender: DataFrame, folder: str) -> DataFrame:
-    """Write and return a new version of ``tender`` with the valid records of notice files merged in.
+    """Write and return a copy of ``tender`` with the titles and dates of newly landed notices merged in.
+
+    The files are imported into ``<folder>/import`` first, which keeps invalid records and broken files
+    aside. A later run goes on from the folder's own copy, and reads only what was imported since.
+    """
+    import_landing(files, f"{folder}/import")
+    imports, journal = Journal(tender.sparkSession, f"{folder}/import"), Journal(tender.sparkSession, folder)
+    current = journal.read_latest("tender", schemas.TENDER) if journal.batches() else tender
+    landed = valid_notices(imports.read_all("records", STAGED_RECORDS, _last_merged(journal)), MERGED_FIELDS)
+    with journal.new_batch() as batch:
+        return batch.write_all({"tender": merge_notices(current, landed), "merged": _mark(imports)})["tender"]
+
+
+def maintain_store(files: Files, tables: Tables) -> Tables:
+    """Upsert the valid notices of new files into the store, with all their children. Returns its new state.
+
+    The files are imported into the store's folder ``import`` first, which keeps invalid records and broken files aside.
+    """
+    imports = Journal(tables.spark, f"{tables.journal.folder}/import")
+    import_landing(files, imports.folder)
+    return upsert_imported(imports, tables)
+
+
+def upsert_imported(imports: Journal, tables: Tables, versioning: Versioning = LANDED) -> Tables:
+    """Upsert the records that were imported since the store last took any, as one change to all five tables.
 
-    The files are imported into ``<folder>/import`` first, which keeps invalid records and broken files aside.
+    The same change appends to ``changes`` the notices that it wrote, and to ``record_counts`` what it read.
     """
-    landed = valid_notices(import_landing(files, f"{folder}/import"), MERGED_FIELDS)
-    with Journal(tender.sparkSession, folder).new_batch() as batch:
-        return batch.write("tender", merge_notices(tender, landed))
+    last_merged = _last_merged(tables.journal)
+    if last_merged == imports.last_number():
+        return tables
+    records = imports.read_all("records", STAGED_RECORDS, last_merged)
+    keyed = records.withColumn("given", F.json_object_keys("json_text"))
+    landed = valid_notices(keyed, schemas.combine(schemas.NOTICE, schemas.PROVENANCE), "given")
+    timed = landed.withColumn("modified", F.col(versioning.time))
+    changes = find_changes(tables.notices.tender, timed, versioning.identity, versioning.order)
+    source = F.from_json("json_text", "script_name string, provenance struct<origin: string>").alias("source")
+    read = records.select("status", source).groupBy("source.script_name", "source.provenance.origin", "status")
+    notes = {
+        "changes": changes.select(*CHANGES.names),
+        "record_counts": read.agg(F.count("*").alias("records")),
+        "merged": _mark(imports),
+    }
+    with tables.change() as batch:
+        batch.write_all(dict(apply_changes(tables.notices, changes).items()) | notes)
+    return tables.refreshed()
+
+
+def upload_lookups(files: Files, tables: Tables) -> Tables:
+    """Put the latest version of every uploaded mapping into the store, in place of any lookup of that name."""
+    uploaded = materialize(read_lookups(as_rows(files)).to(schemas.LOOKUPS))
+    names = broadcast_if_few(uploaded.select("lookup_name").distinct())
+    with tables.change() as batch:
+        batch.write("lookups", uploaded.unionByName(tables.read("lookups").join(names, "lookup_name", "left_anti")))
+    return tables.refreshed()
+
+
+def _mark(imports: Journal) -> DataFrame:
+    return imports.spark.range(1, numPartitions=1).selectExpr(f"{imports.last_number()} AS last_import")
+
+
+def _last_merged(journal: Journal) -> int:
+    return max((row.last_import for row in journal.read_latest("merged", MERGED_IMPORTS).collect()), default=0)
 
 
 def store_complete(tables: NoticeTables, folder: str) -> NoticeTables:

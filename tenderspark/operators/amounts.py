@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.numbers import GROUPED_NUMBER, first_percentage, largest_amount, machine_number, read_grouped
 from tenderspark.functions.text import cleaned, first_match
-from tenderspark.operators.lookups import Lookups
+from tenderspark.operators.lookups import LISTS, Lookups
 
 
 def normalize_amounts(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``amount``: the ``raw_amount`` in the text times the ``factor`` of a word such as lakh or crore."""
-    return rows.withColumns(
-        {
-            "raw_amount": largest_amount("amount_text", F.col("profile.decimal_mark")),
-            "factor": F.coalesce(machine_number(lookups.first_rule("magnitude", "amount_text")), F.lit(1.0)),
-        }
-    ).withColumn("amount", F.expr("raw_amount * factor"))
+    parts = {
+        "raw_amount": largest_amount("amount_text", F.col("profile.decimal_mark")),
+        "factor": F.coalesce(machine_number(lookups.first_rule("magnitude", "amount_text")), F.lit(1.0)),
+    }
+    read = lookups.with_lists(rows, "magnitude").withColumns(parts).drop(LISTS)
+    return read.withColumn("amount", F.expr("raw_amount * factor"))
 
 
 def assign_budgets(rows: DataFrame, lookups: Lookups) -> DataFrame:
@@ -24,7 +24,8 @@ def assign_budgets(rows: DataFrame, lookups: Lookups) -> DataFrame:
     The euro budgets are filled only for amounts stated in euros. No exchange rate or tax is applied.
     """
     return (
-        rows.withColumns(
+        lookups.with_lists(rows, "currency", "net_wording")
+        .withColumns(
             {
                 "currency": F.coalesce(lookups.first_rule("currency", "amount_text"), "profile.currency"),
                 "vat": first_percentage("amount_text"),
@@ -38,7 +39,7 @@ def assign_budgets(rows: DataFrame, lookups: Lookups) -> DataFrame:
             "IF(currency = 'EUR' AND _is_net, amount, NULL) AS netbudgeteuro",
             "IF(currency = 'EUR' AND NOT _is_net, amount, NULL) AS grossbudgeteuro",
         )
-        .drop("_is_net")
+        .drop("_is_net", LISTS)
     )
 
 

@@ -1,5 +1,7 @@
 """Rebuilding the tables of paged documents from their cells, and reading lots out of them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tenderspark.operators.projection import with_computed
 from tenderspark.operators.sequence import number_rows, running_totals
 from tenderspark.storage import materialize
 
+Headers = Mapping[str, Sequence[str]]
+
 PAGE = ["doc_id", "page_no"]
 CELL = [*PAGE, "row_no", "col_no"]
 PROBE_BYTES = 8
@@ -140,15 +144,17 @@ def concat_table_pages(cells: DataFrame) -> DataFrame:
     )
 
 
-def harmonize_headers(table_rows: DataFrame, lookups: Lookups) -> DataFrame:
+def harmonize_headers(table_rows: DataFrame, lookups: Lookups, extra: Headers | None = None) -> DataFrame:
     """Add the lot fields to the data rows of tables, whatever their columns are called.
 
     Each field takes the usable value under its strongest header, and of those the rightmost.
+    ``extra`` names further text fields, each with its headers from the weakest to the strongest.
     """
+    synonyms = {field: F.map_keys(lookups.inline_map(lookup)) for field, lookup in HEADER_LOOKUPS.items()}
+    synonyms |= {field: F.transform(F.lit(list(headers)), caseless) for field, headers in (extra or {}).items()}
 
-    def strengths(lookup: str) -> Column:
-        synonyms = F.map_keys(lookups.inline_map(lookup))
-        return F.transform("cells", lambda header: F.array_position(synonyms, caseless(header)))
+    def strengths(field: str) -> Column:
+        return F.transform("cells", lambda header: F.array_position(synonyms[field], caseless(header)))
 
     def best_value(field: str) -> Column:
         def offer(strength: Column, place: Column) -> Column:
@@ -158,17 +164,15 @@ def harmonize_headers(table_rows: DataFrame, lookups: Lookups) -> DataFrame:
 
         return F.array_max(F.filter(F.transform(f"_{field}", offer), lambda each: F.isnotnull(each["value"])))["value"]
 
-    headers = table_rows.where("row_index = 0").select(
-        "doc_id", *(strengths(lookup).alias(f"_{field}") for field, lookup in HEADER_LOOKUPS.items())
-    )
+    header_rows = lookups.with_lists(table_rows.where("row_index = 0"), *HEADER_LOOKUPS.values())
+    headers = header_rows.select("doc_id", *(strengths(field).alias(f"_{field}") for field in synonyms))
     rows = join_per_key(table_rows.where("row_index > 0"), headers, ["doc_id"], "inner")
-    return with_computed(rows, **{field: best_value(field) for field in HEADER_LOOKUPS}).select(
-        "doc_id", "row_index", *HEADER_LOOKUPS
-    )
+    values = {field: best_value(field) for field in synonyms}
+    return with_computed(rows, **values).select("doc_id", "row_index", *synonyms)
 
 
-def table_lots(table_rows: DataFrame, lookups: Lookups) -> DataFrame:
+def table_lots(table_rows: DataFrame, lookups: Lookups, extra: Headers | None = None) -> DataFrame:
     """The rows of each document's table that have a title, as lots numbered from 1."""
-    lots = harmonize_headers(table_rows, lookups).where("lot_title IS NOT NULL")
+    lots = harmonize_headers(table_rows, lookups, extra).where("lot_title IS NOT NULL")
     numbered = number_rows(lots, ["doc_id"], ["row_index"], "lot_number")
-    return numbered.selectExpr("doc_id", "CAST(lot_number AS INT)", "row_index", *HEADER_LOOKUPS)
+    return numbered.selectExpr("doc_id", "CAST(lot_number AS INT)", *lots.columns[1:])

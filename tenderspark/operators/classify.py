@@ -8,7 +8,8 @@ from tenderspark.functions.arrays import struct_of
 from tenderspark.functions.identity import source_suffix
 from tenderspark.functions.numbers import whole_number
 from tenderspark.functions.text import cleaned, cleaned_entries, rest_of_line
-from tenderspark.operators.lookups import Lookups
+from tenderspark.operators.joins import broadcast_if_few, join_per_key
+from tenderspark.operators.lookups import LISTS, Lookups
 from tenderspark.operators.projection import with_computed
 
 SHORTEST_TITLE = 5
@@ -35,6 +36,7 @@ def classify_by_keywords(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
     Rows for which the notice type rule says ``drop``, such as job vacancies, are no notices and go.
     """
+    rows = lookups.with_lists(rows, "notice_type", "contract_type", "funder", "method")
     return (
         with_computed(rows, _type_rule=lookups.first_rule("notice_type", "type_text"))
         .where("NOT _type_rule <=> 'drop'")
@@ -50,7 +52,7 @@ def classify_by_keywords(rows: DataFrame, lookups: Lookups) -> DataFrame:
             }
         )
         .withColumn("source_suffix", source_suffix("notice_type"))
-        .drop("_type_rule")
+        .drop("_type_rule", LISTS)
     )
 
 
@@ -65,13 +67,14 @@ def map_lookup_values(rows: DataFrame, lookups: Lookups) -> DataFrame:
 def list_countries(rows: DataFrame, lookups: Lookups, first_only: bool = False) -> DataFrame:
     """Add ``countries``: a ``(country, is_default)`` for each name in a comma list, and at least one.
 
-    An unknown or missing name stands for the source's own country.
+    An unknown or missing name stands for the source's own country. Each distinct list is mapped once.
     """
-    known = lookups.inline_map("country")
-    names = cleaned_entries(F.split(F.lower("country_text"), ","))
-    # Zipping with a one-entry list pads an empty list to one null name and changes no other.
-    found = F.zip_with(names, F.array(F.lit(0)), lambda name, _: F.try_element_at(known, name))
+    names = F.posexplode_outer(cleaned_entries(F.split("country_text", ","))).alias("place", "name")
+    mapped = lookups.map_values(rows.select("country_text").distinct().select("*", names), "name", "country", "code")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "code")))["code"]
+    codes_by_text = broadcast_if_few(mapped.groupBy("country_text").agg(in_order.alias("_codes")))
     countries = F.transform(
-        found, lambda code: struct_of(country=F.coalesce(code, "profile.country"), is_default=F.isnull(code))
+        F.slice("_codes", 1, 1) if first_only else "_codes",
+        lambda code: struct_of(country=F.coalesce(code, "profile.country"), is_default=F.isnull(code)),
     )
-    return rows.withColumn("countries", F.slice(countries, 1, 1) if first_only else countries)
+    return join_per_key(rows, codes_by_text, ["country_text"]).withColumn("countries", countries).drop("_codes")

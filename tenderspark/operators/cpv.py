@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark.functions.arrays import ColumnOrName, or_empty
-from tenderspark.functions.text import all_matches, cleaned_entries, words
-from tenderspark.operators.joins import broadcast_if_small
+from tenderspark.functions.arrays import ColumnOrName, or_empty, struct_of
+from tenderspark.functions.text import all_matches, cleaned_entries, comma_joined, words
+from tenderspark.operators.joins import broadcast_if_few, broadcast_if_small
 from tenderspark.operators.lookups import Lookups
 
+CLASSIFICATION = "CPV"
 CPV_CODE = "(?<![0-9])([0-9]{8})(?![0-9])"
 
 
@@ -36,3 +37,36 @@ def assign_cpv_from_title(rows: DataFrame, lookups: Lookups) -> DataFrame:
         .groupBy("row_id", "cpv_code")
         .agg(F.sort_array(F.collect_set("word")).alias("keywords"))
     )
+
+
+def enrich_cpvs(notices: DataFrame, scraped: DataFrame, lookups: Lookups) -> DataFrame:
+    """Complete the ``cpvs`` of normalised notices, and tell in ``cpv_origins`` where each code came from.
+
+    The ``stated`` codes come first and then those of the ``category``. Only where the crosswalk has
+    none, ``keyword`` codes from the scraped row follow. They are guesses, and stay out of ``cpv_at_source``.
+    """
+    unmapped = map_cpv(scraped, lookups).where("size(category_cpvs) = 0")
+    suggested = assign_cpv_from_title(unmapped, lookups).groupBy("row_id")
+    guesses = suggested.agg(F.sort_array(F.collect_list("cpv_code")).alias("guessed"))
+    at_source = F.array_union("stated", "category_cpvs")
+    codes = F.array_union(at_source, or_empty("guessed"))
+
+    def origin(code: Column) -> Column:
+        stated = F.when(F.array_contains("stated", code), "stated")
+        return stated.when(F.array_contains("category_cpvs", code), "category").otherwise("keyword")
+
+    filled = {
+        "cpvs": F.transform(codes, lambda code: struct_of(cpv_code=code, is_primary=F.lit(None).cast("boolean"))),
+        "cpv_origins": F.transform(codes, origin),
+        "cpv_at_source": comma_joined(at_source),
+        "class_at_source": F.when(F.size(at_source) > 0, CLASSIFICATION),
+    }
+    offered = map_cpv(notices.withColumn("stated", F.col("cpvs.cpv_code")), lookups)
+    enriched = offered.join(broadcast_if_few(guesses), "row_id", "left").withColumns(filled)
+    return enriched.selectExpr(*notices.columns, "cpv_origins")
+
+
+def unmapped_categories(notices: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each ``category`` that the crosswalk has no code for, with its number of ``notices``."""
+    categories = notices.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("notices"))
+    return map_cpv(categories, lookups).where("size(category_cpvs) = 0").drop("category_cpvs")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tenderspark.functions.identity import NOTICE_IDENTITY, fingerprint
 from tenderspark.functions.text import cleaned
 from tenderspark.operators.fields import derive_urls
-from tenderspark.operators.joins import first_per_key
+from tenderspark.operators.joins import first_per_key, join_per_key
 from tenderspark.operators.profiles import threshold_for
 from tenderspark.operators.sequence import batch_of, number_rows, running_totals
 from tenderspark.storage import materialize
 
 NOTICES_PER_RUN = 2000
+RUN_PARTS = 512
 SEEN_BEFORE_STOPPING = 4
 
 
@@ -34,12 +35,10 @@ def cut_at_stale(rows: DataFrame) -> DataFrame:
     Portals list the newest notices first, so what follows a stale notice has been crawled before.
     """
     judged = materialize(rows.select("row_id", "run_id", "publish_date", is_recent("publish_date").alias("is_recent")))
-    weights = {"position": F.lit(1), "stale_so_far": F.expr("IF(is_recent, 0, 1)")}
-    return (
-        running_totals(judged, ["run_id"], ["row_id"], weights)
-        .where("stale_so_far = 0")
-        .selectExpr("row_id", "run_id", "CAST(position AS INT)", "publish_date")
-    )
+    stops = judged.where("NOT is_recent").groupBy("run_id").agg(F.min("row_id").alias("first_stale"))
+    fresh = join_per_key(judged, stops, ["run_id"]).where("first_stale IS NULL OR row_id < first_stale")
+    numbered = number_rows(fresh, ["run_id"], ["row_id"], "position")
+    return numbered.selectExpr("row_id", "run_id", "CAST(position AS INT)", "publish_date")
 
 
 def with_identity(rows: DataFrame) -> DataFrame:
@@ -76,10 +75,15 @@ def cut_after_duplicates(rows: DataFrame, history: DataFrame, limit: int = SEEN_
 
 def cap_and_batch_runs(rows: DataFrame, batch_size: int, cap: int = NOTICES_PER_RUN) -> DataFrame:
     """The first ``cap`` rows of each run, with their ``notice_index``, ``batch_no`` and ``batch_size``."""
+
+    def first_of(keys: DataFrame, *group: Column | str) -> DataFrame:
+        index = F.row_number().over(Window.partitionBy(*group).orderBy("row_id"))
+        return keys.select("row_id", "run_id", index.alias("notice_index")).where(F.col("notice_index") <= cap)
+
+    # Cutting each part of a run first leaves at most ``cap`` rows of each for the task that numbers the run.
+    shortlist = first_of(rows, "run_id", F.pmod(F.xxhash64("row_id"), RUN_PARTS))
     return (
-        number_rows(materialize(rows.select("row_id", "run_id")), ["run_id"], ["row_id"], "notice_index")
-        .where(F.col("notice_index") <= cap)
-        .select("row_id", "run_id", F.col("notice_index").cast("int"))
+        first_of(shortlist, "run_id")
         .withColumn("batch_no", batch_of("notice_index", batch_size))
         .withColumn("batch_size", F.count("*").over(Window.partitionBy("run_id", "batch_no")).cast("int"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderspark.functions.arrays import names_where
 from tenderspark.functions.dates import find_date, find_minute_of_day, find_tabulated_day, midnight
 from tenderspark.functions.text import cleaned, first_match
-from tenderspark.operators.lookups import Lookups
+from tenderspark.operators.lookups import LISTS, Lookups
 from tenderspark.operators.profiles import threshold_for
 from tenderspark.operators.projection import with_computed
 
@@ -24,7 +24,7 @@ def normalize_dates(rows: DataFrame, lookups: Lookups, columns: Mapping[str, str
     """Add each key of ``columns`` as the time that the source's date formats find in the text it maps to."""
     months = lookups.inline_map("month")
     times = F.transform(F.array(*columns.values()), lambda text: find_date(text, "profile.date_formats", months))
-    return _as_columns(rows, times, columns)
+    return _as_columns(lookups.with_lists(rows, "month"), times, columns)
 
 
 def unreadable_fields(columns: Mapping[str, str]) -> Column:
@@ -61,12 +61,12 @@ def convert_calendar(rows: DataFrame, lookups: Lookups, columns: Mapping[str, st
     """
     months = lookups.inline_map("hijri_month")
     days = F.transform(F.array(*columns.values()), lambda text: find_tabulated_day(text, months))
-    return _as_columns(rows, F.when(uses_hijri_calendar(), days), columns)
+    return _as_columns(lookups.with_lists(rows, "hijri_month"), F.when(uses_hijri_calendar(), days), columns)
 
 
 def _as_columns(rows: DataFrame, values: Column, names: Iterable[str]) -> DataFrame:
     columns = {name: F.get("_values", place) for place, name in enumerate(names)}
-    return with_computed(rows, _values=values).withColumns(columns).drop("_values")
+    return with_computed(rows, _values=values).withColumns(columns).drop("_values", LISTS)
 
 
 def with_notice_dates(rows: DataFrame, lookups: Lookups) -> DataFrame:

@@ -29,6 +29,12 @@ def route_steps(source: str, day: Column) -> Column:
     return F.concat(F.slice(F.split(source, "_"), 1, 2), F.array(day.cast("date").cast("string")))
 
 
+def feed_route(source: str, day: Column) -> Column:
+    """The folders of the feed tree, from the tier down; null for a source that is skipped or rejected."""
+    tier = delivery_tier(source)
+    return F.when(~tier.isin("skipped", "rejected"), F.array_prepend(route_steps(source, day), tier))
+
+
 def route_deliveries(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each file's ``source_name`` and ``tier``, and its ``feed_route`` and ``partner_route`` as lists of folders.
 
@@ -36,14 +42,12 @@ def route_deliveries(files: DataFrame, profiles: DataFrame) -> DataFrame:
     has no tiers, and also takes the files that the feed has ``skipped``.
     """
     named = files.withColumn("source_name", first_match("file_name", FILE_NAME))
-    return (
-        with_profile(named, profiles, "source_name")
-        .withColumns(
-            {"tier": delivery_tier("source_name"), "partner_route": route_steps("source_name", F.col("modified"))}
-        )
-        .withColumn("feed_route", F.expr("IF(tier = 'skipped', NULL, array_prepend(partner_route, tier))"))
-        .drop("profile")
-    )
+    routes = {
+        "tier": delivery_tier("source_name"),
+        "partner_route": route_steps("source_name", F.col("modified")),
+        "feed_route": feed_route("source_name", F.col("modified")),
+    }
+    return with_profile(named, profiles, "source_name").withColumns(routes).drop("profile")
 
 
 def resent_files(new: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """How each source's daily run went, told from its log and from the files it landed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark import codes
 from tenderspark.functions.text import before
-from tenderspark.functions.variants import json_integer
+from tenderspark.functions.variants import json_integer, json_member
 from tenderspark.operators.projection import with_computed
 from tenderspark.operators.reports import for_each_day
-from tenderspark.sources.json_files import parse_json_files
+from tenderspark.sources.json_files import with_json_elements
 
 MONITORED_STATUSES = (1, 2, 4, 13, 15, 16, 17)
+LOG_KEY = ["script_name", "log_date"]
 HEALTH_KEY = ["internal_code", "visit_date"]
 
 # The log phrases that decide a run's status, from the strongest to the weakest.
@@ -27,26 +28,35 @@ END_PHRASE = "Finished processing."
 NO_TIME = "NA"
 
 
-def summarize_logs(lines: DataFrame) -> DataFrame:
-    """Per source and day with a log: its ``lines``, ``log_status``, ``start_time`` and ``end_time``.
-
-    Lines may arrive in any order, and the state per log is of fixed size, so this also runs on a stream.
-    """
+def line_signs(lines: DataFrame) -> DataFrame:
+    """What each log line tells of its run, in a form that :func:`combine_signs` can add up in any order."""
     text = F.col("line_text")
-    statuses = [UNREADABLE, *STATUS_PHRASES.values(), UNFINISHED]
     signs = [F.isnull(text), *(F.contains(text, F.lit(phrase)) for phrase in STATUS_PHRASES), F.lit(True)]
-    strength = F.coalesce(*(F.when(sign, place) for place, sign in enumerate(signs)))
     is_start = F.contains(text, F.lit(START_PHRASE))
+    stamp = F.struct("line_id", before(text, ",").alias("time"))
+    return lines.select(
+        *LOG_KEY,
+        F.lit(1).cast("bigint").alias("lines"),
+        F.coalesce(*(F.when(sign, place) for place, sign in enumerate(signs))).alias("strength"),
+        F.when(is_start, stamp).alias("started"),
+        F.when(~is_start & F.contains(text, F.lit(END_PHRASE)), stamp).alias("ended"),
+    )
+
+
+def combine_signs(signs: DataFrame) -> DataFrame:
+    """One row per log, of the same form and of fixed size: the strongest sign, and the last start and end."""
+    totals = {"lines": F.sum, "strength": F.min, "started": F.max, "ended": F.max}
+    return signs.groupBy(*LOG_KEY).agg(*(total(name).alias(name) for name, total in totals.items()))
 
-    def time_of_last(is_wanted: Column) -> Column:
-        stamp = F.when(is_wanted, before(text, ","))
-        return F.coalesce(F.max_by(stamp, F.when(is_wanted, F.col("line_id"))), F.lit(NO_TIME))
 
-    return lines.groupBy("script_name", "log_date").agg(
-        F.count("*").alias("lines"),
-        F.get(F.lit(statuses), F.min(strength)).alias("log_status"),
-        time_of_last(is_start).alias("start_time"),
-        time_of_last(~is_start & F.contains(text, F.lit(END_PHRASE))).alias("end_time"),
+def describe_logs(combined: DataFrame) -> DataFrame:
+    """From combined signs, each log's ``lines``, ``log_status``, ``start_time`` and ``end_time``."""
+    return combined.select(
+        *LOG_KEY,
+        "lines",
+        F.get(F.lit([UNREADABLE, *STATUS_PHRASES.values(), UNFINISHED]), "strength").alias("log_status"),
+        F.coalesce("started.time", F.lit(NO_TIME)).alias("start_time"),
+        F.coalesce("ended.time", F.lit(NO_TIME)).alias("end_time"),
     )
 
 
@@ -54,7 +64,7 @@ def run_status(lines: DataFrame, app_sources: DataFrame, days: DataFrame | None
     """The status of every monitored source on each of ``days``, by default on every day that has a log."""
     monitored = app_sources.where(f"status IN {MONITORED_STATUSES} AND internal_code IS NOT NULL")
     days = (lines.select("log_date") if days is None else days).toDF("visit_date")
-    logs = summarize_logs(lines).withColumnsRenamed({"script_name": "internal_code", "log_date": "visit_date"})
+    logs = describe_logs(combine_signs(line_signs(lines))).withColumnsRenamed(dict(zip(LOG_KEY, HEALTH_KEY)))
     return (
         for_each_day(monitored.select("internal_code").distinct(), days)
         .join(logs.drop("lines"), HEALTH_KEY, "left")
@@ -92,13 +102,13 @@ def files_by_source_and_day(files: DataFrame) -> DataFrame:
 
 def notice_type_counts(files: DataFrame) -> DataFrame:
     """Per ``internal_code`` and ``visit_date``: the files, their records, and the records of each kind of notice."""
-    parsed = parse_json_files(files, "records", "array<struct<notice_type: variant>>")
+    types = F.transform("elements", lambda each: json_integer(json_member(each["record"], "notice_type")))
     counts = {"notice_count": "types"} | {
         bucket: f"filter(types, code -> code IN ({', '.join(map(str, members))}))"
         for bucket, members in codes.HEALTH_BUCKETS.items()
     }
     return (
-        with_computed(parsed, types=F.transform("records.notice_type", json_integer))
+        with_computed(with_json_elements(files), types=types)
         .groupBy(*HEALTH_KEY)
         .agg(
             F.count("*").alias("files"),

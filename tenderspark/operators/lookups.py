@@ -6,14 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderspark.functions.arrays import ColumnOrName, constant, first_entry, let
+from tenderspark.functions.arrays import ColumnOrName, constant, first_entry, let, struct_of
 from tenderspark.functions.text import caseless, trimmed
-from tenderspark.operators.joins import broadcast_if_small
+from tenderspark.operators.joins import broadcast_if_few, broadcast_if_small, first_per_key, row_bytes, stored_bytes
 
 # Short, hand-written lists that are consulted inside expressions. All other lookups are joined.
 INLINE_LISTS = (
     "contract_type",
-    "country",
     "currency",
     "funder",
     "header_number",
@@ -29,7 +28,9 @@ INLINE_LISTS = (
     "page_label",
     "skip_caption",
 )
-MAX_INLINE_ENTRIES = 100_000
+# Up to this size they become literals. Beyond it they reach the rows through a join, in the column ``LISTS``.
+LITERAL_BYTES = 1024 * 1024
+LISTS = "_lists"
 
 
 class Lookups:
@@ -49,9 +50,9 @@ class Lookups:
             trimmed("lookup_value").alias("value"),
         ).where("exact_key <> '' AND value <> ''")
 
-    def entries(self, name: str) -> DataFrame:
-        """Every entry of one lookup, with its lower-case ``key``, its ``exact_key`` and its ``value``."""
-        return self.all_entries.where(F.col("lookup_name") == name)
+    def entries(self, *names: str) -> DataFrame:
+        """Every entry of some lookups, with its lower-case ``key``, its ``exact_key`` and its ``value``."""
+        return self.all_entries.where(F.col("lookup_name").isin(*names))
 
     def mapping(self, name: str, key: str = "key") -> DataFrame:
         """The winning ``value`` for each ``key`` of one lookup, or for each ``exact_key``."""
@@ -62,11 +63,21 @@ class Lookups:
         mapping = broadcast_if_small(self.mapping(name).toDF("_key", output))
         return rows.join(mapping, caseless(text) == F.col("_key"), "left").drop("_key")
 
+    def with_lists(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Prepare rows for expressions that use :meth:`inline_map` or :meth:`first_rule` on these lists."""
+        if self._literals is not None:
+            return rows
+        winners = first_per_key(self.entries(*names), ["lookup_name", "key"], ["entry_id"])
+        entry = F.expr("struct(entry_id, struct(key, value) AS pair)")
+        in_order = {name: F.sort_array(F.collect_list(F.when(F.col("lookup_name") == name, entry))) for name in names}
+        maps = {name: F.map_from_entries(entries["pair"]) for name, entries in in_order.items()}
+        return rows.drop(LISTS).join(broadcast_if_few(winners.agg(struct_of(**maps).alias(LISTS))))
+
     def inline_map(self, name: str) -> Column:
-        """One of :data:`INLINE_LISTS` as a constant map, in the order of its entries."""
+        """One of :data:`INLINE_LISTS` as a map in the order of its entries, for rows from :meth:`with_lists`."""
         if name not in INLINE_LISTS:
             raise ValueError(f"{name!r} is not among the lists that can be used inside an expression")
-        return constant(self._inline_lists[name], "map<string,string>")
+        return F.col(LISTS)[name] if self._literals is None else constant(self._literals[name], "map<string,string>")
 
     def first_rule(self, name: str, text: ColumnOrName) -> Column:
         """The value of the first rule of a list whose key occurs anywhere in the text, or null."""
@@ -75,12 +86,11 @@ class Lookups:
         return first_entry(fitting)["value"]
 
     @cached_property
-    def _inline_lists(self) -> dict[str, dict[str, str]]:
-        wanted = self.all_entries.where(f"lookup_name IN {INLINE_LISTS}")
-        entries = wanted.select("entry_id", "lookup_name", "key", "value").take(MAX_INLINE_ENTRIES + 1)
-        if len(entries) > MAX_INLINE_ENTRIES:
-            raise ValueError(f"the lists {INLINE_LISTS} may hold {MAX_INLINE_ENTRIES} entries together")
+    def _literals(self) -> dict[str, dict[str, str]] | None:
+        entries = self.entries(*INLINE_LISTS).drop("exact_key")
+        if stored_bytes(entries) > LITERAL_BYTES and row_bytes(entries) > LITERAL_BYTES:
+            return None
         lists = defaultdict(dict)
-        for _, name, key, value in sorted(entries):
+        for _, name, key, value in sorted(entries.collect()):
             lists[name].setdefault(key, value)
         return lists

@@ -1,5 +1,7 @@
 """Upserting landed notices into the notice table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,20 @@ MERGED_FIELDS = schemas.pick(schemas.NOTICE, *schemas.TENDER.names)
 UPDATED_COLUMNS = ("local_title", "publish_date", "update_date")
 
 
-def latest_per_identity(notices: DataFrame) -> DataFrame:
-    """Of the landed records that are one notice, the one that landed last."""
-    return last_per_key(notices, NOTICE_IDENTITY, RECORD_ORIGIN)
-
+def newer_than_stored(
+    tender: DataFrame, landed: DataFrame, identity: Sequence[str] = NOTICE_IDENTITY, order: Sequence[str] = RECORD_ORIGIN
+) -> DataFrame:
+    """The last landed record of each notice, unless the store has changed since it landed.
 
-def newer_than_stored(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest of each landed notice unless a later version is stored, with the id of the one it ``replaces``."""
-    origin = f"struct({', '.join(RECORD_ORIGIN)})"
-    versions = stored.selectExpr(*NOTICE_IDENTITY, "posting_id AS replaces", f"{origin} AS _origin")
-    current = last_per_key(versions, NOTICE_IDENTITY, ["_origin"])
-    matched = join_per_key(latest_per_identity(landed), current, NOTICE_IDENTITY)
-    return matched.where(f"replaces IS NULL OR {origin} > _origin").drop("_origin")
+    Its ``stored_id`` is that of the newest stored notice of its identity, and its lists are as ``tender`` keeps them.
+    """
+    stored = tender.selectExpr(*identity, "posting_id AS stored_id", "update_date AS stored_at")
+    latest = last_per_key(landed, identity, order).withColumn("update_date", F.col("modified"))
+    return materialize(
+        join_per_key(latest, last_per_key(stored, identity, ["stored_id"]), identity)
+        .where("stored_at IS NULL OR stored_at < modified")
+        .withColumns({name: F.expr(f"{name}.{key}") for name, key in schemas.VALUE_LISTS.items()})
+    )
 
 
 def merge_notices(tender: DataFrame, landed: DataFrame) -> DataFrame:
@@ -35,13 +39,7 @@ def merge_notices(tender: DataFrame, landed: DataFrame) -> DataFrame:
     A record updates the newest stored notice of its identity only if it landed after that notice last
     changed. Late and repeated files therefore never undo newer data.
     """
-    stored = tender.selectExpr(*NOTICE_IDENTITY, "posting_id AS stored_id", "update_date AS stored_at")
-    latest = latest_per_identity(landed).withColumn("update_date", F.col("modified"))
-    changes = materialize(
-        join_per_key(latest, last_per_key(stored, NOTICE_IDENTITY, ["stored_id"]), NOTICE_IDENTITY)
-        .where("stored_at IS NULL OR stored_at < modified")
-        .withColumns({name: F.expr(f"{name}.{key}") for name, key in schemas.VALUE_LISTS.items()})
-    )
+    changes = newer_than_stored(tender, landed)
     inserted = with_new_ids(changes.where("stored_id IS NULL"), ["file_id", "position"], "posting_id", taken=tender)
     updates = changes.where("stored_id IS NOT NULL").select(
         F.col("stored_id").alias("posting_id"), F.struct(*UPDATED_COLUMNS).alias("_new")

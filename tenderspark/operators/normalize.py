@@ -52,12 +52,12 @@ def normalize_source(rows: DataFrame, lookups: Lookups, extra_steps: Mapping[str
 
 def _read_fields(rows: DataFrame, lookups: Lookups) -> DataFrame:
     return (
-        rows.transform(classify.apply_source_defaults)
+        rows.transform(classify.list_countries, lookups)
+        .transform(classify.apply_source_defaults)
         .transform(classify.map_lookup_values, lookups)
         .transform(classify.classify_by_keywords, lookups)
         .transform(translate_columns, lookups, {"notice_title": "local_title"})
         .transform(dates.with_notice_dates, lookups)
-        .transform(classify.list_countries, lookups)
         .transform(amounts.normalize_amounts, lookups)
         .transform(amounts.assign_budgets, lookups)
         .transform(amounts.normalize_quantities)

@@ -65,6 +65,7 @@ class Rule:
         return reduce(and_, (rule.holds_for(item) for rule in self.items), variants.is_json_object(item))
 
 
+TOO_LARGE = "(too large)"
 NOT_EMPTY = "(?s)."
 NOT_BLANK = f"[^{WHITE_SPACE}]"
 
@@ -89,14 +90,15 @@ FEED_RULES = (
 def validate_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``errors``, the comma-joined keys that break their rule, and a ``status`` to each variant ``record``.
 
-    The status is ``valid`` or ``invalid``. A row without a record stands for a file that could not
-    be read, and is ``failed``.
+    The status is ``valid`` or ``invalid``. A ``json_text`` without a record is invalid as ``TOO_LARGE``.
+    A row without either stands for a file that could not be read, and is ``failed``.
     """
     record = F.col("record")
     broken = {}
     for rule in rules:
         broken[rule.key] = broken.get(rule.key, F.lit(False)) | ~rule.holds_for(record)
-    checked = with_computed(records, errors=F.when(F.isnotnull(record), F.array_join(names_where(broken), ",")))
+    errors = F.when(F.isnotnull(record), F.array_join(names_where(broken), ","))
+    checked = with_computed(records, errors=errors.when(F.isnotnull("json_text"), TOO_LARGE))
     return checked.withColumn(
         "status", F.expr("CASE WHEN errors IS NULL THEN 'failed' WHEN errors = '' THEN 'valid' ELSE 'invalid' END")
     )

@@ -8,3 +8,5 @@ from datetime import datetime
 
 # The time at which the ready-made queries take their jobs to run, so that their results can be reproduced.
 RUN_TIME = datetime(2024, 6, 1)
+# The time of the first run, for the jobs that they run repeatedly.
+EARLIER_RUN_TIME = datetime(2024, 5, 10)

@@ -64,13 +64,15 @@ def extract_labelled_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The values that follow known labels on detail pages."""
     tables = Tables(spark, folder)
     found = F.explode(pages.labelled_fields("html", tables.lookups)).alias("field_name", "field_value")
-    return spread(pages.detail_pages(tables.read("portal_pages"))).select("page_id", found)
+    details = spread(pages.detail_pages(tables.read("portal_pages")))
+    return tables.lookups.with_lists(details, "page_label").select("page_id", found)
 
 
 def extract_attachment_links(spark: SparkSession, folder: str) -> DataFrame:
     """The document links on detail pages."""
     tables = Tables(spark, folder)
     details = with_profile(spread(pages.detail_pages(tables.read("portal_pages"))), tables.profiles)
+    details = tables.lookups.with_lists(details, "skip_caption")
     links = pages.document_links("html", F.col("profile"), tables.lookups)
     return explode_numbered(details, ["page_id"], links, "link").select("page_id", "position", "link.*")
 

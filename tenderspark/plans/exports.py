@@ -9,16 +9,17 @@ from tenderspark.documents.feed import export_feed
 from tenderspark.documents.summary import build_summary
 from tenderspark.functions.arrays import count_entries
 from tenderspark.functions.text import cleaned, cleaned_entries
-from tenderspark.jobs import exporting
+from tenderspark.jobs import exporting, feed_cycle
+from tenderspark.operators.joins import join_per_key
 from tenderspark.operators.shredding import LOT_LISTS, NOTICE_LISTS
-from tenderspark.operators.validation import FEED_RULES
-from tenderspark.plans import RUN_TIME
+from tenderspark.operators.validation import FEED_RULES, validate_records
+from tenderspark.plans import EARLIER_RUN_TIME, RUN_TIME
 from tenderspark.sources.exported import read_json_documents, read_xml_documents
 from tenderspark.sources.tables import Tables
 from tenderspark.storage import scratch_folder
 
 FEED_START = datetime(2024, 4, 26, 0, 0, 53, 771000)
-XML_RUN_TIMES = (datetime(2024, 5, 10), RUN_TIME, RUN_TIME)
+RUN_TIMES = (EARLIER_RUN_TIME, RUN_TIME, RUN_TIME)
 FULL_EXPORT_DAYS = (date(2024, 4, 25), date(2024, 5, 31))
 
 
@@ -72,10 +73,33 @@ def validate_feed_and_unpublish(spark: SparkSession, folder: str) -> DataFrame:
     return notices.fillna({"documents": 0, "invalid_documents": 0, "errors": ""})
 
 
+def feed_delivery_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document of three successive feed runs, read back from the valid and invalid files, and what became of it."""
+    store, output = Tables(spark, folder, scratch_folder(spark, "store")), scratch_folder(spark, "feed-cycle")
+    for run_time in RUN_TIMES:
+        store = feed_cycle.run_feed_cycle(store, output, run_time)
+
+    fields = "identifier string, country string, sourceName string"
+    steps = F.reverse(F.split("path", "/"))
+    split = read_json_documents(spark, f"{output}/runs", fields).where(steps[2] != "files")
+    run_no = F.array_position(F.lit([f"{time:{feed_cycle.RUN_NAME}}" for time in RUN_TIMES]), steps[3]).cast("int")
+    records = split.withColumn("run_no", run_no).selectExpr("*", "document json_text", "try_parse_json(document) record")
+    delivered = read_json_documents(spark, f"{output}/feed", fields).select(
+        "identifier", "country", F.array_join(F.slice(F.split("path", "/"), -5, 4), "/").alias("feed_folder")
+    )
+    flags = store.read("tender").selectExpr("string(posting_id) AS identifier", "is_published")
+    outcomes = join_per_key(validate_records(records, FEED_RULES), delivered, ["identifier", "country"])
+    return outcomes.join(flags, "identifier").selectExpr(
+        *("identifier", "country", "sourceName", "run_no", "file_no", "errors"),
+        "IF(status = 'invalid', status, nvl2(feed_folder, 'delivered', 'withheld')) AS status",
+        *("feed_folder", "is_published"),
+    )
+
+
 def export_xml_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice that three successive runs of the XML export wrote, read back from its file."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "xml-export")
-    written = [exporting.export_changed_xml(tables.notices, output, run_time) for run_time in XML_RUN_TIMES]
+    written = [exporting.export_changed_xml(tables.notices, output, run_time) for run_time in RUN_TIMES]
     # A run without changes writes no batch.
     run_numbers = F.lit([run_no for run_no, files in enumerate(written, 1) if files]).cast("array<int>")
     repeated = {

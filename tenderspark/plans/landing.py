@@ -1,11 +1,16 @@
 """Landed notice files on their way into the store and out to customers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenderspark.functions.dates import time_literal
 from tenderspark.jobs import chain, delivering, loading, storing
-from tenderspark.operators.nesting import count_children
+from tenderspark.operators.conform import union_sources
+from tenderspark.operators.nesting import count_children, nest_children
 from tenderspark.operators.projection import spread
 from tenderspark.operators.shredding import LOT_LISTS, NOTICE_LISTS
+from tenderspark.plans import EARLIER_RUN_TIME, RUN_TIME
+from tenderspark.sources.exported import read_json_documents
 from tenderspark.sources.landing import check_landed_files, valid_notices
 from tenderspark.sources.tables import Tables
 from tenderspark.storage import scratch_folder
@@ -39,6 +44,31 @@ def merge_landed_notices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maintain_notice_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every notice, with its children, after three runs have upserted the early files, the others, and nothing."""
+    before = store = Tables(spark, folder, scratch_folder(spark, "store"))
+    files = before.inbox("notices")
+    for landed in (files.where(F.col("modified") < time_literal(EARLIER_RUN_TIME)), files, files):
+        store = storing.maintain_store(landed, store)
+
+    tables = store.notices
+    lots = nest_children(tables.lot_details, tables.award_details, ["lot_id"], "winners", F.col("bidder_name"))
+    earlier_ids = before.read("tender").selectExpr("posting_id", "posting_id AS stored_id")
+    notices = tables.tender.join(earlier_ids, "posting_id", "left")
+    for name, rows, entry in (
+        ("buyer_names", tables.customer_details, F.col("org_name")),
+        ("attachment_urls", tables.attachments, F.col("external_url")),
+        ("lots", lots, F.struct("lot_title", "winners")),
+    ):
+        notices = nest_children(notices, rows, ["posting_id"], name, entry)
+    return notices.selectExpr(
+        *"posting_id stored_id script_name notice_no notice_type notice_url local_title notice_title".split(),
+        *"publish_date update_date is_published buyer_names attachment_urls".split(),
+        "lots.lot_title AS lot_titles",
+        "flatten(lots.winners) AS winners",
+    )
+
+
 def deliver_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice file with the folders that it was delivered to."""
     tables = Tables(spark, folder)
@@ -57,5 +87,19 @@ def landing_to_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return chain.landing_to_delivery(tables.inbox("notices"), tables.profiles, scratch_folder(spark, "chain"))
 
 
+def sources_to_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed document that the saved pages, XML files, CSV dumps and bulletins give, and where it was read."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "sources")
+    chain.sources_to_feed(tables, output, RUN_TIME)
+    stages = chain.Chain(tables.profiles, output, storing.PRODUCED)
+    stored = stages.store.read("tender").select("posting_id", "notice_no").join(stages.changes(), "posting_id")
+    texts = "language localTitle title publicationDate submissionDeadline country htmlBody".split()
+    fields = ", ".join(["documentType int", *(f"{name} string" for name in ("identifier", "sourceName", *texts))])
+    documents = union_sources(*(read_json_documents(spark, f"{output}/{tree}", fields) for tree in ("feed", "withheld")))
+    return documents.join(stored, F.expr("CAST(identifier AS BIGINT) = posting_id")).select(
+        "identifier", "provenance.origin", "provenance.input_id", "sourceName", "notice_no", "documentType", *texts
+    )
+
+
 def checked_records(tables: Tables) -> DataFrame:
     return check_landed_files(spread(tables.inbox("notices")))

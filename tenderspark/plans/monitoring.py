@@ -48,3 +48,9 @@ def daily_source_health(spark: SparkSession, folder: str) -> DataFrame:
     monitoring.update_health(lines, files, registry, output)
     last_day = lines.agg(F.max("log_date")).first()[0]
     return monitoring.update_health(lines, files, registry, output, last_day).drop("file_names")
+
+
+def source_field_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and stored column, how often it is filled and how often the source's logs report it failing."""
+    tables = Tables(spark, folder)
+    return monitoring.write_field_quality(tables.notices, tables.read("log_lines"), scratch_folder(spark, "quality"))

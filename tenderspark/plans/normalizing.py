@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderspark.functions.attachments import described_documents
-from tenderspark.jobs.capturing import normalize_rows
+from tenderspark.jobs.capturing import normalize_rows, normalize_with_cpvs
 from tenderspark.operators import amounts, classify, cpv, dates, fields, translate
 from tenderspark.operators.projection import explode_numbered, explode_structs
 from tenderspark.sources.tables import Tables
@@ -184,6 +184,15 @@ def assign_cpv_from_title(spark: SparkSession, folder: str) -> DataFrame:
     return cpv.assign_cpv_from_title(tables.listing(), tables.lookups)
 
 
+def enrich_notice_cpvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each normalised notice's product codes, and whether it states them or they follow from category or keywords."""
+    tables = Tables(spark, folder)
+    notices = normalize_with_cpvs(tables.listing(), tables.profiles, tables.lookups, scratch_folder(spark, "enriched"))
+    return notices.selectExpr(
+        "row_id", "script_name", "cpvs.cpv_code AS cpvs", "cpv_origins AS origins", "cpv_at_source", "class_at_source"
+    )
+
+
 def explode_countries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per country of delivery that a scraped row names."""
     tables = Tables(spark, folder)

@@ -53,16 +53,18 @@ SELECT additional_source_id AS additionalSourceId, additional_source_name AS add
        IF(is_lot_default, NULL, nested_lots.entries) AS lots, tender_max_quantity AS maxQuantity,
        tender_min_quantity AS minQuantity, netbudgeteuro AS netBudgetEuro, netbudgetlc AS netBudgetLC,
        publish_date::VARCHAR AS publicationDate,
-       try_cast(regexp_extract(tender_quantity, '\d+(\.\d+)?') AS DOUBLE) AS quantity,
+       try_cast(regexp_extract(tender_quantity, '\d+([., \x{A0}]\d+)*')
+                    .regexp_replace(IF(decimal_mark = ',', '[^0-9,]', '[^0-9.]'), '', 'g')
+                    .replace(',', '.') AS DOUBLE) AS quantity,
        tender_quantity_uom AS quantityUOM, related_tender_id AS relatedTenderId, script_name AS sourceName,
        notice_deadline::VARCHAR AS submissionDeadline, cpv_at_source AS tenderCPVCodes,
        concat_ws('_', script_name, nullif(notice_no, ''), posting_id) AS tenderId, notice_url AS tenderURL,
        notice_title AS title, type_of_procedure AS typeOfProcedure, type_of_procedure_actual AS typeOfProcedureActual,
        vat, struct_pack(update_date, tender_quantity, performance_country) AS stored
 FROM exportable_notices
+JOIN (SELECT internal_code AS script_name, decimal_mark FROM source_profiles WHERE is_live) USING (script_name)
 LEFT JOIN buyers USING (posting_id)
 LEFT JOIN links USING (posting_id)
 LEFT JOIN nested_lots USING (posting_id)
 LEFT JOIN (SELECT DISTINCT posting_id, org_country FROM customer_details) USING (posting_id)
 WHERE notice_text IS NOT NULL AND notice_title IS NOT NULL AND local_title IS NOT NULL AND publish_date IS NOT NULL
-  AND script_name IN (SELECT internal_code FROM source_profiles WHERE is_live)

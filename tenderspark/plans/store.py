@@ -1,11 +1,15 @@
 """Questions to the notice store: what is complete, what belongs together, and what it covers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenderspark.jobs import learning, storing
+from tenderspark.jobs import enriching, learning, storing
 from tenderspark.operators import coverage, linking, lots
 from tenderspark.operators.conform import union_sources
 from tenderspark.operators.publishing import completeness_report
+from tenderspark.operators.translate import LOT_TEXTS, NOTICE_TEXTS
 from tenderspark.sources.tables import Tables
 from tenderspark.storage import scratch_folder
 
@@ -69,3 +73,20 @@ def approx_capture_delay(spark: SparkSession, folder: str) -> DataFrame:
 def learn_cpv_division(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice's product division as predicted by a model trained on the coded notices."""
     return learning.learn_divisions(Tables(spark, folder).read("tender"), scratch_folder(spark, "divisions"))
+
+
+def translate_stored_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each English title, description and lot title after the store was translated, and how it came about."""
+    store = enriching.translate_stored(Tables(spark, folder, scratch_folder(spark, "store")))
+
+    def stored(table: str, fields: Iterable[str]) -> DataFrame:
+        rows = store.read(table)
+        return rows.unpivot(rows[0].cast("string").alias("row_key"), list(fields), "field_name", "english")
+
+    english = stored("tender", NOTICE_TEXTS).union(stored("lot_details", LOT_TEXTS))
+    log = store.journal.read_latest("translation_log", enriching.TRANSLATION_LOG)
+    backlog = store.journal.read_latest("backlog", enriching.BACKLOG).withColumn("status", F.lit("missed"))
+    counted = log.join(backlog, ["main_language", "source_text", "status"], "left").fillna({"occurrences": 0})
+    return counted.join(english, ["field_name", "row_key"]).select(
+        "field_name", "row_key", "main_language", "source_text", "english", "status", "occurrences"
+    )

@@ -196,3 +196,11 @@ NOTICE = combine(
     pick(TENDER, "cpvs", "custom_tags", "tender_criteria"),
     record(*((records((TENDER[name].dataType.elementType, key)), name) for name, key in VALUE_LISTS.items())),
 )
+
+# Where a notice that the library produced was read: its kind of source, and its place in a saved page or landed file.
+PROVENANCE = record(
+    (
+        record((TIMESTAMP, "received"), (BIGINT, "input_id"), (STRING, "origin list_name"), (INT, "position")),
+        "provenance",
+    )
+)

@@ -5,7 +5,6 @@ retried or speculative task puts the same bytes under the same name.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,7 +22,8 @@ from tenderspark import storage
 from tenderspark.functions.arrays import ColumnOrName
 from tenderspark.functions.text import after
 
-LONGEST_NAME = 160
+# What common file systems allow for one step of a path.
+NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,16 @@ class Framing:
     closing: bytes = b""
 
 
-def safe_name(text: ColumnOrName) -> Column:
-    """A text as a visible file or folder name that stays inside its folder. Different texts stay different."""
-    escaped = F.regexp_replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), r"\A(?=[._]|\z)", "~")
-    shortened = F.concat(F.substring(escaped, 1, 64), F.lit("~"), F.sha2(text, 256))
-    return F.coalesce(F.when(F.length(escaped) > LONGEST_NAME, shortened), escaped, F.lit("~null"))
+def is_legal_name(text: ColumnOrName, spare_bytes: int = 0) -> Column:
+    """Whether a file system can hold a text as one step of a path, with some bytes to spare."""
+    is_special = F.regexp_like(text, F.lit(r"[/\x00]|\A\.{0,2}\z"))
+    return F.coalesce(~is_special & (F.octet_length(text) + spare_bytes <= NAME_BYTES), F.lit(False))
+
+
+def safe_name(text: ColumnOrName, spare_bytes: int = 0) -> Column:
+    """The text itself wherever it is a legal name. Any other gets a digest, so that different texts stay different."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(is_legal_name(text, spare_bytes), text).otherwise(F.concat_ws("", F.lit("~"), F.sha2(text, 256)))
 
 
 def write_files(pieces: DataFrame, folder: str, framing: Framing = Framing(), order: Sequence[str] = ()) -> None:
@@ -49,7 +54,7 @@ def write_files(pieces: DataFrame, folder: str, framing: Framing = Framing(), or
 
 def write_arranged_files(pieces: DataFrame, folder: str, framing: Framing) -> None:
     """Like :func:`write_files`, for rows that already lie next to each other, in order, for each path."""
-    location = re.sub(r"\As3[an]:", "s3:", storage.qualified(pieces.sparkSession, folder))
+    location = storage.arrow_location(pieces.sparkSession, folder)
     opening, separator, closing = framing.opening, framing.separator, framing.closing
 
     # Closures over plain values, so that executors need not have this package installed.

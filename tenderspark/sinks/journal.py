@@ -7,12 +7,13 @@ time may write to a folder.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderspark import storage
@@ -48,26 +49,34 @@ class Batch:
         stored = storage.in_parallel(spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
         return dict(zip(tables, stored))
 
-    def write_days(self, table: str, rows: DataFrame, day: str, *order: str) -> DataFrame:
-        """Write a small summary table as one sorted file for each value of the column ``day``."""
+    def write_days(self, table: str, rows: DataFrame, day: str, *order: str) -> None:
+        """Write a small summary table as one sorted file, ``<day>=<value>/batch=<name>``, for each of its days."""
         by_day = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day)
-        return self.write(table, by_day.sortWithinPartitions(day, *order), day)
+        arranged = by_day.withColumn("batch", F.lit(self.name)).sortWithinPartitions(day, "batch", *order)
+        arranged.write.mode("append").partitionBy(day, "batch").parquet(f"{self.folder}/{table}")
 
 
 @dataclass(frozen=True)
 class Journal:
-    """The committed batches of one output folder."""
+    """The committed batches of one output folder; with ``until``, those up to that number."""
 
     spark: SparkSession
     folder: str
+    until: int | None = None
 
     def batches(self) -> list[Batch]:
-        return [Batch(self.folder, name) for name in storage.list_names(self.spark, f"{self.folder}/_commits")]
+        committed = (Batch(self.folder, name) for name in storage.list_names(self.spark, f"{self.folder}/_commits"))
+        return [batch for batch in committed if self.until is None or batch.number <= self.until]
 
     def last_number(self) -> int:
         """The number of the latest committed batch; 0 before the first."""
         return max((batch.number for batch in self.batches()), default=0)
 
+    def writers(self, table: str, among: Iterable[Batch] | None = None) -> list[Batch]:
+        """The committed batches that wrote a table, in order."""
+        written = set(storage.list_names(self.spark, f"{self.folder}/{table}"))
+        return [batch for batch in (self.batches() if among is None else among) if f"batch={batch.name}" in written]
+
     @contextmanager
     def new_batch(self, number: int | None = None) -> Iterator[Batch]:
         """Start a batch, by default the next one. It is committed if the block ends without an error."""
@@ -76,22 +85,26 @@ class Journal:
         storage.create_marker(self.spark, f"{self.folder}/_commits/{batch.name}")
 
     def read_all(self, table: str, schema: StructType, after: int = 0) -> DataFrame:
-        """A table to which every batch appends, or the part of it added after a given batch."""
-        return self._read(table, schema, [each.table_folder(table) for each in self.batches() if each.number > after])
+        """A table to which batches append, or the part of it added after a given batch."""
+        return self.read_batches(table, schema, [each for each in self.writers(table) if each.number > after])
 
     def read_latest(self, table: str, schema: StructType) -> DataFrame:
-        """A table that every batch replaces."""
-        return self._read(table, schema, [batch.table_folder(table) for batch in self.batches()[-1:]])
-
-    def read_days(self, table: str, schema: StructType) -> DataFrame:
-        """A table in which every batch replaces the days that it wrote."""
-        latest = {
-            day: f"{batch.table_folder(table)}/{day}"
-            for batch in self.batches()
-            for day in storage.list_names(self.spark, batch.table_folder(table))
-            if "=" in day
-        }
-        return self._read(table, schema, list(latest.values()))
+        """A table that batches replace."""
+        return self.read_batches(table, schema, self.writers(table)[-1:])
+
+    def read_batches(self, table: str, schema: StructType, batches: Iterable[Batch]) -> DataFrame:
+        return self._read(table, schema, [batch.table_folder(table) for batch in batches])
+
+    def read_days(self, table: str, schema: StructType, days: Iterable[object] | None = None) -> DataFrame:
+        """A table in which batches replace the days that they write; all of it, or some days."""
+        committed, wanted = self.batches(), None if days is None else set(map(str, days))
+        parts = (
+            f"{table}/{name}"
+            for name in storage.list_names(self.spark, f"{self.folder}/{table}")
+            if "=" in name and (wanted is None or name.split("=")[1] in wanted)
+        )
+        latest = [batch.table_folder(part) for part in parts for batch in self.writers(part, committed)[-1:]]
+        return self._read(table, schema, latest)
 
     def _read(self, table: str, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:

@@ -1,16 +1,21 @@
 """Daily CSV dumps of notices: windows-1252, with an optional preamble and fields that span lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderspark import codes
-from tenderspark.functions.arrays import first_entry, list_of, struct_of
+from tenderspark.functions.arrays import first_entry, let, list_of, struct_of
 from tenderspark.functions.csv import csv_fields, csv_records
 from tenderspark.functions.dates import leading_time
 from tenderspark.functions.numbers import machine_number
-from tenderspark.functions.text import by_keyword, cleaned, trimmed, windows_1252_text
+from tenderspark.functions.text import by_keyword, cleaned, from_latin_1_to_windows_1252, trimmed
+from tenderspark.operators.joins import broadcast_if_few, join_per_key
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.projection import with_computed
+from tenderspark.sources.inbox import landed_file_id
+from tenderspark.storage import materialize
 
 # The columns that are read, each with its name in a dump's header. A dump may have more, in any order.
 HEADERS = {
@@ -42,33 +47,71 @@ TYPE_WORDING = {
     "Modification/Amendment/Cancel": codes.AMENDMENT,
 }
 
+HEADER_START = "Sol#,"
+RECORD_BY_RECORD = {
+    "encoding": "ISO-8859-1",
+    "multiLine": "true",
+    "escape": '"',
+    "columnNameOfCorruptRecord": "record",
+    "columnPruning": "false",
+}
+
 LANGUAGE, CURRENCY, COUNTRY = "EN", "USD", "US"
 
 
 def read_csv_records(files: DataFrame) -> DataFrame:
     """One row per record after the header: its ``record_no``, its ``record`` text and its cleaned values.
 
-    ``is_whole`` tells whether the record has as many fields as the header.
+    ``is_whole`` tells whether the record has as many fields as the header. The records of a dump
+    are dealt out to all tasks before their fields are read.
     """
-    body = F.regexp_extract(windows_1252_text("content"), "(?msd)^Sol#,.*", 0)
-    places = F.transform(F.lit(list(HEADERS.values())), lambda name: F.array_position("header", name) - 1)
+    body = F.regexp_extract(F.decode("content", "ISO-8859-1"), f"(?msd)^{HEADER_START}.*", 0)
     records = (
         with_computed(files, records=csv_records(body))
-        .select("file_id", "records", F.transform(csv_fields(first_entry("records")), trimmed).alias("header"))
-        .select("file_id", "records", F.array_size("header").alias("width"), places.cast("array<int>").alias("places"))
-        .selectExpr("file_id", "width", "places", "posexplode(records) AS (record_no, record)")
-        .where("record_no > 0")
+        .select("file_id", "records", _layout(first_entry("records")).alias("layout"))
+        .selectExpr("file_id", "layout", "posexplode(records) AS (record_no, record)")
+    )
+    return _with_values(records)
+
+
+def stream_csv_records(spark: SparkSession, folder: str, file_ids: Collection[int]) -> DataFrame:
+    """Like :func:`read_csv_records`, for some files of a folder. No dump is ever held whole."""
+    # With one declared column, the reader hands back the text of every record that has more.
+    reader = spark.read.schema("only_field string, record string").options(**RECORD_BY_RECORD)
+    lines = materialize(
+        reader.csv(folder, recursiveFileLookup=True)
+        .select(landed_file_id().alias("file_id"), F.coalesce("record", "only_field", F.lit("")).alias("record"))
+        .where(F.col("file_id").isin(*file_ids))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    headers = (
+        lines.where(F.col("record").startswith(HEADER_START))
+        .groupBy("file_id")
+        .agg(F.min("line").alias("header_line"), F.min_by("record", "line").alias("header"))
+        .select("file_id", "header_line", _layout(F.col("header")).alias("layout"))
     )
+    records = join_per_key(lines, broadcast_if_few(headers), ["file_id"], "inner")
+    return _with_values(records.selectExpr("file_id", "layout", "int(line - header_line) AS record_no", "record"))
+
+
+def _layout(header: Column) -> Column:
+    """A dump's number of fields, and the place of each of :data:`HEADERS` among them."""
+
+    def describe(names: Column) -> Column:
+        places = F.transform(F.lit(list(HEADERS.values())), lambda name: F.array_position(names, name).cast("int") - 1)
+        return struct_of(width=F.array_size(names), places=places)
+
+    return let(F.transform(csv_fields(header), trimmed), describe)
+
+
+def _with_values(records: DataFrame) -> DataFrame:
+    dealt = records.where("record_no > 0").repartition("file_id", "record_no")
+    decoded = dealt.withColumn("record", from_latin_1_to_windows_1252(F.col("record")))
+    values = {name: cleaned(F.expr(f"get(fields, layout.places[{index}])")) for index, name in enumerate(HEADERS)}
     return (
-        with_computed(records, fields=csv_fields("record"))
-        .withColumn("texts", F.transform("places", lambda place: cleaned(F.get("fields", place))))
-        .selectExpr(
-            "file_id",
-            "record_no",
-            "record",
-            "size(fields) = width AS is_whole",
-            *(f"texts[{index}] AS {name}" for index, name in enumerate(HEADERS)),
-        )
+        with_computed(decoded, fields=csv_fields("record"))
+        .withColumns(values)
+        .selectExpr("file_id", "record_no", "record", "size(fields) = layout.width AS is_whole", *HEADERS)
     )
 
 
@@ -111,7 +154,7 @@ def nest_csv_notices(notices: DataFrame) -> DataFrame:
         {
             "main_language": F.lit(LANGUAGE),
             "currency": F.lit(CURRENCY),
-            "notice_title": F.col("local_title"),
+            "notice_text": F.col("record"),
             "notice_summary_english": F.col("local_description"),
             "performance_country": F.array(struct_of(performance_country="country")),
             "customer_details": F.transform("contacts", buyer),

@@ -50,7 +50,7 @@ def flatten_bulletins(bulletins: DataFrame) -> DataFrame:
     phones = F.when(count_entries("orgao.telefone") > 0, F.array_join("orgao.telefone", ","))
     return (
         items.where("entry IS NOT NULL")
-        .select("file_id", "closed_at", "list_name", "position", "entry.*")
+        .select("file_id", "closed_at", "list_name", "position", "entry.*", F.to_json("entry").alias("notice_text"))
         .withColumns(
             {
                 "notice_type": F.nvl2("licitacao_id", F.lit(codes.AWARD), F.lit(codes.TENDER)).cast("bigint"),

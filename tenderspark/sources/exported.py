@@ -26,9 +26,9 @@ def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, folder: str, fields: str) -> DataFrame:
-    """Each JSON ``document`` below a folder with its ``batch`` and ``file_no``, and its declared ``fields``."""
+    """Each JSON ``document`` below a folder with its ``path``, ``batch``, ``file_no`` and declared ``fields``."""
     lines = _read_pieces(spark, folder, "\n").where("startswith(value, '{')")
-    documents = lines.selectExpr("batch", "file_no", "left(value, length(value) - int(endswith(value, ','))) document")
+    documents = lines.selectExpr("* EXCEPT (value)", "left(value, length(value) - int(endswith(value, ','))) document")
     parsed = with_computed(documents, _fields=F.from_json("document", fields, {"mode": "FAILFAST"}))
     return parsed.select(*documents.columns, "_fields.*")
 
@@ -49,6 +49,7 @@ def _read_pieces(spark: SparkSession, folder: str, separator: str) -> DataFrame:
         pieces = storage.empty_frame(spark, "struct<value string, file_path string>")
     return pieces.selectExpr(
         "value",
+        "url_decode(replace(file_path, '+', '%2B')) AS path",
         r"CAST(nullif(regexp_extract(file_path, r'/batch=([0-9]+)/[^/]*/[^/]*\z'), '') AS INT) AS batch",
         r"CAST(nullif(regexp_extract(file_path, r'/file_no=([0-9]+)/[^/]*\z'), '') AS INT) AS file_no",
     )

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderspark import schemas
 from tenderspark.functions import variants
+from tenderspark.functions.arrays import let, struct_of
 from tenderspark.functions.dates import time_literal
 from tenderspark.functions.identity import fingerprint
 from tenderspark.functions.text import utf8_text
@@ -28,26 +29,56 @@ AUDIT_ROWS = schemas.record(
 )
 
 
-def parse_json_files(files: DataFrame, name: str, data_type: str = "array<variant>") -> DataFrame:
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a key that is given twice keep its last value, where Spark would refuse the whole text.
+
+    Spark reads the setting each time a plan runs, so it has to stay on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_json_files(files: DataFrame, name: str, data_type: str) -> DataFrame:
     """Add the column ``name``: each file's content as ``data_type``, or null if it is not UTF-8 JSON of that kind."""
-    # A key given twice keeps its last value. By default Spark would refuse the whole file for it.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(files.sparkSession)
     return with_computed(files, **{name: variants.parse_whole_json(utf8_text("content"), data_type)})
 
 
+def with_json_elements(files: DataFrame) -> DataFrame:
+    """Add ``elements``, each with its ``json_text`` as written and its ``record``. Null without a JSON array.
+
+    Elements are parsed one by one. One that is well-formed but too large for the parser has no record.
+    """
+
+    def parsed(text: Column) -> Column:
+        return struct_of(json_text=text, record=F.try_parse_json(text))
+
+    def if_well_formed(elements: Column) -> Column:
+        is_whole = F.forall(elements, lambda each: F.isnotnull(each.record) | variants.is_json(each.json_text))
+        return F.when(is_whole, elements)
+
+    accept_repeated_keys(files.sparkSession)
+    texts = let(utf8_text("content"), variants.split_json_array)
+    return with_computed(files, elements=let(F.transform(texts, parsed), if_well_formed))
+
+
 def read_json_records(files: DataFrame) -> DataFrame:
-    """One row per array element, with the file's columns, the element's ``position`` and the ``record``.
+    """One row per array element, with the file's columns and the element's ``position``, ``json_text`` and ``record``.
 
-    A file that is no JSON array fails as a whole: it gives one row at position 0 without a record.
-    Only that row keeps the file's ``content``.
+    A file that is no JSON array fails as a whole: it gives one row at position 0 without either.
+    ``content`` is kept only where there is no record: the failed file, or the element that is too large.
     """
     others = [name for name in files.columns if name != "content"]
     return (
-        parse_json_files(files, "elements")
+        with_json_elements(files)
         .selectExpr(*others, "IF(elements IS NULL, content, NULL) AS content", "elements")
-        .selectExpr(*files.columns, "posexplode_outer(elements) AS (position, record)")
+        .selectExpr(*files.columns, "posexplode_outer(elements) AS (position, element)")
         .where("position IS NOT NULL OR content IS NOT NULL")
-        .withColumn("position", F.expr("coalesce(position + 1, 0)"))
+        .selectExpr(
+            *others,
+            "IF(element.record IS NULL, coalesce(content, binary(element.json_text)), NULL) AS content",
+            "coalesce(position + 1, 0) AS position",
+            "element.*",
+        )
     )
 
 

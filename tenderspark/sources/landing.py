@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tenderspark import schemas
 from tenderspark.operators.validation import LANDING_RULES, Rule, validate_records
-from tenderspark.sources.json_files import read_json_records, unpack_records
+from tenderspark.sources.json_files import accept_repeated_keys, read_json_records, unpack_records
 
 # Where a record came from. In this order the columns also say which of two records is the later.
 RECORD_ORIGIN = ("modified", "file_id", "position")
@@ -19,9 +19,10 @@ def check_landed_files(files: DataFrame, rules: Sequence[Rule] = LANDING_RULES)
     return validate_records(read_json_records(files.select("file_id", "file_name", "modified", "content")), rules)
 
 
-def valid_notices(records: DataFrame, schema: StructType = schemas.NOTICE) -> DataFrame:
+def valid_notices(records: DataFrame, schema: StructType = schemas.NOTICE, *keep: str) -> DataFrame:
     """The valid ones of checked or staged records as typed notices. A narrower schema is cheaper to read."""
     valid = records.where("status = 'valid'")
     if "record" not in valid.columns:
+        accept_repeated_keys(records.sparkSession)
         valid = valid.withColumn("record", F.parse_json("json_text"))
-    return unpack_records(valid, schema, *RECORD_ORIGIN)
+    return unpack_records(valid, schema, *RECORD_ORIGIN, *keep)

@@ -47,9 +47,13 @@ def attach_details(rows: DataFrame, pages: DataFrame) -> DataFrame:
     # The page is chosen without its HTML, which is then shuffled only once.
     versions = details.select("notice_url", "fetched_at", "detail_page_id")
     latest = last_per_key(versions, ["notice_url"], ["fetched_at", "detail_page_id"]).drop("fetched_at")
+    # Rows without a page would all meet in one partition, so they are dealt out under an id that they do not match.
+    has_this_page = "coalesce(detail_page_id, xxhash64(page_id, position)) = _id AND detail_page_id IS NOT NULL"
+    bodies = details.selectExpr("detail_page_id AS _id", "detail_source", "detail_html")
     return (
         join_per_key(rows, latest, ["notice_url"])
-        .join(details.drop("notice_url", "fetched_at"), "detail_page_id", "left")
+        .join(bodies, F.expr(has_this_page), "left")
+        .drop("_id")
         .withColumn("notice_text", F.coalesce("detail_html", "row_html"))
     )
 

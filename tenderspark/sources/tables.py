@@ -1,7 +1,8 @@
-"""Typed scans of the Parquet tables in a folder."""
+"""The store: typed scans of the Parquet tables in a folder, in their latest committed versions."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tenderspark import schemas
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.profiles import source_profiles, with_profile
 from tenderspark.operators.projection import spread
+from tenderspark.sinks.journal import Batch, Journal
 
 
 @dataclass(frozen=True)
@@ -32,15 +34,34 @@ class NoticeTables:
 
 
 class Tables:
-    """The tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """One state of the tables that jobs read and change.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A table starts as ``<folder>/<name>.parquet``, a file or a folder of files, and without a folder as
+    empty. Jobs commit new versions to the ``store``, by default the same folder. An instance keeps
+    showing the versions that were current when it was made, so its tables always fit together.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, store: str | None = None):
         self.spark = spark
         self.folder = folder
+        journal = Journal(spark, store or folder)
+        self.journal = replace(journal, until=journal.last_number())
 
     def read(self, name: str) -> DataFrame:
+        if self.folder is None or self.journal.until and self.journal.writers(name):
+            return self.journal.read_latest(name, schemas.TABLES[name])
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def refreshed(self) -> "Tables":
+        """The current state of the same store."""
+        return Tables(self.spark, self.folder, self.journal.folder)
+
+    def change(self) -> AbstractContextManager[Batch]:
+        """A batch whose tables replace the store's, all at once. It is refused if the store has moved on."""
+        if self.refreshed().journal != self.journal:
+            raise RuntimeError(f"another job has changed the store {self.journal.folder} since it was read")
+        return self.journal.new_batch()
+
     @cached_property
     def notices(self) -> NoticeTables:
         return NoticeTables(*(self.read(name) for name in NoticeTables.names()))

@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """The path as Arrow's file systems, which tasks use, address it."""
+    return re.sub(r"\As3[an]:", "s3:", qualified(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -41,7 +46,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Joined in the JVM, because every call into it takes a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

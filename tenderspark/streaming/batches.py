@@ -25,13 +25,11 @@ def commit_once(folder: str, write: BatchWriter) -> Callable[[DataFrame, int], N
     return process
 
 
-def start_journaled(
-    stream: DataFrame, folder: str, write: BatchWriter, every: str | None = None, output_mode: str = "append"
-) -> StreamingQuery:
+def start_journaled(stream: DataFrame, folder: str, write: BatchWriter, every: str | None = None) -> StreamingQuery:
     """Start or resume a stream whose progress is saved beside its output, in a folder that is its alone.
 
     It runs at the interval ``every``, such as ``"1 minute"``. Without one it stops when it has caught up.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once(folder, write))
+    writer = stream.writeStream.foreachBatch(commit_once(folder, write))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/_progress").start()

@@ -2,7 +2,11 @@
 
 A watermark would drop a first sighting that arrives late and let a repeat through once its state
 has expired. So the running state, the notices listed within a horizon of the latest crawl, only
-filters out the everyday repeats. The few rows that remain are checked against all passed notices.
+filters out the everyday repeats. The few rows that remain are looked up among the digests of all
+passed notices, which are sorted by bucket so that Parquet can skip the buckets that are not asked for.
+
+Both are merged like the digits of a binary counter: batch 12 holds batches 9 to 12, and batch 8
+holds 1 to 8. So a million batches leave at most twenty folders to open.
 """
 
 from datetime import timedelta
@@ -12,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderspark import schemas
+from tenderspark.functions.identity import fingerprint
 from tenderspark.functions.text import trimmed
-from tenderspark.operators.joins import first_per_key, keep_keys
+from tenderspark.operators.joins import first_per_key
 from tenderspark.sinks.journal import Batch, Journal
-from tenderspark.storage import materialize
+from tenderspark.storage import cached
 from tenderspark.streaming.batches import start_journaled
 
 IDENTITY = ["script_name", "notice_no", "link"]
-RECENT_NOTICES = schemas.pick(schemas.LISTING_ROWS, *IDENTITY, "crawled_at")
+RECENT_NOTICES = schemas.record((schemas.STRING, "digest"), (schemas.TIMESTAMP, "crawled_at"))
+SEEN_NOTICES = schemas.record((schemas.INT, "bucket"), (schemas.STRING, "digest"))
 HORIZON = timedelta(days=7)
+BUCKETS = 2**14
 
 
 def stream_dedup(
@@ -29,17 +36,24 @@ def stream_dedup(
     """Append the first sighting of each notice in a stream of scraped rows to the table ``passed``."""
 
     def pass_new_notices(arrived: DataFrame, batch: Batch) -> None:
-        spark = arrived.sparkSession
-        recent = Journal(spark, folder).read_latest("recent", RECENT_NOTICES)
-        sightings = materialize(first_per_key(arrived, IDENTITY, ["crawled_at", "row_id"]))
-        candidates = sightings.join(recent, IDENTITY, "left_anti")
-        older_repeats = keep_keys(passed_notices(spark, folder).select(*IDENTITY), candidates.select(*IDENTITY))
-        batch.write_all(
-            {
-                "passed": candidates.join(older_repeats, IDENTITY, "left_anti"),
-                "recent": _within(horizon, recent.union(sightings.select(*RECENT_NOTICES.names))),
-            }
-        )
+        journal = Journal(arrived.sparkSession, folder)
+        holders = holding_batches(journal)
+        absorbed = [each for each in holders if each.number > _without_lowest_bit(batch.number)]
+        firsts = first_per_key(arrived, IDENTITY, ["crawled_at", "row_id"]).withColumn("digest", fingerprint(*IDENTITY))
+        with cached(firsts.withColumn("bucket", F.pmod(F.hash("digest"), BUCKETS))) as sightings:
+            candidates = sightings.join(journal.read_batches("recent", RECENT_NOTICES, holders), "digest", "left_anti")
+            buckets = ", ".join(str(row.bucket) for row in candidates.select("bucket").distinct().collect())
+            older = journal.read_batches("seen", SEEN_NOTICES, holders).where(f"bucket IN ({buckets or 'NULL'})")
+            passed = batch.write("passed", candidates.join(older, "digest", "left_anti").hint("rebalance"))
+
+            seen = journal.read_batches("seen", SEEN_NOTICES, absorbed).union(passed.select(*SEEN_NOTICES.names))
+            recent = journal.read_batches("recent", RECENT_NOTICES, absorbed)
+            batch.write_all(
+                {
+                    "seen": seen.orderBy("bucket"),
+                    "recent": _within(horizon, recent.union(sightings.select(*RECENT_NOTICES.names))),
+                }
+            )
 
     keyed = rows.withColumns({name: F.coalesce(trimmed(name), F.lit("")) for name in ("notice_no", "link")})
     return start_journaled(keyed, folder, pass_new_notices, every)
@@ -50,6 +64,20 @@ def passed_notices(spark: SparkSession, folder: str) -> DataFrame:
     return Journal(spark, folder).read_all("passed", schemas.LISTING_ROWS)
 
 
+def holding_batches(journal: Journal) -> list[Batch]:
+    """The batches whose ``seen`` and ``recent`` together cover all committed ones."""
+    batches = {batch.number: batch for batch in journal.batches()}
+    number, holders = max(batches, default=0), []
+    while number:
+        holders.append(batches[number])
+        number = _without_lowest_bit(number)
+    return holders
+
+
+def _without_lowest_bit(number: int) -> int:
+    return number & (number - 1)
+
+
 def _within(horizon: timedelta, sightings: DataFrame) -> DataFrame:
     oldest = sightings.agg(F.max("crawled_at") - F.make_dt_interval(secs=F.lit(horizon.total_seconds()))).scalar()
-    return sightings.where(F.col("crawled_at") >= oldest).groupBy(*IDENTITY).agg(F.expr("max(crawled_at) crawled_at"))
+    return sightings.where(F.col("crawled_at") >= oldest).groupBy("digest").agg(F.expr("max(crawled_at) crawled_at"))

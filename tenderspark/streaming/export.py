@@ -3,15 +3,16 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenderspark import storage
 from tenderspark.documents.feed import export_feed
 from tenderspark.jobs.exporting import write_feed_batch, write_xml_batch
 from tenderspark.operators.publishing import select_exportable
+from tenderspark.sinks.batches import STAMP_FORMAT
 from tenderspark.sinks.journal import Batch
 from tenderspark.sources.tables import NoticeTables
-from tenderspark.storage import cached
 from tenderspark.streaming.batches import start_journaled
 
 
@@ -24,8 +25,9 @@ def stream_export(
     """
 
     def export(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            write_feed_batch(export_feed(replace(tables, tender=changed), profiles), batch, datetime.now(UTC))
+        with storage.cached(changed):
+            feed = export_feed(replace(tables, tender=changed), profiles)
+            write_feed_batch(feed, batch, _run_time(changed.sparkSession, batch))
 
     return start_journaled(changes, folder, export, every)
 
@@ -36,7 +38,15 @@ def stream_export_xml(
     """Like :func:`stream_export`, for the XML export."""
 
     def export(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            write_xml_batch(tables, changed, batch, datetime.now(UTC))
+        with storage.cached(changed):
+            write_xml_batch(tables, changed, batch, _run_time(changed.sparkSession, batch))
 
     return start_journaled(select_exportable(changes).where("script_name IS NOT NULL"), folder, export, every)
+
+
+def _run_time(spark: SparkSession, batch: Batch) -> datetime:
+    """When the batch was first attempted. A replay gets the same time, and so writes the same names."""
+    notes = batch.file_folder("_started")
+    if not storage.list_names(spark, notes):
+        storage.create_marker(spark, f"{notes}/{datetime.now(UTC):{STAMP_FORMAT}}")
+    return datetime.strptime(storage.list_names(spark, notes)[0], STAMP_FORMAT)

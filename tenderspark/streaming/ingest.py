@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderspark.jobs.loading import stage_records
+from tenderspark.jobs.loading import LOADED_FILES, stage_records
 from tenderspark.operators.validation import LANDING_RULES, Rule
-from tenderspark.sources.inbox import Files, watch_folder
+from tenderspark.sinks.journal import Batch, Journal
+from tenderspark.sources.inbox import Files, overlooked_files, watch_folder
 from tenderspark.streaming.batches import start_journaled
 
 
@@ -18,6 +19,16 @@ def stream_ingest(
     """Validate and stage a stream of inbox rows, or the files that arrive in a folder.
 
     The output is that of the batch import, and is read with :func:`tenderspark.jobs.loading.imported_records`.
+    A file whose name starts with an underscore starts no micro-batch, but is taken with the next one.
     """
-    stream = watch_folder(SparkSession.active(), files) if isinstance(files, str) else files
-    return start_journaled(stream, folder, partial(stage_records, rules=rules), every)
+    if not isinstance(files, str):
+        return start_journaled(files, folder, partial(stage_records, rules=rules), every)
+
+    def stage_with_overlooked(arrived: DataFrame, batch: Batch) -> None:
+        spark = arrived.sparkSession
+        overlooked = overlooked_files(spark, files)
+        new = overlooked.join(Journal(spark, folder).read_latest("overlooked", LOADED_FILES), "file_id", "left_anti")
+        stage_records(arrived.union(new), batch, rules)
+        batch.write("overlooked", overlooked.select("file_id"))
+
+    return start_journaled(watch_folder(SparkSession.active(), files), folder, stage_with_overlooked, every)

@@ -4,40 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tenderspark import schemas
-from tenderspark.operators.health import summarize_logs
-from tenderspark.operators.joins import last_per_key
+from tenderspark.operators.health import combine_signs, describe_logs, line_signs
 from tenderspark.sinks.journal import Batch, Journal
+from tenderspark.storage import cached
 from tenderspark.streaming.batches import start_journaled
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-RUN_STATUS = schemas.record(
+LOG_SIGNS = schemas.record(
     (schemas.STRING, "script_name"),
     (schemas.DATE, "log_date"),
     (schemas.BIGINT, "lines"),
-    (schemas.STRING, "log_status start_time end_time"),
+    (schemas.INT, "strength"),
+    (schemas.record((schemas.BIGINT, "line_id"), (schemas.STRING, "time")), "started ended"),
 )
 
 
-def stream_status(lines: DataFrame, folder: str, every: str | None = None, state_partitions: int = 4) -> StreamingQuery:
+def stream_status(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert the table ``status`` by source and day from a stream of log lines.
 
-    There is no watermark, because a late line must still change its day. The state is one small
-    row per source and day, however long the logs are, so it needs few partitions.
+    That table is the only state. A micro-batch reads and rewrites just the days of its own lines,
+    so a line may be any number of days late, and old days cost nothing.
     """
 
-    def upsert(changed: DataFrame, batch: Batch) -> None:
-        versions = current_status(changed.sparkSession, folder).unionByName(changed)
-        batch.write("status", last_per_key(versions, ["script_name", "log_date"], ["lines"]))
+    def upsert(arrived: DataFrame, batch: Batch) -> None:
+        with cached(combine_signs(line_signs(arrived))) as new:
+            days = [row.log_date for row in new.select("log_date").distinct().collect()]
+            known = Journal(arrived.sparkSession, folder).read_days("status", LOG_SIGNS, days)
+            batch.write_days("status", combine_signs(known.union(new)), "log_date", "script_name")
 
-    # A stream copies the session's settings when it starts, and keeps this one for good.
-    settings = lines.sparkSession.conf
-    usual = settings.get(SHUFFLE_PARTITIONS)
-    settings.set(SHUFFLE_PARTITIONS, state_partitions)
-    try:
-        return start_journaled(summarize_logs(lines), folder, upsert, every, output_mode="update")
-    finally:
-        settings.set(SHUFFLE_PARTITIONS, usual)
+    return start_journaled(lines, folder, upsert, every)
 
 
 def current_status(spark: SparkSession, folder: str) -> DataFrame:
-    return Journal(spark, folder).read_latest("status", RUN_STATUS)
+    """Per source and day: its ``lines``, ``log_status``, ``start_time`` and ``end_time``."""
+    return describe_logs(Journal(spark, folder).read_days("status", LOG_SIGNS))

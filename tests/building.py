@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tenderspark import schemas
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.profiles import source_profiles
-from tenderspark.sources.tables import NoticeTables
+from tenderspark.sources.tables import NoticeTables, Tables
 
 NOW = datetime(2024, 5, 20, 12, 30)
 
@@ -33,6 +33,14 @@ def notice_tables(**rows: list[dict]) -> NoticeTables:
     return NoticeTables(*(table(name, *rows.get(name, ())) for name in NoticeTables.names()))
 
 
+def store_of(folder: str, **rows: list) -> Tables:
+    """A store in a new folder that holds these tables, and all others empty."""
+    empty = Tables(SparkSession.active(), None, f"{folder}/store")
+    with empty.change() as batch:
+        batch.write_all({name: table(name, *rows[name]) for name in rows})
+    return empty.refreshed()
+
+
 def profiles(**settings: dict) -> DataFrame:
     rows = ({"appsource_dataid": n, "internal_code": code, **settings[code]} for n, code in enumerate(settings))
     return source_profiles(table("app_sources", *rows))

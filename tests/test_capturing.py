@@ -81,10 +81,10 @@ def test_backfill_writes_the_missing_notices(output):
     assert (notice["notice_no"], notice["publish_date"]) == ("N1", "2020/01/01 00:00:00")
 
 
-@pytest.mark.parametrize(("file_rows", "names"), [(100, ["1.csv"]), (4, ["1.csv", "1.1.csv"])])
-def test_document_tables_survive_the_csv_file(output, file_rows, names):
-    rows = capturing.save_document_tables(table("table_cells", *odd_rows.TABLE_CELLS), output, file_rows)
+def test_document_tables_survive_the_csv_file(output):
+    rows = capturing.save_document_tables(table("table_cells", *odd_rows.TABLE_CELLS), output)
     files = files_below(f"{output}/csv/batch=1", "*.csv")
-    read_back = list(csv.reader(io.StringIO(b"".join(files[name] for name in names).decode(), newline="")))
+    assert set(files) == {f"{doc_id}.csv" for doc_id in values(rows, "doc_id")}
+    read_back = list(csv.reader(io.StringIO(files["1.csv"].decode(), newline="")))
     assert read_back == [cells for _, cells in values(rows.where("doc_id = 1"), "row_index", "cells")]
     assert read_back[:2] == [["Article", " full WORDING", ""], ['sterile gauze, "pad"\r\nwide', "", ""]]

@@ -4,10 +4,22 @@ from pathlib import Path
 
 import pytest
 
-from tenderspark.jobs.chain import landing_to_delivery
+from tenderspark.jobs.chain import landing_to_delivery, sources_to_feed
 from tenderspark.jobs.delivering import deliver_files, write_manifests
 from tenderspark.sources.landing import check_landed_files
-from tests.building import NOW, files_below, json_files, landed_file, landed_notice, profiles, table, values
+from tests.building import (
+    NOW,
+    files_below,
+    json_documents,
+    json_files,
+    landed_file,
+    landed_notice,
+    profiles,
+    store_of,
+    table,
+    values,
+)
+from tests.odd_rows import CSV_HEADER
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,20 +31,31 @@ def test_files_reach_both_trees_unchanged_and_only_once(output, stopped_before_c
     # Contents that are no notices, made up to tell the files apart.
     files = [
         landed_file(5, b"\xff5", f"xx_a_{STAMP}"),
-        landed_file(6, b"", f"eu_.._{STAMP}"),
+        landed_file(6, b"", f"eu_marchés 100%_{'x' * 170}_{STAMP}"),
         landed_file(7, b"7", "x"),
+        landed_file(8, b"8", f"xx_.._{STAMP}"),
+        landed_file(9, b"9", f"xx_a_{'x' * 250}_{STAMP}"),
     ]
     with stopped_before_commit():
         deliver_files(table("inbox_files", *files), live, output)
     deliver_files(table("inbox_files", *files), live, output)
     deliveries = deliver_files(table("inbox_files", *files, landed_file(1, b"1", f"xx_a_{STAMP}")), live, output)
-    assert values(deliveries, "file_id", "tier") == [(1, "live"), (5, "live"), (6, "skipped"), (7, "rejected")]
+    assert values(deliveries, "file_id", "tier", "is_delivered") == [
+        (1, "live", True),
+        (5, "live", True),
+        (6, "skipped", True),
+        (7, "rejected", False),
+        (8, "staging", False),
+        (9, "staging", False),
+    ]
+    listed = values(deliveries.where("is_delivered"), "partner_folder", "file_name")
+    assert all(Path(output, "partner", *steps).is_file() for steps in listed)
     assert files_below(output) == {
         f"feed/live/xx/a/2024-05-20/xx_a_{STAMP}": b"\xff5",
         f"feed/live/xx/a/2024-05-20/resent-1/xx_a_{STAMP}": b"1",
         f"partner/xx/a/2024-05-20/xx_a_{STAMP}": b"\xff5",
         f"partner/xx/a/2024-05-20/resent-1/xx_a_{STAMP}": b"1",
-        f"partner/eu/~../2024-05-20/eu_.._{STAMP}": b"",
+        f"partner/eu/marchés 100%/2024-05-20/{files[1]['file_name']}": b"",
     }
 
 
@@ -54,7 +77,7 @@ def test_the_chain_resumes_at_the_unfinished_stage(output, stopped_before_commit
     first = landed_file(1, [notice("A"), notice("A", lot_details=lots), notice("B", notice_text=None), {}])
     with stopped_before_commit("export"):
         landing_to_delivery(table("inbox_files", first), live, output)
-    newer = landed_file(2, [notice("B"), notice("C")])
+    newer = landed_file(2, [notice("B"), notice("C")], modified=NOW.replace(hour=13))
     late = landed_file(3, [notice("A", notice_title="outdated")], modified=NOW.replace(day=1))
     summary = landing_to_delivery(table("inbox_files", first, newer, late), live, output)
     assert values(summary, *summary.columns) == [("xx_a", "live", 6, 3, 3, 2, 2, 1)]
@@ -62,3 +85,24 @@ def test_the_chain_resumes_at_the_unfinished_stage(output, stopped_before_commit
     assert [{document["title"] for document in documents} for documents in delivered.values()] == [{"A"}, {"B", "C"}]
     assert [lot["title"] for lot in next(iter(delivered.values()))[0]["lots"]] == ["b", "a"]
     assert len(list(Path(output, "store", "tender").iterdir())) == 2
+
+
+def test_an_update_reaches_the_customer_under_the_same_identifier(output):
+    files = []
+    for hour, title in enumerate(["first", "second"]):
+        notice = landed_notice(notice_title=title, notice_text="<p/>", lot_details=[{"lot_title": title}])
+        files.append(landed_file(hour, [notice], modified=NOW.replace(hour=hour)))
+        summary = landing_to_delivery(table("inbox_files", *files), profiles(), output)
+    assert values(summary, "records", "notices", "documents", "lots") == [(2, 1, 2, 1)]
+    first, second = json_documents(f"{output}/feed")
+    assert (first["identifier"], [lot["title"] for lot in second["lots"]]) == (second["identifier"], ["second"])
+
+
+def test_a_rerun_from_the_raw_sources_delivers_no_notice_twice(output):
+    records = ["S1,Old,Solicitation", "S1,New,Solicitation", ",One,Solicitation", ",Two,Solicitation", "S2,Bad,Other"]
+    dump = CSV_HEADER + "".join(f"{record},2024-05-20,,,,,,,,,,\r\n" for record in records)
+    tables = store_of(f"{output}/input", inbox_files=[landed_file(1, dump.encode()) | {"folder": "csv"}])
+    for _ in range(2):
+        report = sources_to_feed(tables, output, NOW, ["csv"])
+    assert values(report, *report.columns) == [("csv", 5, 1, 1, 3)]
+    assert sorted(document["title"] for document in json_documents(f"{output}/feed")) == ["New", "One", "Two"]

@@ -10,10 +10,21 @@ import pytest
 from tenderspark import schemas
 from tenderspark.documents.feed import PER_LOT_KEYS, export_feed
 from tenderspark.jobs import exporting
+from tenderspark.jobs.feed_cycle import run_feed_cycle
 from tenderspark.plans import exports
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.tables import NoticeTables
-from tests.building import NOW, files_below, json_documents, json_files, notice_tables, profiles, stored_notice, values
+from tests.building import (
+    NOW,
+    files_below,
+    json_documents,
+    json_files,
+    notice_tables,
+    profiles,
+    store_of,
+    stored_notice,
+    values,
+)
 from tests.comparing import as_dicts, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -74,6 +85,41 @@ def test_validation_holds_back_documents_and_changes_only_the_flag(output):
     ]
     expected = (row | {"is_published": False} if row["posting_id"] == 2 else row for row in as_dicts(store.tender))
     assert_same_rows(as_dicts(check.tender), expected)
+    split = {path: [each["identifier"] for each in documents] for path, documents in json_files(check.files).items()}
+    name = "file_no=1/xx_a_2024-05-20-12-30-00.json"
+    assert split == {f"valid/{name}": ["1"], f"invalid/{name}": ["2"]}
+
+
+def test_quantities_are_read_with_the_decimal_mark_of_their_source():
+    texts = [("xx_a", "1,200 pcs"), ("xx_a", "12 000.5 kg"), ("xx_b", "1.200,5 t"), ("xx_b", "some")]
+    notices = [stored_notice(n, script_name=source, tender_quantity=text) for n, (source, text) in enumerate(texts)]
+    marks = profiles(xx_a={"is_live": True}, xx_b={"is_live": True, "decimal_mark": ","})
+    feed = export_feed(notice_tables(tender=notices), marks)
+    assert [quantity for _, quantity in values(feed, "identifier", "quantity")] == [1200, 12000.5, 1200.5, None]
+
+
+def test_the_feed_cycle_repeats_a_stopped_run_and_unpublishes_in_the_store(output, stopped_before_commit):
+    tomorrow, url = NOW + timedelta(days=1), {"notice_url": "https://a.example"}
+    store = store_of(
+        output,
+        tender=[stored_notice(1, **url), stored_notice(2), stored_notice(3, **url, update_date=tomorrow)],
+        customer_details=[{"address_id": n, "posting_id": n, "org_country": "NA"} for n in (1, 2, 3)],
+        app_sources=[{"appsource_dataid": 1, "internal_code": "xx_a", "is_live": True}],
+    )
+    with stopped_before_commit():
+        run_feed_cycle(store, output, NOW)
+    first_attempt = files_below(f"{output}/feed")
+    for _ in range(2):
+        store = run_feed_cycle(store, output, tomorrow)
+    assert first_attempt.items() < files_below(f"{output}/feed").items()
+    delivered = {path: [each["identifier"] for each in file] for path, file in json_files(f"{output}/feed").items()}
+    assert delivered == {
+        "live/xx/a/2024-05-20/xx_a_2024-05-20-12-30-00_1.json": ["1"],
+        "live/xx/a/2024-05-21/xx_a_2024-05-21-12-30-00_1.json": ["3"],
+    }
+    log = store.journal.read_all("feed_log", exporting.FEED_LOG)
+    assert values(log, "posting_id", "created_time") == [(1, NOW), (2, NOW), (3, tomorrow)]
+    assert values(export_feed(store.notices, store.profiles), "identifier") == ["1", "3"]
 
 
 def xml_notices(folder: str) -> list:

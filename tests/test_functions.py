@@ -167,8 +167,9 @@ def test_identity():
 
 
 def test_names_from_data_stay_inside_their_folder_and_apart():
-    texts = ["fr_site", "..", "../x", "_hidden", ".hidden", "", "~", "~null", None, "a:b*", "é" * 200, "é" * 201]
+    legal = ["fr_site", "_hidden", "~null", "a:b* %41", "marchés", "é" * 127]
+    texts = [*legal, ".", "..", "../x", "a\0", "", None, "é" * 128, "é" * 201]
     names = evaluate(safe_name("text"), texts)
-    assert names["fr_site"] == "fr_site"
+    assert [names[text] for text in legal] == legal
     assert len(set(names.values())) == len(texts)
-    assert not any(set(name) & set("/:*") or name[0] in "._" or len(name) > 200 for name in names.values())
+    assert all(name.strip(".") and not set(name) & set("/\0") and len(name.encode()) < 256 for name in names.values())

@@ -8,11 +8,12 @@ import pytest
 
 from tenderspark.jobs import loading
 from tenderspark.operators.lookups import Lookups
-from tenderspark.operators.validation import Rule
+from tenderspark.operators.validation import TOO_LARGE, Rule
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.landing import check_landed_files
 from tests import odd_rows
 from tests.building import NOW, json_documents, json_files, landed_file, landed_notice, lookups, table, values
+from tests.comparing import as_dicts, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,6 +31,50 @@ def test_import_stages_records_whole_and_quarantines_broken_files(spark, output)
     assert {path.name for path in Path(output).rglob("status=*")} == {"status=valid", "status=invalid", "status=failed"}
 
 
+def test_records_are_staged_as_written_and_files_fail_only_if_malformed(spark, output):
+    written = ['{ "notice_type":4.0, "vat": 1e400, "x":"a\\"],[\\u00e9"}', '"{}"', "null", "[[], {}]"]
+    deep = "[" * 100 + "]" * 100
+    malformed = [b"[1,]", b"[,1]", b"[1 2]", b"[1]]", b"[1] x", b"[{]}]", b"[{'a':1}]", b"[NaN]", b"[{1}]", b"]", b"{}"]
+    files = inbox(f" [{' , '.join(written)}]\n".encode(), f"[{deep}]".encode(), b"[ ]", *malformed)
+    staged = values(loading.import_landing(files, output), "file_id", "position", "json_text")
+    assert [text for _, _, text in staged] == [*written, deep, *[None] * len(malformed)]
+
+
+def test_a_record_too_large_to_parse_fails_no_other(output):
+    files = inbox([landed_notice(notice_text="x" * 21_000_000), landed_notice()])
+    staged = loading.import_landing(files, output)
+    assert values(staged, "position", "status", "errors", "length(json_text) > 21e6") == [
+        (1, "invalid", TOO_LARGE, True),
+        (2, "valid", "", False),
+    ]
+
+
+def test_a_folder_gives_what_the_same_inbox_rows_give(tmp_path, output):
+    good = json.dumps([landed_notice()]).encode()
+    contents = {"a.json": good, "empty.json": b"", "_b.json": good, "_late/c d.json": b"[", "day=1/e.json": good}
+    for name, content in {**contents, ".draft": good}.items():
+        (tmp_path / "landed" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "landed" / name).write_bytes(content)
+    rows = table("inbox_files", *(landed_file(n, contents[name], Path(name).name) for n, name in enumerate(contents)))
+    from_folder, from_rows = (
+        values(loading.import_landing(files, f"{output}/{n}"), "file_name", "status", "json_text", "content")
+        for n, files in enumerate([str(tmp_path / "landed"), rows])
+    )
+    assert from_folder == from_rows and len(from_rows) == len(contents)
+
+
+def test_dumps_streamed_from_a_folder_equal_those_of_inbox_rows(tables, tmp_path, output):
+    (tmp_path / "dumps").mkdir()
+    for n, file in enumerate(sorted(tables.inbox("csv").collect())):
+        (tmp_path / "dumps" / f"{n or '_first'}.csv").write_bytes(file.content)
+    results = []
+    for n, files in enumerate([str(tmp_path / "dumps"), tables.inbox("csv")]):
+        notices = loading.load_bulk_csv(files, tables.lookups, f"{output}/{n}", NOW).drop("file_id", "identifier")
+        quarantine = Journal(tables.spark, f"{output}/{n}").read_all("quarantine", loading.QUARANTINED_RECORDS)
+        results.append(as_dicts(notices) + as_dicts(quarantine.drop("file_id")))
+    assert_same_rows(*results)
+
+
 def test_import_resumes_after_a_stop_without_loss_or_repeats(spark, output, stopped_before_commit):
     loading.import_landing(inbox([landed_notice()]), output)
     both = inbox([landed_notice()], [landed_notice(), landed_notice()])
@@ -89,8 +134,8 @@ def test_csv_notices_are_written_fifty_to_a_file_and_pass_the_import(spark, outp
 def test_a_stopped_bulletin_load_leaves_no_notice_twice(spark, output, stopped_before_commit):
     files = inbox(odd_rows.BULLETIN, [])
     with stopped_before_commit():
-        loading.load_bulletins(files, output, datetime(2024, 5, 20))
-    loading.load_bulletins(files, output, NOW)
+        loading.load_bulletins(files, lookups(), output, datetime(2024, 5, 20))
+    loading.load_bulletins(files, lookups(), output, NOW)
     award, tender = json_documents(f"{output}/files")
     assert (award["related_tender_id"], award["currency"], award["main_language"]) == ("9", "BRL", "PT")
     assert tender["performance_country"] == [{"performance_country": "BR"}]

@@ -7,8 +7,10 @@ from tenderspark.operators.amounts import normalize_amounts
 from tenderspark.operators.classify import list_countries
 from tenderspark.operators.cpv import map_cpv
 from tenderspark.operators.profiles import with_profile
+from tenderspark.plans import crawling, document_tables, normalizing
 from tenderspark.sources.pages import labelled_fields
 from tests.building import evaluate, frame, lookups, profiles, table, values
+from tests.comparing import as_dicts, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,10 +31,13 @@ def test_the_earliest_rule_wins_wherever_its_key_occurs():
     assert evaluate(rule, expected) == expected
 
 
-def test_rule_lists_beyond_their_bound_are_refused_rather_than_cut(monkeypatch):
-    monkeypatch.setattr(lookups_module, "MAX_INLINE_ENTRIES", 1)
-    with pytest.raises(ValueError, match="entries"):
-        lookups(method={"a": "1", "b": "2"}).first_rule("method", "text")
+@pytest.mark.parametrize(
+    "query", [normalizing.normalize_source_rows, crawling.extract_labelled_fields, document_tables.document_lots]
+)
+def test_lists_too_long_for_a_literal_give_the_same_rows(tables, monkeypatch, query):
+    expected = as_dicts(query(tables.spark, tables.folder))
+    monkeypatch.setattr(lookups_module, "LITERAL_BYTES", 0)
+    assert_same_rows(as_dicts(query(tables.spark, tables.folder)), expected)
 
 
 def test_magnitude_words_scale_amounts():

@@ -1,6 +1,7 @@
 """Every ready-made query against an independent statement of its result, on tables with odd rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -40,6 +41,7 @@ STATED_IN_SQL = [
     crawling.filter_recent_rows,
     exports.export_json_feed,
     exports.export_xml_incremental,
+    exports.feed_delivery_cycle,
     exports.feed_legacy_values,
     exports.validate_feed_and_unpublish,
     landing.deliver_files,
@@ -52,6 +54,7 @@ STATED_IN_SQL = [
     monitoring.health_digest,
     monitoring.region_schedule,
     monitoring.run_status,
+    monitoring.source_field_quality,
     monitoring.source_report,
     normalizing.apply_source_defaults,
     normalizing.assign_budgets,
@@ -60,6 +63,7 @@ STATED_IN_SQL = [
     normalizing.convert_hijri_dates,
     normalizing.derive_deadlines,
     normalizing.derive_urls,
+    normalizing.enrich_notice_cpvs,
     normalizing.explode_countries,
     normalizing.extract_contacts,
     normalizing.extract_cpv_codes,
@@ -83,6 +87,7 @@ STATED_IN_SQL = [
     store.link_awards_to_tenders,
     store.notice_chains,
     store.notice_code_lists,
+    store.translate_stored_notices,
 ]
 
 STATED_IN_PYTHON = [
@@ -135,7 +140,9 @@ def test_query_equals_its_brute_force_version(query, rows, tables):
     assert_same_rows(rows, PLAIN_VERSIONS[query.__name__](tables.folder))
 
 
-@pytest.mark.parametrize("query", [landing.shred_landed_notices, landing.merge_landed_notices])
+@pytest.mark.parametrize(
+    "query", [landing.shred_landed_notices, landing.merge_landed_notices, landing.maintain_notice_store]
+)
 def test_stored_notices_equal_their_sql_and_have_unique_ids(query, rows, tables):
     assert_same_rows(rows, stated(query.__name__, tables), open_columns=["posting_id"])
     assert len({row["posting_id"] for row in rows} - {None}) == len(rows)
@@ -183,3 +190,30 @@ def test_division_model_beats_the_commonest_label_on_held_out_notices(rows, tabl
     assert {row["predicted"] for row in rows} <= trained.keys()
     assert all(row["posting_id"] % 5 == 0 for row in held_out)
     assert (sum(row["predicted"] == row["label"] for row in held_out) - commonest) / len(held_out) > 0.4
+
+
+@pytest.mark.parametrize("query", [landing.sources_to_feed])
+def test_every_valid_notice_of_the_raw_sources_reaches_a_feed_file_once(rows, tables):
+    def is_valid(notice: dict) -> bool:
+        has_good_codes = all(re.fullmatch("[0-9]{8}", code) for code in notice.get("cpv_codes") or ())
+        return notice["local_title"] and notice["publish_date"] and notice["notice_type"] in range(17) and has_good_codes
+
+    def loaded(*names: str) -> list[dict]:
+        return [notice for name in names for notice in PLAIN_VERSIONS[name](tables.folder) if is_valid(notice)]
+
+    def place(notice: dict) -> tuple:
+        return landed[notice["file_id"]], *(notice.get(key) for key in ("file_id", "list_name", "position", "record_no"))
+
+    landed = {file["file_id"]: file["modified"] for file in read(tables.folder, "inbox_files")}
+    kept = [("portal", each["page_id"], each) for each in stated("capture_portal_notices", tables) if is_valid(each)]
+    files = {"xml": ("eforms_notices", "legacy_xml_notices"), "csv": ["load_bulk_csv"], "bulletin": ["load_bulletins"]}
+    for origin, names in files.items():
+        notices = sorted(loaded(*names), key=place)
+        last = {(each["notice_type"], each["notice_no"] or place(each)): each for each in notices}
+        kept += [(origin, each["file_id"], each) for each in last.values()]
+    expected = Counter((origin, input_id, each["notice_no"], each["local_title"]) for origin, input_id, each in kept)
+    assert Counter((row["origin"], row["input_id"], row["notice_no"], row["localTitle"]) for row in rows) == expected
+    assert {row["origin"] for row in rows} == {"portal", *files}
+    assert len({row["identifier"] for row in rows}) == len(rows)
+    assert all(row["title"] and row["htmlBody"].strip() for row in rows)
+    assert any(row["title"] != row["localTitle"] for row in rows)

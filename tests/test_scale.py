@@ -104,6 +104,15 @@ def test_nothing_is_broadcast_beyond_its_size_check(tables, set_conf, monkeypatc
         assert "Broadcast" not in plan_of(query(tables.spark, tables.folder), capsys)
 
 
+def test_few_but_long_keys_are_not_broadcast(spark, set_conf, monkeypatch, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_BYTES", 10_000)
+    for length, is_broadcast in ((10, True), (10_000, False)):
+        keys = spark.range(3).selectExpr(f"repeat(string(id), {length}) AS title")
+        assert ("Broadcast" in plan_of(joins.keep_keys(keys, keys), capsys)) == is_broadcast
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark):
     parents = [(n, n - 1) for n in range(1, 40)] + [(n, 100) for n in range(101, 150)]
     roots = find_roots(frame("node bigint, parent bigint", parents))

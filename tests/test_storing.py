@@ -1,6 +1,7 @@
 """The notice store: shredding, merging, publishable copies and typed dumps."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from tenderspark.operators.shredding import gather_tables
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.landing import check_landed_files, valid_notices
 from tenderspark.sources.typed_dump import as_text_type, count_unfit_values, read_dump
-from tests.building import NOW, frame, landed_file, landed_notice, notice_tables, stored_notice, table, values
+from tests.building import NOW, frame, landed_file, landed_notice, notice_tables, store_of, stored_notice, table, values
 from tests.comparing import as_dicts, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -61,6 +62,42 @@ def test_merging_never_undoes_newer_data(spark, output, stopped_before_commit):
     assert_same_rows(as_dicts(again), (row | {"action": "kept"} for row in as_dicts(current)))
 
 
+def test_an_upsert_replaces_children_and_given_columns_in_one_step(spark, output, stopped_before_commit):
+    store = store_of(
+        output,
+        tender=[stored_notice(1, notice_type=4, is_published=False, currency="EUR", vat=5.0, performance_state=["A"])],
+        customer_details=[{"address_id": 9, "posting_id": 1}],
+        lot_details=[{"lot_id": "old", "posting_id": 1}, {"lot_id": "other", "posting_id": 2}],
+        award_details=[{"id": "x", "lot_id": "old"}, {"id": "y", "lot_id": "other", "posting_id": 1}],
+    )
+    lots = [{"lot_title": str(n), "award_details": [{"bidder_name": str(n)}]} for n in range(11)]
+    record = landed_notice(vat=None, is_published=True, lot_details=lots, cpvs=[{"cpv_code": "03000000"}])
+    files = table("inbox_files", landed_file(1, [record], modified=NOW + timedelta(hours=1)))
+    with stopped_before_commit("store"):
+        storing.maintain_store(files, store)
+    assert values(store.refreshed().read("lot_details"), "lot_id") == ["old", "other"]
+
+    updated = storing.maintain_store(files, store)
+    tables = updated.notices
+    columns = ("posting_id", "is_published", "notice_title", "currency", "vat", "performance_state", "cpvs.cpv_code")
+    assert values(tables.tender, *columns) == [(1, False, None, "EUR", None, ["A"], ["03000000"])]
+    won = tables.lot_details.join(tables.award_details, "lot_id")
+    assert [row[1:] for row in values(won, "lot_id", "lot_title", "bidder_name")] == [
+        *((str(n), str(n)) for n in range(11)),
+        (None, None),
+    ]
+    assert (tables.customer_details.count(), tables.award_details.count()) == (0, 12)
+    with pytest.raises(RuntimeError, match="another job"):
+        store.change()
+
+    # Staged records that are made unreadable for the test: a later run must not need them.
+    for staged in Path(output).rglob("status=*/*.parquet"):
+        staged.write_bytes(b"unreadable")
+    another = table("inbox_files", landed_file(2, [record | {"notice_no": "N"}]))
+    later = storing.maintain_store(files.union(another), updated)
+    assert values(later.read("tender"), "notice_no", "is_published") == [(None, False), ("N", True)]
+
+
 def small_store():
     criteria = [{"tender_criteria_weight": weight} for weight in (0, None, 5)]
     withdrawn = stored_notice(2, completed_steps="Deleted", local_title=None)

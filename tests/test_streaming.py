@@ -2,7 +2,9 @@
 
 import json
 import os
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,11 +14,21 @@ from tenderspark.jobs.loading import imported_records
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.exported import read_xml_documents
 from tenderspark.streaming.batches import commit_once
-from tenderspark.streaming.dedup import RECENT_NOTICES, passed_notices, stream_dedup
+from tenderspark.streaming.dedup import RECENT_NOTICES, holding_batches, passed_notices, stream_dedup
 from tenderspark.streaming.export import stream_export, stream_export_xml
 from tenderspark.streaming.ingest import stream_ingest
 from tenderspark.streaming.status import current_status, stream_status
-from tests.building import NOW, json_documents, landed_notice, notice_tables, profiles, stored_notice, table, values
+from tests.building import (
+    NOW,
+    files_below,
+    json_documents,
+    landed_notice,
+    notice_tables,
+    profiles,
+    stored_notice,
+    table,
+    values,
+)
 
 
 @pytest.fixture
@@ -45,10 +57,18 @@ def test_landed_files_are_imported_once_however_late(spark, tmp_path, output):
     # A cut-off file that is years old, made up for the test.
     (landed / "b.json").write_text("[")
     os.utime(landed / "b.json", (10**9, 10**9))
+    (landed / "_c.json").write_text("[1]")
+    (landed / "d.json").touch()
     for _ in range(2):
         stream_ingest(str(landed), output).awaitTermination()
     outcome = values(imported_records(spark, output), "file_name", "status")
-    assert outcome == [("a.json", "invalid"), ("a.json", "valid"), ("b.json", "failed")]
+    assert outcome == [
+        ("_c.json", "invalid"),
+        ("a.json", "invalid"),
+        ("a.json", "valid"),
+        ("b.json", "failed"),
+        ("d.json", "failed"),
+    ]
 
 
 def test_dedup_forgets_old_sightings_but_still_catches_their_repeats(spark, output, deliver):
@@ -61,7 +81,27 @@ def test_dedup_forgets_old_sightings_but_still_catches_their_repeats(spark, outp
     for rows in deliveries:
         stream_dedup(deliver("listing_rows", *rows), output, horizon=7 * day).awaitTermination()
     assert values(passed_notices(spark, output), "row_id", "notice_no") == [(1, "A"), (3, "B"), (6, "")]
-    assert values(Journal(spark, output).read_latest("recent", RECENT_NOTICES), "notice_no") == ["B"]
+    journal = Journal(spark, output)
+    recent = journal.read_batches("recent", RECENT_NOTICES, holding_batches(journal))
+    assert values(recent, "crawled_at") == [NOW + 30 * day, NOW + 31 * day]
+
+
+def test_dedup_opens_few_folders_however_many_batches_there_were(spark, tmp_path, output, monkeypatch):
+    opened, read_batches = [], Journal.read_batches
+
+    def counting(journal, name, schema, batches):
+        opened.append(len(batches))
+        return read_batches(journal, name, schema, batches)
+
+    for n in range(9):
+        rows = [(10 * n + step, n, "xx_a", NOW + timedelta(days=30 * n), str(n // step)) for step in (1, 3)]
+        table("listing_rows", *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(schemas.LISTING_ROWS).option("maxFilesPerTrigger", 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(Journal, "read_batches", counting)
+        stream_dedup(stream.parquet(str(tmp_path / "rows")), output).awaitTermination()
+    assert (Journal(spark, output).last_number(), max(opened)) == (9, 3)
+    assert values(passed_notices(spark, output), "notice_no") == [str(n) for n in range(9)]
 
 
 def test_changes_are_exported_and_logged_once_across_a_failure(spark, output, deliver, stopped_before_commit):
@@ -71,7 +111,10 @@ def test_changes_are_exported_and_logged_once_across_a_failure(spark, output, de
 
     with stopped_before_commit():
         run(stored_notice(1, update_date=None))
+    published = files_below(f"{output}/files")
+    time.sleep(1)
     run(stored_notice(2), stored_notice(3, is_published=False))
+    assert published.items() < files_below(f"{output}/files").items() and len(files_below(f"{output}/files")) == 2
     assert [document["identifier"] for document in json_documents(f"{output}/files")] == ["1", "2"]
     assert values(Journal(spark, output).read_all("export_log", FEED_LOG), "posting_id") == [1, 2]
 
@@ -93,3 +136,12 @@ def test_late_lines_change_their_day_and_no_line_counts_twice(spark, output, del
         run((2, "earlier,1 Finished processing."))
     start = "first,1 INFO: Scraping from or greater than: x"
     assert run((1, start), (3, "Message:")) == [(4, "Error", "first", "later")]
+
+
+def test_only_the_days_of_new_lines_are_rewritten(spark, output, deliver):
+    today, yesterday = NOW.date(), NOW.date() - timedelta(days=1)
+    for lines in ([(1, "xx_a", yesterday, ""), (2, "xx_a", today, "")], [(3, "xx_b", today, "")]):
+        stream_status(deliver("log_lines", *lines), output).awaitTermination()
+    assert [len(list(day.glob("batch=*"))) for day in sorted(Path(output).glob("status/log_date=*"))] == [1, 2]
+    statuses = values(current_status(spark, output), "log_date", "script_name", "lines")
+    assert statuses == [(yesterday, "xx_a", 1), (today, "xx_a", 1), (today, "xx_b", 1)]
