@@ -47,11 +47,12 @@ def landing_to_delivery(files: Files, profiles: DataFrame, folder: str) -> DataF
 
     tables = chain.store.notices
     children = {"lots": tables.lot_details, "awards": tables.award_details}
+    per_file = chain.documents().groupBy("script_name", "path").count()
     totals = _add_up(
         "script_name",
         chain.record_counts().where("status = 'valid'").select("script_name", "records"),
         tables.tender.selectExpr("script_name", "1 AS notices"),
-        chain.documents().groupBy("script_name", "path").count().selectExpr("script_name", "count documents", "1 files"),
+        per_file.selectExpr("script_name", "count AS documents", "1 AS files"),
         count_children(tables.tender.where(IS_DELIVERABLE), children).select("script_name", *children),
     )
     tier = delivery_tier("script_name").alias("tier")

@@ -16,7 +16,7 @@ LOT_ORIGINS = schemas.record((schemas.STRING, "lot_id attachment_id"), (schemas.
 
 
 def new_document_lots(tables: NoticeTables, links: DataFrame, lots: DataFrame) -> DataFrame:
-    """The ``lots`` of each linked ``(attachment_id, doc_id)`` as lots of that attachment's notice, unless already stored.
+    """The ``lots`` of each linked ``(attachment_id, doc_id)`` that the attachment's notice does not have yet.
 
     A lot's id follows from its attachment and number. It is the same on every run, and sorts after ordinary ids.
     """

@@ -32,7 +32,8 @@ def field_quality(tables: NoticeTables, lines: DataFrame) -> DataFrame:
             f" max(IF(filled[{place}], crawled_at, NULL)) AS last_filled)"
             for place, column in enumerate(rows.columns)
         )
-        totals = flagged.groupBy("script_name").agg(F.expr("count(filled) total_rows"), F.expr(f"array({fields}) fields"))
+        per_source = flagged.groupBy("script_name")
+        totals = per_source.agg(F.count("filled").alias("total_rows"), F.expr(f"array({fields})").alias("fields"))
         return totals.selectExpr("script_name", f"'{name}' AS table_name", "total_rows", "inline(fields)")
 
     failed = F.explode(F.array_distinct(F.regexp_extract_all("line_text", F.lit(FAILED_FIELD)))).alias("field_name")

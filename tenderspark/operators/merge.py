@@ -17,9 +17,7 @@ MERGED_FIELDS = schemas.pick(schemas.NOTICE, *schemas.TENDER.names)
 UPDATED_COLUMNS = ("local_title", "publish_date", "update_date")
 
 
-def newer_than_stored(
-    tender: DataFrame, landed: DataFrame, identity: Sequence[str] = NOTICE_IDENTITY, order: Sequence[str] = RECORD_ORIGIN
-) -> DataFrame:
+def newer_than_stored(tender: DataFrame, landed: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last landed record of each notice, unless the store has changed since it landed.
 
     Its ``stored_id`` is that of the newest stored notice of its identity, and its lists are as ``tender`` keeps them.
@@ -39,7 +37,7 @@ def merge_notices(tender: DataFrame, landed: DataFrame) -> DataFrame:
     A record updates the newest stored notice of its identity only if it landed after that notice last
     changed. Late and repeated files therefore never undo newer data.
     """
-    changes = newer_than_stored(tender, landed)
+    changes = newer_than_stored(tender, landed, NOTICE_IDENTITY, RECORD_ORIGIN)
     inserted = with_new_ids(changes.where("stored_id IS NULL"), ["file_id", "position"], "posting_id", taken=tender)
     updates = changes.where("stored_id IS NOT NULL").select(
         F.col("stored_id").alias("posting_id"), F.struct(*UPDATED_COLUMNS).alias("_new")

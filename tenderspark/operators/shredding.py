@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderspark import schemas
+from tenderspark.operators.ids import with_new_ids
 from tenderspark.operators.nesting import nest_children
 from tenderspark.sources.tables import NoticeTables
 
@@ -16,7 +17,6 @@ LOT_LISTS = ["award_details", "lot_cpvs", "lot_criteria"]
 # How each kind of child derives its id from its parent's id and its place, so that ids are stable.
 LOT_ID = "format_string('%d-%06d', posting_id, {place})"
 CHILD_IDS = {
-    "customer_details": {"address_id": "xxhash64(posting_id, ord)"},
     "attachments": {"id": "format_string('%d-%06d', posting_id, ord)"},
     "lot_details": {"lot_id": LOT_ID.format(place="ord")},
     "award_details": {"id": "format_string('%s-%06d', lot_id, ord)"},
@@ -46,11 +46,12 @@ def shred_notices(notices: DataFrame) -> dict[str, DataFrame]:
     lots = notices.selectExpr("posting_id", "posexplode(lot_details) AS (place, lot)").selectExpr(
         "posting_id", LOT_ID.format(place="place + 1") + " AS lot_id", *(f"lot.{name}" for name in LOT_LISTS)
     )
-    return {
+    tables = {
         "tender": notices.drop(*NOTICE_LISTS),
         **{name: _child_table(notices, name, ["posting_id"]) for name in NOTICE_LISTS},
         **{name: _child_table(lots, name, ["posting_id", "lot_id"]) for name in LOT_LISTS},
     }
+    return tables | {"customer_details": with_new_ids(tables["customer_details"], ["posting_id", "ord"], "address_id")}
 
 
 def _child_table(parents: DataFrame, table: str, links: list[str]) -> DataFrame:

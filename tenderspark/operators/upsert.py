@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark import schemas
-from tenderspark.functions.identity import NOTICE_IDENTITY, fingerprint
+from tenderspark.functions.identity import fingerprint
 from tenderspark.operators.ids import with_new_ids
 from tenderspark.operators.joins import broadcast_if_few
 from tenderspark.operators.merge import newer_than_stored
@@ -19,9 +19,7 @@ KEPT_COLUMNS = ("posting_id", "is_published")
 REPLACED_COLUMNS = ("notice_title", "update_date")
 
 
-def find_changes(
-    tender: DataFrame, landed: DataFrame, identity: Sequence[str] = NOTICE_IDENTITY, order: Sequence[str] = RECORD_ORIGIN
-) -> DataFrame:
+def find_changes(tender: DataFrame, landed: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The landed notices that change the store, each under the ``posting_id`` that it updates or under a new one."""
     changes = newer_than_stored(tender, landed, identity, order)
     inserted = with_new_ids(changes.where("stored_id IS NULL"), ["file_id", "position"], "posting_id", taken=tender)
@@ -29,7 +27,7 @@ def find_changes(
 
 
 def as_tables(changes: DataFrame, last_address_id: int) -> NoticeTables:
-    """Changed notices as published rows of the five tables. Children get new ids that sort in the order of their lists."""
+    """Changed notices as published rows of the five tables. Children get new ids that sort in list order."""
     # The id of a child starts with a digest of its notice and version, so no stored row or orphan can share it.
     notices = changes.withColumn("version", F.left(fingerprint("posting_id", *RECORD_ORIGIN), F.lit(32)))
 

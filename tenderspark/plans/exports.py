@@ -74,7 +74,7 @@ def validate_feed_and_unpublish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_delivery_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of three successive feed runs, read back from the valid and invalid files, and what became of it."""
+    """Each document of three feed runs, read back from the valid and invalid files, and what became of it."""
     store, output = Tables(spark, folder, scratch_folder(spark, "store")), scratch_folder(spark, "feed-cycle")
     for run_time in RUN_TIMES:
         store = feed_cycle.run_feed_cycle(store, output, run_time)
@@ -83,12 +83,13 @@ def feed_delivery_cycle(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.reverse(F.split("path", "/"))
     split = read_json_documents(spark, f"{output}/runs", fields).where(steps[2] != "files")
     run_no = F.array_position(F.lit([f"{time:{feed_cycle.RUN_NAME}}" for time in RUN_TIMES]), steps[3]).cast("int")
-    records = split.withColumn("run_no", run_no).selectExpr("*", "document json_text", "try_parse_json(document) record")
+    parsed = {"run_no": run_no, "json_text": F.col("document"), "record": F.try_parse_json("document")}
     delivered = read_json_documents(spark, f"{output}/feed", fields).select(
         "identifier", "country", F.array_join(F.slice(F.split("path", "/"), -5, 4), "/").alias("feed_folder")
     )
     flags = store.read("tender").selectExpr("string(posting_id) AS identifier", "is_published")
-    outcomes = join_per_key(validate_records(records, FEED_RULES), delivered, ["identifier", "country"])
+    checked = validate_records(split.withColumns(parsed), FEED_RULES)
+    outcomes = join_per_key(checked, delivered, ["identifier", "country"])
     return outcomes.join(flags, "identifier").selectExpr(
         *("identifier", "country", "sourceName", "run_no", "file_no", "errors"),
         "IF(status = 'invalid', status, nvl2(feed_folder, 'delivered', 'withheld')) AS status",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.dates import time_literal
 from tenderspark.jobs import chain, delivering, loading, storing
-from tenderspark.operators.conform import union_sources
 from tenderspark.operators.nesting import count_children, nest_children
 from tenderspark.operators.projection import spread
 from tenderspark.operators.shredding import LOT_LISTS, NOTICE_LISTS
@@ -95,7 +94,8 @@ def sources_to_feed(spark: SparkSession, folder: str) -> DataFrame:
     stored = stages.store.read("tender").select("posting_id", "notice_no").join(stages.changes(), "posting_id")
     texts = "language localTitle title publicationDate submissionDeadline country htmlBody".split()
     fields = ", ".join(["documentType int", *(f"{name} string" for name in ("identifier", "sourceName", *texts))])
-    documents = union_sources(*(read_json_documents(spark, f"{output}/{tree}", fields) for tree in ("feed", "withheld")))
+    delivered, withheld = (read_json_documents(spark, f"{output}/{tree}", fields) for tree in ("feed", "withheld"))
+    documents = delivered.union(withheld)
     return documents.join(stored, F.expr("CAST(identifier AS BIGINT) = posting_id")).select(
         "identifier", "provenance.origin", "provenance.input_id", "sourceName", "notice_no", "documentType", *texts
     )

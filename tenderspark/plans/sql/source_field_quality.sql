@@ -7,7 +7,8 @@ WITH records AS (
 ), cells AS (
     SELECT table_name, posting_id, cell.key AS field_name,
            CASE json_type(cell.value) WHEN 'VARCHAR' THEN trim(cell.value->>'$', $space) <> ''
-                WHEN 'ARRAY' THEN json_array_length(cell.value) > 0 ELSE json_type(cell.value) <> 'NULL' END AS is_filled
+                WHEN 'ARRAY' THEN json_array_length(cell.value) > 0
+                ELSE json_type(cell.value) <> 'NULL' END AS is_filled
     FROM (SELECT table_name, posting_id, unnest(map_entries(record::MAP(VARCHAR, JSON))) AS cell FROM records)
 ), counted AS (
     SELECT script_name, table_name, field_name, count(*) AS total, count(*) FILTER (is_filled) AS filled,
@@ -19,7 +20,8 @@ WITH records AS (
 SELECT script_name, table_name, field_name, coalesce(total, 0) AS total_rows, coalesce(filled, 0) AS filled_rows,
        filled / total AS fill_rate, last_filled,
        (SELECT count(*) FROM failures l
-        WHERE l.script_name = s.script_name AND contains(line_text, 'Exception in ' || f.field_name || ':')) AS logged_errors
+        WHERE l.script_name = s.script_name
+          AND contains(line_text, 'Exception in ' || f.field_name || ':')) AS logged_errors
 FROM (SELECT DISTINCT script_name FROM tender WHERE script_name IS NOT NULL) s
 CROSS JOIN (SELECT DISTINCT table_name, field_name FROM cells) f
 LEFT JOIN counted USING (script_name, table_name, field_name)

@@ -55,7 +55,8 @@ def test_an_uploaded_translation_fills_what_the_first_run_missed(output):
 
 
 def test_document_lots_replace_a_stand_in_and_are_added_once(output):
-    grid = [["Item", "full wording", " Long Description", "Contract Period"], ["Gauze", "a", "b", "1 year"], ["Tape", "c"]]
+    header = ["Item", "full wording", " Long Description", "Contract Period"]
+    grid = [header, ["Gauze", "a", "b", "1 year"], ["Tape", "c"]]
     cells = [(7, 1, row, col, text) for row, texts in enumerate(grid, 1) for col, text in enumerate(texts, 1)]
     store = store_of(
         output,

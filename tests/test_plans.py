@@ -195,14 +195,14 @@ def test_division_model_beats_the_commonest_label_on_held_out_notices(rows, tabl
 @pytest.mark.parametrize("query", [landing.sources_to_feed])
 def test_every_valid_notice_of_the_raw_sources_reaches_a_feed_file_once(rows, tables):
     def is_valid(notice: dict) -> bool:
-        has_good_codes = all(re.fullmatch("[0-9]{8}", code) for code in notice.get("cpv_codes") or ())
-        return notice["local_title"] and notice["publish_date"] and notice["notice_type"] in range(17) and has_good_codes
+        codes_fit = all(re.fullmatch("[0-9]{8}", code) for code in notice.get("cpv_codes") or ())
+        return notice["local_title"] and notice["publish_date"] and notice["notice_type"] in range(17) and codes_fit
 
     def loaded(*names: str) -> list[dict]:
         return [notice for name in names for notice in PLAIN_VERSIONS[name](tables.folder) if is_valid(notice)]
 
     def place(notice: dict) -> tuple:
-        return landed[notice["file_id"]], *(notice.get(key) for key in ("file_id", "list_name", "position", "record_no"))
+        return landed[notice["file_id"]], *map(notice.get, ("file_id", "list_name", "position", "record_no"))
 
     landed = {file["file_id"]: file["modified"] for file in read(tables.folder, "inbox_files")}
     kept = [("portal", each["page_id"], each) for each in stated("capture_portal_notices", tables) if is_valid(each)]
