@@ -14,7 +14,7 @@ from tenderspark.storage import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what is null, short, repetitive or unlike the documents labelled as good. Without those, only the rules apply."""
+    """Drop what is null, short, repetitive or unlike the documents labelled as good, if there are any."""
     weights = quality.fit_weights(trusted_documents(docs, read_table(spark, folder, "labels")), docs)
     return quality.drop_low_quality(docs, weights)
 

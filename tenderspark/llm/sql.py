@@ -35,7 +35,9 @@ FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN duplicates USING (doc_id)
 """
 
 LISTED_URL_RULES = """
-WITH entries(domain, prefix) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
+WITH entries(domain, prefix) AS (
+    VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+),
 parts AS (
     SELECT
         page_id,

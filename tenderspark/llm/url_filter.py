@@ -55,7 +55,7 @@ def _part(url: Column, group: int) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words of host, path and query, marked with their place. The top-level domain is too broad to count."""
+    """The distinct words of host, path and query, marked with their place, without the top-level domain."""
 
     def marked(place: str, text: Column) -> Column:
         words = F.regexp_extract_all(F.lower(text), F.lit(URL_WORD), 0)

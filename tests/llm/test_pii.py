@@ -78,7 +78,8 @@ def test_names_keep_gender_script_and_coreference(spark):
 
 def test_collisions_are_settled_in_a_crowded_format(spark):
     values = {".".join(str(number)) for number in range(1111, 4000)}
-    rows = spark.createDataFrame([("ipv4", value, None) for value in values], "kind string, value string, gender string")
+    schema = "kind string, value string, gender string"
+    rows = spark.createDataFrame([("ipv4", value, None) for value in values], schema)
     settled = {row.value: row.surrogate for row in pii.assign_surrogates(rows, KEY).collect()}
     assert set(settled) == values and len(set(settled.values()) - values) == len(values)
 

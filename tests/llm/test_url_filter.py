@@ -45,7 +45,8 @@ def listed(spark, *entries):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    return spark.createDataFrame([*labelled_urls(0, 3000), (None, BLOCK), ("http://a.b/", None)], "url string, verdict string")
+    rows = [*labelled_urls(0, 3000), (None, BLOCK), ("http://a.b/", None)]
+    return spark.createDataFrame(rows, "url string, verdict string")
 
 
 @pytest.fixture(scope="module")
