@@ -94,4 +94,5 @@ def from_latin_1_to_windows_1252(text: Column) -> Column:
     """Correct a text in windows-1252 that was read as Latin-1. The two differ in only 32 places."""
     differing = bytes(range(0x80, 0xA0))
     corrected = F.translate(text, differing.decode("latin-1"), differing.decode("cp1252", errors="replace"))
-    return F.when(text.rlike(r"[\x80-\x9F]"), corrected).otherwise(text)
+    # Translating is slow, and in UTF-8 all those places start with the same byte.
+    return F.when(F.contains(text.cast("binary"), F.lit(b"\xc2")), corrected).otherwise(text)
