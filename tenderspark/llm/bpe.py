@@ -7,9 +7,9 @@ The ids are those of the tiktoken library, and a long piece does not take quadra
 """
 
 import base64
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, partial
-from heapq import heappop, heappush
 from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import TypeVar
@@ -22,21 +22,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tenderspark.llm.batches import byte_slices
+from tenderspark.llm.merges import ID_TYPE, Merger, join_tokens
 from tenderspark.llm.sharing import share
 
 # The split pattern of GPT-2. It never looks behind, and at most two characters past the end of a match.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # So text that is appended can change only this many pieces at the end.
 OPEN_PIECES = 2
+# The same for the standard library's faster engine, which has no Unicode classes.
+ASCII_SPLIT_PATTERN = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+""", re.A)
 
 LEAF_CHARS = 2048
 LEAF_TOKENS = 2048
 SHORT_PIECE = 32
-REMEMBERED_PIECES = 400_000
-ID_TYPE = np.dtype("<i4")
+REMEMBERED_PIECES = 300_000
 
 Piece = bytes | str
-Merge = Callable[[bytes], list[bytes]]
 Whole = TypeVar("Whole", bound=Sequence)
 Result = TypeVar("Result")
 
@@ -51,31 +53,26 @@ def reduce_tree(
     return join(reduce_tree(whole[:middle], leaf_size, leaf, join), reduce_tree(whole[middle:], leaf_size, leaf, join))
 
 
-class Codec(dict):
+class Codec:
     """Encodes and decodes by a table of ranks.
 
-    As a mapping it gives the packed ids of a short piece, and remembers them. A long piece may still
-    grow with every join, so it stays text until the root is reached, and then gets a tree of its own.
+    In the tree, a piece is its packed ids if it has been met before. Otherwise it stays text until
+    the root is reached, because a join may still change it. The new short pieces of many texts are
+    then merged together, and each long one in a tree of its own.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = LEAF_CHARS, short_piece: int = SHORT_PIECE):
-        self.ranks = dict(ranks)
+        self.merger = Merger(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.leaf_chars, self.short_piece = leaf_chars, short_piece
         self.too_new = _letters_unknown_to_tiktoken()
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> Piece:
-        if len(piece) > self.short_piece:
-            return piece
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        return self.setdefault(piece, self._encode_piece(piece, self._merge))
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = reduce_tree(text, self.leaf_chars, self._encode_leaf, self._join_pieces)
-        # Windows grow far only in periodic text, and there they repeat.
-        packed = [each if type(each) is bytes else self._encode_piece(each, cache(self._merge)) for each in pieces]
-        return np.frombuffer(b"".join(packed), ID_TYPE)
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        encodings = [reduce_tree(text, self.leaf_chars, self._encode_leaf, self._join_pieces) for text in texts]
+        new = self._encode_pieces({piece for piece in set().union(*encodings) if type(piece) is str})
+        return [np.frombuffer(b"".join(map(new.get, pieces, pieces)), ID_TYPE) for pieces in encodings]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens. An id that the table lacks raises ``KeyError``."""
@@ -85,11 +82,17 @@ class Codec(dict):
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def _encode_leaf(self, text: str) -> list[Piece]:
-        if text.isascii() or self.too_new.isdisjoint(text):
-            return list(map(self.__getitem__, SPLIT_PATTERN.findall(text)))
+        pieces = self._split(text)
+        return list(map(self.known.get, pieces, pieces))
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii():
+            return ASCII_SPLIT_PATTERN.findall(text)
+        if self.too_new.isdisjoint(text):
+            return SPLIT_PATTERN.findall(text)
         as_symbols = "".join("?" if character in self.too_new else character for character in text)
         bounds = accumulate(map(len, SPLIT_PATTERN.findall(as_symbols)), initial=0)
-        return [self[text[start:end]] for start, end in pairwise(bounds)]
+        return [text[start:end] for start, end in pairwise(bounds)]
 
     def _text_of(self, piece: Piece) -> str:
         return self._decode_leaf(np.frombuffer(piece, ID_TYPE)).decode() if type(piece) is bytes else piece
@@ -106,48 +109,24 @@ class Codec(dict):
                 return left[:-OPEN_PIECES] + window + right[width:]
             width *= 2
 
-    def _encode_piece(self, piece: str, merge: Merge) -> bytes:
-        body = piece.encode()
-        join = partial(_join_tokens, merge)
-        tokens = [body] if body in self.ranks else reduce_tree(body, self.short_piece, merge, join)
-        return np.array([self.ranks[token] for token in tokens], ID_TYPE).tobytes()
-
-    def _merge(self, body: bytes) -> list[bytes]:
-        """Plain BPE: keep merging the two neighbours of the lowest rank, the leftmost on a tie."""
-        # For the token at each start: where it ends, which is zero once it is absorbed, and where the one before starts.
-        ends, previous, offers = list(range(1, len(body) + 1)), list(range(-1, len(body))), []
-
-        def offer(start: int, end: int) -> None:
-            if (rank := self.ranks.get(body[start:end])) is not None:
-                heappush(offers, (rank, start, end))
-
-        for start in range(len(body) - 1):
-            offer(start, start + 2)
-        while offers:
-            _, start, end = heappop(offers)
-            if start < (middle := ends[start]) < end and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                if start:
-                    offer(previous[start], end)
-                if end < len(body):
-                    offer(start, ends[end])
-        return [body[start:end] for start, end in enumerate(ends) if end]
-
-
-def _join_tokens(merge: Merge, left: list[bytes], right: list[bytes]) -> list[bytes]:
-    """Once the window keeps its outermost tokens, every two neighbours stem from one valid encoding.
-
-    That suffices: the first merge across two tokens would also happen if those two stood alone.
-    """
-    back = ahead = 2
-    while True:
-        window = merge(b"".join(left[-back:] + right[:ahead]))
-        if back < len(left) and window[0] != left[-back]:
-            back *= 2
-        elif ahead < len(right) and window[-1] != right[ahead - 1]:
-            ahead *= 2
-        else:
-            return left[:-back] + window + right[ahead:]
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """The packed ids of each piece. One that is a token itself is not merged at all."""
+        ranks, short, encoded = self.merger.ranks, {}, {}
+        for piece, body in zip(pieces, map(str.encode, pieces)):
+            if body in ranks:
+                encoded[piece] = np.array(ranks[body], ID_TYPE).tobytes()
+            elif len(body) <= self.short_piece:
+                short[piece] = body
+            else:
+                # Windows grow far only in periodic text, and there they repeat.
+                merge = cache(self.merger.merge)
+                tokens = reduce_tree(body, self.short_piece, merge, partial(join_tokens, merge))
+                encoded[piece] = np.array([ranks[token] for token in tokens], ID_TYPE).tobytes()
+        encoded.update(zip(short, self.merger.merge_many(list(short.values()))))
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        self.known.update(item for item in encoded.items() if len(item[0]) <= self.short_piece)
+        return encoded
 
 
 def _letters_unknown_to_tiktoken() -> frozenset[str]:
@@ -175,9 +154,12 @@ def encode(text: Column, codec: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return pa.array([codec.value.encode(each.as_py() or "") for each in texts], pa.list_(pa.int32()))
+        slices = byte_slices([pa.record_batch({"text": texts.fill_null("")})], "text")
+        encoded = [ids for part in slices for ids in codec.value.encode(part["text"].to_pylist())]
+        return pa.array(encoded, pa.list_(pa.int32()))
 
-    return bpe_encode(F.make_valid_utf8(text))
+    # Otherwise the optimiser copies the call into every expression that uses the ids.
+    return bpe_encode.asNondeterministic()(F.make_valid_utf8(text))
 
 
 def decode(ids: Column, codec: Broadcast) -> Column:

@@ -28,14 +28,14 @@ def library(ranks):
 @pytest.fixture(scope="module")
 def deep_trees(ranks):
     """Leaves so small that nearly everything is decided by joins."""
-    return [bpe.Codec(ranks, leaf_chars=size, short_piece=size) for size in (1, 7)]
+    return [bpe.Codec(ranks, leaf_chars=size, short_piece=size) for size in (1, 7, 20)]
 
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=40).map("".join))
 def test_any_tree_gives_the_librarys_ids_and_decodes_back(library, deep_trees, text):
     for codec in deep_trees:
-        ids = codec.encode(text)
+        (ids,) = codec.encode([text])
         assert ids.tolist() == library.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
 
@@ -43,7 +43,7 @@ def test_any_tree_gives_the_librarys_ids_and_decodes_back(library, deep_trees, t
 @pytest.mark.parametrize("alphabet", ["a", "ab", "etaoin", "0123456789", " ", "-=", "的一是"])
 def test_one_long_piece(library, deep_trees, alphabet):
     text = "".join(random.Random(0).choices(alphabet, k=1501))
-    assert deep_trees[1].encode(text).tolist() == library.encode_ordinary(text)
+    assert deep_trees[1].encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
 def test_query_equals_the_library(spark, corpus_folder, library):
@@ -56,7 +56,9 @@ def test_query_equals_the_library(spark, corpus_folder, library):
         }
         for doc_id, text in stored_texts(corpus_folder).items()
     ]
-    assert_same_rows(as_dicts(queries.bpe_round_trip(spark, corpus_folder)), expected)
+    result = queries.bpe_round_trip(spark, corpus_folder)
+    assert_same_rows(as_dicts(result), expected)
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("bpe_encode") == 1
 
 
 def test_odd_rows_and_no_rows_round_trip(spark, odd_docs, no_docs):
