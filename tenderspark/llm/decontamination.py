@@ -8,7 +8,6 @@ Texts are compared as caseless words, without punctuation. Tasks learn which n-g
 a bit set of fixed size, so the benchmark itself is never broadcast and may be of any size.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +17,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tenderspark.functions.arrays import or_empty
 from tenderspark.llm import documents
@@ -26,10 +24,12 @@ from tenderspark.llm.batches import byte_slices, repeat_each
 from tenderspark.operators.joins import broadcast_if_few, join_per_key
 from tenderspark.storage import materialize
 
-# Chinese and Japanese are written without spaces, so each of their characters counts as a word.
-UNSPACED = "぀-ヿ㐀-鿿"
-WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
-MIXER = 0x2545F4914F6CDD1D
+# What each character is. Chinese and Japanese are written without spaces, so each of theirs is a word by itself.
+SEPARATOR, LETTER, WHOLE_WORD = 0, 1, 2
+CHARACTER_KINDS = np.array([chr(code).isalnum() for code in range(0x20001)], np.uint8)
+CHARACTER_KINDS[0x3040:0xA000] *= WHOLE_WORD
+CHARACTER_KINDS[0x20000] = WHOLE_WORD
+LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0x2545F4914F6CDD1D
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 ALIGNMENT = pa.struct(
@@ -131,9 +131,8 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
     in_items = ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("in_items"))
 
     of_item = Window.partitionBy("item")
-    ahead, behind = (
-        of_item.orderBy("offset").rowsBetween(*frame) for frame in ((0, matching.stretch - 1), (1 - matching.stretch, 0))
-    )
+    ahead = of_item.orderBy("offset").rowsBetween(0, matching.stretch - 1)
+    behind = of_item.orderBy("offset").rowsBetween(1 - matching.stretch, 0)
     return (
         join_per_key(join_per_key(ngrams, in_items, ["ngram"]), in_corpus, ["ngram"])
         .fillna({"in_corpus": 0})
@@ -156,14 +155,19 @@ def _bit_set(ngrams: DataFrame, matching: Matching) -> Broadcast:
 
 
 def _hash_words(text: str) -> np.ndarray:
-    words = map(str.encode, WORD.findall(text.casefold()))
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64).view(np.int64)
+    """A polynomial hash of each word: its characters weighted by their place in the text, then shifted to its start."""
+    codes = np.frombuffer(f" {text.casefold()}".encode("utf-32-le"), np.uint32)
+    kinds = CHARACTER_KINDS.take(codes, mode="clip")
+    starts = np.flatnonzero((kinds[1:] == WHOLE_WORD) | (kinds[1:] == LETTER) & (kinds[:-1] != LETTER)) + 1
+    powers, inverses = (np.full(len(codes), pow(LETTER_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    hashes = np.add.reduceat(codes * (kinds != SEPARATOR) * powers, starts) * inverses[starts - 1]
+    return (hashes ^ (hashes >> 32)).view(np.int64)
 
 
 def _hash_ngrams(words: np.ndarray, size: int) -> np.ndarray:
     hashes = words
     for shift in range(1, size):
-        hashes = hashes[:-1] * MIXER + words[shift:]
+        hashes = hashes[:-1] * WORD_BASE + words[shift:]
     return hashes
 
 
