@@ -13,7 +13,8 @@ WHITE_SPACE = " \t\r\n\u00a0"
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
+    # Spark's nullif would add a projection of the whole row, and inside a lambda compute the text twice.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def trimmed(text: ColumnOrName) -> Column:

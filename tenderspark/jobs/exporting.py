@@ -24,7 +24,6 @@ from tenderspark.sinks.journal import Batch, Journal
 from tenderspark.sources.exported import read_batch_files
 from tenderspark.sources.json_files import read_json_records
 from tenderspark.sources.tables import NoticeTables
-from tenderspark.storage import cached
 
 FEED_LOG = schemas.record(
     (schemas.STRING, "id script_name"), (schemas.BIGINT, "posting_id"), (schemas.TIMESTAMP, "created_time")
@@ -45,9 +44,9 @@ class FeedCheck:
 
 def write_feed_batch(feed: DataFrame, batch: Batch, run_time: datetime, file_size: int = EXPORT_FILE_SIZE) -> None:
     """Write the feed's files, and only then a row per notice to the table ``export_log``."""
-    with cached(feed_to_json(feed)) as documents:
-        write_batches(documents, batch.file_folder("files"), DOCUMENT_ORDER, run_time, file_size)
-        batch.write("export_log", log_rows(documents, run_time))
+    documents = feed_to_json(feed)
+    write_batches(documents, batch.file_folder("files"), DOCUMENT_ORDER, run_time, file_size)
+    batch.write("export_log", log_rows(documents, run_time))
 
 
 def log_rows(exported: DataFrame, run_time: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import ColumnOrName, struct_of
-from tenderspark.operators.joins import stored_bytes
+from tenderspark.operators.joins import broadcast_if_few, stored_bytes
 
 # Spark does not cut files into splits below this size, however costly their rows are to process.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -29,6 +29,14 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a non-null key. Of a large input, only the keys and the few copies are shuffled."""
+    if stored_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES:
+        return spread(rows, key).dropDuplicates([key])
+    repeated = broadcast_if_few(rows.groupBy(key).count().where("count > 1").select(key))
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def explode_numbered(rows: DataFrame, keys: Sequence[str], entries: ColumnOrName, name: str) -> DataFrame:
     """One row per entry of a list: the keys, the entry's ``position`` counted from 1, and the entry as ``name``."""
     # For an inner explode the optimiser adds a filter on the list, which would compute it twice more.

@@ -72,7 +72,7 @@ def deliver_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each notice file with the folders that it was delivered to."""
     tables = Tables(spark, folder)
     deliveries = delivering.deliver_files(tables.inbox("notices"), tables.profiles, scratch_folder(spark, "delivery"))
-    return deliveries.drop("landed_on", "file_name")
+    return deliveries.drop("landed_on", "file_name", "is_delivered")
 
 
 def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tenderspark import schemas
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.profiles import source_profiles, with_profile
-from tenderspark.operators.projection import spread
+from tenderspark.operators.projection import drop_copies
 from tenderspark.sinks.journal import Batch, Journal
 
 
@@ -80,7 +80,7 @@ class Tables:
 
     def listing(self) -> DataFrame:
         """The scraped rows, each once."""
-        return spread(self.read("listing_rows"), "row_id").dropDuplicates(["row_id"])
+        return drop_copies(self.read("listing_rows"), "row_id")
 
     def profiled_listing(self) -> DataFrame:
         """The scraped rows, each once and with the profile of its source."""

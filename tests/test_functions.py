@@ -20,6 +20,7 @@ from tenderspark.functions.variants import parse_whole_json
 from tenderspark.operators.cpv import codes_in
 from tenderspark.operators.fields import MarkerRule
 from tenderspark.sinks.files import safe_name
+from tenderspark.sources.xml_files import plain_text
 from tests.building import evaluate, frame, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -160,6 +161,10 @@ def test_long_texts_are_read_to_their_end():
     check(contacts.email_address("text"), {"a" * 300_000 + " b@c.example": "b@c.example"})
 
 
+def test_paragraphs_of_an_xml_element_become_lines():
+    check(plain_text("text"), {"<P>Salt</P> <P>and <FT>grit</FT></P>": "Salt\nand grit", " A <B> Ltd": "A <B> Ltd"})
+
+
 def test_identity():
     check(portal_of("text"), {"FR_Site_ca_old": "fr_site", "fr": "fr", None: None})
     pairs = frame("a string, b string", [("x", None), (None, "x"), ("x", "None"), ("xN", "one"), ("x", "")])

@@ -113,6 +113,14 @@ def test_few_but_long_keys_are_not_broadcast(spark, set_conf, monkeypatch, capsy
         assert ("Broadcast" in plan_of(joins.keep_keys(keys, keys), capsys)) == is_broadcast
 
 
+def test_a_large_input_loses_its_copies_without_shuffling_the_other_rows(tables, monkeypatch, capsys):
+    expected = values(tables.listing(), "row_id", "title")
+    assert len(expected) < tables.read("listing_rows").count()
+    monkeypatch.setattr("tenderspark.operators.projection.SMALLEST_SPLIT_BYTES", 0)
+    assert values(tables.listing(), "row_id", "title") == expected
+    assert "LeftAnti" in plan_of(tables.listing(), capsys)
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark):
     parents = [(n, n - 1) for n in range(1, 40)] + [(n, 100) for n in range(101, 150)]
     roots = find_roots(frame("node bigint, parent bigint", parents))
