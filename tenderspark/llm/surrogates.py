@@ -35,16 +35,16 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
     draw = _keyed_random(key, kind, value, attempt)
     if attempt >= LAST_ATTEMPT:
         return f"[{kind}-{draw.getrandbits(96):024x}]"
-    padding = ("ba" * LAST_ATTEMPT)[: max(0, attempt + 1 - ATTEMPTS_IN_SHAPE)]
+    padding = value[0] * max(0, attempt + 1 - ATTEMPTS_IN_SHAPE)
     match kind:
         case "name" if value in NAME_LISTS:
             return _next_listed_name(key, value)
         case "name":
-            return _invented_name(padding, value, gender, draw)
+            return _invented_name(padding + value, gender, draw)
         case "email":
             mailbox, domain = value.split("@")
             site, top_level = domain.rsplit(".", 1)
-            return f"{_reshape(mailbox + padding, draw)}@{_reshape(site, _keyed_random(key, domain))}.{top_level}"
+            return f"{_reshape(padding + mailbox, draw)}@{_reshape(site, _keyed_random(key, domain))}.{top_level}"
         case "ipv4":
             ranges = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
             return ".".join(str(draw.randint(*(1, 254) if padding else ranges[len(part)])) for part in value.split("."))
@@ -84,11 +84,11 @@ def _next_listed_name(key: bytes, name: str) -> str:
     return names[(names.index(name) + 1) % len(names)]
 
 
-def _invented_name(padding: str, name: str, gender: str | None, draw: random.Random) -> str:
+def _invented_name(name: str, gender: str | None, draw: random.Random) -> str:
     script = _script(name[0])
     own_ending = next((ending for ending in GENDERED_ENDINGS if name[2:].endswith(ending)), "")
     ending = own_ending or GIVEN_ENDINGS.get((gender, script), "")
-    stem = (name[:2] * LAST_ATTEMPT)[: len(padding)] + name[: max(1, len(name) - len(ending))]
+    stem = name[: max(1, len(name) - len(ending))]
     while (invented := _reshape(stem, draw) + ending) in NAME_LISTS:
         continue
     return invented
