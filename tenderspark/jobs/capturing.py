@@ -13,12 +13,13 @@ from tenderspark.operators import capture
 from tenderspark.operators.audit import select_backfill
 from tenderspark.operators.cells import concat_table_pages
 from tenderspark.operators.cpv import enrich_cpvs, unmapped_categories
-from tenderspark.operators.crawl_runs import with_identity
+from tenderspark.operators.crawl_runs import add_identifier, with_identity
 from tenderspark.operators.dates import PUBLISH_DATE, normalize_dates
 from tenderspark.operators.lookups import Lookups
-from tenderspark.operators.normalize import Step, normalize_source
+from tenderspark.operators.normalize import Step, normalize_source, scraped_text
 from tenderspark.operators.profiles import with_profile
 from tenderspark.operators.projection import spread
+from tenderspark.operators.translate import translate_columns
 from tenderspark.sinks.batches import write_notice_files
 from tenderspark.sinks.files import Framing, write_files
 from tenderspark.sinks.journal import Journal
@@ -33,6 +34,7 @@ AUDIT_FIELDS = (
     "script_name notice_no notice_type local_title publish_date notice_deadline notice_url crawled_at main_language"
 ).split()
 RECOVERED_FIELDS = "script_name notice_no local_title notice_url publish_date notice_type crawled_at".split()
+FEED_FIELDS = ("identifier", "main_language", "notice_title", "notice_text")
 
 
 def listed_rows(pages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -105,9 +107,11 @@ def backfill_notices(
 ) -> DataFrame:
     """Write the scraped rows of notices that an audit found missing as notice files, however old they are."""
     wanted = with_identity(with_profile(select_backfill(rows, missing), profiles))
-    recovered = normalize_dates(wanted, lookups, PUBLISH_DATE).withColumn("local_title", cleaned("title"))
+    texts = {"local_title": cleaned("title"), "notice_text": scraped_text()}
+    dated = normalize_dates(add_identifier(wanted), lookups, PUBLISH_DATE).select("*", "profile.main_language")
+    recovered = translate_columns(dated.withColumns(texts), lookups, {"notice_title": "local_title"})
     with Journal(rows.sparkSession, folder).new_batch() as batch:
-        notices = batch.write("notices", recovered.select("row_id", *RECOVERED_FIELDS))
+        notices = batch.write("notices", recovered.select("row_id", *RECOVERED_FIELDS, *FEED_FIELDS))
         write_notice_files(notices, batch.file_folder("files"), ["row_id"], run_time)
     return notices
 

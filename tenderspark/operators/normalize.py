@@ -50,6 +50,11 @@ def normalize_source(rows: DataFrame, lookups: Lookups, extra_steps: Mapping[str
     return union_sources(notices.where(~source.isin(*extra_steps)), *adjusted)
 
 
+def scraped_text() -> Column:
+    """The body of a notice that is known only from a scraped row: its title and texts, one to a line."""
+    return F.concat_ws("\n", "title", *(name for name in schemas.LISTING_ROWS.names if name.endswith("_text")))
+
+
 def _read_fields(rows: DataFrame, lookups: Lookups) -> DataFrame:
     return (
         rows.transform(classify.list_countries, lookups)
@@ -95,6 +100,7 @@ def _nest(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "field_errors": dates.unreadable_fields(CHECKED_FIELDS),
+            "notice_text": scraped_text(),
             "tender_is_canceled": F.col("is_canceled"),
             "document_opening_time": F.col("opening_date").cast("date"),
             "document_type_description": cleaned("type_text"),

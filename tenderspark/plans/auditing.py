@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderspark import schemas
-from tenderspark.jobs.capturing import backfill_notices
+from tenderspark.jobs.capturing import FEED_FIELDS, backfill_notices
 from tenderspark.jobs.loading import import_audit
 from tenderspark.operators import audit
 from tenderspark.plans import RUN_TIME
@@ -37,7 +37,7 @@ def backfill_missing_notices(spark: SparkSession, folder: str) -> DataFrame:
     missing = find_missing_notices(spark, folder)
     output = scratch_folder(spark, "backfill")
     recovered = backfill_notices(tables.listing(), missing, tables.profiles, tables.lookups, output, RUN_TIME)
-    return recovered.drop("notice_type", "crawled_at")
+    return recovered.drop("notice_type", "crawled_at", *FEED_FIELDS)
 
 
 def portal_reconciliation(spark: SparkSession, folder: str, since: date = AUDITED_SINCE) -> DataFrame:

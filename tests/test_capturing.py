@@ -73,12 +73,13 @@ def test_normalising_takes_an_extra_step_for_one_source_and_keeps_field_errors(o
 
 
 def test_backfill_writes_the_missing_notices(output):
-    row = {"run_id": 1, "crawled_at": NOW, "script_name": "xx_a", "published_text": "1/1/2020"}
+    row = {"run_id": 1, "crawled_at": NOW, "script_name": "xx_a", "title": "Salt", "published_text": "1/1/2020"}
     rows = table("listing_rows", row | {"row_id": 1, "notice_no": " N1 "}, row | {"row_id": 2, "notice_no": "N2"})
     missing = frame("portal string, notice_no string", [("xx_a", "N1"), ("xx_a", "N1"), ("xx_b", "N2")])
     capturing.backfill_notices(rows, missing, profiles(xx_a=PROFILE), lookups(), output, NOW)
     (notice,) = json_documents(f"{output}/files")
     assert (notice["notice_no"], notice["publish_date"]) == ("N1", "2020/01/01 00:00:00")
+    assert (notice["notice_title"], notice["notice_text"], len(notice["identifier"])) == ("Salt", "Salt\n1/1/2020", 64)
 
 
 def test_document_tables_survive_the_csv_file(output):

@@ -11,6 +11,7 @@ from tenderspark.jobs import loading, monitoring
 from tenderspark.operators.audit import find_missing_notices
 from tenderspark.sinks.journal import Journal
 from tenderspark.sources.json_files import AUDIT_ROWS
+from tenderspark.sources.tables import NoticeTables
 from tests.building import NOW, frame, landed_file, landed_notice, lookups, stored_notice, table, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -77,3 +78,14 @@ def test_the_command_line_imports_a_folder(spark, tmp_path, output, monkeypatch)
     monkeypatch.setattr("tenderspark.__main__.build_session", lambda: spark)
     main(["import-notices", "--tables", str(tmp_path), "--files", str(landed), "--output", output])
     assert values(loading.imported_records(spark, output), "file_name", "status") == [("a.json", "valid")]
+
+
+def test_a_merge_on_the_command_line_reaches_the_next_job(spark, tmp_path, monkeypatch):
+    for name in NoticeTables.names():
+        (tmp_path / f"{name}.parquet").mkdir()
+    table("inbox_files", landed_file(1, [landed_notice()])).write.parquet(f"{tmp_path}/inbox_files.parquet")
+    monkeypatch.setattr("tenderspark.__main__.build_session", lambda: spark)
+    for job in ("merge", "export-xml"):
+        main([job, "--tables", str(tmp_path)])
+    (exported,) = (tmp_path / "output" / "export_xml").rglob("*.xml")
+    assert exported.read_text().count("<Notice>") == 1
