@@ -1,7 +1,7 @@
 """Replacing personal data with realistic surrogates, consistently over a whole corpus.
 
 Tasks find the mentions. Spark reduces them to distinct entities, settles one surrogate for each in
-rounds of collision checks, and joins the surrogates back. The mentions pass through the shared
+passes of collision checks, and joins the surrogates back. The mentions pass through the shared
 scratch folder, which therefore needs the same protection as the corpus.
 """
 
@@ -61,20 +61,20 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``(kind, value, surrogate)`` for distinct entities ``(kind, value, gender)``, without any collision.
 
     A proposal fails if it is a real value, was settled before, or is also made for a smaller value.
-    Those that fail try again, so every round is far smaller than the one before.
+    Those that fail try again, so every pass proposes far fewer than the one before.
     """
     is_listed_name = (F.col("kind") == "name") & F.col("value").isin(*NAME_LISTS)
     taken = entities.where(~is_listed_name).selectExpr("kind", "value AS surrogate")
-    pending, rounds = entities, []
+    pending, granted = entities, []
     for attempt in count():
         proposals = pending.select("kind", "value", "gender", _proposal(key, attempt).alias("surrogate"))
         claims = proposals.unionByName(taken, allowMissingColumns=True)
         first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("value")))
         judged = materialize(claims.withColumn("granted", first_claim == 1).where("value IS NOT NULL"))
-        rounds.append(judged.where("granted").select("kind", "value", "surrogate"))
-        taken, pending = taken.union(rounds[-1].drop("value")), judged.where("NOT granted")
+        granted.append(judged.where("granted").select("kind", "value", "surrogate"))
+        taken, pending = taken.union(granted[-1].drop("value")), judged.where("NOT granted")
         if pending.isEmpty():
-            return reduce(DataFrame.union, rounds)
+            return reduce(DataFrame.union, granted)
 
 
 def _proposal(key: bytes, attempt: int) -> Column:
