@@ -1,7 +1,8 @@
 """Counting tokens with a tokenizer's own library, in Arrow functions that return nothing but lengths.
 
 A tokenizer needs many times the memory of its input. So long texts are cut where the count cannot
-change, and the segments of all texts are encoded in batches of about equal bytes.
+change, and the segments of all texts are encoded in batches of about equal bytes. The same
+boundaries part a batch into words, of which the tokenizer sees only those that are new to the worker.
 """
 
 import json
@@ -20,7 +21,8 @@ from tenderspark.llm import documents
 from tenderspark.llm.sharing import share
 
 SEGMENT_CHARS = 8192
-BATCH_BYTES = 128 * 1024
+BATCH_BYTES = 256 * 1024
+REMEMBERED_CHARS = 6_000_000
 
 # Byte-level splitting always starts a piece at white space after text, and at punctuation after a letter or digit.
 BYTE_LEVEL_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])(?=[,.;:!?+/、。，])")
@@ -63,6 +65,24 @@ class SentencePieceTokenizer:
         return list(map(len, self.processor.encode(texts, num_threads=1)))
 
 
+class Remembering:
+    """Counts like a tokenizer, but has it encode only the words whose length is not known yet."""
+
+    def __init__(self, tokenizer: JsonTokenizer | SentencePieceTokenizer):
+        self.tokenizer, self.boundary = tokenizer, tokenizer.boundary
+        self.known: dict[str, int] = {}
+        self.known_chars = 0
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        if self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars = {}, 0
+        words = [self.boundary.split(text) if self.boundary else [text] for text in texts]
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self.tokenizer.lengths(new)))
+        self.known_chars += sum(map(len, new))
+        return [sum(map(self.known.__getitem__, of_text)) for of_text in words]
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, segment_chars: int = SEGMENT_CHARS, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -73,7 +93,7 @@ def count_tokens(
     Executors need no access to the tokenizer's file.
     """
     load = SentencePieceTokenizer if tokenizer_path.endswith(".model") else JsonTokenizer
-    shared = share(docs.sparkSession, load(tokenizer_path))
+    shared = share(docs.sparkSession, Remembering(load(tokenizer_path)))
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
