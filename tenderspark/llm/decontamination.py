@@ -31,6 +31,8 @@ CHARACTER_KINDS[0x3040:0xA000] *= WHOLE_WORD
 CHARACTER_KINDS[0x20000] = WHOLE_WORD
 LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0x2545F4914F6CDD1D
 
+Sizes = tuple[int, ...]
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 ALIGNMENT = pa.struct(
     [("score", pa.float64()), ("item_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32())]
@@ -45,8 +47,9 @@ class Matching:
     of a longer one, would get. The default accepts half an item, or a third of its words replaced.
     Items under ``min_item_words`` are too short to tell a copy from chance, and match nothing.
 
-    An n-gram is a seed if the corpus has it at most ``rare_count`` times, or if it is the rarest of
-    ``stretch`` consecutive ones. So an item is still found when it has leaked a million times.
+    At each word of an item, the seed is the shortest n-gram of the ``seed_sizes`` that the corpus has
+    at most ``rare_count`` times, so short seeds give a bounded number of candidates in any corpus.
+    Failing that it is the longest, so an item is still found when it has leaked a million times.
     N-grams in over ``template_items`` different items are their template, and seed only an item
     that has nothing more particular.
     """
@@ -54,9 +57,8 @@ class Matching:
     min_score: float = 0.5
     full_words: int = 100
     min_item_words: int = 8
-    seed_words: int = 3
+    seed_sizes: Sizes = (3, 4, 6)
     rare_count: int = 100
-    stretch: int = 3
     template_items: int = 10
     filter_bits: int = 2**26
 
@@ -81,7 +83,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     seeds = materialize(_rare_seeds(items, docs, matching))
     texts = documents.keyed_texts(docs)
     hits = texts.mapInArrow(
-        partial(_locate_ngrams, wanted=_bit_set(seeds, matching), size=matching.seed_words),
+        partial(_locate_ngrams, wanted=_bit_set(seeds, matching), sizes=matching.seed_sizes),
         f"key {texts.schema['key'].dataType.simpleString()}, ngram long, position long",
     )
     candidates = materialize(
@@ -104,14 +106,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each different item, with the hashes of its ``words`` and ``ngrams``."""
+    """Each different item, with the hashes of its ``words`` and, for each seed size, of its ``ngrams``."""
 
-    @F.arrow_udf("struct<words: array<long>, ngrams: array<long>>")
+    @F.arrow_udf("struct<words: array<long>, ngrams: array<array<long>>>")
     def hashed(item_texts: pa.Array) -> pa.Array:
-        words = [_hash_words(text) for text in item_texts.to_pylist()]
-        columns = words, [_hash_ngrams(each, matching.seed_words) for each in words]
-        arrays = [pa.array(column, pa.list_(pa.int64())) for column in columns]
-        return pa.StructArray.from_arrays(arrays, ["words", "ngrams"])
+        words, hashes = [_hash_words(text) for text in item_texts.to_pylist()], pa.list_(pa.int64())
+        ngrams = pa.array([list(_hash_ngrams(each, matching.seed_sizes)) for each in words], pa.list_(hashes))
+        return pa.StructArray.from_arrays([pa.array(words, hashes), ngrams], ["words", "ngrams"])
 
     return (
         benchmark.select("item_id", hashed(documents.whole_text(benchmark)).alias("hashes"))
@@ -123,25 +124,21 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
-    """``(ngram, item, offset)`` for the n-grams that :class:`Matching` calls seeds."""
-    ngrams = items.select("item", F.posexplode("ngrams").alias("offset", "ngram"))
-    count = partial(_count_ngrams, wanted=_bit_set(ngrams, matching), size=matching.seed_words)
+    """``(item, offset, ngram)`` for the n-grams that :class:`Matching` calls seeds."""
+    by_size = items.select("item", F.posexplode("ngrams").alias("size_rank", "ngrams"))
+    ngrams = by_size.select("item", "size_rank", F.posexplode("ngrams").alias("offset", "ngram"))
+    count = partial(_count_ngrams, wanted=_bit_set(ngrams, matching), sizes=matching.seed_sizes)
     counted = documents.texts(docs).mapInArrow(count, "ngram long, n long")
     in_corpus = counted.groupBy("ngram").agg(F.sum("n").alias("in_corpus"))
     in_items = ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("in_items"))
-
-    of_item = Window.partitionBy("item")
-    ahead = of_item.orderBy("offset").rowsBetween(0, matching.stretch - 1)
-    behind = of_item.orderBy("offset").rowsBetween(1 - matching.stretch, 0)
+    is_longest = F.col("size_rank") == len(matching.seed_sizes) - 1
     return (
         join_per_key(join_per_key(ngrams, in_items, ["ngram"]), in_corpus, ["ngram"])
-        .fillna({"in_corpus": 0})
-        .withColumn("fewest_items", F.min("in_items").over(of_item))
+        .withColumn("fewest_items", F.min("in_items").over(Window.partitionBy("item")))
         .where(F.col("in_items") <= F.greatest("fewest_items", F.lit(matching.template_items)))
-        .withColumn("rarest_ahead", F.min("in_corpus").over(ahead))
-        .withColumn("bar", F.greatest(F.max("rarest_ahead").over(behind), F.lit(matching.rare_count)))
-        .where("in_corpus <= bar")
-        .select("ngram", "item", "offset")
+        .where((F.zeroifnull("in_corpus") <= matching.rare_count) | is_longest)
+        .groupBy("item", "offset")
+        .agg(F.min_by("ngram", "size_rank").alias("ngram"))
     )
 
 
@@ -164,29 +161,32 @@ def _hash_words(text: str) -> np.ndarray:
     return (hashes ^ (hashes >> 32)).view(np.int64)
 
 
-def _hash_ngrams(words: np.ndarray, size: int) -> np.ndarray:
+def _hash_ngrams(words: np.ndarray, sizes: Sizes) -> Iterator[np.ndarray]:
+    """For each size from the smallest up, the hash of the n-gram at every position."""
     hashes = words
-    for shift in range(1, size):
-        hashes = hashes[:-1] * WORD_BASE + words[shift:]
-    return hashes
+    for size in range(1, max(sizes) + 1):
+        if size in sizes:
+            yield hashes
+        hashes = hashes[:-1] * WORD_BASE + words[size:]
 
 
-def _probe(text: str, bits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(text: str, bits: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text whose bit is set, and their positions."""
-    ngrams = _hash_ngrams(_hash_words(text), size)
-    positions = np.flatnonzero(bits[(ngrams >> 6) % len(bits)] >> (ngrams & 63) & 1)
-    return ngrams[positions], positions
+    by_size = list(_hash_ngrams(_hash_words(text), sizes))
+    ngrams, positions = np.concatenate(by_size), np.concatenate([np.arange(len(each)) for each in by_size])
+    hits = np.flatnonzero(bits[(ngrams >> 6) % len(bits)] >> (ngrams & 63) & 1)
+    return ngrams[hits], positions[hits]
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
     for batch in byte_slices(batches, "text"):
-        found = [_probe(text, wanted.value, size)[0] for text in batch["text"].to_pylist()]
+        found = [_probe(text, wanted.value, sizes)[0] for text in batch["text"].to_pylist()]
         yield pa.record_batch(list(np.unique(np.concatenate(found), return_counts=True)), ["ngram", "n"])
 
 
-def _locate_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
+def _locate_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
     for batch in byte_slices(batches, "text"):
-        ngrams, positions = zip(*(_probe(text, wanted.value, size) for text in batch["text"].to_pylist()))
+        ngrams, positions = zip(*(_probe(text, wanted.value, sizes) for text in batch["text"].to_pylist()))
         keys = repeat_each(batch["key"], map(len, ngrams))
         yield pa.record_batch({"key": keys, "ngram": np.concatenate(ngrams), "position": np.concatenate(positions)})
 

@@ -83,6 +83,14 @@ def test_a_much_copied_edit_is_found_and_a_shared_template_is_not(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(60, 120))
 
 
+def test_a_common_phrase_of_an_item_makes_no_document_a_candidate(spark):
+    item = prose(300, 30)
+    phrase = " ".join(item.split()[10:15])
+    docs = frame(spark, [(number, f"before {phrase} after") for number in range(20)])
+    lenient = Matching(min_score=0, rare_count=19)
+    assert decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, item)]), lenient).count() == 20
+
+
 def test_no_documents_or_no_items(spark, odd_docs, no_docs):
     assert decontamination.find_contamination(no_docs, benchmark_of(spark, [(1, prose(1, 20))])).collect() == []
     assert decontamination.drop_contaminated(odd_docs, benchmark_of(spark, [])).count() == len(odd_rows())
