@@ -38,12 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every row's token ``ids``, and whether they decode to its text. Null and empty texts have no tokens."""
     codec = bpe.load_codec(spark, tokenizer_file(BPE_RANKS))
-    text = documents.whole_text(docs)
-    encoded = docs.select("doc_id", "lang", "source", F.md5(text).alias("digest"), bpe.encode(text, codec).alias("ids"))
-    return encoded.select(
-        *("doc_id", "lang", "source", "ids"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.md5(bpe.decode(F.col("ids"), codec)) == F.col("digest")).alias("round_trips"),
+    digested = docs.withColumn("digest", F.sha2(documents.whole_text(docs), 256))
+    return bpe.encode(digested, codec, keep=("doc_id", "lang", "source", "digest")).selectExpr(
+        "doc_id", "lang", "source", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) = digest AS round_trips"
     )
 
 

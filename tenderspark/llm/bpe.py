@@ -8,7 +8,7 @@ The ids are those of the tiktoken library, and a long piece does not take quadra
 
 import base64
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -19,9 +19,11 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
+from tenderspark.llm import documents
 from tenderspark.llm.batches import byte_slices
 from tenderspark.llm.merges import ID_TYPE, Merger, join_tokens
 from tenderspark.llm.sharing import share
@@ -30,13 +32,14 @@ from tenderspark.llm.sharing import share
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # So text that is appended can change only this many pieces at the end.
 OPEN_PIECES = 2
-# The same for the standard library's faster engine, which has no Unicode classes.
+# The split pattern for the standard library's faster engine, which has no Unicode classes.
 ASCII_SPLIT_PATTERN = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+""", re.A)
 
 LEAF_CHARS = 2048
 LEAF_TOKENS = 2048
 SHORT_PIECE = 32
 REMEMBERED_PIECES = 300_000
+TEXT_BYTES_AT_ONCE = 1024 * 1024
 
 Piece = bytes | str
 Whole = TypeVar("Whole", bound=Sequence)
@@ -149,17 +152,24 @@ def load_codec(spark: SparkSession, path: str) -> Broadcast:
     return share(spark, Codec(read_ranks(path)))
 
 
-def encode(text: Column, codec: Broadcast) -> Column:
-    """The token ids of a text, without special tokens. A null or empty text has none."""
+def encode(docs: DataFrame, codec: Broadcast, keep: Sequence[str] = ("doc_id",), packed: bool = False) -> DataFrame:
+    """Per document: the columns ``keep``, its ``ids`` without special tokens, and the bytes ``decoded`` from them.
 
-    @F.arrow_udf("array<int>")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        slices = byte_slices([pa.record_batch({"text": texts.fill_null("")})], "text")
-        encoded = [ids for part in slices for ids in codec.value.encode(part["text"].to_pylist())]
-        return pa.array(encoded, pa.list_(pa.int32()))
-
-    # Otherwise the optimiser copies the call into every expression that uses the ids.
-    return bpe_encode.asNondeterministic()(F.make_valid_utf8(text))
+    Ids are a list or, if ``packed``, little-endian 32-bit integers as training shards hold them. A
+    null or empty text has none. Decoding in the same pass lets a job prove that it lost nothing.
+    """
+    rows = docs.select(F.struct(*keep).alias("kept"), documents.whole_text(docs).alias("text"))
+    ids_type = BinaryType() if packed else ArrayType(IntegerType())
+
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text", TEXT_BYTES_AT_ONCE):
+            encoded = codec.value.encode(batch["text"].to_pylist())
+            ids = pa.array([each.tobytes() for each in encoded] if packed else encoded)
+            decoded = pa.array(map(codec.value.decode, encoded), pa.binary())
+            yield pa.record_batch({"kept": batch["kept"], "ids": ids, "decoded": decoded})
+
+    schema = StructType([rows.schema["kept"]]).add("ids", ids_type).add("decoded", BinaryType())
+    return rows.mapInArrow(encode_batches, schema).select("kept.*", "ids", "decoded")
 
 
 def decode(ids: Column, codec: Broadcast) -> Column:

@@ -1,9 +1,7 @@
 """Each operator applied with its production settings to the whole tables of a folder."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,18 +90,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes decoded from them."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows], pa.string())
-
     codec = bpe.load_codec(spark, tokenizer_file(BPE_RANKS))
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), codec).alias("ids"))
-    return encoded.select(
+    return bpe.encode(read_table(spark, folder, "documents"), codec, packed=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), codec), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -58,12 +58,13 @@ def test_query_equals_the_library(spark, corpus_folder, library):
     ]
     result = queries.bpe_round_trip(spark, corpus_folder)
     assert_same_rows(as_dicts(result), expected)
-    assert result._jdf.queryExecution().optimizedPlan().toString().count("bpe_encode") == 1
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Arrow") == 1
 
 
 def test_odd_rows_and_no_rows_round_trip(spark, odd_docs, no_docs):
     codec = bpe.load_codec(spark, queries.tokenizer_file(queries.BPE_RANKS))
-    decoded = bpe.decode(bpe.encode(F.col("text"), codec), codec).cast("string")
-    assert [row[0] for row in odd_docs.select(decoded).collect()] == [text or "" for _, text in odd_rows()]
-    assert no_docs.select(decoded).collect() == []
+    stored = bpe.encode(odd_docs, codec).select("doc_id", "decoded", bpe.decode(F.col("ids"), codec))
+    assert stored.collect() == [(doc_id, *[(text or "").encode()] * 2) for doc_id, text in odd_rows()]
+    assert bpe.encode(odd_docs.where("text IS NULL"), codec).select("ids").collect() == [([],)] * 2
+    assert bpe.encode(no_docs, codec).collect() == []
     assert odd_docs.select(bpe.decode(F.lit(None).cast("array<int>"), codec)).first()[0] is None
