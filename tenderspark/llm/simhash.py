@@ -52,7 +52,7 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("key.doc_id").alias("nameless"), "key", "count"))
     kept = materialize(rows.groupBy("group").agg(first.alias("first")).select("first.key", "first.count"))
     repeated_rows = documents.only(docs, kept.where("count > 1")).dropDuplicates(["doc_id", "text"])
-    return documents.only(docs, kept.where("count = 1")).union(repeated_rows)
+    return documents.without(docs, rows.join(kept.where("count = 1"), "key", "left_anti")).union(repeated_rows)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
