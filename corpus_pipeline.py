@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderspark.llm import bpe, decontamination, documents, quality, secret_scan, simhash
+from tenderspark.llm.batches import prefer_small_batches
 from tenderspark.llm.queries import BPE_RANKS, read_table, tokenizer_file, trusted_documents
 from tenderspark.storage import materialize
 
@@ -21,11 +22,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates, even of repeated rows. Texts without words form one group."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop every row that holds a benchmark item, verbatim or edited. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
@@ -37,6 +40,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every row's token ``ids``, and whether they decode to its text. Null and empty texts have no tokens."""
+    prefer_small_batches(spark)
     codec = bpe.load_codec(spark, tokenizer_file(BPE_RANKS))
     digested = docs.withColumn("digest", F.sha2(documents.whole_text(docs), 256))
     return bpe.encode(digested, codec, keep=("doc_id", "lang", "source", "digest")).selectExpr(
