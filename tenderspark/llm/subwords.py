@@ -5,6 +5,7 @@ is the mean of its words. So a misspelling that training never saw still shares
 word that it stands for.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,12 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from tenderspark.llm.batches import byte_slices
+
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?[\\]^_`{|}~¡«»¿–—‘’“”„…"
 NGRAM_SIZES = range(4, 7)
 BUCKET_BITS = 19
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Every text is averaged with so many zero vectors, so that one doubtful word does not decide a short one.
 PADDING_WORDS = 50
+WORDS_AT_ONCE = 2**14
+ENTRIES_AT_ONCE = 2**18
 NOISE_DRAWS = 24
 MIN_ERROR = 0.05
 UNINFORMED_PRIOR = (0.99, 0.01)
@@ -49,10 +54,10 @@ class Means:
     sizes: np.ndarray
 
     def forward(self, per_member: np.ndarray) -> np.ndarray:
-        return np.bincount(self.groups, per_member[self.members], len(self.sizes)) / self.sizes
+        return _sum_over(per_member, self.members, self.groups, len(self.sizes)) / self.sizes
 
     def backward(self, per_group: np.ndarray, n_members: int) -> np.ndarray:
-        return np.bincount(self.members, (per_group / self.sizes)[self.groups], n_members)
+        return _sum_over(per_group / self.sizes, self.groups, self.members, n_members)
 
     def among(self, members: np.ndarray) -> "Means":
         """The same for values that only these sorted members have, and that are indexed by their place."""
@@ -60,6 +65,15 @@ class Means:
         return replace(self, groups=self.groups[kept], members=np.searchsorted(members, self.members[kept]))
 
 
+def _sum_over(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    """For each target, the sum of the values of its sources. Going in portions keeps the temporary arrays small."""
+    sums = np.zeros(n_targets)
+    for start in range(0, len(sources), ENTRIES_AT_ONCE):
+        portion = slice(start, start + ENTRIES_AT_ONCE)
+        np.add.at(sums, targets[portion], values[sources[portion]])
+    return sums
+
+
 @dataclass(frozen=True)
 class Bags:
     """Some texts as means of their words, and those words as means of their buckets."""
@@ -70,13 +84,14 @@ class Bags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Bags":
-        split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-        tokens = pc.utf8_trim(split.flatten(), PUNCTUATION)
-        is_word = pc.not_equal(tokens, "")
-        words = tokens.filter(is_word).dictionary_encode()
-        owners = pc.list_parent_indices(split).filter(is_word).to_numpy().astype(np.int32)
-        sizes = np.bincount(owners, minlength=len(texts)) + PADDING_WORDS
-        return cls(Means(owners, words.indices.to_numpy(), sizes), _subwords(words.dictionary.to_pylist()))
+        parts = [_split_words(part["text"]) for part in byte_slices([pa.record_batch({"text": texts})], "text")]
+        counts = np.concatenate([np.empty(0, np.int64), *(count for _, count in parts)])
+        words = pa.chunked_array([tokens for tokens, _ in parts], texts.type).dictionary_encode().combine_chunks()
+        del parts
+        pa.default_memory_pool().release_unused()
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+        of_texts = Means(owners, words.indices.to_numpy(), counts + PADDING_WORDS)
+        return cls(of_texts, _subwords(words.dictionary))
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         return self.texts.forward(self.words.forward(per_bucket))
@@ -92,22 +107,35 @@ class Bags:
         return Bags(self.texts.among(used), Means(groups, words.members, words.sizes[used]), len(buckets))
 
 
-def _subwords(words: list[str]) -> Means:
-    """Each word's buckets. Angle brackets mark where it begins and ends."""
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words of all texts, without punctuation at their ends, and how many each text has."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    tokens = pc.utf8_trim(split.flatten(), PUNCTUATION)
+    is_word = pc.not_equal(tokens, "")
+    owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
+    return tokens.filter(is_word), np.bincount(owners, minlength=len(texts))
+
+
+def _subwords(words: pa.Array) -> Means:
+    """Each word as the mean of its buckets."""
+    starts = range(0, len(words) + 1, WORDS_AT_ONCE)
+    parts = [part for start in starts for part in _hash_subwords(words.slice(start, WORDS_AT_ONCE).to_pylist(), start)]
+    owners, buckets = map(np.concatenate, zip(*parts))
+    return Means(owners, buckets, np.bincount(owners))
+
+
+def _hash_subwords(words: list[str], first_number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers with a bucket each: of whole words, then of n-grams. Angle brackets mark the ends of a word."""
+    numbers = np.arange(first_number, first_number + len(words), dtype=np.int32)
+    yield numbers, _bucket(np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64))
     characters = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), np.uint32)
-    numbers = np.arange(len(words), dtype=np.int32)
-    word_of_character = np.repeat(numbers, np.fromiter(map(len, words), np.int64) + 2)
-    owners = [numbers]
-    buckets = [_bucket(np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64))]
+    owners = np.repeat(numbers, np.fromiter(map(len, words), np.int64) + 2)
     hashes = characters.astype(np.uint64)
     for size in range(2, NGRAM_SIZES.stop):
         hashes = hashes[:-1] * MIXER + characters[size - 1 :]
         if size in NGRAM_SIZES:
-            inside = word_of_character[: len(hashes)] == word_of_character[size - 1 :]
-            owners.append(word_of_character[size - 1 :][inside])
-            buckets.append(_bucket(hashes[inside]))
-    groups = np.concatenate(owners)
-    return Means(groups, np.concatenate(buckets), np.bincount(groups))
+            inside = owners[: len(hashes)] == owners[size - 1 :]
+            yield owners[size - 1 :][inside], _bucket(hashes[inside])
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
