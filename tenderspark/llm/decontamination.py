@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents: rare n-gram seeds, then Smith-Waterman alignment.
 
-1. One pass counts how often each n-gram of the benchmark occurs in the corpus.
+1. One pass counts in how many different contexts the corpus has each n-gram of the benchmark.
 2. The rare ones become seeds. A second pass finds them, and a join pairs passages with items.
 3. Each such passage is aligned with its item word by word, which tolerates edits.
 
@@ -30,6 +30,9 @@ CHARACTER_KINDS = np.array([chr(code).isalnum() for code in range(0x20001)], np.
 CHARACTER_KINDS[0x3040:0xA000] *= WHOLE_WORD
 CHARACTER_KINDS[0x20000] = WHOLE_WORD
 LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0x2545F4914F6CDD1D
+# The words that make up an n-gram's context, counted from its first, and their factors in the context's hash.
+CONTEXT = np.arange(-3, 7)
+CONTEXT_FACTORS = np.full(len(CONTEXT), WORD_BASE).cumprod()
 
 Sizes = tuple[int, ...]
 
@@ -48,8 +51,8 @@ class Matching:
     Items under ``min_item_words`` are too short to tell a copy from chance, and match nothing.
 
     At each word of an item, the seed is the shortest n-gram of the ``seed_sizes`` that the corpus has
-    at most ``rare_count`` times, so short seeds give a bounded number of candidates in any corpus.
-    Failing that it is the longest, so an item is still found when it has leaked a million times.
+    in at most ``rare_count`` different contexts, and failing that the longest. A stock phrase has many
+    contexts. Copies of a passage share theirs, so a leak that was copied a million times is still rare.
     N-grams in over ``template_items`` different items are their template, and seed only an item
     that has nothing more particular.
     """
@@ -127,9 +130,10 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
     """``(item, offset, ngram)`` for the n-grams that :class:`Matching` calls seeds."""
     by_size = items.select("item", F.posexplode("ngrams").alias("size_rank", "ngrams"))
     ngrams = by_size.select("item", "size_rank", F.posexplode("ngrams").alias("offset", "ngram"))
-    count = partial(_count_ngrams, wanted=_bit_set(ngrams, matching), sizes=matching.seed_sizes)
-    counted = documents.texts(docs).mapInArrow(count, "ngram long, n long")
-    in_corpus = counted.groupBy("ngram").agg(F.sum("n").alias("in_corpus"))
+    find = partial(_ngram_contexts, wanted=_bit_set(ngrams, matching), sizes=matching.seed_sizes)
+    contexts = documents.texts(docs).mapInArrow(find, "ngram long, context long")
+    # The sketch lists its first few hundred values one by one, and stays small for a phrase that is everywhere.
+    in_corpus = contexts.groupBy("ngram").agg(F.hll_sketch_estimate(F.hll_sketch_agg("context")).alias("in_corpus"))
     in_items = ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("in_items"))
     is_longest = F.col("size_rank") == len(matching.seed_sizes) - 1
     return (
@@ -170,23 +174,35 @@ def _hash_ngrams(words: np.ndarray, sizes: Sizes) -> Iterator[np.ndarray]:
         hashes = hashes[:-1] * WORD_BASE + words[size:]
 
 
-def _probe(text: str, bits: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+def _probe(words: np.ndarray, bits: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text whose bit is set, and their positions."""
-    by_size = list(_hash_ngrams(_hash_words(text), sizes))
+    by_size = list(_hash_ngrams(words, sizes))
     ngrams, positions = np.concatenate(by_size), np.concatenate([np.arange(len(each)) for each in by_size])
     hits = np.flatnonzero(bits[(ngrams >> 6) % len(bits)] >> (ngrams & 63) & 1)
     return ngrams[hits], positions[hits]
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
+def _ngram_contexts(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
+    """Each wanted n-gram with a hash of its context.
+
+    Beyond the ends of a text stands its id, so a phrase that is the whole of many texts is not rare.
+    """
+
+    def in_context(doc_id: int | None, text: str) -> tuple[np.ndarray, np.ndarray]:
+        words, edge = _hash_words(text), [doc_id or 0]
+        ngrams, positions = _probe(words, wanted.value, sizes)
+        around = np.concatenate([edge, words, edge]).take(positions[:, None] + 1 + CONTEXT, mode="clip")
+        return ngrams, around @ CONTEXT_FACTORS
+
     for batch in byte_slices(batches, "text"):
-        found = [_probe(text, wanted.value, sizes)[0] for text in batch["text"].to_pylist()]
-        yield pa.record_batch(list(np.unique(np.concatenate(found), return_counts=True)), ["ngram", "n"])
+        ngrams, contexts = zip(*map(in_context, batch["doc_id"].to_pylist(), batch["text"].to_pylist()))
+        yield pa.record_batch({"ngram": np.concatenate(ngrams), "context": np.concatenate(contexts)})
 
 
 def _locate_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
     for batch in byte_slices(batches, "text"):
-        ngrams, positions = zip(*(_probe(text, wanted.value, sizes) for text in batch["text"].to_pylist()))
+        hashed = map(_hash_words, batch["text"].to_pylist())
+        ngrams, positions = zip(*(_probe(words, wanted.value, sizes) for words in hashed))
         keys = repeat_each(batch["key"], map(len, ngrams))
         yield pa.record_batch({"key": keys, "ngram": np.concatenate(ngrams), "position": np.concatenate(positions)})
 
@@ -195,12 +211,14 @@ def _align_items(text: str, items: list[dict], matching: Matching) -> list[tuple
     """The best alignment of each item that scores enough, as rows of ``ALIGNMENT``."""
     words, found = _hash_words(text), []
     for item in items:
-        best = (0, 0, 0)
+        best, full_points = (0, 0, 0), MATCH * min(len(item["words"]), matching.full_words)
         for start, end in _passages(item["origins"], len(item["words"])):
+            if most_points(item["words"], set(words[start:end].tolist())) / full_points < matching.min_score:
+                continue
             points, first, after = smith_waterman(item["words"], words[start:end])
             if points > best[0]:
                 best = (points, start + first, start + after)
-        score = min(1.0, best[0] / (MATCH * min(len(item["words"]), matching.full_words)))
+        score = min(1.0, best[0] / full_points)
         if score >= matching.min_score:
             found.append((score, item["item_id"], *best[1:]))
     return sorted(found, key=lambda match: (-match[0], match[1] is None, match[1:]))
@@ -218,6 +236,15 @@ def _passages(origins: list[int], item_words: int) -> list[list[int]]:
     return ranges
 
 
+def most_points(item: Iterable[int], passage_words: set[int]) -> int:
+    """A cheap bound on any alignment: its points if every word that the passage has were in just the right place."""
+    best = run = 0
+    for word in item:
+        run = max(0, run + (MATCH if word in passage_words else max(MISMATCH, GAP)))
+        best = max(best, run)
+    return best
+
+
 def smith_waterman(item: Iterable[int], passage: np.ndarray) -> tuple[int, int, int]:
     """The points of the best local alignment, and the range of the passage that it covers.
 

@@ -29,6 +29,7 @@ def benchmark_of(spark, items):
 def test_alignment_equals_the_cell_by_cell_recurrence(item, passage):
     points, start, end = decontamination.smith_waterman(item, np.array(passage, np.int64))
     assert points == plain_alignment(item, passage) == plain_alignment(item, passage[start:end])
+    assert points <= decontamination.most_points(item, set(passage))
 
 
 def test_query_flags_what_aligning_whole_documents_flags(spark, corpus_folder):
@@ -91,6 +92,28 @@ def test_a_common_phrase_of_an_item_makes_no_document_a_candidate(spark):
     assert decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, item)]), lenient).count() == 20
 
 
+def test_a_phrase_in_many_different_sentences_is_no_seed(spark):
+    item = prose(300, 30)
+    phrase = " ".join(item.split()[10:15])
+    docs = frame(spark, [(number, f"a b c d {number} {phrase} {number} e f g h") for number in range(20)])
+    for rare_count, kept in ((19, 20), (20, 0)):
+        lenient = Matching(min_score=0, rare_count=rare_count)
+        assert decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, item)]), lenient).count() == kept
+
+
+def test_copies_of_a_leak_hide_neither_each_other_nor_a_rare_edit(spark):
+    first, second = prose(400, 40), prose(401, 40)
+
+    def edited(item: str) -> str:
+        return " ".join("other" if place % 4 == 3 else word for place, word in enumerate(item.split()))
+
+    leaks = [edited(first)] * 150 + [second] * 150 + [edited(second)]
+    rows = [(number, f"{prose(number, 20)} {leak} {prose(number + 1000, 20)}") for number, leak in enumerate(leaks)]
+    docs = frame(spark, [*rows, (-1, prose(402, 80))])
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, first), (2, second)]))
+    assert [row.doc_id for row in kept.collect()] == [-1]
+
+
 def test_no_documents_or_no_items(spark, odd_docs, no_docs):
     assert decontamination.find_contamination(no_docs, benchmark_of(spark, [(1, prose(1, 20))])).collect() == []
     assert decontamination.drop_contaminated(odd_docs, benchmark_of(spark, [])).count() == len(odd_rows())
