@@ -28,12 +28,15 @@ TITLES = {
     **dict.fromkeys("Mr. Mr Herrn Herr Monsieur Sr. Señor господин κύριος".split(), MALE),
     **dict.fromkeys("Dr. Prof.".split(), None),
 }
+# Small words inside a name, which like initials stay as they are.
+PARTICLES = "al bin da de del della den der di dos du la le ten van von zu".split()
 
 _CAPITALS = "".join(letter for letter in map(chr, range(0x590)) if letter.isupper())
-_NAME_WORD = rf"[{_CAPITALS}][^\W\d_{_CAPITALS}]+"
+_NAME_WORD = rf"(?:Ma?c|D[eiu]|L[ae])?[{_CAPITALS}][^\W\d_{_CAPITALS}]+"
+_BETWEEN_WORDS = rf"(?: (?:{'|'.join(PARTICLES)}|[{_CAPITALS}]\.)){{0,3}}[ -](?:[ODd]['’])?"
 _CUE = "|".join(map(re.escape, [*TITLES, *(name for names in GIVEN_NAMES.values() for name in names)]))
 NAME_WORD = re.compile(rf"\b{_NAME_WORD}\b")
-PERSON = re.compile(rf"({_CUE})(?: (?:Dr|Prof)\.){{0,2}}((?:[ -]{_NAME_WORD}\b){{1,3}})")
+PERSON = re.compile(rf"({_CUE})(?: (?:Dr|Prof)\.){{0,2}}((?:{_BETWEEN_WORDS}{_NAME_WORD}\b){{1,3}})")
 EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})")
 NUMBER = re.compile(
     r"""(?=[0-9A-Fa-f+(]|[A-Z]{2}\d)(?<![\w+])(?<!\d[.-])(?:

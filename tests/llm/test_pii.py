@@ -56,6 +56,21 @@ def test_ordinary_numbers_and_words_are_left_alone():
     assert list(entities.find_mentions(text)) == []
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("John McTavish wrote, and McTavish left.", "John McTavish McTavish"),
+        ("Ask Dr. O'Kelly or Mme d’Aubry.", "Kelly Aubry"),
+        ("Mary Q. Okafor met Mr. J. R. DeLuca.", "Mary Okafor DeLuca"),
+        ("Anna van der Berg und Herr von Keller", "Anna Berg Keller"),
+        ("Carlos de la Vega y Ahmed al-Karim", "Carlos Vega Ahmed Karim"),
+        ("Anna de la casa, Peter van", ""),
+    ],
+)
+def test_surnames_are_found_behind_initials_particles_and_prefixes(text, names):
+    assert [text[mention.start : mention.end] for mention in entities.find_mentions(text)] == names.split()
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     rows = [
         (20, "Anna Keller met Mr. Okafor. Later Keller rang 843-555-7672."),
