@@ -60,6 +60,13 @@ def is_json(text: Column) -> Column:
     return let(skimmed, lambda row: F.isnull(row["malformed"]))
 
 
+def parse_large_object(text: Column, schema: str) -> Column:
+    """A JSON object as a struct, even if it is too large to become a variant. Null for any other text."""
+    # What follows the object could close one of the two wrappings early, but never both.
+    is_whole = is_json(text) & is_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(text.rlike(rf"\A{JSON_SPACE}\{{") & is_whole, F.from_json(text, schema, STRICT_BUT_UNLIMITED))
+
+
 def json_elements(value: Column) -> Column:
     """The elements of a JSON array; null for any other value."""
     return value.try_cast("array<variant>")

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark import codes
-from tenderspark.functions.arrays import count_entries, struct_of
+from tenderspark.functions.arrays import count_entries, let, struct_of
 from tenderspark.functions.dates import leading_time, midnight
 from tenderspark.functions.lots import ruled_lots
 from tenderspark.functions.numbers import machine_number
-from tenderspark.functions.text import before_any, null_if_empty, rest_of_line
-from tenderspark.operators.projection import explode_numbered
-from tenderspark.sources.json_files import parse_json_files
+from tenderspark.functions.text import before_any, null_if_empty, rest_of_line, utf8_text
+from tenderspark.functions.variants import parse_large_object, parse_whole_json
+from tenderspark.operators.projection import explode_numbered, with_computed
+from tenderspark.sources.json_files import accept_repeated_keys
 
 ITEM_LISTS = ("licitacoes", "acompanhamentos")
 ITEM_SCHEMA = """struct<
@@ -30,8 +31,26 @@ LANGUAGE, CURRENCY, COUNTRY = "PT", "BRL", "BR"
 
 
 def parse_bulletins(files: DataFrame) -> DataFrame:
-    """Add each file's ``bulletin``, which is null if the file is no JSON object."""
-    return parse_json_files(files, "bulletin", BULLETIN_SCHEMA)
+    """Add each file's ``bulletin``, which is null only if the file is no JSON object, however long its texts are."""
+
+    def parse(text: Column) -> Column:
+        return F.coalesce(parse_whole_json(text, BULLETIN_SCHEMA), _item_by_item(text))
+
+    accept_repeated_keys(files.sparkSession)
+    return with_computed(files, bulletin=let(utf8_text("content"), parse))
+
+
+def _item_by_item(text: Column) -> Column:
+    """A bulletin that is too large for a variant. Items are cut out as text first, so a bad one fails no other."""
+
+    def parse_item(item: Column) -> Column:
+        return parse_large_object(item, ITEM_SCHEMA)
+
+    def with_items(outline: Column) -> Column:
+        items = {name: F.transform(outline[name], parse_item) for name in ITEM_LISTS}
+        return F.when(F.isnotnull(outline), struct_of(boletim=outline["boletim"], **items))
+
+    return let(parse_large_object(text, BULLETIN_SCHEMA.replace(ITEM_SCHEMA, "string")), with_items)
 
 
 def flatten_bulletins(bulletins: DataFrame) -> DataFrame:

@@ -37,12 +37,6 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_json_files(files: DataFrame, name: str, data_type: str) -> DataFrame:
-    """Add the column ``name``: each file's content as ``data_type``, or null if it is not UTF-8 JSON of that kind."""
-    accept_repeated_keys(files.sparkSession)
-    return with_computed(files, **{name: variants.parse_whole_json(utf8_text("content"), data_type)})
-
-
 def with_json_elements(files: DataFrame) -> DataFrame:
     """Add ``elements``, each with its ``json_text`` as written and its ``record``. Null without a JSON array.
 

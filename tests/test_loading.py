@@ -10,6 +10,7 @@ from tenderspark.jobs import loading
 from tenderspark.operators.lookups import Lookups
 from tenderspark.operators.validation import TOO_LARGE, Rule
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.bulletins import flatten_bulletins, parse_bulletins
 from tenderspark.sources.landing import check_landed_files
 from tests import odd_rows
 from tests.building import NOW, json_documents, json_files, landed_file, landed_notice, lookups, table, values
@@ -49,6 +50,18 @@ def test_a_record_too_large_to_parse_fails_no_other(output):
     ]
 
 
+def test_a_bulletin_with_a_very_long_text_gives_the_same_notices_as_a_short_one():
+    short, long = (
+        json.dumps(odd_rows.BULLETIN | {"acompanhamentos": [{"id": 5, "observacao": "x" * size}]}).encode()
+        for size in (1, 21_000_000)
+    )
+    parsed = parse_bulletins(inbox(short, long, b"{}} x", b'{},"a":1', b"{}]}", b"{},{}", b"{'a':1}", b"[{}]", b""))
+    assert values(parsed.where("bulletin IS NOT NULL"), "file_id") == [1, 2]
+    notices = as_dicts(flatten_bulletins(parsed).drop("observacao", "notice_text"))
+    of_short, of_long = ([row | {"file_id": None} for row in notices if row["file_id"] == n] for n in (1, 2))
+    assert of_short == of_long and len(of_long) == 3
+
+
 def test_a_folder_gives_what_the_same_inbox_rows_give(tmp_path, output):
     good = json.dumps([landed_notice()]).encode()
     contents = {"a.json": good, "empty.json": b"", "_b.json": good, "_late/c d.json": b"[", "day=1/e.json": good}
