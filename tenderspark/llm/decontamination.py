@@ -11,6 +11,7 @@ a bit set of fixed size, so the benchmark itself is never broadcast and may be o
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import or_empty
 from tenderspark.llm import documents
-from tenderspark.llm.batches import byte_slices, repeat_each
+from tenderspark.llm.batches import byte_slices
 from tenderspark.operators.joins import broadcast_if_few, join_per_key
 from tenderspark.storage import materialize
 
@@ -33,6 +34,8 @@ LETTER_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0x2545F4914F6CDD1D
 # The words that make up an n-gram's context, counted from its first, and their factors in the context's hash.
 CONTEXT = np.arange(-3, 7)
 CONTEXT_FACTORS = np.full(len(CONTEXT), WORD_BASE).cumprod()
+# So much text is hashed at once: enough to spare calls, and little enough to stay in the processor's cache.
+PROBE_BYTES = 64 * 1024
 
 Sizes = tuple[int, ...]
 
@@ -156,13 +159,21 @@ def _bit_set(ngrams: DataFrame, matching: Matching) -> Broadcast:
 
 
 def _hash_words(text: str) -> np.ndarray:
-    """A polynomial hash of each word: its characters weighted by their place in the text, then shifted to its start."""
-    codes = np.frombuffer(f" {text.casefold()}".encode("utf-32-le"), np.uint32)
+    return _hash_texts([text])[0]
+
+
+def _hash_texts(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of some texts, and the bounds between the texts in that array.
+
+    The hash is a polynomial: the characters are weighted by their place, and the sum is shifted to the word's start.
+    """
+    folded = [f" {text.casefold()}" for text in texts]
+    codes = np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
     kinds = CHARACTER_KINDS.take(codes, mode="clip")
     starts = np.flatnonzero((kinds[1:] == WHOLE_WORD) | (kinds[1:] == LETTER) & (kinds[:-1] != LETTER)) + 1
     powers, inverses = (np.full(len(codes), pow(LETTER_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
     hashes = np.add.reduceat(codes * (kinds != SEPARATOR) * powers, starts) * inverses[starts - 1]
-    return (hashes ^ (hashes >> 32)).view(np.int64)
+    return (hashes ^ (hashes >> 32)).view(np.int64), np.searchsorted(starts, np.cumsum([0, *map(len, folded)]))
 
 
 def _hash_ngrams(words: np.ndarray, sizes: Sizes) -> Iterator[np.ndarray]:
@@ -174,12 +185,26 @@ def _hash_ngrams(words: np.ndarray, sizes: Sizes) -> Iterator[np.ndarray]:
         hashes = hashes[:-1] * WORD_BASE + words[size:]
 
 
-def _probe(words: np.ndarray, bits: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of a text whose bit is set, and their positions."""
-    by_size = list(_hash_ngrams(words, sizes))
-    ngrams, positions = np.concatenate(by_size), np.concatenate([np.arange(len(each)) for each in by_size])
-    hits = np.flatnonzero(bits[(ngrams >> 6) % len(bits)] >> (ngrams & 63) & 1)
-    return ngrams[hits], positions[hits]
+class _Hits(NamedTuple):
+    """N-grams, each with the row of its text and its place among the ``words`` of all texts, which ``bounds`` part."""
+
+    ngrams: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+
+
+def _probe(texts: pa.Array, bits: np.ndarray, sizes: Sizes) -> _Hits:
+    """The n-grams whose bit is set. None runs from one text into the next."""
+    words, bounds = _hash_texts(texts.to_pylist())
+    found = []
+    for size, ngrams in zip(sorted(sizes), _hash_ngrams(words, sizes)):
+        places = np.flatnonzero(bits[(ngrams >> 6) % len(bits)] >> (ngrams & 63) & 1)
+        rows = np.searchsorted(bounds, places, "right") - 1
+        inside = places + size <= bounds[rows + 1]
+        found.append((ngrams[places[inside]], rows[inside], places[inside]))
+    return _Hits(*map(np.concatenate, zip(*found)), words, bounds)
 
 
 def _ngram_contexts(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
@@ -187,24 +212,19 @@ def _ngram_contexts(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes:
 
     Beyond the ends of a text stands its id, so a phrase that is the whole of many texts is not rare.
     """
-
-    def in_context(doc_id: int | None, text: str) -> tuple[np.ndarray, np.ndarray]:
-        words, edge = _hash_words(text), [doc_id or 0]
-        ngrams, positions = _probe(words, wanted.value, sizes)
-        around = np.concatenate([edge, words, edge]).take(positions[:, None] + 1 + CONTEXT, mode="clip")
-        return ngrams, around @ CONTEXT_FACTORS
-
-    for batch in byte_slices(batches, "text"):
-        ngrams, contexts = zip(*map(in_context, batch["doc_id"].to_pylist(), batch["text"].to_pylist()))
-        yield pa.record_batch({"ngram": np.concatenate(ngrams), "context": np.concatenate(contexts)})
+    for batch in byte_slices(batches, "text", PROBE_BYTES):
+        hits = _probe(batch["text"], wanted.value, sizes)
+        rows, around = hits.rows[:, None], hits.places[:, None] + CONTEXT
+        inside = (hits.bounds[rows] <= around) & (around < hits.bounds[rows + 1])
+        words = np.where(inside, hits.words.take(around, mode="clip"), batch["doc_id"].fill_null(0).to_numpy()[rows])
+        yield pa.record_batch({"ngram": hits.ngrams, "context": words @ CONTEXT_FACTORS})
 
 
 def _locate_ngrams(batches: Iterable[pa.RecordBatch], wanted: Broadcast, sizes: Sizes) -> Iterator[pa.RecordBatch]:
-    for batch in byte_slices(batches, "text"):
-        hashed = map(_hash_words, batch["text"].to_pylist())
-        ngrams, positions = zip(*(_probe(words, wanted.value, sizes) for words in hashed))
-        keys = repeat_each(batch["key"], map(len, ngrams))
-        yield pa.record_batch({"key": keys, "ngram": np.concatenate(ngrams), "position": np.concatenate(positions)})
+    for batch in byte_slices(batches, "text", PROBE_BYTES):
+        hits = _probe(batch["text"], wanted.value, sizes)
+        positions = hits.places - hits.bounds[hits.rows]
+        yield pa.record_batch({"key": batch["key"].take(hits.rows), "ngram": hits.ngrams, "position": positions})
 
 
 def _align_items(text: str, items: list[dict], matching: Matching) -> list[tuple]:

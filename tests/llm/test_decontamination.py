@@ -114,6 +114,13 @@ def test_copies_of_a_leak_hide_neither_each_other_nor_a_rare_edit(spark):
     assert [row.doc_id for row in kept.collect()] == [-1]
 
 
+def test_no_seed_runs_from_one_document_into_the_next(spark):
+    item = prose(500, 30).split()
+    docs = frame(spark, [(start, " ".join(item[start : start + 2])) for start in range(0, 30, 2)]).coalesce(1)
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, " ".join(item))]), Matching(min_score=0))
+    assert kept.count() == 15
+
+
 def test_no_documents_or_no_items(spark, odd_docs, no_docs):
     assert decontamination.find_contamination(no_docs, benchmark_of(spark, [(1, prose(1, 20))])).collect() == []
     assert decontamination.drop_contaminated(odd_docs, benchmark_of(spark, [])).count() == len(odd_rows())
