@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import or_empty
@@ -56,8 +56,7 @@ class Matching:
     At each word of an item, the seed is the shortest n-gram of the ``seed_sizes`` that the corpus has
     in at most ``rare_count`` different contexts, and failing that the longest. A stock phrase has many
     contexts. Copies of a passage share theirs, so a leak that was copied a million times is still rare.
-    N-grams in over ``template_items`` different items are their template, and seed only an item
-    that has nothing more particular.
+    An n-gram seeds every item that has it, however many share it.
     """
 
     min_score: float = 0.5
@@ -65,7 +64,6 @@ class Matching:
     min_item_words: int = 8
     seed_sizes: Sizes = (3, 4, 6)
     rare_count: int = 100
-    template_items: int = 10
     filter_bits: int = 2**26
 
 
@@ -137,12 +135,9 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
     contexts = documents.texts(docs).mapInArrow(find, "ngram long, context long")
     # The sketch lists its first few hundred values one by one, and stays small for a phrase that is everywhere.
     in_corpus = contexts.groupBy("ngram").agg(F.hll_sketch_estimate(F.hll_sketch_agg("context")).alias("in_corpus"))
-    in_items = ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("in_items"))
     is_longest = F.col("size_rank") == len(matching.seed_sizes) - 1
     return (
-        join_per_key(join_per_key(ngrams, in_items, ["ngram"]), in_corpus, ["ngram"])
-        .withColumn("fewest_items", F.min("in_items").over(Window.partitionBy("item")))
-        .where(F.col("in_items") <= F.greatest("fewest_items", F.lit(matching.template_items)))
+        join_per_key(ngrams, in_corpus, ["ngram"])
         .where((F.zeroifnull("in_corpus") <= matching.rare_count) | is_longest)
         .groupBy("item", "offset")
         .agg(F.min_by("ngram", "size_rank").alias("ngram"))

@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -114,6 +115,20 @@ def test_copies_of_a_leak_hide_neither_each_other_nor_a_rare_edit(spark):
     assert [row.doc_id for row in kept.collect()] == [-1]
 
 
+@pytest.mark.parametrize("count", [11, 40])
+def test_text_that_many_items_share_matches_them_all(spark, count):
+    passage, problem = prose(600, 100), f"{prose(601, 15)} {{}} {prose(602, 15)}"
+    questions = [(number, f"{passage} {prose(700 + number, 12)}") for number in range(count)]
+    variants = [(100 + number, problem.format(number)) for number in range(count)]
+    docs = frame(spark, [(1, passage), (2, problem.format(999)), (3, " ".join(passage.split()[:20]))])
+    found = decontamination.find_contamination(docs, benchmark_of(spark, questions + variants)).collect()
+    assert {row.doc_id: [(match.item_id, match.score) for match in row.matches] for row in found} == {
+        1: [(item_id, 1.0) for item_id, _ in questions],
+        2: [(item_id, (30 * MATCH + MISMATCH) / (31 * MATCH)) for item_id, _ in variants],
+        3: [],
+    }
+
+
 def test_no_seed_runs_from_one_document_into_the_next(spark):
     item = prose(500, 30).split()
     docs = frame(spark, [(start, " ".join(item[start : start + 2])) for start in range(0, 30, 2)]).coalesce(1)
