@@ -1,8 +1,9 @@
-"""Finding benchmark items in training documents: rare n-gram seeds, then Smith-Waterman alignment.
+"""Finding benchmark items in training documents: n-gram seeds, then Smith-Waterman alignment.
 
-1. One pass counts in how many different contexts the corpus has each n-gram of the benchmark.
-2. The rare ones become seeds. A second pass finds them, and a join pairs passages with items.
-3. Each such passage is aligned with its item word by word, which tolerates edits.
+1. The shortest n-grams of an item are its seeds. Where one alone would be a match, a pass over the
+   corpus counts its different contexts, and only the rare ones are kept.
+2. A pass finds the seeds, and a join pairs passages with items.
+3. Each passage with enough of its item's words is aligned with it word by word, which tolerates edits.
 
 Texts are compared as caseless words, without punctuation. Tasks learn which n-grams to report from
 a bit set of fixed size, so the benchmark itself is never broadcast and may be of any size.
@@ -47,16 +48,18 @@ ALIGNMENT = pa.struct(
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a copy of an item, and which n-grams are rare enough to look for one.
+    """What counts as a copy of an item, and by which n-grams one is looked for.
 
     A score is the alignment's share of what a verbatim copy of the item, or of ``full_words`` words
     of a longer one, would get. The default accepts half an item, or a third of its words replaced.
     Items under ``min_item_words`` are too short to tell a copy from chance, and match nothing.
 
-    At each word of an item, the seed is the shortest n-gram of the ``seed_sizes`` that the corpus has
-    in at most ``rare_count`` different contexts, and failing that the longest. A stock phrase has many
-    contexts. Copies of a passage share theirs, so a leak that was copied a million times is still rare.
-    An n-gram seeds every item that has it, however many share it.
+    Every n-gram of the smallest of the ``seed_sizes`` seeds every item that has it, however common it is.
+    So a copy with one such n-gram intact is found, whatever else the corpus and the benchmark hold.
+
+    If ``min_score`` is so low that this n-gram alone reaches it, only rarity tells a copy from a stock
+    phrase. The seed at each word is then the shortest n-gram of the ``seed_sizes`` that the corpus has
+    in at most ``rare_count`` different contexts, and failing that the longest.
     """
 
     min_score: float = 0.5
@@ -84,10 +87,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = materialize(_items(benchmark, matching))
-    seeds = materialize(_rare_seeds(items, docs, matching))
+    seeds = materialize(_seeds(items, docs, matching))
     texts = documents.keyed_texts(docs)
     hits = texts.mapInArrow(
-        partial(_locate_ngrams, wanted=_bit_set(seeds, matching), sizes=matching.seed_sizes),
+        partial(_locate_ngrams, wanted=_bit_set(seeds, matching), sizes=_sizes(seeds)),
         f"key {texts.schema['key'].dataType.simpleString()}, ngram long, position long",
     )
     candidates = materialize(
@@ -127,20 +130,38 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
-    """``(item, offset, ngram)`` for the n-grams that :class:`Matching` calls seeds."""
-    by_size = items.select("item", F.posexplode("ngrams").alias("size_rank", "ngrams"))
-    ngrams = by_size.select("item", "size_rank", F.posexplode("ngrams").alias("offset", "ngram"))
-    find = partial(_ngram_contexts, wanted=_bit_set(ngrams, matching), sizes=matching.seed_sizes)
+def _seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """``(item, size, offset, ngram)`` for the n-grams that :class:`Matching` calls seeds."""
+    shortest = min(matching.seed_sizes)
+    matches_alone = shortest / F.least(F.size("words"), F.lit(matching.full_words)) >= matching.min_score
+    seeds = _ngrams(items.where(~matches_alone)).where(F.col("size") == shortest)
+    doubtful = _ngrams(items.where(matches_alone))
+    return seeds if doubtful.isEmpty() else seeds.unionByName(_rare_seeds(doubtful, docs, matching))
+
+
+def _ngrams(items: DataFrame) -> DataFrame:
+    by_size = items.select("item", "words", F.explode("ngrams").alias("ngrams"))
+    size = F.size("words") - F.size("ngrams") + 1
+    return by_size.withColumn("size", size).select("item", "size", F.posexplode("ngrams").alias("offset", "ngram"))
+
+
+def _sizes(ngrams: DataFrame) -> Sizes:
+    """The sizes to look for. Without n-grams no bit is set, and any size will do."""
+    return tuple(ngrams.select(F.collect_set("size")).first()[0]) or (1,)
+
+
+def _rare_seeds(ngrams: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """At each word of an item, the shortest n-gram that is rare, or else that of the largest seed size."""
+    find = partial(_ngram_contexts, wanted=_bit_set(ngrams, matching), sizes=_sizes(ngrams))
     contexts = documents.texts(docs).mapInArrow(find, "ngram long, context long")
     # The sketch lists its first few hundred values one by one, and stays small for a phrase that is everywhere.
     in_corpus = contexts.groupBy("ngram").agg(F.hll_sketch_estimate(F.hll_sketch_agg("context")).alias("in_corpus"))
-    is_longest = F.col("size_rank") == len(matching.seed_sizes) - 1
+    is_longest = F.col("size") == max(matching.seed_sizes)
     return (
         join_per_key(ngrams, in_corpus, ["ngram"])
         .where((F.zeroifnull("in_corpus") <= matching.rare_count) | is_longest)
         .groupBy("item", "offset")
-        .agg(F.min_by("ngram", "size_rank").alias("ngram"))
+        .agg(F.min("size").alias("size"), F.min_by("ngram", "size").alias("ngram"))
     )
 
 

@@ -129,6 +129,20 @@ def test_text_that_many_items_share_matches_them_all(spark, count):
     }
 
 
+@pytest.mark.parametrize("copies", [50, 150, 5000])
+def test_differently_edited_copies_are_found_however_many_there_are(spark, copies):
+    item = prose(800, 40)
+
+    # The edits are made up for the test, and differ from copy to copy.
+    def edited(number: int) -> str:
+        return " ".join(f"edit{number}" if place % 4 == 3 else word for place, word in enumerate(item.split()))
+
+    docs = frame(spark, [(number, edited(number)) for number in range(copies)])
+    found = dict(decontamination.find_contamination(docs, benchmark_of(spark, [(1, item)])).collect())
+    assert sum(map(len, found.values())) == copies
+    assert found[0] == [((30 * MATCH + 9 * MISMATCH) / (40 * MATCH), 1, 0, 39)]
+
+
 def test_no_seed_runs_from_one_document_into_the_next(spark):
     item = prose(500, 30).split()
     docs = frame(spark, [(start, " ".join(item[start : start + 2])) for start in range(0, 30, 2)]).coalesce(1)
