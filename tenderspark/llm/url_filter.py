@@ -1,43 +1,38 @@
 """Allowing or blocking URLs by a curated list, and by association rules mined from labels. All native Spark.
 
-FP-growth finds the combinations of URL tokens that often occur with a label. Those with enough
+The combinations of URL tokens that often occur with a label are counted level by level. Those with enough
 support and confidence become rules, which reach URLs through an inverted index on their rarest token.
 """
 
 import string
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderspark.functions.arrays import constant, let
-from tenderspark.operators.joins import broadcast_if_few, join_per_key
-from tenderspark.storage import empty_frame, materialize
+from tenderspark.operators.joins import broadcast_if_few, join_per_key, keep_keys
+from tenderspark.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 URL_WORD = r"\p{L}{2,}"
 # No host name, and so no host on a list, has more labels.
 MAX_HOST_LABELS = 127
-MINED_RULES = "tokens array<string>, verdict string, support long, confidence double"
 
 
 @dataclass(frozen=True)
 class Mining:
-    """Which rules are worth having, and how large the model may get.
+    """Which rules are worth having.
 
-    A rule needs ``min_support`` of the labelled URLs behind it, and ``min_count`` at least. The
-    number of combinations doubles with every token, so rules are made of the ``vocabulary`` tokens
-    that tell most about the label, and a labelled URL enters with the best ``basket`` of its own.
+    A rule needs ``min_support`` of the labelled URLs behind it, and ``min_count`` at least. It is made
+    of up to ``rule_tokens`` tokens, which may be any that a URL has.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.95
     rule_tokens: int = 3
-    vocabulary: int = 2000
-    basket: int = 8
 
 
 def host(url: Column) -> Column:
@@ -96,35 +91,60 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     are ignored, repeated ones count repeatedly, and too few rows give no rules.
     """
     known = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    baskets = materialize(known.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
-    is_blocked = (F.col("verdict") == BLOCK).cast("int")
-    total, blocked_share = baskets.select(F.count("*"), F.avg(is_blocked)).first()
-    min_count = max(mining.min_count, mining.min_support * total)
-    vocabulary = (
-        baskets.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(F.count("*").alias("urls"), F.abs(F.avg(is_blocked) - F.lit(blocked_share)).alias("lean"))
-        .where(F.col("urls") >= min_count)
-        .orderBy(F.desc(F.col("lean") * F.sqrt("urls")), "token")
-        .limit(mining.vocabulary)
-        .collect()
+    baskets = materialize(
+        known.groupBy(F.sort_array(url_tokens(F.col("url"))).alias("tokens"))
+        .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
-    if not vocabulary:
-        return empty_frame(labelled.sparkSession, f"struct<{MINED_RULES}>")
-    by_evidence = constant([row.token for row in vocabulary], "array<string>")
-    by_rarity = constant([row.token for row in sorted(vocabulary, key=lambda row: row.urls)], "array<string>")
-
-    items = F.array_append(F.slice(F.array_intersect(by_evidence, "tokens"), 1, mining.basket), F.col("verdict"))
-    # Half a row less, so that rounding cannot lift the bar above a whole count.
-    growth = FPGrowth(minSupport=(min_count - 0.5) / total, minConfidence=mining.min_confidence)
-    rules = growth.fit(baskets.select(items.alias("items"))).associationRules.select(
-        F.array_intersect(by_rarity, "antecedent").alias("tokens"),
-        F.get("consequent", 0).alias("verdict"),
-        F.round(F.col("support") * total).cast("long").alias("support"),
-        "confidence",
+    urls = F.col(ALLOW) + F.col(BLOCK)
+    min_count = max(mining.min_count, mining.min_support * (baskets.select(F.sum(urls)).first()[0] or 0))
+    counts = _frequent_combinations(baskets, min_count, mining.rule_tokens).withColumn("urls", urls)
+    rules = (
+        counts.unpivot(["tokens", "urls"], [ALLOW, BLOCK], "verdict", "support")
+        .selectExpr("tokens", "verdict", "support", "support / urls AS confidence")
+        .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
+    )
+    return materialize(_rarest_first(_minimal(materialize(rules)), counts))
+
+
+def _frequent_combinations(baskets: DataFrame, min_count: float, most_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` that ``min_count`` URLs of one verdict have, with their number of URLs for each verdict.
+
+    A combination is made of two frequent ones that differ only in their last token. One that always has
+    the same verdict is not extended, because no longer rule could be more confident.
+    """
+
+    def frequent(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("tokens").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+        return materialize(totals.where(F.greatest(ALLOW, BLOCK) >= min_count))
+
+    basket = ["basket", ALLOW, BLOCK]
+    parts = baskets.withColumn("tokens", F.explode("tokens")).withColumn("tokens", F.array("tokens"))
+    found = level = frequent(parts)
+    for size in range(1, most_tokens):
+        parts = (
+            keep_keys(parts, level.where(F.least(ALLOW, BLOCK) > 0).select("tokens"))
+            .groupBy(*basket, F.slice("tokens", 1, size - 1).alias("stem"))
+            .agg(F.sort_array(F.collect_list(F.element_at("tokens", -1))).alias("ends"))
+            .select("*", F.posexplode("ends").alias("place", "first"))
+            .withColumn("second", F.explode(F.slice("ends", F.col("place") + 2, F.size("ends"))))
+            .select(*basket, F.concat("stem", F.array("first", "second")).alias("tokens"))
+        )
+        level = frequent(parts)
+        found = found.union(level)
+    return found
+
+
+def _rarest_first(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rules with their tokens ordered by how many URLs have them."""
+    per_token = counts.where(F.size("tokens") == 1).select(F.get("tokens", 0).alias("token"), "urls")
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .join(broadcast_if_few(per_token), "token")
+        .groupBy(*rules.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("ranked"))
+        .select(F.col("ranked.token").alias("tokens"), "verdict", "support", "confidence")
     )
-    predicts_label = F.col("verdict").isin(ALLOW, BLOCK)
-    return materialize(_minimal(materialize(rules.where(predicts_label & (F.size("tokens") <= mining.rule_tokens)))))
 
 
 def _minimal(rules: DataFrame) -> DataFrame:

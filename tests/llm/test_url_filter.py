@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +67,7 @@ def test_listed_rules_equal_their_sql(spark, sample_folder, tmp_path):
     assert any(row["mined_rule"] for row in rows) and not runs_python(result)
 
 
-def test_mined_rules_equal_counting_all_combinations(training, rules):
+def assert_equal_counting_all_combinations(training, rules):
     mining, counts = Mining(), Counter()
     for tokens, verdict in training.dropna().select(url_filter.url_tokens(F.col("url")), "verdict").collect():
         counts.update((frozenset(part), verdict) for size in (1, 2, 3) for part in combinations(tokens, size))
@@ -85,6 +85,25 @@ def test_mined_rules_equal_counting_all_combinations(training, rules):
     assert {(frozenset(row.tokens), row.verdict, row.support) for row in rules.collect()} == expected
 
 
+def test_mined_rules_equal_counting_all_combinations(training, rules):
+    assert_equal_counting_all_combinations(training, rules)
+
+
+def test_rules_of_long_urls_are_counted_on_all_their_tokens(spark):
+    draw, words = random.Random(2), [first + second for first in WORDS[:2] for second in WORDS]
+    paths = [draw.sample(words, 11) for _ in range(600)]
+    rows = [("http://a.com/" + "/".join(steps), BLOCK if set(words[:3]) <= set(steps) else ALLOW) for steps in paths]
+    training = spark.createDataFrame(rows, ["url", "verdict"])
+    assert_equal_counting_all_combinations(training, url_filter.mine_rules(training))
+
+
+def test_every_frequent_token_can_make_a_rule(spark):
+    words = ["".join(parts) for parts in product(WORDS, repeat=4)][:2100]
+    rows = [("http://a.com/" + "/".join(words[start : start + 7]), BLOCK) for start in range(0, len(words), 7)]
+    rules = url_filter.mine_rules(spark.createDataFrame(rows * 10, ["url", "verdict"]))
+    assert rules.count() == len(words)
+
+
 def test_rules_judge_held_out_urls_and_the_list_overrules_them(spark, rules):
     held_out = [*labelled_urls(1, 500), ("http://free-bets.org/x", ALLOW), ("http://news.edu/", BLOCK), (None, ALLOW)]
     pages = spark.createDataFrame([(None, *row) for row in held_out], "page_id long, url string, verdict string")
@@ -93,10 +112,11 @@ def test_rules_judge_held_out_urls_and_the_list_overrules_them(spark, rules):
     assert Counter(map(tuple, judged)) == Counter(((url or "://").split("://")[1], its) for url, its in held_out)
 
 
-def test_many_copies_of_a_long_url_give_few_rules(spark):
+def test_many_copies_of_a_long_url_give_one_rule_per_token(spark):
     long = "http://a.com/" + "/".join(first + second for first in WORDS for second in WORDS)
     training = spark.createDataFrame([(long, BLOCK)] * 50 + [("http://news.com/", ALLOW)] * 100, ["url", "verdict"])
-    assert url_filter.mine_rules(training).count() <= Mining().basket + 1
+    blocking = [([f"path:{first}{second}"], BLOCK, 50, 1.0) for first in WORDS for second in WORDS]
+    assert sorted(url_filter.mine_rules(training).collect()) == sorted([*blocking, (["host:news"], ALLOW, 100, 1.0)])
 
 
 def test_no_pages_and_no_labels(spark):
