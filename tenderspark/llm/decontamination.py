@@ -52,7 +52,8 @@ class Matching:
 
     A score is the alignment's share of what a verbatim copy of the item, or of ``full_words`` words
     of a longer one, would get. The default accepts half an item, or a third of its words replaced.
-    Items under ``min_item_words`` are too short to tell a copy from chance, and match nothing.
+    An item under ``min_item_words`` is too short to tell an edited copy from chance. It matches only
+    as a whole, and not if it is a stock phrase, which the corpus has in over ``rare_count`` contexts.
 
     Every n-gram of the smallest of the ``seed_sizes`` seeds every item that has it, however common it is.
     So a copy with one such n-gram intact is found, whatever else the corpus and the benchmark hold.
@@ -115,17 +116,20 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each different item, with the hashes of its ``words`` and, for each seed size, of its ``ngrams``."""
 
+    def sizes(words: np.ndarray) -> Sizes:
+        return matching.seed_sizes if len(words) >= matching.min_item_words else (len(words),)
+
     @F.arrow_udf("struct<words: array<long>, ngrams: array<array<long>>>")
     def hashed(item_texts: pa.Array) -> pa.Array:
         words, hashes = [_hash_words(text) for text in item_texts.to_pylist()], pa.list_(pa.int64())
-        ngrams = pa.array([list(_hash_ngrams(each, matching.seed_sizes)) for each in words], pa.list_(hashes))
+        ngrams = pa.array([list(_hash_ngrams(each, sizes(each))) for each in words], pa.list_(hashes))
         return pa.StructArray.from_arrays([pa.array(words, hashes), ngrams], ["words", "ngrams"])
 
     return (
         benchmark.select("item_id", hashed(documents.whole_text(benchmark)).alias("hashes"))
         .groupBy("hashes.words", "hashes.ngrams")
         .agg(F.min("item_id").cast("long").alias("item_id"))
-        .where(F.size("words") >= matching.min_item_words)
+        .where(F.size("words") > 0)
         .withColumn("item", F.xxhash64("words"))
     )
 
@@ -134,15 +138,16 @@ def _seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
     """``(item, size, offset, ngram)`` for the n-grams that :class:`Matching` calls seeds."""
     shortest = min(matching.seed_sizes)
     matches_alone = shortest / F.least(F.size("words"), F.lit(matching.full_words)) >= matching.min_score
-    seeds = _ngrams(items.where(~matches_alone)).where(F.col("size") == shortest)
+    matches_alone |= F.size("words") < matching.min_item_words
+    seeds = _ngrams(items.where(~matches_alone)).where(F.col("size") == shortest).drop("item_words")
     doubtful = _ngrams(items.where(matches_alone))
     return seeds if doubtful.isEmpty() else seeds.unionByName(_rare_seeds(doubtful, docs, matching))
 
 
 def _ngrams(items: DataFrame) -> DataFrame:
-    by_size = items.select("item", "words", F.explode("ngrams").alias("ngrams"))
-    size = F.size("words") - F.size("ngrams") + 1
-    return by_size.withColumn("size", size).select("item", "size", F.posexplode("ngrams").alias("offset", "ngram"))
+    by_size = items.select("item", F.size("words").alias("item_words"), F.explode("ngrams").alias("ngrams"))
+    sized = by_size.withColumn("size", F.col("item_words") - F.size("ngrams") + 1)
+    return sized.select("item", "item_words", "size", F.posexplode("ngrams").alias("offset", "ngram"))
 
 
 def _sizes(ngrams: DataFrame) -> Sizes:
@@ -151,12 +156,12 @@ def _sizes(ngrams: DataFrame) -> Sizes:
 
 
 def _rare_seeds(ngrams: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
-    """At each word of an item, the shortest n-gram that is rare, or else that of the largest seed size."""
+    """At each word of an item, the shortest n-gram that is rare, or else the longest unless the item is short."""
     find = partial(_ngram_contexts, wanted=_bit_set(ngrams, matching), sizes=_sizes(ngrams))
     contexts = documents.texts(docs).mapInArrow(find, "ngram long, context long")
     # The sketch lists its first few hundred values one by one, and stays small for a phrase that is everywhere.
     in_corpus = contexts.groupBy("ngram").agg(F.hll_sketch_estimate(F.hll_sketch_agg("context")).alias("in_corpus"))
-    is_longest = F.col("size") == max(matching.seed_sizes)
+    is_longest = (F.col("size") == max(matching.seed_sizes)) & (F.col("item_words") >= matching.min_item_words)
     return (
         join_per_key(ngrams, in_corpus, ["ngram"])
         .where((F.zeroifnull("in_corpus") <= matching.rare_count) | is_longest)

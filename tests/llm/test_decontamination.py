@@ -69,7 +69,8 @@ def test_edited_copies_match_and_chance_overlaps_do_not(spark):
     found = decontamination.find_contamination(docs, benchmark_of(spark, items)).collect()
     assert len(found) == docs.count()
     matches = {row.doc_id: row.matches for row in found if row.matches}
-    assert set(matches) == {20, 21, 22, 23, 24, None}
+    assert set(matches) == {20, 21, 22, 23, 24, 27, None}
+    assert matches[27] == [(1.0, 4, 90, 94)]
     assert matches[20] == matches[21] == matches[None] == [(1.0, 1, 90, 130)]
     assert 0.5 < matches[22][0].score < matches[23][0].score < 1
 
@@ -143,6 +144,16 @@ def test_differently_edited_copies_are_found_however_many_there_are(spark, copie
     assert found[0] == [((30 * MATCH + 9 * MISMATCH) / (40 * MATCH), 1, 0, 39)]
 
 
+def test_a_short_item_matches_as_a_whole_unless_it_is_a_stock_phrase(spark):
+    items = [(size, " ".join(f"w{size}x{place}" for place in range(size))) for size in range(1, 8)]
+    stock = "which of the following is true"
+    rows = [(size, f"{prose(size, 20)} {text} {prose(-1, 20)}") for size, text in items]
+    rows += [(8, items[-1][1].rpartition(" ")[0]), *((number, f"{number} {stock}") for number in range(100, 250))]
+    found = decontamination.find_contamination(frame(spark, rows), benchmark_of(spark, [*items, (8, stock)]))
+    matches = {row.doc_id: row.matches for row in found.collect() if row.matches}
+    assert matches == {size: [(1.0, size, 20, 20 + size)] for size, _ in items}
+
+
 def test_no_seed_runs_from_one_document_into_the_next(spark):
     item = prose(500, 30).split()
     docs = frame(spark, [(start, " ".join(item[start : start + 2])) for start in range(0, 30, 2)]).coalesce(1)
