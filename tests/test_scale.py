@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tenderspark import storage
+from tenderspark.jobs import loading
 from tenderspark.operators import joins
 from tenderspark.operators.graph import connected_components, find_roots
 from tenderspark.operators.ids import with_new_ids
@@ -16,7 +17,9 @@ from tenderspark.operators.sequence import arrange_in_batches, number_rows, runn
 from tenderspark.plans import auditing, crawling, exports, feeds, monitoring, normalizing
 from tenderspark.sinks.batches import JSON_ARRAY
 from tenderspark.sinks.files import write_arranged_files
-from tests.building import frame, json_documents, values
+from tenderspark.sinks.journal import Journal
+from tests import odd_rows
+from tests.building import NOW, frame, json_documents, landed_file, lookups, table, values
 
 
 @pytest.fixture
@@ -121,6 +124,20 @@ def test_a_large_input_loses_its_copies_without_shuffling_the_other_rows(tables,
     assert "LeftAnti" in plan_of(tables.listing(), capsys)
 
 
+def test_xml_files_in_one_split_of_a_large_inbox_are_shared_among_tasks(spark, monkeypatch, output):
+    # The cut-off file is made up for the test.
+    texts = ["<cut", *[odd_rows.LEGACY_NOTICE, odd_rows.EFORMS_AWARD] * 40]
+    files = table("inbox_files", *(landed_file(number, text.encode()) for number, text in enumerate(texts)))
+    inbox = storage.materialize(files.coalesce(1))
+    split_bytes = joins.stored_bytes(inbox) // max(16, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("tenderspark.operators.projection.SMALLEST_SPLIT_BYTES", split_bytes)
+    notices = loading.load_bulk_xml(inbox, lookups(), output, NOW)
+    assert values(notices, "file_id", "dialect") == [(n, "legacy" if n % 2 else "eforms") for n in range(1, 81)]
+    assert max(Counter(values(notices, "input_file_name()")).values()) <= 10
+    quarantine = Journal(spark, output).read_all("quarantine", loading.QUARANTINED_FILES)
+    assert values(quarantine, "file_id", "content") == [(0, b"<cut")]
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark):
     parents = [(n, n - 1) for n in range(1, 40)] + [(n, 100) for n in range(101, 150)]
     roots = find_roots(frame("node bigint, parent bigint", parents))
