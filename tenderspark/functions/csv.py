@@ -7,8 +7,8 @@ from tenderspark.functions.arrays import ColumnOrName
 from tenderspark.functions.text import all_matches
 
 # A quote opens a field only at its start, and a backslash is plain text.
-QUOTED_TEXT = '(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"?)?+[^,\r\n]*+'
+QUOTED_TEXT = '(?:[^"]+|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"?)?+(?>[^,\r\n]*)'
 
 
 def csv_records(text: ColumnOrName) -> Column:

@@ -12,7 +12,8 @@ TEXT_READERS = {TIMESTAMP: landed_time, DATE: leading_day}
 END_OF_TEXT = "<end of text>"
 
 JSON_SPACE = r"[ \t\r\n]*+"
-JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Java scans a greedy class in a tight loop, but not a possessive one. The groups rule out backtracking instead.
+JSON_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
 SPLIT_DEPTH = 32
 STRICT_BUT_UNLIMITED = {
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
@@ -43,7 +44,7 @@ def split_json_array(text: ColumnOrName) -> Column:
     """
     nested = "(?!)"
     for _ in range(SPLIT_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{nested})*+[\]}}]'
+        nested = rf'[\[{{](?:{JSON_STRING}|[^"\[\]{{}}]+|{nested})*+[\]}}]'
     element = rf"{JSON_SPACE}({nested}|{JSON_STRING}|[\w.+-]++){JSON_SPACE}"
     opening, closing = rf"\A{JSON_SPACE}\[", rf"{JSON_SPACE}\]{JSON_SPACE}\z"
     # Each match goes on where the last one ended. Only the closing bracket gives an empty group.

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tenderspark import schemas, storage
 from tenderspark.documents.feed import DOCUMENT_ORDER, build_feed, feed_to_json
 from tenderspark.jobs import capturing, loading, storing
-from tenderspark.jobs.delivering import feed_file_name, path_in_tree, route_documents
+from tenderspark.jobs.delivering import numbered_file, path_in_tree, route_documents
 from tenderspark.operators.conform import union_sources
 from tenderspark.operators.delivery import delivery_tier
-from tenderspark.operators.joins import keep_keys
+from tenderspark.operators.joins import broadcast_if_few, join_per_key, keep_keys
 from tenderspark.operators.nesting import count_children
 from tenderspark.operators.profiles import with_profile
 from tenderspark.operators.publishing import restrict_children
-from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches
+from tenderspark.session import METHOD_LIMIT, SETTINGS, setting
+from tenderspark.sinks.batches import EXPORT_FILE_SIZE, JSON_ARRAY, assign_batches, stamped_name
 from tenderspark.sinks.files import write_arranged_files
 from tenderspark.sinks.journal import Batch, Journal
 from tenderspark.sources.inbox import Files, visible_files
@@ -72,13 +73,15 @@ def sources_to_feed(tables: Tables, folder: str, run_time: datetime, origins: Co
         "bulletin": partial(loading.load_bulletins, tables.inbox("bulletin")),
     }
     chain = Chain(tables.profiles, folder, storing.PRODUCED)
-    chain.catch_up()
-    runs = (partial(producers[origin], lookups, f"{folder}/{origin}", run_time) for origin in origins)
-    storage.in_parallel(tables.spark, *runs)
-    batches = (batch for origin in ORIGINS for batch in Journal(tables.spark, f"{folder}/{origin}").batches())
-    if landed := [files for batch in batches if storage.exists(tables.spark, files := batch.file_folder("files"))]:
-        loading.import_landing(visible_files(tables.spark, *landed), chain.imports.folder)
-    chain.catch_up()
+    # Whole notices are wide rows, so the library's limit applies here even in a session that it did not build.
+    with setting(tables.spark, METHOD_LIMIT, SETTINGS[METHOD_LIMIT]):
+        chain.catch_up()
+        runs = (partial(producers[origin], lookups, f"{folder}/{origin}", run_time) for origin in origins)
+        storage.in_parallel(tables.spark, *runs)
+        batches = (batch for origin in ORIGINS for batch in Journal(tables.spark, f"{folder}/{origin}").batches())
+        if landed := [files for batch in batches if storage.exists(tables.spark, files := batch.file_folder("files"))]:
+            loading.import_landing(visible_files(tables.spark, *landed), chain.imports.folder)
+        chain.catch_up()
 
     stored = chain.changes().select("posting_id", "provenance.origin").distinct()
     counts = _add_up(
@@ -128,10 +131,14 @@ class Chain:
             return
         due = keep_keys(self.store.notices.tender.where(IS_DELIVERABLE), changes.select("posting_id"))
         feed = build_feed(restrict_children(self.store.notices, due), self.profiles)
-        routed = route_documents(storage.materialize(feed_to_json(feed)), self.profiles, landed_at)
-        name = feed_file_name(landed_at, f"{batch.number}-")
-        path = F.coalesce(path_in_tree("feed", "route", name), F.concat(F.lit("withheld/"), name))
-        placed = assign_batches(routed, DOCUMENT_ORDER, EXPORT_FILE_SIZE).withColumn("path", path)
+        documents = storage.materialize(feed_to_json(feed))
+        # A path depends only on the source up to its file number, so that part is worked out once per source.
+        sources = route_documents(documents.select("script_name").distinct(), self.profiles, landed_at)
+        name = stamped_name(landed_at)
+        stem = F.coalesce(path_in_tree("feed", "route", name), F.concat(F.lit("withheld/"), name))
+        stems = broadcast_if_few(sources.select("script_name", stem.alias("stem")))
+        batched = assign_batches(join_per_key(documents, stems, ["script_name"]), DOCUMENT_ORDER, EXPORT_FILE_SIZE)
+        placed = batched.withColumn("path", numbered_file(F.col("stem"), f"{batch.number}-"))
         write_arranged_files(placed.withColumnRenamed("document", "content"), self.folder, JSON_ARRAY.framing)
         batch.write("documents", placed.select(*DELIVERED_DOCUMENTS.names))
 

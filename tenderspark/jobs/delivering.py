@@ -43,7 +43,12 @@ def route_documents(documents: DataFrame, profiles: DataFrame, run_time: datetim
 
 def feed_file_name(run_time: datetime, series: str = "") -> Column:
     """The name of a document's file in the feed tree, where all files of a source and day share one folder."""
-    return F.format_string(f"%s_{series}%s.json", stamped_name(run_time), "file_no")
+    return numbered_file(stamped_name(run_time), series)
+
+
+def numbered_file(stem: Column, series: str = "") -> Column:
+    """The start of a feed file's name or path, completed by the document's ``file_no``."""
+    return F.concat_ws("", stem, F.lit(f"_{series}"), "file_no", F.lit(".json"))
 
 
 def deliver_files(files: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:

@@ -93,7 +93,9 @@ def upsert_imported(imports: Journal, tables: Tables, versioning: Versioning = L
     if last_merged == imports.last_number():
         return tables
     records = imports.read_all("records", STAGED_RECORDS, last_merged)
-    keyed = records.withColumn("given", F.json_object_keys("json_text"))
+    # Listing a record's keys parses it once more, and only the update of a stored notice asks for them.
+    given = F.lit(None).cast("array<string>") if tables.notices.tender.isEmpty() else F.json_object_keys("json_text")
+    keyed = records.withColumn("given", given)
     landed = valid_notices(keyed, schemas.combine(schemas.NOTICE, schemas.PROVENANCE), "given")
     timed = landed.withColumn("modified", F.col(versioning.time))
     changes = find_changes(tables.notices.tender, timed, versioning.identity, versioning.order)

@@ -28,9 +28,10 @@ def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_json_documents(spark: SparkSession, folder: str, fields: str) -> DataFrame:
     """Each JSON ``document`` below a folder with its ``path``, ``batch``, ``file_no`` and declared ``fields``."""
     lines = _read_pieces(spark, folder, "\n").where("startswith(value, '{')")
-    documents = lines.selectExpr("* EXCEPT (value)", "left(value, length(value) - int(endswith(value, ','))) document")
-    parsed = with_computed(documents, _fields=F.from_json("document", fields, {"mode": "FAILFAST"}))
-    return parsed.select(*documents.columns, "_fields.*")
+    # The parser stops at the end of the object, so the comma is cut off only for callers who use the text.
+    parsed = with_computed(lines, _fields=F.from_json("value", fields, {"mode": "FAILFAST"}))
+    document = F.expr("left(value, length(value) - int(endswith(value, ','))) AS document")
+    return parsed.select(*lines.drop("value").columns, document, "_fields.*")
 
 
 def read_xml_documents(spark: SparkSession, folder: str, elements: str = XML_NOTICE) -> DataFrame:

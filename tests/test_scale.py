@@ -18,6 +18,7 @@ from tenderspark.plans import auditing, crawling, exports, feeds, monitoring, no
 from tenderspark.sinks.batches import JSON_ARRAY
 from tenderspark.sinks.files import write_arranged_files
 from tenderspark.sinks.journal import Journal
+from tenderspark.sources.inbox import visible_files
 from tests import odd_rows
 from tests.building import NOW, frame, json_documents, landed_file, lookups, table, values
 
@@ -67,6 +68,13 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, set_conf, group):
     assert max(Counter(task for _, _, task in rows).values()) < len(rows) / 4
 
 
+@pytest.mark.parametrize("count", [150, 160, 161, 171])
+def test_rows_find_their_slice_without_an_interpreted_loop(spark, capsys, count):
+    arranged = arrange_in_batches(spark.range(count).withColumn("g", F.lit("hot")), ["g"], ["id"], 5, "batch", 10)
+    assert values(arranged, "id", "batch") == [(n, n // 5 + 1) for n in range(count)]
+    assert "lambdafunction" not in plan_of(arranged, capsys)
+
+
 def test_thousands_of_slices_over_times_that_differ_by_microseconds(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", "200")
     rows = spark.range(0, 30_000, numPartitions=2).selectExpr("id", "timestamp_micros(id) AS at", "true AS g")
@@ -138,6 +146,18 @@ def test_xml_files_in_one_split_of_a_large_inbox_are_shared_among_tasks(spark, m
     assert values(quarantine, "file_id", "content") == [(0, b"<cut")]
 
 
+def test_many_subfolders_are_listed_by_fewer_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    folders = 40 + 4 * context.defaultParallelism
+    for number in range(folders):
+        (tmp_path / f"file_no={number}").mkdir()
+        (tmp_path / f"file_no={number}" / "a.json").write_text("[]")
+    earlier = set(tracker.getJobIdsForGroup())
+    assert len(visible_files(spark, str(tmp_path)).collect()) == folders
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < folders
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark):
     parents = [(n, n - 1) for n in range(1, 40)] + [(n, 100) for n in range(101, 150)]
     roots = find_roots(frame("node bigint, parent bigint", parents))
