@@ -67,6 +67,16 @@ def test_odd_rows_and_repeats_at_the_very_limit(spark):
     assert {row["doc_id"]: row["kept"] for row in found}[30] == b"0\xa9"
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark):
+    # The texts are made up for the test. Both passages have 60 words.
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("abc", "defgh"))
+    middles = [short, short, long, long, ""]
+    rows = [(n, f"{prose(40 + n, 100)}{n}{middle}{n}{prose(50 + n, 100)}") for n, middle in enumerate(middles)]
+    found = sorted(as_dicts(suffix_dedup.remove_repeats(frame(spark, rows))), key=lambda row: row["doc_id"])
+    assert [row["n_bytes"] for row in found] == [len(text.encode()) for _, text in rows]
+    assert [row["n_bytes"] - len(row["kept"]) for row in found] == [0, 0, len(long), len(long), 0]
+
+
 @pytest.mark.parametrize("passages_per_anchor", [3, 10_000])
 def test_crowded_anchors_give_the_same_result(spark, passages_per_anchor):
     draw = random.Random(1)
